@@ -3,6 +3,7 @@
 import os
 from collections import Counter
 from collections.abc import Iterable, Mapping
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from wildledger import build_session, schemas
+from wildledger import Warehouse, build_session, schemas
 
 UUID_V4 = r"[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}"
 
@@ -30,6 +31,7 @@ FOLDER_SCHEMAS = {
 def local_session(scratch: Path) -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
         "spark.checkpoint.dir": str(scratch),
         "spark.ui.showConsoleProgress": "false",
     }
@@ -38,6 +40,34 @@ def local_session(scratch: Path) -> SparkSession:
     return spark
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]):
+    earlier = {name: spark.conf.get(name) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in earlier.items():
+            spark.conf.set(name, value)
+
+
+class StopsAfter(Warehouse):
+    """A view of ``target`` in which a job crashes as soon as it has written ``table``."""
+
+    def __init__(self, table: str, target: Warehouse):
+        super().__init__(target.spark, target.folder.path)
+        self.last_table = table
+
+    def table_written(self, table: str) -> None:
+        if table == self.last_table:
+            raise InterruptedError(table)
+
+
+def local_path(location: str) -> Path:
+    return Path(location.removeprefix("file:"))
+
+
 def data_folder(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 

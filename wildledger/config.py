@@ -60,6 +60,8 @@ class ImportConfig:
         retain_absent_ids: Keep ledger entries of vanished records, so one that returns gets its old id.
         unique_person_key: Columns of ``people`` on which a new person must not clash with anyone.
         attributes: Source columns to store as parameter and value rows, with their labels.
+        corrections: Which legacy rules to repair.
+        publication: A new publication rule. Without one the rule in force stays, or the standard one applies.
         sensitive_list: If given, observations of its taxa are withheld whatever the producer allows.
     """
 
@@ -77,7 +79,7 @@ class ImportConfig:
     unique_person_key: Sequence[str] = ()
     attributes: Mapping[str, str] = field(default_factory=dict)
     corrections: Corrections = Corrections()
-    publication: Publication = Publication()
+    publication: Publication | None = None
     sensitive_list: SensitiveList | None = None
 
     def __post_init__(self) -> None:

@@ -1,6 +1,6 @@
 """Planar geometry on two-dimensional WKT, as built-in Spark expressions.
 
-Arguments are column names. An edge is a struct ``(x1, y1, x2, y2)``. The predicates only subtract,
+Arguments are column names or SQL expressions. An edge is a struct ``(x1, y1, x2, y2)``. The predicates only subtract,
 multiply and compare, so a point that lies exactly on a border is recognised as such.
 """
 
@@ -23,20 +23,19 @@ def is_point(wkt: str) -> Column:
     return F.col(wkt).rlike(r"\A\s*POINT\s*\(")
 
 
-def _ordinate(pair: str, axis: str) -> str:
-    return f"try_cast(substring_index(trim({pair}), ' ', {1 if axis == 'x' else -1}) AS DOUBLE)"
+def _vertex(pair: str) -> str:
+    x, y = (f"try_cast(substring_index(trim({pair}), ' ', {end}) AS DOUBLE)" for end in (1, -1))
+    return f"struct({x} AS x, {y} AS y)"
 
 
-def point_coordinates(wkt: str) -> dict[str, Column]:
-    """Columns ``x`` and ``y``, null unless the geometry is a point."""
-    pair = f"substring_index(substring_index({wkt}, '(', -1), ')', 1)"
-    point = is_point(wkt)
-    return {axis: F.when(point, F.expr(_ordinate(pair, axis))) for axis in "xy"}
+def point(wkt: str) -> Column:
+    """The ``(x, y)`` of a geometry that is known to be a point."""
+    return F.expr(_vertex(f"substring_index(substring_index({wkt}, '(', -1), ')', 1)"))
 
 
 def _vertices(text: str) -> str:
     pairs = f"regexp_extract_all({text}, '[-+.0-9][-+.0-9eE]* +[-+.0-9][-+.0-9eE]*', 0)"
-    return f"transform({pairs}, pair -> struct({_ordinate('pair', 'x')} AS x, {_ordinate('pair', 'y')} AS y))"
+    return f"transform({pairs}, pair -> {_vertex('pair')})"
 
 
 def vertices(wkt: str) -> Column:
@@ -44,6 +43,11 @@ def vertices(wkt: str) -> Column:
     return F.expr(_vertices(wkt))
 
 
+def members(wkt: str) -> Column:
+    """The text of a multipolygon cut into one piece per member; a polygon stays whole."""
+    return F.split(wkt, r"(?<=\))\s*\)\s*,")
+
+
 def _paths(wkt: str) -> str:
     return f"transform(regexp_extract_all({wkt}, r'\\(([^()]+)\\)', 1), text -> {_vertices('text')})"
 
@@ -71,27 +75,29 @@ def _side(edge: str, x: str, y: str) -> str:
     return f"(({edge}.x2 - {edge}.x1) * ({y} - {edge}.y1) - ({edge}.y2 - {edge}.y1) * ({x} - {edge}.x1))"
 
 
-def covers(border: str, x: str, y: str) -> Column:
-    """Whether a point lies on the edges ``border`` or inside them, by the parity of those east of it.
+def covers(borders: str, x: str, y: str) -> Column:
+    """Whether a point lies on or inside any of ``borders``, each an array of one polygon's edges.
 
-    Holes and several members need no special care. Edges wholly north, south or west of the point may be left out.
+    It is inside if an odd number of edges passes east of it, which also takes care of holes. Edges wholly
+    north, south or west of the point may be left out.
     """
     side = _side("e", x, y)
     return F.expr(f"""
-        size(filter({border}, e -> (e.y1 > {y}) <> (e.y2 > {y}) AND ({side} > 0) = (e.y2 > e.y1))) % 2 = 1
-        OR exists({border}, e -> {y} >= least(e.y1, e.y2) AND {y} <= greatest(e.y1, e.y2)
-                             AND {x} >= least(e.x1, e.x2) AND {x} <= greatest(e.x1, e.x2) AND {side} = 0)""")
+        exists({borders}, edges ->
+            size(filter(edges, e -> (e.y1 > {y}) <> (e.y2 > {y}) AND ({side} > 0) = (e.y2 > e.y1))) % 2 = 1
+            OR exists(edges, e -> {y} >= least(e.y1, e.y2) AND {y} <= greatest(e.y1, e.y2)
+                              AND {x} >= least(e.x1, e.x2) AND {x} <= greatest(e.x1, e.x2) AND {side} = 0))""")
 
 
-def meets(border: str, segment: str) -> Column:
-    """Whether a segment crosses or touches any of the edges ``border``."""
-    s = segment
+def meets(borders: str, segment: str) -> Column:
+    """Whether a segment crosses or touches any edge of ``borders``."""
+    x1, y1, x2, y2 = (f"{segment}.{end}" for end in ("x1", "y1", "x2", "y2"))
     return F.expr(f"""
-        exists({border}, e ->
-                least(e.x1, e.x2) <= greatest({s}.x1, {s}.x2) AND least({s}.x1, {s}.x2) <= greatest(e.x1, e.x2)
-            AND least(e.y1, e.y2) <= greatest({s}.y1, {s}.y2) AND least({s}.y1, {s}.y2) <= greatest(e.y1, e.y2)
-            AND sign({_side("e", f"{s}.x1", f"{s}.y1")}) * sign({_side("e", f"{s}.x2", f"{s}.y2")}) <= 0
-            AND sign({_side(s, "e.x1", "e.y1")}) * sign({_side(s, "e.x2", "e.y2")}) <= 0)""")
+        exists(flatten({borders}), e ->
+                least(e.x1, e.x2) <= greatest({x1}, {x2}) AND least({x1}, {x2}) <= greatest(e.x1, e.x2)
+            AND least(e.y1, e.y2) <= greatest({y1}, {y2}) AND least({y1}, {y2}) <= greatest(e.y1, e.y2)
+            AND sign({_side('e', x1, y1)}) * sign({_side('e', x2, y2)}) <= 0
+            AND sign({_side(segment, 'e.x1', 'e.y1')}) * sign({_side(segment, 'e.x2', 'e.y2')}) <= 0)""")
 
 
 def grid_cell(size: float | Column) -> dict[str, Column]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wildledger import schemas
 from wildledger.config import ImportConfig
 from wildledger.functions import rules
-from wildledger.operators.harmonise import Lookups, harmonise
+from wildledger.operators.harmonise import UNUSED_COLUMNS, Lookups, harmonise
 from wildledger.operators.keys import surrogate_keys
 from wildledger.operators.ledger import MODIFIED, PUBLIC_ID, REMEMBERED, TRANSFORMED, assign_public_ids
 from wildledger.operators.sightings import distinct_sightings, loadable, loadable_ids
@@ -75,9 +75,9 @@ def merge_observations(
     new_ids = loadable_ids(deliveries).join(observations.select(source_id).distinct(), "id_obs", "anti")
     new_keys = surrogate_keys(materialise(new_ids), "id_obs", "cle_obs", after_key)
     matched = (
-        loadable(deliveries)
+        loadable(deliveries.drop(*UNUSED_COLUMNS))
         .join(new_keys, "id_obs", "left")
-        .join(_first_stored(observations, source_id, schemas.OBSERVATIONS.names), "id_obs", "left")
+        .join(_first_stored(observations, source_id, schemas.OBSERVATIONS.names).hint("merge"), "id_obs", "left")
     )
     incoming = harmonise(assign_public_ids(matched, ledger, config.dataset_id, config.run_time), lookups, config)
     same = " AND ".join(["stored IS NOT NULL", *[f"{name} <=> stored.{name}" for name in compared]])

@@ -16,6 +16,24 @@ from wildledger.operators.sightings import loadable_ids, verified_sightings
 from wildledger.operators.taxa import resolve_taxon, withhold_listed
 from wildledger.session import materialise
 
+# Source columns that no rule reads. They are left behind before the wide shuffle.
+UNUSED_COLUMNS = (
+    "date_textuelle",
+    "regne",
+    "effectif_textuel",
+    "id_waypoint",
+    "longitude",
+    "latitude",
+    "numerisateur",
+    "validateur",
+    "structure",
+    "code_insee",
+    "id_etude",
+    "id_protocole",
+    "url_photo",
+    "commentaire_photo",
+)
+
 
 class Lookups(NamedTuple):
     """The small tables that harmonisation consults. ``taxon_status`` is needed only with a sensitive list."""
@@ -71,7 +89,7 @@ def conform_observations(
     partitioning serves to drop redeliveries, to join the keys and to join the ledger.
     """
     keys = surrogate_keys(materialise(loadable_ids(deliveries)), "id_obs", "cle_obs", after_key)
-    keyed = verified_sightings(deliveries).join(keys, "id_obs")
+    keyed = verified_sightings(deliveries.drop(*UNUSED_COLUMNS)).join(keys.hint("merge"), "id_obs")
     identified = assign_public_ids(keyed, ledger, config.dataset_id, config.run_time)
     return harmonise(identified, lookups, config).selectExpr(*schemas.OBSERVATIONS.names)
 
@@ -81,7 +99,7 @@ def unpivot_attributes(deliveries: DataFrame, observations: DataFrame, labels: M
 
     ``labels`` maps each column to its parameter name. ``observations`` holds the dataset of ``deliveries`` only.
     """
-    as_text = deliveries.select("id_obs", *[F.col(column).cast("string").alias(label) for column, label in labels.items()])
-    values = as_text.unpivot("id_obs", None, "parametre", "valeur").where("valeur IS NOT NULL").distinct()
+    pairs = F.create_map(*[part for name, label in labels.items() for part in (F.lit(label), F.col(name).cast("string"))])
+    values = deliveries.select("id_obs", F.explode(pairs).alias("parametre", "valeur")).dropna().distinct()
     stored = observations.select("cle_obs", "jdd_id", rules.source_id(F.col("identifiant_origine")).alias("id_obs"))
     return stored.join(values, "id_obs").select(*schemas.ATTRIBUTES.names)

@@ -1,6 +1,7 @@
 """Gapless surrogate keys and unique-key clashes, without a sequence, a constraint or a global sort."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,29 +22,31 @@ def max_key(rows: DataFrame, key: str) -> int | None:
 def running_total(rows: DataFrame, order: str, weight: str, name: str) -> DataFrame:
     """Add ``name``: the sum of ``weight`` up to and including each row, by the unique integer column ``order``.
 
-    Rows are summed within blocks of neighbouring ids, and blocks within blocks of blocks, so the work
-    is spread evenly and gives the same result however sparse the ids are and however the input is laid out.
+    Rows are summed within blocks of neighbouring ids, and blocks within blocks of blocks, for as many
+    digits as the ids differ in. The work is spread evenly however sparse or bunched they are.
     """
+    low, high = rows.agg(F.min(order), F.max(order)).first()
+    varying_bits = ((low or 0) % 2**64 ^ (high or 0) % 2**64).bit_length()
+    higher_digits = [width for width, below in zip(DIGIT_BITS[1:], accumulate(DIGIT_BITS)) if below < varying_bits]
     # Flipping the sign bit makes unsigned order agree with numeric order.
     position = F.col(order).cast("bigint").bitwiseXOR(_SIGN_BIT)
-    digits = rows.withColumn("_block", F.shiftrightunsigned(position, DIGIT_BITS[0]))
-    return _cumulate(digits, order, weight, name, DIGIT_BITS[1:])
+    blocked = rows.withColumn("_block", F.shiftrightunsigned(position, DIGIT_BITS[0]))
+    return _cumulate(blocked, order, weight, name, higher_digits)
 
 
-def _cumulate(rows: DataFrame, order: str, weight: str, name: str, higher_bits: Sequence[int]) -> DataFrame:
+def _cumulate(rows: DataFrame, order: str, weight: str, name: str, higher_digits: Sequence[int]) -> DataFrame:
     so_far = Window.partitionBy("_block").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    within_block = rows.withColumn(name, F.sum(weight).over(so_far))
-    if not higher_bits:
-        return within_block.drop("_block")
-    blocks = (
-        rows.groupBy(F.col("_block").alias("number"))
-        .agg(F.sum(weight).alias("size"))
-        .withColumn("_block", F.shiftrightunsigned("number", higher_bits[0]))
-    )
-    offsets = _cumulate(blocks, "number", "size", "total", higher_bits[1:]).selectExpr(
-        "number AS _block", "total - size AS _offset"
-    )
-    return within_block.join(offsets, "_block").withColumn(name, F.col(name) + F.col("_offset")).drop("_block", "_offset")
+    totals = rows.withColumn(name, F.sum(weight).over(so_far))
+    if higher_digits:
+        blocks = (
+            rows.groupBy(F.col("_block").alias("number"))
+            .agg(F.sum(weight).alias("size"))
+            .withColumn("_block", F.shiftrightunsigned("number", higher_digits[0]))
+        )
+        ends = _cumulate(blocks, "number", "size", "total", higher_digits[1:])
+        offsets = ends.selectExpr("number AS _block", "total - size AS _offset")
+        totals = totals.join(offsets, "_block", "left").withColumn(name, F.col(name) + F.col("_offset"))
+    return totals.drop("_block", "_offset")
 
 
 def surrogate_keys(rows: DataFrame, order: str, name: str, after: int = 0) -> DataFrame:

@@ -23,7 +23,7 @@ def lookup_ledger(sightings: DataFrame, ledger: DataFrame, dataset_id: str) -> D
         .groupBy(rules.source_id(F.col("identifiant_origine")).alias("id_obs"))
         .agg(F.max(F.struct(*REMEMBERED)).alias("entry"))
     )
-    return sightings.join(entries, "id_obs", "left")
+    return sightings.join(entries.hint("merge"), "id_obs", "left")
 
 
 def audit_timestamps(run_time: datetime) -> rules.Columns:

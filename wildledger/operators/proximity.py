@@ -27,6 +27,7 @@ def search_within(
     radius: float,
     keys: Sequence[str] = (),
     count: bool = True,
+    first_side: float | None = None,
     crowded_above: int = CROWDED_ABOVE,
 ) -> DataFrame:
     """For each probe with a site in reach: the ``nearest`` site, its ``distance`` and ``weight``, their total.
@@ -34,9 +35,10 @@ def search_within(
     Both sides have ``x``, ``y``, ``owner`` and the ``keys``. A probe sees the sites with its own keys and
     another owner. Probes are identified by ``probe``. Sites have ``site``, which also breaks ties, and
     ``weight``; an owner has at most one per position and keys. Without ``count`` the total is left out.
+    ``first_side``, by default the radius, is about the side of the first squares; it affects speed only.
     """
     # Sides are powers of two, so a square divides exactly into the smaller ones.
-    size = 2.0 ** math.ceil(math.log2(radius))
+    size = 2.0 ** math.ceil(math.log2(first_side or radius))
     visits = probes.selectExpr("probe", "x AS px", "y AS py", "owner AS visitor", f"{count} AS counting", *keys)
     for axis in "xy":
         centre = F.col(f"p{axis}")

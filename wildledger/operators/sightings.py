@@ -16,9 +16,10 @@ class FaultCheck(NamedTuple):
 
 
 def fault_checks() -> list[FaultCheck]:
-    """What makes a sighting unloadable. Nulls and unknown but well-formed codes pass."""
+    """What makes a sighting unloadable. Missing values other than the id pass, as do unknown but well-formed codes."""
     code, note = F.col("cd_nom"), F.col("decision_validation")
     return [
+        FaultCheck("id_obs", "missing", F.col("id_obs").isNull()),
         FaultCheck("cd_nom", "not an integer", code.isNotNull() & text.integer(code).isNull()),
         FaultCheck("observateur", "not a list of integers", text.is_malformed_id_list(F.col("observateur"))),
         FaultCheck("elevation", "out of range", F.col("elevation").isNotNull() & rules.usable_elevation().isNull()),
@@ -45,20 +46,22 @@ def distinct_sightings(deliveries: DataFrame) -> DataFrame:
 
 
 def verified_sightings(deliveries: DataFrame) -> DataFrame:
-    """Like ``distinct_sightings``, but the job fails if an id is null or stands for two different rows."""
-    others = [name for name in deliveries.columns if name != "id_obs"]
+    """Like ``distinct_sightings``, but the job fails if an id stands for different rows. All columns are shuffled."""
     # The hash skips nulls, so their positions are hashed too.
-    digest = f"xxhash64({', '.join(f'`{name}`, isnull(`{name}`)' for name in others)})"
-    merged = deliveries.groupBy("id_obs").agg(
-        F.expr(f"min({digest}) = max({digest}) AS _copies"), *[F.expr(f"first(`{name}`) AS `{name}`") for name in others]
+    digest = f"xxhash64({', '.join(f'`{name}`, isnull(`{name}`)' for name in deliveries.columns)})"
+    complaint = "concat('Source id ', id_obs, ' does not identify one sighting')"
+    return (
+        deliveries.selectExpr("id_obs", "struct(*) AS sighting", f"{digest} AS digest")
+        .groupBy("id_obs")
+        .agg(F.expr("first(sighting) AS sighting"), F.expr("min(digest) = max(digest) AS all_copies"))
+        .where(f"assert_true(all_copies, {complaint}) IS NULL")
+        .selectExpr(*[name if name == "id_obs" else f"sighting.`{name}`" for name in deliveries.columns])
     )
-    complaint = "concat('Source id ', coalesce(string(id_obs), 'null'), ' does not identify one sighting')"
-    return merged.where(f"assert_true(_copies AND id_obs IS NOT NULL, {complaint}) IS NULL").drop("_copies")
 
 
 def loadable(deliveries: DataFrame) -> DataFrame:
     """The sightings without a fault, each once."""
-    return verified_sightings(deliveries).where(~is_faulty())
+    return verified_sightings(deliveries.where(~is_faulty()))
 
 
 def loadable_ids(deliveries: DataFrame) -> DataFrame:
@@ -74,7 +77,7 @@ def quarantined(deliveries: DataFrame, *columns: str) -> DataFrame:
         for name, reason, fails in checks
     ]
     faulty = deliveries.where(reduce(Column.__or__, [check.fails for check in checks]))
-    return distinct_sightings(faulty).withColumn("faults", F.array_compact(F.array(*faults)))
+    return faulty.distinct().withColumn("faults", F.array_compact(F.array(*faults)))
 
 
 def fault_report(quarantine: DataFrame) -> DataFrame:

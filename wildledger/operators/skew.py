@@ -10,8 +10,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wildledger.session import materialise
+
 SLICES = 1024
 
+BROADCAST_BYTES = 128 * 2**20
+_BYTES_PER_FIELD = 32
+
+
+def broadcast_if_small(table: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Measure a table of numbers and texts, and mark it for broadcast if it is small. Else it is left to a shuffle."""
+    texts = [f"coalesce(octet_length({name}), 0)" for name, kind in table.dtypes if kind == "string"]
+    row_bytes = " + ".join([f"{_BYTES_PER_FIELD * len(table.columns)}L", *texts])
+    size = table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
+    return F.broadcast(table) if size <= max_bytes else table
+
 
 def _sliced(rows: DataFrame, spread_by: str) -> DataFrame:
     return rows.withColumn("_slice", F.expr(f"pmod(xxhash64({spread_by}), {SLICES})"))
@@ -43,3 +56,13 @@ def with_group_summary(rows: DataFrame, keys: Sequence[str], member: str, min_si
         .where(F.col("group_size") >= min_size)
     )
     return sliced.join(summaries, [*keys, "_slice"]).drop("_slice")
+
+
+def repeated_keys(rows: DataFrame, keys: Sequence[str], member: str) -> DataFrame:
+    """The ``group_size`` and ``group_first`` of each key that several rows share, for where that is the exception.
+
+    The result is stored, so joining it back needs no slices: Spark broadcasts it if it is small, and
+    otherwise shuffles it afresh and can split a hot key.
+    """
+    groups = rows.groupBy(*keys).agg(F.count("*").alias("group_size"), F.min(member).alias("group_first"))
+    return materialise(groups.where("group_size > 1"))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from wildledger.functions import geometry
-from wildledger.session import materialise
+from wildledger.session import materialise, use_idle_cores
 
 CELL = ["cell_x", "cell_y"]
 SHAPE_KINDS = ("MULTIPOINT", "LINESTRING", "POLYGON")
@@ -25,7 +25,7 @@ class PolygonGrid(NamedTuple):
     """Polygons cut into squares of side ``size``; ``extent`` is the box around them all.
 
     ``cells`` has one row per polygon and square that it may touch: the polygon's other columns,
-    ``cell_x``, ``cell_y`` and ``border``, which is null if the whole square is inside.
+    ``cell_x``, ``cell_y`` and ``borders``, the deciding edges of each member, or null if the whole square is inside.
     """
 
     cells: DataFrame
@@ -35,7 +35,8 @@ class PolygonGrid(NamedTuple):
 
 def points(rows: DataFrame, wkt: str) -> DataFrame:
     """The rows whose geometry is a point, with its ``x`` and ``y``."""
-    return rows.where(geometry.is_point(wkt)).withColumns(geometry.point_coordinates(wkt))
+    # Unlike a projection, a generator is not copied into later filters, so the text is parsed only once.
+    return rows.select("*", F.inline(F.when(geometry.is_point(wkt), F.array(geometry.point(wkt)))))
 
 
 def geometry_profile(rows: DataFrame, wkt: str) -> DataFrame:
@@ -55,6 +56,8 @@ def _areas(polygons: DataFrame, wkt: str) -> DataFrame:
 def cut_into_grid(polygons: DataFrame, wkt: str, cells_across: int = 16) -> PolygonGrid:
     """Cut polygons into squares, about ``cells_across`` on a side for one of typical size.
 
+    Rows that are equal in all other columns count as members of one polygon.
+
     The side follows from the polygons themselves, so the grid grows with their number and not with
     their unit or extent. It is a power of two, which makes the square of a coordinate exact.
     """
@@ -69,33 +72,37 @@ def cut_into_grid(polygons: DataFrame, wkt: str, cells_across: int = 16) -> Poly
         .first()
     )
     size = 2.0 ** math.ceil(math.log2(extent.side or 1))
-    west, east, south, north = (f"({cell} + {step}) * {size!r}D" for cell in CELL for step in (0, 1))
-    bands = (
-        areas.withColumn("border", geometry.edges(wkt))
-        .drop(wkt)
-        .withColumn("cell_y", F.explode(_cells_spanned("y", size)))
-        .withColumn("border", F.expr(f"filter(border, e -> greatest(e.y1, e.y2) >= {south} AND least(e.y1, e.y2) < {north})"))
-    )
+    members = use_idle_cores(areas).withColumn(wkt, F.explode(geometry.members(wkt)))
     cells = (
-        bands.withColumn("cell_x", F.explode(_cells_spanned("x", size)))
-        .withColumn("border", F.expr(f"filter(border, e -> greatest(e.x1, e.x2) >= {west})"))
-        .withColumn("_crossed", F.expr(f"exists(border, e -> least(e.x1, e.x2) < {east})"))
-        .where(F.col("_crossed") | geometry.covers("border", west, south))
-        .withColumn("border", F.when(F.col("_crossed"), F.col("border")))
-        .drop("_crossed")
+        _cut_member(members.withColumn("border", geometry.edges(wkt)).drop(wkt), size)
+        .groupBy(*[name for name in areas.columns if name != wkt], *CELL)
+        .agg(F.expr("if(bool_and(crossed), collect_list(border) FILTER (WHERE crossed), NULL) AS borders"))
     )
     return PolygonGrid(materialise(cells), size, extent)
 
 
+def _cut_member(members: DataFrame, size: float) -> DataFrame:
+    """The squares that a polygon's ``border`` may have ``crossed``, and the others whose corner lies inside it.
+
+    A square keeps the edges in its row of squares that are not wholly west of it.
+    """
+    west, east, south, north = (f"({cell} + {step}) * {size!r}D" for cell in CELL for step in (0, 1))
+    in_row = f"greatest(e.y1, e.y2) >= {south} AND least(e.y1, e.y2) < {north}"
+    return (
+        members.withColumn("cell_y", F.explode(_cells_spanned("y", size)))
+        .withColumn("border", F.expr(f"filter(border, e -> {in_row})"))
+        .withColumn("cell_x", F.explode(_cells_spanned("x", size)))
+        .withColumn("border", F.expr(f"filter(border, e -> greatest(e.x1, e.x2) >= {west})"))
+        .withColumn("crossed", F.expr(f"exists(border, e -> least(e.x1, e.x2) < {east})"))
+        .where(F.col("crossed") | geometry.covers("array(border)", west, south))
+    )
+
+
 def _cells_spanned(axis: str, size: float) -> Column:
     ends = F.expr(f"concat(border.{axis}1, border.{axis}2)")
     return geometry.cells_between(F.array_min(ends), F.array_max(ends), size)
 
 
-def _is_covered() -> Column:
-    return F.col("border").isNull() | geometry.covers("border", "x", "y")
-
-
 def join_covering(located: DataFrame, grid: PolygonGrid, how: str = "inner") -> DataFrame:
     """Pair rows that have ``x`` and ``y`` with every polygon covering them, borders included.
 
@@ -103,7 +110,8 @@ def join_covering(located: DataFrame, grid: PolygonGrid, how: str = "inner") ->
     """
     cell = geometry.grid_cell(grid.size)
     same_cell = (cell["cell_x"] == F.col("cell_x")) & (cell["cell_y"] == F.col("cell_y"))
-    return located.join(grid.cells, same_cell & _is_covered(), how).drop(*CELL, "border")
+    covered = F.col("borders").isNull() | geometry.covers("borders", "x", "y")
+    return located.join(grid.cells, same_cell & covered, how).drop(*CELL, "borders")
 
 
 def zone_grid(zones: DataFrame) -> PolygonGrid:
@@ -140,8 +148,8 @@ def shape_zone_relations(observations: DataFrame, zones: DataFrame) -> DataFrame
     segments = shapes.where(~scattered).select("cle_obs", "kind", F.explode(geometry.edges("geom")).alias("segment"))
     crossing = (
         _cells_along(segments, grid)
-        .join(grid.cells.where("border IS NOT NULL"), CELL)
-        .where(geometry.meets("border", "segment"))
+        .join(grid.cells.where("borders IS NOT NULL"), CELL)
+        .where(geometry.meets("borders", "segment"))
     )
     pairs = [found.select("cle_obs", "zone_id", "kind") for found in (in_zone, around_zone, crossing)]
     return pairs[0].union(pairs[1]).union(pairs[2]).distinct()

@@ -9,15 +9,19 @@ from wildledger.config import SensitiveList
 from wildledger.functions import text
 from wildledger.functions import vocabulary as V
 from wildledger.operators.graph import with_component
+from wildledger.operators.skew import broadcast_if_small
 from wildledger.session import materialise
 
 
 def resolve_taxon(sightings: DataFrame, taxa: DataFrame) -> DataFrame:
     """Add ``cd_ref``: a local, negative code as it is, any other as the list's accepted code, or null if unknown."""
-    code = F.col("_code")
+    code, accepted = F.col("_code"), taxa.selectExpr("cd_nom AS _code", "cd_ref AS _accepted")
+    if sightings.isStreaming:
+        # A stateful stream has no adaptive execution to split a hot taxon.
+        accepted = broadcast_if_small(accepted)
     return (
         sightings.withColumn("_code", text.integer(F.col("cd_nom")))
-        .join(taxa.selectExpr("cd_nom AS _code", "cd_ref AS _accepted"), "_code", "left")
+        .join(accepted, "_code", "left")
         .withColumn("cd_ref", F.when(code < 0, code).otherwise(F.col("_accepted")))
         .drop("_code", "_accepted")
     )
@@ -44,7 +48,7 @@ def upgrade_taxa(observations: DataFrame, taxa: DataFrame, list_version: str) ->
 def listed_taxa(taxon_status: DataFrame, sensitive: SensitiveList) -> DataFrame:
     """The ``cd_ref`` of every taxon on the list, once."""
     on_list = F.col("threat").isin(*sensitive.threats) | F.col("protection").isin(*sensitive.protections)
-    return taxon_status.where(on_list).select("cd_ref").distinct()
+    return broadcast_if_small(taxon_status.where(on_list).select("cd_ref").distinct())
 
 
 def withhold_listed(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wildledger.config import ImportConfig
 from wildledger.operators import changes, datasets, harmonise, ledger, people, spatial
+from wildledger.operators.skew import broadcast_if_small
 from wildledger.plans import publication
 from wildledger.plans.staging import STAGED_DATASET
 from wildledger.reports.reconciliation import holdings
@@ -102,9 +103,15 @@ def register_dataset(run: Run, config: ImportConfig) -> None:
 
 def prepare_lookups(run: Run, places: DataFrame, lookups: Source, config: ImportConfig) -> harmonise.Lookups:
     """Register the dataset if it is absent, and gather the tables that harmonisation consults."""
-    register_dataset(run, config)
+    # Measuring the lookups spares the wide rows two shuffles where Spark's own estimate would be too cautious.
+    taxa, places, _ = concurrently(
+        run.spark,
+        lambda: broadcast_if_small(lookups.read("taxa").select("cd_nom", "cd_ref")),
+        lambda: broadcast_if_small(places.select("id", "nom")),
+        lambda: register_dataset(run, config),
+    )
     taxon_status = lookups.read("taxon_status") if config.sensitive_list else None
-    return harmonise.Lookups(lookups.read("taxa"), places, run.read("datasets"), taxon_status)
+    return harmonise.Lookups(taxa, places, run.read("datasets"), taxon_status)
 
 
 def replace_observations(

@@ -20,7 +20,7 @@ def withdraw_dataset(target: Warehouse, dataset_id: str) -> None:
         loading.label_links(run)
         for table in TABLES_BY_DATASET:
             run.delete_datasets(table, [dataset_id])
-        publication.publish(run)
+        publication.republish(run)
 
 
 def register_datasets(target: Warehouse, config: ImportConfig) -> None:
@@ -43,7 +43,7 @@ def upgrade_taxon_list(target: Warehouse, taxon_list: DataFrame, version: str) -
     with target.begin("upgrade taxa") as run:
         upgraded = taxa.upgrade_taxa(run.read("observations"), taxon_list, version)
         run.replace("observations", upgraded.drop("outcome"))
-        publication.publish(run)
+        publication.republish(run)
     return upgraded.select("cle_obs", "outcome")
 
 
@@ -54,7 +54,7 @@ def reclassify_sensitivity(
     with target.begin("reclassify") as run:
         marked = taxa.withhold_listed(run.read("observations", [dataset_id]), taxon_status, sensitive, run_time)
         run.replace_datasets("observations", [dataset_id], marked)
-        publication.publish(run)
+        publication.republish(run)
 
 
 def refresh_zones(target: Warehouse, zones: DataFrame, dataset_ids: Sequence[str]) -> int:

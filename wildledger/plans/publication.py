@@ -10,13 +10,14 @@ RULE_IN_FORCE = "publication"
 
 
 def publish(run: Run, rule: Publication | None = None) -> None:
-    """Recompute whatever is public, so that a withheld or withdrawn record never lingers there.
+    """Publish under ``rule`` from now on. Without one the rule in force stays, or the standard one applies."""
+    if rule is not None or RULE_IN_FORCE not in run.notes:
+        run.note(RULE_IN_FORCE, asdict(rule or Publication()))
+    republish(run)
 
-    ``rule`` becomes the rule in force. Without one the last rule applies, and a warehouse that has
-    published nothing stays that way.
-    """
-    if rule is not None:
-        run.note(RULE_IN_FORCE, asdict(rule))
+
+def republish(run: Run) -> None:
+    """Recompute whatever is public already, so that a withheld or withdrawn record never lingers there."""
     if RULE_IN_FORCE in run.notes:
         run.replace("published", run.read("observations").transform(Publication(**run.notes[RULE_IN_FORCE])))
     if "open_data" in run.tables:

@@ -8,7 +8,7 @@ from wildledger import schemas
 from wildledger.config import ImportConfig
 from wildledger.operators import people, sightings
 from wildledger.operators.keys import max_key
-from wildledger.session import concurrently, scratch_scope
+from wildledger.session import concurrently, scratch_scope, use_idle_cores
 from wildledger.sources.tables import Source, open_source
 from wildledger.sources.warehouse import Run, Warehouse, open_warehouse
 
@@ -38,7 +38,12 @@ def stage_sources(spark: SparkSession, source: Source | str, target: Warehouse |
 
 def snapshot(run: Run, source: Source) -> None:
     """Copy the declared columns of the source tables. Later steps read the copies, so the source is read once."""
-    concurrently(run.spark, *[lambda t=t: run.replace(t, source.read(t)) for t in schemas.SOURCE_TABLES])
+
+    def copy(table: str) -> None:
+        rows = source.read(table)
+        run.replace(table, use_idle_cores(rows) if table == "src_sightings" else rows)
+
+    concurrently(run.spark, *[lambda table=table: copy(table) for table in schemas.SOURCE_TABLES])
 
 
 def stage(run: Run, config: ImportConfig) -> None:

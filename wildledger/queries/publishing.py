@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wildledger.config import SensitiveList
+from wildledger.config import Publication, SensitiveList
 from wildledger.plans import maintenance
 from wildledger.queries.common import CONFIG, DATASET, table, trial_warehouse
 from wildledger.reports import audits
@@ -30,7 +30,7 @@ def sensitive_names(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_published(spark: SparkSession, folder: str) -> DataFrame:
     """Recompute and return the table of open observations."""
     target = trial_warehouse(spark, folder, "observations")
-    maintenance.refresh_published(target, CONFIG.publication)
+    maintenance.refresh_published(target, Publication())
     return target.read("published")
 
 

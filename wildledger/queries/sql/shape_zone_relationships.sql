@@ -18,7 +18,7 @@ UNION
 SELECT cle_obs, zone_id, kind
 FROM (SELECT DISTINCT cle_obs, kind, ax, ay FROM segments) JOIN zone_edges ON ax >= least(x1, x2) AND ax < greatest(x1, x2)
 WHERE ay < y1 + (y2 - y1) * (ax - x1) / (x2 - x1)
-GROUP BY cle_obs, zone_id, kind, ax, ay HAVING count(*) % 2 = 1
+GROUP BY cle_obs, zone_id, member_number, kind, ax, ay HAVING count(*) % 2 = 1
 UNION
 SELECT cle_obs, zone_id, kind
 FROM (SELECT DISTINCT zone_id, x1, y1 FROM zone_edges) JOIN segments ON x1 >= least(ax, bx) AND x1 < greatest(ax, bx)

@@ -86,20 +86,27 @@ point_texts AS (
 ),
 point_observations AS (SELECT observations.*, x, y FROM observations JOIN point_texts ON wkt = geom),
 zone_edges AS (
-    SELECT zone_id, x1, y1, lead(x1) OVER ring AS x2, lead(y1) OVER ring AS y2
+    SELECT zone_id, member_number, ring_number, x1, y1, lead(x1) OVER ring AS x2, lead(y1) OVER ring AS y2
     FROM (
         SELECT *, split_part(vertex, ' ', 1)::DOUBLE AS x1, split_part(vertex, ' ', 2)::DOUBLE AS y1
-        FROM (SELECT zone_id, geometrie FROM zones),
-            unnest(regexp_extract_all(geometrie, '\(([^()]+)\)', 1)) WITH ORDINALITY r(ring_text, ring_number),
+        FROM (SELECT zone_id, regexp_extract_all(geometrie, '\(\(.*?\)\)') AS members FROM zones),
+            unnest(members) WITH ORDINALITY m(member_text, member_number),
+            unnest(regexp_extract_all(member_text, '\(([^()]+)\)', 1)) WITH ORDINALITY r(ring_text, ring_number),
             unnest(string_split(ring_text, ',')) WITH ORDINALITY v(vertex, vertex_number))
-    WINDOW ring AS (PARTITION BY zone_id, ring_number ORDER BY vertex_number)
+    WINDOW ring AS (PARTITION BY zone_id, member_number, ring_number ORDER BY vertex_number)
     QUALIFY x2 IS NOT NULL
 ),
--- A ray due north crosses a zone's rings an odd number of times if it starts inside.
-covered_points AS (
-    SELECT wkt, zone_id
+-- A ray due north crosses a ring an odd number of times if it starts inside.
+points_by_ring AS (
+    SELECT wkt, zone_id, member_number, ring_number,
+        bool_or((x2 - x1) * (y - y1) = (y2 - y1) * (x - x1) AND y BETWEEN least(y1, y2) AND greatest(y1, y2)) AS upon,
+        count(*) FILTER (x < greatest(x1, x2) AND y < y1 + (y2 - y1) * (x - x1) / (x2 - x1)) % 2 = 1 AS inside
     FROM point_texts JOIN zone_edges ON x >= least(x1, x2) AND x <= greatest(x1, x2)
     GROUP BY ALL
-    HAVING bool_or((x2 - x1) * (y - y1) = (y2 - y1) * (x - x1) AND y BETWEEN least(y1, y2) AND greatest(y1, y2))
-        OR count(*) FILTER (x < greatest(x1, x2) AND y < y1 + (y2 - y1) * (x - x1) / (x2 - x1)) % 2 = 1
+),
+-- A member's first ring is its outline and the others are holes.
+covered_points AS (
+    SELECT DISTINCT wkt, zone_id FROM points_by_ring
+    GROUP BY wkt, zone_id, member_number
+    HAVING bool_or(ring_number = 1 AND (inside OR upon)) AND NOT bool_or(ring_number > 1 AND inside AND NOT upon)
 )

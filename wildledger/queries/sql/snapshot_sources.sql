@@ -1,12 +1,13 @@
-SELECT table_name, column_name, count(*) AS n_rows, count(*) - count(value) AS n_null, count(DISTINCT value) AS n_distinct
-FROM (
+WITH staged_people AS (SELECT id_personne, nom, prenom, email, id_structure FROM src_people),
+profiles(table_name, column_name, counts) AS (
     SELECT 'src_sightings' AS table_name, *
-    FROM (SELECT COLUMNS(*)::VARCHAR FROM src_sightings) UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
-    UNION ALL SELECT 'src_people', *
-    FROM (SELECT id_personne::VARCHAR AS id_personne, nom, prenom, email, id_structure::VARCHAR AS id_structure FROM src_people)
-        UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
-    UNION ALL SELECT 'src_organisations', *
-    FROM (SELECT COLUMNS(*)::VARCHAR FROM src_organisations) UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
-    UNION ALL SELECT 'src_places', *
-    FROM src_places UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*))))
-GROUP BY ALL
+    FROM (UNPIVOT (SELECT [count(*), count(COLUMNS(*)), count(DISTINCT COLUMNS(*))] FROM src_sightings) ON COLUMNS(*))
+    UNION ALL SELECT 'src_people' AS table_name, *
+    FROM (UNPIVOT (SELECT [count(*), count(COLUMNS(*)), count(DISTINCT COLUMNS(*))] FROM staged_people) ON COLUMNS(*))
+    UNION ALL SELECT 'src_organisations' AS table_name, *
+    FROM (UNPIVOT (SELECT [count(*), count(COLUMNS(*)), count(DISTINCT COLUMNS(*))] FROM src_organisations) ON COLUMNS(*))
+    UNION ALL SELECT 'src_places' AS table_name, *
+    FROM (UNPIVOT (SELECT [count(*), count(COLUMNS(*)), count(DISTINCT COLUMNS(*))] FROM src_places) ON COLUMNS(*))
+)
+SELECT table_name, column_name, counts[1] AS n_rows, counts[1] - counts[2] AS n_null, counts[3] AS n_distinct
+FROM profiles

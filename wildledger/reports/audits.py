@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wildledger.functions import vocabulary as V
 from wildledger.operators.ledger import ENTRY_KEY, PUBLIC_ID
-from wildledger.operators.skew import with_group_summary
+from wildledger.operators.skew import repeated_keys
 
 SUBJECT_ATTRIBUTES = ("obs_methode", "occ_etat_biologique", "occ_sexe", "occ_stade_de_vie")
 
@@ -24,7 +24,7 @@ def audit_ledger(observations: DataFrame, ledger: DataFrame) -> DataFrame:
         "cle_obs", F.explode(V.labels_that_apply(issues)).alias("issue"), "jdd_id"
     )
     for issue, key in {"shared_public_id": [PUBLIC_ID], "repeated_source_id": ENTRY_KEY}.items():
-        sharing = with_group_summary(records, key, "cle_obs", min_size=2)
+        sharing = records.join(repeated_keys(records, key, "cle_obs"), key, "semi")
         found = found.union(sharing.select("cle_obs", F.lit(issue), "jdd_id"))
     return found
 

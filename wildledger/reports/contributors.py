@@ -12,6 +12,9 @@ from wildledger.session import materialise
 
 CROWD_ABOVE = 32
 
+# Each person carries the list of their crowds, so only this many of the largest teams are treated as such.
+MAX_CROWDS = 1024
+
 
 def observer_activity(people: DataFrame, links: DataFrame, observations: DataFrame) -> DataFrame:
     """Every person's totals as an observer, and their rank by number of observations.
@@ -63,7 +66,7 @@ def organisation_contributions(deliveries: DataFrame, accounts: DataFrame, organ
     )
 
 
-def observer_networks(links: DataFrame, crowd_above: int = CROWD_ABOVE) -> DataFrame:
+def observer_networks(links: DataFrame, crowd_above: int = CROWD_ABOVE, max_crowds: int = MAX_CROWDS) -> DataFrame:
     """Per observer, the number of direct companions and the network that chains of companions span.
 
     The observers of one observation are a team. Linking each to the team's first member is enough to
@@ -76,14 +79,19 @@ def observer_networks(links: DataFrame, crowd_above: int = CROWD_ABOVE) -> DataF
         "struct(id_personne AS id) AS node", "struct(group_first AS id) AS neighbour"
     )
     networks = with_group_summary(with_component(observers, edges.distinct()), ["component"], "id_personne")
-    return networks.join(_count_companions(members, crowd_above), "id_personne", "left").selectExpr(
+    return networks.join(_count_companions(members, crowd_above, max_crowds), "id_personne", "left").selectExpr(
         "id_personne", "coalesce(n, 0) AS n_companions", "group_first AS network_id", "group_size AS network_size"
     )
 
 
-def _count_companions(members: DataFrame, crowd_above: int) -> DataFrame:
+def _count_companions(members: DataFrame, crowd_above: int, max_crowds: int) -> DataFrame:
+    size = F.col("group_size")
+    teams = members.where("id_personne = group_first").select(size)
+    largest = teams.where(size > crowd_above).orderBy(size.desc()).take(max_crowds + 1)
+    if len(largest) > max_crowds:
+        crowd_above = largest[-1].group_size
     pairs = (
-        members.where(F.col("group_size").between(2, crowd_above))
+        members.where(size.between(2, crowd_above))
         .groupBy("cle_obs")
         .agg(F.expr("sort_array(collect_list(id_personne)) AS team"))
         .select("team")
@@ -92,11 +100,10 @@ def _count_companions(members: DataFrame, crowd_above: int) -> DataFrame:
         .selectExpr("id_personne", "explode(array_remove(team, id_personne)) AS companion")
         .distinct()
     )
-    in_crowds = members.where(F.col("group_size") > crowd_above)
-    if in_crowds.isEmpty():
+    if not largest:
         return pairs.groupBy("id_personne").agg(F.count("*").alias("n"))
     largest_first = "sort_array(collect_list(struct(group_size, cle_obs)), false).cle_obs AS crowds"
-    attendance = materialise(in_crowds.groupBy("id_personne").agg(F.expr(largest_first)))
+    attendance = materialise(members.where(size > crowd_above).groupBy("id_personne").agg(F.expr(largest_first)))
     outside_crowds = (
         pairs.join(attendance, "id_personne", "left")
         .join(attendance.toDF("companion", "their_crowds"), "companion", "left")

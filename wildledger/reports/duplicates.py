@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wildledger.functions import text
 from wildledger.operators.proximity import search_within
-from wildledger.operators.skew import with_group_summary
+from wildledger.operators.skew import repeated_keys
 from wildledger.operators.spatial import points
 from wildledger.session import materialise
 
@@ -17,10 +17,9 @@ def double_entries(deliveries: DataFrame) -> DataFrame:
         deliveries.withColumn("observers", observers)
         .dropna(subset=["cd_nom", "date_obs", "geometrie", "observers"])
         .selectExpr("id_obs", "struct(cd_nom, date_obs, heure_obs, geometrie, observers) AS event")
-        .distinct()
     )
-    groups = with_group_summary(entries, ["event"], "id_obs", min_size=2)
-    return groups.selectExpr("id_obs", "group_first AS keep_id_obs", "group_size")
+    repeated = entries.join(repeated_keys(entries.distinct(), ["event"], "id_obs"), "event")
+    return repeated.selectExpr("id_obs", "group_first AS keep_id_obs", "group_size").distinct()
 
 
 def cross_dataset_duplicates(observations: DataFrame, radius: float = 100) -> DataFrame:
@@ -34,7 +33,9 @@ def cross_dataset_duplicates(observations: DataFrame, radius: float = 100) -> Da
     sites = materialise(
         located.groupBy(*position).agg(F.min("cle_obs").alias("site"), F.count("*").alias("weight"))
     ).withColumn("owner", F.col("jdd_id"))
-    matches = search_within(sites.withColumn("probe", F.struct(*position)), sites, radius, event)
+    probes = sites.withColumn("probe", F.struct(*position))
+    # Few sites share a taxon and a day, so wide squares cost few comparisons and spare most probes a second visit.
+    matches = search_within(probes, sites, radius, event, first_side=10 * radius)
     return located.join(matches.select("probe.*", "weight", "nearest", "distance"), position).selectExpr(
         "cle_obs", "weight AS n_matches", "nearest AS nearest_cle_obs", "distance AS distance_m"
     )

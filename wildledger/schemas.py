@@ -204,7 +204,19 @@ TARGET_TABLES = {
     "observation_attributes": ATTRIBUTES,
 }
 
-DECLARED = SOURCE_TABLES | LOOKUP_TABLES | STAGING_TABLES | TARGET_TABLES
+STREAM_TABLES = {
+    "stream_quarantine": T.StructType([*QUARANTINE, T.StructField("jdd_id", TEXT)]),
+    "deliveries": _schema(jdd_id=TEXT, identifiant_origine=TEXT, n_deliveries=LONG),
+    "monthly_taxon_counts": _schema(
+        month_start=DATE, cd_ref=LONG, n_sightings=LONG, n_present=LONG, n_individuals=LONG
+    ),
+    "threatened_alerts": _schema(id_obs=LONG, alert=TEXT, cd_ref=LONG, code_insee=TEXT),
+    "first_records": _schema(code_insee=TEXT, cd_ref=LONG, first_date=DATE, first_id_obs=LONG, last_date=DATE),
+    "observer_days": _schema(source_id=LONG, day=DATE, count=LONG),
+    "observer_campaigns": _schema(source_id=LONG, first_date=DATE, last_date=DATE, n_days=LONG, n_sightings=LONG),
+}
+
+DECLARED = SOURCE_TABLES | LOOKUP_TABLES | STAGING_TABLES | TARGET_TABLES | STREAM_TABLES
 
 # Columns that a target filled by other tools may lack. The first job that needs one adds it.
 ADDED_COLUMNS = {"people": {"identifiant_origine"}, "observation_people": {"jdd_id"}}

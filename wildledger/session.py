@@ -21,6 +21,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Splitting a hot taxon or observer is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles a longer method to machine code, which fifty-column rows can bring about.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # One import generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every column operation makes wide plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -71,6 +75,12 @@ def materialise(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def use_idle_cores(scan: DataFrame, max_split: int = 16) -> DataFrame:
+    """Split the parts of a scan that would leave most cores idle. A larger one is left as it is."""
+    parts, cores = scan.rdd.getNumPartitions(), scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(min(cores, parts * max_split)) if 0 < parts < cores / 2 else scan
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent steps at once and return their results. If any fails, the rest end before it is raised."""
     with ThreadPoolExecutor(max_workers=len(steps)) as pool:

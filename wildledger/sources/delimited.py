@@ -3,9 +3,9 @@
 Files are UTF-8 with a header, commas, doubled quotes and line feeds. An unquoted empty field is null and
 ``""`` is the empty text, so no text is reserved as a null marker. There are two ways to hold a line break:
 
-* escaped, as ``\\n`` or ``\\r``, with backslashes doubled. Every record is then one line, and a file of any
-  size is read by many tasks. This is the default.
-* raw, inside quotes, as most databases export it. Each file is then read by one task.
+* escaped, as ``\\n`` or ``\\r``, with NUL as ``\\0`` and backslashes doubled. Every record is then one line,
+  and a file of any size is read by many tasks. This is the default.
+* raw, inside quotes, as most databases export it. Each file is then read by one task, and no text may hold NUL.
 """
 
 import uuid
@@ -26,52 +26,53 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-MISFITS_NAMED = 5
-
-
-class MalformedExport(ValueError):
-    """Some records do not fit the declared schema. ``misfits`` holds each with its ``problem`` and ``file``."""
-
-    def __init__(self, misfits: DataFrame):
-        first = "; ".join(f"{row.problem} in {row.file}: {row.record!r}" for row in misfits.take(MISFITS_NAMED))
-        super().__init__(f"{misfits.count()} records do not fit the schema, among them {first}")
-        self.misfits = misfits
+_ESCAPES = {ord("\0"): "0", ord("\n"): "n", ord("\r"): "r"}
 
 
 def _escaped(value: str) -> str:
-    return rf"replace(replace(replace({value}, '\\', '\\\\'), '\n', '\\n'), '\r', '\\r')"
+    value = rf"replace({value}, r'\', r'\\')"
+    for code, letter in _ESCAPES.items():
+        value = rf"replace({value}, chr({code}), r'\{letter}')"
+    return value
 
 
 def _unescaped(value: str) -> str:
+    piece = "piece"
+    for code, letter in _ESCAPES.items():
+        piece = rf"replace({piece}, r'\{letter}', chr({code}))"
     # Cutting at the doubled backslashes first keeps the second of a pair from starting an escape.
-    pieces = rf"transform(split({value}, '\\\\\\\\'), piece -> replace(replace(piece, '\\n', '\n'), '\\r', '\r'))"
-    return rf"if(contains({value}, '\\'), array_join({pieces}, '\\'), {value})"
+    pieces = rf"transform(split({value}, r'\\\\'), piece -> {piece})"
+    return rf"if(contains({value}, r'\'), array_join({pieces}, r'\'), {value})"
+
+
+def _raw(value: str) -> str:
+    return f"if(contains({value}, chr(0)), raise_error('{value} holds NUL, which must be escaped'), {value})"
 
 
 def write_export(rows: DataFrame, path: str, escape_line_breaks: bool = True) -> None:
     """Write ``rows`` as CSV files into the new folder ``path``."""
-    if escape_line_breaks:
-        rows = rows.selectExpr(
-            *[f"{_escaped(f'`{name}`')} AS `{name}`" if kind == "string" else f"`{name}`" for name, kind in rows.dtypes]
-        )
-    rows.write.options(**_DIALECT, nullValue="", emptyValue='""').csv(path)
+    encode = _escaped if escape_line_breaks else _raw
+    fields = [f"{encode(f'`{name}`')} AS `{name}`" if kind == "string" else f"`{name}`" for name, kind in rows.dtypes]
+    rows.selectExpr(*fields).write.options(**_DIALECT, nullValue="", emptyValue='""').csv(path)
 
 
 def read_export(spark: SparkSession, path: str, schema: T.StructType, escape_line_breaks: bool = True) -> DataFrame:
-    """Read CSV files under ``schema``, or raise ``MalformedExport``. A file with another header fails the job."""
-    rows, misfits = split_export(spark, path, schema, escape_line_breaks)
-    if not misfits.isEmpty():
-        raise MalformedExport(misfits)
-    return rows
+    """Read CSV files under ``schema``. A wrong header or a record that does not fit fails the job, and is named."""
+    complaint = "concat(_misfit.problem, ' in ', _misfit.file, ': ', _misfit.record)"
+    parsed = _parse(spark, path, schema, escape_line_breaks)
+    return parsed.where(f"assert_true(_misfit IS NULL, {complaint}) IS NULL").drop("_misfit")
 
 
 def split_export(
     spark: SparkSession, path: str, schema: T.StructType, escape_line_breaks: bool = True
 ) -> tuple[DataFrame, DataFrame]:
-    """The records that fit ``schema``, and the others with the reason.
+    """The records that fit ``schema``, and all the others, each with its ``problem``, ``file`` and ``record``."""
+    parsed = materialise(_parse(spark, path, schema, escape_line_breaks))
+    return parsed.where("_misfit IS NULL").drop("_misfit"), parsed.where("_misfit IS NOT NULL").select("_misfit.*")
+
 
-    The text is parsed once and stored. Left lazy, Spark would check only the columns that a later query uses.
-    """
+def _parse(spark: SparkSession, path: str, schema: T.StructType, escape_line_breaks: bool) -> DataFrame:
+    """The typed columns and ``_misfit``, which draws on every field so that column pruning cannot skip a check."""
     as_text = T.StructType([T.StructField(name, schemas.TEXT) for name in (*schema.names, "_unsplit")])
     fields = spark.read.options(
         **_DIALECT,
@@ -90,12 +91,9 @@ def split_export(
         values.append(f"try_cast({name} AS {kind}) AS {name}")
         problems.append(f"WHEN {_loses_value(name, column.dataType)} THEN '{column.name} is not {kind}'")
     record = f"coalesce(_unsplit, to_csv(struct({', '.join(f'`{name}`' for name in schema.names)})))"
-    parsed = materialise(
-        fields.selectExpr("*", f"CASE {' '.join(problems)} END AS _problem", "_metadata.file_path AS _file").selectExpr(
-            *values, f"if(_problem IS NULL, NULL, struct(_problem AS problem, _file AS file, {record} AS record)) AS _misfit"
-        )
-    )
-    return parsed.where("_misfit IS NULL").drop("_misfit"), parsed.select("_misfit.*").where("problem IS NOT NULL")
+    misfit = f"if(_problem IS NULL, NULL, struct(_problem AS problem, _file AS file, {record} AS record)) AS _misfit"
+    checked = fields.selectExpr("*", f"CASE {' '.join(problems)} END AS _problem", "_metadata.file_path AS _file")
+    return checked.selectExpr(*values, misfit)
 
 
 def _loses_value(name: str, data_type: T.DataType) -> str:

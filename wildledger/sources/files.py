@@ -1,10 +1,14 @@
 """Small bookkeeping files on whichever file system Spark reads and writes."""
 
 import json
+import threading
 import uuid
 
 from pyspark.sql import SparkSession
 
+# Not every file system refuses to rename onto an existing file, so threads take turns.
+_renaming = threading.Lock()
+
 
 class Folder:
     """A folder on a Hadoop-compatible file system. Names are relative to it."""
@@ -41,8 +45,9 @@ class Folder:
             stream.write(json.dumps(content).encode())
         finally:
             stream.close()
-        if self._system.exists(final) or not self._system.rename(draft, final):
-            raise FileExistsError(f"{self.path}/{name}")
+        with _renaming:
+            if self._system.exists(final) or not self._system.rename(draft, final):
+                raise FileExistsError(f"{self.path}/{name}")
 
 
 class TemporaryFolder:

@@ -48,7 +48,7 @@ def check_schema(table: str, actual: T.StructType, declared: T.StructType, optio
 
 def conform_schema(rows: DataFrame, schema: T.StructType) -> DataFrame:
     """Exactly the columns of ``schema``, in its order and types. Absent ones become typed nulls."""
-    if rows.schema.simpleString() == schema.simpleString():
+    if rows.schema.simpleString() == schema.simpleString() and not any(column.metadata for column in rows.schema):
         return rows
     values = dict.fromkeys(schema.names, "NULL") | {name: f"`{name}`" for name in rows.columns}
     return rows.selectExpr(

@@ -10,6 +10,7 @@ or deleted here. One job writes at a time; a run that another has overtaken is r
 from __future__ import annotations
 
 import copy
+import re
 import threading
 import uuid
 from collections import defaultdict
@@ -27,6 +28,8 @@ from wildledger.sources.tables import as_declared, check_schema, conform_schema,
 
 DatasetIds = Collection[str | None]
 
+_WRITTEN_FOLDER = re.compile(r"\w+/(?P<version>[0-9]+)-[0-9a-f]{32}")
+
 
 class ConcurrentRun(RuntimeError):
     """Another job committed while this one was running."""
@@ -67,7 +70,7 @@ class Version:
 
     def folders(self, table: str) -> list[str]:
         """Where the table's files lie."""
-        return [part["path"] for part in self.parts(table)]
+        return [self._location(part) for part in self.parts(table)]
 
     def read(self, table: str, datasets: DatasetIds | None = None) -> DataFrame:
         """The table, or the listed datasets' rows. A declared table that was never written is empty."""
@@ -75,7 +78,7 @@ class Version:
         scans = defaultdict(list)
         for part in self.parts(table):
             if datasets is None or any(_may_hold(part, dataset) for dataset in datasets):
-                scans[part["adopted"], tuple(part["without"])].append(part["path"])
+                scans[part["adopted"], tuple(part["without"])].append(self._location(part))
         pieces = []
         for (_, replaced), paths in scans.items():
             piece = conform_schema(self.spark.read.schema(schema).parquet(*paths), schema)
@@ -83,6 +86,9 @@ class Version:
         rows = reduce(DataFrame.union, pieces) if pieces else empty_table(self.spark, schema)
         return rows if datasets is None else rows.where(in_datasets(datasets))
 
+    def _location(self, part: dict) -> str:
+        return part["path"] if part["adopted"] else f"{self.warehouse.folder.path}/{part['path']}"
+
 
 def _part(path: str, only: DatasetIds | None = None, adopted: bool = False) -> dict:
     return {"path": path, "only": None if only is None else list(only), "without": [], "adopted": adopted}
@@ -144,13 +150,16 @@ class Run(Version):
             self._set(table, T.StructType([*schema, column]), self.parts(table))
 
     def adopt(self, table: str, path: str) -> None:
-        """Make existing Parquet files the table. They are read in place and never changed."""
+        """Make existing Parquet files the table. They never change, and are copied only if a type must be widened."""
+        if table in self.tables:
+            raise FileExistsError(f"{self.warehouse.folder.path} already has a table {table}")
         rows, declared = self.spark.read.parquet(path), schemas.DECLARED[table]
         check_schema(table, rows.schema, declared, schemas.ADDED_COLUMNS.get(table, ()))
         schema = T.StructType([column for column in declared if column.name in rows.columns])
-        if any(rows.schema[column.name].dataType != column.dataType for column in schema):
-            path = self._write_files(table, conform_schema(rows, schema))
-        self._set(table, schema, [_part(path, adopted=True)])
+        if all(rows.schema[column.name].dataType == column.dataType for column in schema):
+            self._set(table, schema, [_part(path, adopted=True)])
+        else:
+            self._set(table, schema, [_part(self._write_files(table, conform_schema(rows, schema)))])
 
     def note(self, name: str, value: object) -> None:
         """Commit a small JSON value along with the tables."""
@@ -178,6 +187,9 @@ class Run(Version):
             rows = as_declared(rows, table, self.schema(table))
         elif table in schemas.DECLARED:
             rows = as_declared(rows, table)
+        if datasets is not None:
+            stray = f"Rows of other datasets than {list(datasets)} were offered to {table}"
+            rows = rows.withColumn("jdd_id", F.when(in_datasets(datasets), rows["jdd_id"]).otherwise(F.raise_error(stray)))
         path = self._write_files(table, rows, partition_by)
         with self._lock:
             self._set(table, rows.schema, [*keep(self.parts(table)), _part(path, datasets)])
@@ -186,8 +198,8 @@ class Run(Version):
         self.warehouse.table_written(table)
 
     def _write_files(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        path = f"{self.warehouse.folder.path}/{table}/{self.number}-{uuid.uuid4().hex}"
-        rows.write.parquet(path, partitionBy=list(partition_by) or None)
+        path = f"{table}/{self.number}-{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.warehouse.folder.path}/{path}", partitionBy=list(partition_by) or None)
         return path
 
     def _set(self, table: str, schema: T.StructType, parts: list[dict]) -> None:
@@ -258,8 +270,8 @@ class Warehouse:
         latest = self.last_in("_versions")
         kept = [self.version(number) for number in range(max(latest - keep_versions, 0) + 1, latest + 1)]
         used = {path for version in kept for table in version.tables for path in version.folders(table)}
-        written = {name: int(name.split("/")[1].split("-")[0]) for name in self.folder.matching("[a-z]*/[0-9]*-*")}
-        settled = [f"{self.folder.path}/{name}" for name, number in written.items() if number <= latest]
+        written = filter(None, map(_WRITTEN_FOLDER.fullmatch, self.folder.matching("[^_]*/*")))
+        settled = [f"{self.folder.path}/{name[0]}" for name in written if int(name["version"]) <= latest]
         return [path for path in settled if path not in used]
 
     def table_written(self, table: str) -> None:

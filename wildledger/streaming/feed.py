@@ -4,8 +4,9 @@ Sightings are entered years late and may be redelivered at any time, so no strea
 none would be both useful and right.
 """
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wildledger import schemas
 from wildledger.session import materialise, scratch_scope
-from wildledger.sources.warehouse import DatasetIds, Run, Warehouse
+from wildledger.sources.warehouse import ConcurrentRun, DatasetIds, Run, Warehouse
 
 # State that no watermark expires belongs on disk, and only its changes are worth uploading after each batch.
 STATE_SETTINGS = {
@@ -22,9 +23,11 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 _READER_SLICES = 256
+_starting = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -69,7 +72,7 @@ def start(
     """Start, or resume, the stream ``name``, which hands each batch of ``rows`` to ``apply_batch``.
 
     The batch's number is committed with the tables that it changed, so a batch that Spark replays after a
-    crash is recognised and skipped.
+    crash is recognised and skipped. A batch that another job overtakes is applied again on top of it.
     """
     last_applied = f"last batch of {name}"
 
@@ -77,15 +80,14 @@ def start(
         with scratch_scope(target.spark):
             # Stateful operators must run exactly once per batch, replayed or not, however often the result is read.
             stored = materialise(batch, target.spark)
-            run = target.begin(name)
-            if number > run.notes.get(last_applied, -1):
-                apply_batch(run, stored)
-                run.note(last_applied, number)
-                run.commit()
+            while number > (run := target.begin(name)).notes.get(last_applied, -1):
+                with suppress(ConcurrentRun), run:
+                    apply_batch(run, stored)
+                    run.note(last_applied, number)
 
     trigger = {"processingTime": feed.interval} if feed.interval else {"availableNow": True}
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(commit).trigger(**trigger)
-    with _state_on_disk(rows.sparkSession):
+    with _starting, _state_on_disk(rows.sparkSession):
         return writer.start(checkpointLocation=f"{target.folder.path}/_streams/{name}")
 
 
@@ -107,9 +109,6 @@ def upsert(run: Run, table: str, rows: DataFrame, key: Sequence[str], datasets:
 
     If all keys are new this is an append. Otherwise the table is rewritten, or only the ``datasets`` named.
     """
-    if table not in run.tables:
-        run.append(table, rows, datasets)
-        return
     stored = run.read(table, datasets).withColumn("_key", F.struct(*key))
     keys = rows.select(F.struct(*key).alias("_key"))
     merged = stored.join(keys, "_key", "anti").drop("_key").unionByName(rows)

@@ -29,7 +29,7 @@ def _stream_name(job: str, dataset_id: str) -> str:
 
 
 def stream_observations(feed: Feed, target: Warehouse, lookups: Source, config: ImportConfig) -> StreamingQuery:
-    """Append each new sighting to the observations and the ledger, or to the quarantine if it is faulty.
+    """Append each new sighting to the observations and the ledger, or to ``stream_quarantine`` if it is faulty.
 
     ``lookups`` holds the taxon list and the places. Observer links, zone relations and publication follow
     with the next batch import, which keeps the public ids minted here.
@@ -38,8 +38,8 @@ def stream_observations(feed: Feed, target: Warehouse, lookups: Source, config:
 
     def apply_batch(run: Run, deliveries: DataFrame) -> None:
         now = replace(config, run_time=datetime.now(UTC))
-        faulty = sightings.quarantined(deliveries).join(run.read("quarantine"), "id_obs", "anti")
-        run.append("quarantine", faulty)
+        faulty = sightings.quarantined(deliveries).join(run.read("stream_quarantine", dataset), "id_obs", "anti")
+        run.append("stream_quarantine", faulty.withColumn("jdd_id", F.lit(config.dataset_id)), dataset)
         # The stored tables are cut down to the batch's ids before anything is shuffled.
         origins = deliveries.select(F.col("id_obs").cast("string").alias("identifiant_origine")).distinct()
         stored, entries = (
