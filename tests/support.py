@@ -129,7 +129,9 @@ def assert_same_table(found: pa.Table, expected: pa.Table) -> None:
     """Equal column names, types and rows."""
 
     def layout(table: pa.Table) -> list[tuple]:
-        return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else field.type) for field in table.schema]
+        return [
+            (field.name, "timestamp" if pa.types.is_timestamp(field.type) else field.type) for field in table.schema
+        ]
 
     assert layout(found) == layout(expected)
     assert_rows(found, bag(expected).elements())

@@ -33,7 +33,8 @@ def test_the_life_of_a_dataset(spark, run, tmp_path):
     assert (report["n_after_load"], report["n_quarantined"]) == (predicted.n_total_after, predicted.n_faulty)
     assert run("resume", *target) == "No import is unfinished"
 
-    assert run("relate-zones", *target, *dataset, *lookups) == {"n_unsupported_geometry": report["n_unsupported_geometry"]}
+    related = run("relate-zones", *target, *dataset, *lookups)
+    assert related["n_unsupported_geometry"] == report["n_unsupported_geometry"]
     assert sum(run("upgrade-taxa", *target, *lookups, "--list-version", "12.0").values()) == report["n_after_load"]
     run("reclassify", *target, *dataset, *lookups)
     assert local_path(run("open-data", *target)).is_dir()
@@ -48,7 +49,7 @@ def test_the_life_of_a_dataset(spark, run, tmp_path):
 
 def test_a_stream_catches_up_and_stops(spark, run, tmp_path):
     data = data_folder("sf0.001")
-    run("stream", "alerts", "--source", f"{data}/src_sightings*", "--target", tmp_path, "--dataset", "main", "--lookups", data)
+    run("stream-alerts", "--inbox", f"{data}/src_sightings*", "--target", tmp_path, "--lookups", data)
     assert Warehouse(spark, str(tmp_path)).read("threatened_alerts").count() > 0
 
 

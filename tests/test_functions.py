@@ -29,13 +29,21 @@ def check(spark):
 
 
 def test_integer_text(check):
-    readable = [("7", 7), (" +007 ", 7), ("-0", 0), ("9223372036854775807", 2**63 - 1), ("-9223372036854775808", -(2**63))]
-    unreadable = [None, "", " ", "-", "1 2", "12.0", "1e3", "\t1", "1\n", " 1", "١", "9223372036854775808"]
+    readable = [
+        ("7", 7), (" +007 ", 7), ("-0", 0), ("9223372036854775807", 2**63 - 1), ("-9223372036854775808", -(2**63))
+    ]
+    unreadable = [None, "", " ", "-", "1 2", "12.0", "1e3", "\t1", "1\n", "\u00a01", "١", "9223372036854775808"]
     check("raw string", [text.integer(F.col("raw"))], readable + [(raw, None) for raw in unreadable])
 
 
 def test_id_lists(check):
-    valid = [("23&45", [23, 45], False), ("7&7", [7, 7], False), (" 7 & -08", [7, -8], False), ("", None, False), (None, None, False)]
+    valid = [
+        ("23&45", [23, 45], False),
+        ("7&7", [7, 7], False),
+        (" 7 & -08", [7, -8], False),
+        ("", None, False),
+        (None, None, False),
+    ]
     malformed = [(raw, None, True) for raw in ("7&", "&7", "7&&8", "7&x", "7,8", " ", "7&9223372036854775808")]
     check("raw string", [text.id_list(F.col("raw")), text.is_malformed_id_list(F.col("raw"))], valid + malformed)
 
@@ -107,7 +115,9 @@ def test_only_an_explicit_permission_opens_a_record(check):
 def test_vocabularies(check):
     validity = [("à valider", "3"), ("non valide", "4"), (None, "6"), ("", "1"), ("Non valide", "1"), ("validée", "1")]
     check("statut_validation string", [V.VALIDITY.code()], validity)
-    detection = [("Vu", "0", "2"), ("Cadavre", "20", "3"), ("Indéterminé", "21", "0"), ("vu", "21", "1"), (None, "21", "1")]
+    detection = [
+        ("Vu", "0", "2"), ("Cadavre", "20", "3"), ("Indéterminé", "21", "0"), ("vu", "21", "1"), (None, "21", "1")
+    ]
     check("determination string", [V.OBSERVATION_METHOD.code(), V.BIOLOGICAL_STATE.code()], detection)
     check("phenologie string", [V.SEX.code()], [("Femelle", 2), ("MÂLE", 3), ("male", 0), (None, 0)])
 
@@ -121,7 +131,8 @@ def test_subject_json_keeps_nulls_and_number_types(spark):
     sighting = frame(spark, "determination string, type_effectif string", [("Entendu", "Juvénile")])
     subject = json.loads(sighting.select(rules.json_object(rules.subject(Corrections()))).first()[0])
     assert len(subject) == 13
-    assert [subject[key] for key in ("obs_methode", "occ_sexe", "occ_stade_de_vie", "preuve_numerique")] == ["1", 0, 3, None]
+    expected = {"obs_methode": "1", "occ_sexe": 0, "occ_stade_de_vie": 3, "preuve_numerique": None}
+    assert expected.items() <= subject.items()
 
 
 def test_only_canonical_text_is_a_source_id(check):
@@ -137,5 +148,13 @@ def test_points_in_any_spelling(check):
 
 
 def test_edges_never_join_two_rings(check):
-    cases = [("MULTIPOLYGON (((0 0, 1 0, 0 1, 0 0)), ((5 5, 6 5, 5 6, 5 5)))", 8, 6), ("MULTIPOINT((1 2))", 1, 0), ("POLYGON EMPTY", 0, 0)]
-    check("wkt string", [F.size(geometry.vertices("wkt")).alias("vertices"), F.size(geometry.edges("wkt")).alias("edges")], cases)
+    cases = [
+        ("MULTIPOLYGON (((0 0, 1 0, 0 1, 0 0)), ((5 5, 6 5, 5 6, 5 5)))", 8, 6),
+        ("MULTIPOINT((1 2))", 1, 0),
+        ("POLYGON EMPTY", 0, 0),
+    ]
+    check(
+        "wkt string",
+        [F.size(geometry.vertices("wkt")).alias("vertices"), F.size(geometry.edges("wkt")).alias("edges")],
+        cases,
+    )

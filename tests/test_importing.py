@@ -32,7 +32,9 @@ JANUARY, FEBRUARY, MARCH = (datetime(2025, month, 1, tzinfo=UTC) for month in (1
 CONFIG = ImportConfig("main", JANUARY, title="Casual records")
 
 LOOKUPS = {
-    "src_people": [(1, "Martin", "Éloi", None, 1), (2, " lopez", "Ana", "ana@x.example", 1), (3, None, "Solo", None, 1)],
+    "src_people": [
+        (1, "Martin", "Éloi", None, 1), (2, " lopez", "Ana", "ana@x.example", 1), (3, None, "Solo", None, 1)
+    ],
     "src_organisations": [(1, "PERSO")],
     "src_places": [("L1", "Grand Étang")],
     "taxa": [(10, 10), (11, 10), (12, 12)],
@@ -44,8 +46,20 @@ EARLIER = {
     "people": [{"id_personne": 50, "nom": "MARTIN", "prenom": "Éloi"}],
     "observations": [
         {"cle_obs": 59, "identifiant_origine": "1", "sensi_niveau": "4"},
-        {"cle_obs": 60, "jdd_id": "other", "identifiant_origine": "1", "identifiant_permanent": "theirs", "sensi_niveau": "0"},
-        {"cle_obs": 90, "jdd_id": "main", "identifiant_origine": "8", "identifiant_permanent": "gone", "sensi_niveau": "0"},
+        {
+            "cle_obs": 60,
+            "jdd_id": "other",
+            "identifiant_origine": "1",
+            "identifiant_permanent": "theirs",
+            "sensi_niveau": "0",
+        },
+        {
+            "cle_obs": 90,
+            "jdd_id": "main",
+            "identifiant_origine": "8",
+            "identifiant_permanent": "gone",
+            "sensi_niveau": "0",
+        },
     ],
     "id_ledger": [("other", "1", "theirs"), ("main", "2", "remembered"), ("main", "8", "gone")],
     "observation_people": [(59, 50, "Obs"), (60, 50, "Det"), (90, 50, "Val"), (61, 50, "Val"), (999, 51, "Obs")],
@@ -73,20 +87,27 @@ def stored(target):
 
 
 def test_an_import_updates_every_table_and_spares_other_datasets(spark, source, target):
-    deliveries = [sighting(1), sighting(1), sighting(2, diffusable=None, geometrie="LINESTRING(1 1,2 2)"), sighting(3, cd_nom="")]
+    deliveries = [
+        sighting(1), sighting(1), sighting(2, diffusable=None, geometrie="LINESTRING(1 1,2 2)"), sighting(3, cd_nom="")
+    ]
     report = import_dataset(spark, source(*deliveries), target, CONFIG)
     assert report == LoadReport(3, 2, 4, n_loaded=2, n_quarantined=1, n_unsupported_geometry=1)
     first = stored(target)["1"]
     fresh = first["identifiant_permanent"]
     entries = [("other", "1", "theirs"), ("main", "1", fresh), ("main", "2", "remembered")]
     assert_rows(target.read("id_ledger"), entries, "jdd_id", "identifiant_origine", "identifiant_permanent")
-    assert_rows(target.read("observations"), [(59, None), (60, "other"), (61, "main"), (62, "main")], "cle_obs", "jdd_id")
+    assert_rows(
+        target.read("observations"), [(59, None), (60, "other"), (61, "main"), (62, "main")], "cle_obs", "jdd_id"
+    )
     assert_rows(target.read("people"), [(50, None), (52, "LOPEZ Ana"), (53, "Solo")], "id_personne", "identite")
     assert_rows(target.read("observation_people"), LINKS_AFTERWARDS, "cle_obs", "id_personne")
     assert_rows(target.read("observation_zones"), [(61, 7, "commune", "main")])
     assert_rows(target.read("published"), [("theirs",), (fresh,)], "identifiant_permanent")
     assert_rows(target.read("quarantine"), [(3, [["cd_nom", "", "not an integer"]])], "id_obs", "faults")
-    assert_rows(target.read("datasets", ["main"]), [("main", "Casual records", None, first["jdd_metadonnee_dee_id"], "occasional")])
+    assert_rows(
+        target.read("datasets", ["main"]),
+        [("main", "Casual records", None, first["jdd_metadonnee_dee_id"], "occasional")],
+    )
     assert re.fullmatch(UUID_V4, first["jdd_metadonnee_dee_id"])
 
 
@@ -134,7 +155,12 @@ def test_staging_leaves_private_columns_behind_and_widens_people(spark, source,
     frame(spark, schemas.PEOPLE[:-1], EARLIER["people"]).write.parquet(f"{tmp_path}/people.parquet")
     target = Warehouse(spark, f"{tmp_path}/target").adopt(str(tmp_path))
     tables = ParquetTables(spark, source(sighting(1)))
-    stage_sources(spark, GivenTables(tables, src_people=tables.read("src_people").withColumn("mot_de_passe", F.lit("x"))), target, CONFIG)
+    stage_sources(
+        spark,
+        GivenTables(tables, src_people=tables.read("src_people").withColumn("mot_de_passe", F.lit("x"))),
+        target,
+        CONFIG,
+    )
     assert spark.read.parquet(*target.version().folders("src_people")).columns == schemas.ACCOUNTS.names
     assert_rows(target.read("people"), [(50, None), (51, 2), (52, 3)], "id_personne", "identifiant_origine")
     assert_rows(target.read("person_crosswalk"), [(1, 50), (2, 51)])
@@ -185,12 +211,16 @@ def test_optional_rules(spark, source, target):
         attributes={"phenologie": "état obs.", "effectif_min": "au moins"},
         publication=Publication("sensi_niveau = '0' AND jdd_id = 'main'", ["cle_obs", "statut_observation"]),
     )
-    rows = [sighting(1, effectif=None, effectif_min=2, phenologie="MÂLE", localisation="ravine"), sighting(2, cd_nom="12")]
+    rows = [
+        sighting(1, effectif=None, effectif_min=2, phenologie="MÂLE", localisation="ravine"), sighting(2, cd_nom="12")
+    ]
     import_dataset(spark, source(*rows), target, config)
     subject = json.loads(stored(target)["1"]["descriptif_sujet"])
     assert (subject["occ_sexe"], subject["obs_contexte"]) == (3, "ravine")
     assert_rows(target.read("published"), [(61, "Pr")])
-    assert_rows(target.read("observation_attributes"), [(61, "état obs.", "MÂLE", "main"), (61, "au moins", "2", "main")])
+    assert_rows(
+        target.read("observation_attributes"), [(61, "état obs.", "MÂLE", "main"), (61, "au moins", "2", "main")]
+    )
 
 
 def test_an_import_keeps_the_publication_rule_in_force(spark, source, target):
@@ -206,7 +236,8 @@ def test_reclassifying_takes_records_out_of_everything_public(spark, tmp_path):
         point | {"cle_obs": 2, "cd_ref": 12, "date_debut": date(2021, 1, 1), "jdd_id": "other"},
         point | {"cle_obs": 3, "cd_ref": 10, "sensi_niveau": "2"},
     ]
-    target = Warehouse(spark, str(tmp_path / "target")).adopt(write_folder(tmp_path / "given", observations=observations))
+    given = write_folder(tmp_path / "given", observations=observations)
+    target = Warehouse(spark, str(tmp_path / "target")).adopt(given)
     maintenance.refresh_published(target, Publication(columns=["cle_obs"]))
     maintenance.export_open_data(target)
     listing = frame(spark, schemas.TAXON_STATUS, LOOKUPS["taxon_status"])
@@ -220,11 +251,22 @@ def test_reclassifying_takes_records_out_of_everything_public(spark, tmp_path):
 def test_refreshing_zones_replaces_only_the_listed_datasets(spark, tmp_path):
     observations = [{"cle_obs": key, "jdd_id": dataset, "geom": "POINT(5 5)"} for key, dataset in enumerate("abc")]
     observations.append({"cle_obs": 9, "jdd_id": "a", "geom": "LINESTRING(1 1,2 2)"})
-    target = Warehouse(spark, str(tmp_path / "target")).adopt(write_folder(tmp_path / "given", observations=observations))
+    given = write_folder(tmp_path / "given", observations=observations)
+    target = Warehouse(spark, str(tmp_path / "target")).adopt(given)
     zones = frame(spark, schemas.ZONES, LOOKUPS["zones"])
     assert maintenance.refresh_zones(target, zones, ["a", "b"]) == 1
     assert maintenance.refresh_zones(target, zones.withColumn("zone_id", F.lit(8)), ["b"]) == 0
     assert_rows(target.read("observation_zones"), [("a", 7), ("b", 8)], "jdd_id", "zone_id")
+    assert maintenance.refresh_zones(target, zones, ["a"], relate_shapes=True) == 0
+    assert_rows(target.read("observation_zones", ["a"]), [(0, 7, "commune", "a"), (9, 7, "commune", "a")])
+
+
+def test_consolidating_undoes_the_copies_that_repeated_staging_makes(spark, source, target):
+    for _ in range(2):
+        stage_sources(spark, source(), target, CONFIG)
+    assert target.read("people").where("identite = 'Solo'").count() == 2
+    maintenance.consolidate_people(target)
+    assert bag(target.read("people")) == bag(target.version(2).read("people"))
 
 
 def test_settings_survive_json():

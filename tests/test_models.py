@@ -34,7 +34,9 @@ def test_later_rejections_are_predicted_without_seeing_their_verdicts(tables):
     deliveries, roles = tables.read("src_sightings"), tables.read("src_people", schemas.ACCOUNT_ROLES)
     verdicts = ("statut_validation", "decision_validation", "validateur")
     unjudged = deliveries.withColumns({name: F.when(rules.sighting_day() < CUTOFF, F.col(name)) for name in verdicts})
-    scored, blind = (rejection.predict_rejection(rows, roles, CUTOFF).orderBy("id_obs").toPandas() for rows in (deliveries, unjudged))
+    scored, blind = (
+        rejection.predict_rejection(rows, roles, CUTOFF).orderBy("id_obs").toPandas() for rows in (deliveries, unjudged)
+    )
     judged = scored.dropna()
     assert area_under_roc(judged.p_rejected, judged.label == 1) >= 0.7
     assert (scored.p_rejected - blind.p_rejected).abs().max() < 1e-6
@@ -42,7 +44,8 @@ def test_later_rejections_are_predicted_without_seeing_their_verdicts(tables):
 
 def test_the_terrain_predicts_later_elevations(tables):
     deliveries = tables.read("src_sightings")
-    estimated = terrain.estimate_elevations(deliveries, CUTOFF).join(deliveries.select("id_obs", "geometrie"), "id_obs").toPandas()
+    positions = deliveries.select("id_obs", "geometrie")
+    estimated = terrain.estimate_elevations(deliveries, CUTOFF).join(positions, "id_obs").toPandas()
     recorded = estimated.recorded.dropna()
     assert (estimated.predicted - recorded).abs().median() <= 0.1 * (recorded - recorded.median()).abs().median()
     assert estimated.groupby("geometrie").predicted.nunique().max() == 1
@@ -51,14 +54,17 @@ def test_the_terrain_predicts_later_elevations(tables):
 def test_the_terrain_ignores_a_typing_error_and_reaches_everywhere(spark):
     samples = frame(spark, "x double, y double, height int", [(10, 10, 100), (20, 20, 100), (30, 30, 9000)])
     places = frame(spark, "id int, x double, y double", [(1, 50, 50), (2, -1e300, 1e300)])
-    assert_rows(terrain.with_height(places, terrain.fit_terrain(samples), "id"), [(1, 100), (2, 100)], "id", "predicted")
+    assert_rows(
+        terrain.with_height(places, terrain.fit_terrain(samples), "id"), [(1, 100), (2, 100)], "id", "predicted"
+    )
 
 
 def test_suitability_points_to_the_squares_where_a_taxon_is_found_next(tables):
     observations, earlier = tables.read("observations"), F.col("date_debut") < date(2019, 1, 1)
     key = ["cd_ref", "cell_x", "cell_y"]
-    model = habitat.habitat_suitability(observations.where(earlier), tables.read("taxon_status"), cell_size=5000).toPandas()
-    later = atlas.presences(observations.where(~earlier)).withColumns(geometry.grid_cell(5000)).select(*key).distinct().toPandas()
+    model = habitat.habitat_suitability(observations.where(earlier), tables.read("taxon_status"), 5000).toPandas()
+    later_presences = atlas.presences(observations.where(~earlier)).withColumns(geometry.grid_cell(5000))
+    later = later_presences.select(*key).distinct().toPandas()
     candidates = (
         model[["cd_ref"]]
         .drop_duplicates()
@@ -68,7 +74,11 @@ def test_suitability_points_to_the_squares_where_a_taxon_is_found_next(tables):
         .fillna(0)
         .query("n_records == 0")
     )
-    by_taxon = [area_under_roc(rows.suitability, rows.found == 1) for _, rows in candidates.groupby("cd_ref") if rows.found.any()]
+    by_taxon = [
+        area_under_roc(rows.suitability, rows.found == 1)
+        for _, rows in candidates.groupby("cd_ref")
+        if rows.found.any()
+    ]
     assert len(by_taxon) > 30 and sum(by_taxon) / len(by_taxon) >= 0.65
 
 
@@ -83,7 +93,13 @@ def test_matching_finds_misspelt_and_renamed_people_and_doubts_namesakes(spark):
         surname, given_name, mail, club = word(), word(), f"{word()}@x.example", number % 30
         kind = ["exact", "misspelt", "renamed", "moved", "namesake", "colleague"][number // 150]
         account = {"id_personne": number, "nom": surname, "prenom": given_name, "email": mail, "id_structure": club}
-        person = {"id_personne": -number, "nom": surname.upper(), "prenom": given_name, "mail": mail, "organisme": f"club {club}"}
+        person = {
+            "id_personne": -number,
+            "nom": surname.upper(),
+            "prenom": given_name,
+            "mail": mail,
+            "organisme": f"club {club}",
+        }
         stranger = {"nom": word(), "prenom": word(), "mail": f"{word()}@x.example", "organisme": word()}
         if kind == "namesake":
             account |= {"nom": "Common", "prenom": "Name"}
@@ -101,7 +117,9 @@ def test_matching_finds_misspelt_and_renamed_people_and_doubts_namesakes(spark):
         if kind not in ("namesake", "colleague"):
             truth[number] = -number
     clubs = frame(spark, schemas.ORGANISATIONS, [(club, f"Club {club}") for club in range(30)])
-    matches = linkage.match_people(frame(spark, schemas.ACCOUNTS, accounts), clubs, frame(spark, schemas.PEOPLE, persons))
+    matches = linkage.match_people(
+        frame(spark, schemas.ACCOUNTS, accounts), clubs, frame(spark, schemas.PEOPLE, persons)
+    )
     assert matches.count() == len(accounts)
     assert_rows(matches.where("probability > 0.5"), truth.items(), "source_id", "target_id")
 
@@ -123,9 +141,15 @@ def test_sketches_stay_accurate_beyond_their_size(spark):
     observations = spark.range(200_000).selectExpr(
         "if(id < 100000, 'a', 'b') AS jdd_id", "if(id < 100000, id, id - 40000) AS cd_ref", "'POINT(1 1)' AS geom"
     )
-    assert estimates.dataset_overlap(observations).first()[2:] == pytest.approx((100_000, 100_000, 160_000, 40_000), rel=0.05)
+    sizes = estimates.dataset_overlap(observations).first()[2:]
+    assert sizes == pytest.approx((100_000, 100_000, 160_000, 40_000), rel=0.05)
     sightings = spark.range(1, 100_001).selectExpr(
-        "id AS id_obs", "-id AS cd_nom", "concat(id, '&', -id) AS observateur", "'001' AS code_insee", "DATE'2020-01-01' AS date_obs"
+        "id AS id_obs",
+        "-id AS cd_nom",
+        "concat(id, '&', -id) AS observateur",
+        "'001' AS code_insee",
+        "DATE'2020-01-01' AS date_obs",
     )
-    for row in estimates.commune_richness(conform_schema(sightings, schemas.SIGHTINGS), frame(spark, schemas.TAXA, [])).collect():
+    richness = estimates.commune_richness(conform_schema(sightings, schemas.SIGHTINGS), frame(spark, schemas.TAXA, []))
+    for row in richness.collect():
         assert row[2:] == pytest.approx((100_000, 100_000, 200_000), rel=0.05)

@@ -34,7 +34,9 @@ def components_of(nodes, edges) -> set[frozenset]:
 
 @pytest.mark.parametrize("partitions", [1, 7])
 def test_keys_are_gapless_in_id_order_however_sparse(spark, draw, partitions):
-    ids = {-(2**63), -1, 0, 2**63 - 1, *range(16_000, 34_000, 3), *(draw.randrange(-(2**63), 2**63) for _ in range(500))}
+    ids = {
+        -(2**63), -1, 0, 2**63 - 1, *range(16_000, 34_000, 3), *(draw.randrange(-(2**63), 2**63) for _ in range(500))
+    }
     rows = frame(spark, "id long", [(number,) for number in ids]).repartition(partitions)
     assert_rows(keys.surrogate_keys(rows, "id", "key", after=60), enumerate(sorted(ids), start=61), "key", "id")
 
@@ -54,13 +56,17 @@ def test_conflicts_on_a_compound_key(spark):
         (4, "", "", "inserted"),
         (5, "", "", "clash_batch"),
     ]
-    assert_rows(keys.classify_conflicts(stored, frame(spark, "id long, a string, b string", cases), ["a", "b"], "id"), cases)
+    assert_rows(
+        keys.classify_conflicts(stored, frame(spark, "id long, a string, b string", cases), ["a", "b"], "id"), cases
+    )
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_spread_join_equals_a_plain_join(spark, draw, how):
     rows = frame(spark, "id long, key long", [(number, draw.choice([0, 0, 0, None, number])) for number in range(3000)])
-    table = frame(spark, "key long, value long", [(0, 1), (0, 2), (None, 3), *[(key, key) for key in range(1, 3000, 2)]])
+    table = frame(
+        spark, "key long, value long", [(0, 1), (0, 2), (None, 3), *[(key, key) for key in range(1, 3000, 2)]]
+    )
     plain = rows.join(table, "key", how)
     assert bag(skew.spread_join(rows, table, ["key"], "id", how), *plain.columns) == bag(plain)
 
@@ -82,7 +88,8 @@ def test_components_of_a_long_path_a_hub_and_loners(spark, draw):
     edges = [*pairwise(path), *[(600, spoke) for spoke in range(601, 900)], (905, 905)]
     edges += [(draw.randrange(910, 1200), draw.randrange(910, 1200)) for _ in range(150)]
     draw.shuffle(edges)
-    links = frame(spark, "a long, b long", edges).repartition(5).selectExpr("struct(a AS id) AS node", "struct(b AS id) AS neighbour")
+    scattered = frame(spark, "a long, b long", edges).repartition(5)
+    links = scattered.selectExpr("struct(a AS id) AS node", "struct(b AS id) AS neighbour")
     with settings(spark, MANY_TASKS | {"spark.sql.execution.arrow.maxRecordsPerBatch": "40"}):
         labelled = graph.with_component(spark.range(1200).selectExpr("struct(id) AS node"), links, edges_in_memory=80)
         found = labelled.groupBy("component").agg(F.collect_list("node.id")).collect()
@@ -100,21 +107,33 @@ def test_companions_in_overlapping_crowds(spark, draw, max_crowds):
             companions[person] |= set(team) - {person}
     networks = components_of(companions, [(team[0], person) for team in teams for person in team])
     links = frame(spark, schemas.LINKS, [(key, person, "Obs") for key, team in enumerate(teams) for person in team * 2])
-    expected = [(person, len(companions[person]), min(network), len(network)) for network in networks for person in network]
+    expected = [
+        (person, len(companions[person]), min(network), len(network)) for network in networks for person in network
+    ]
     assert_rows(contributors.observer_networks(links, crowd_above=4, max_crowds=max_crowds), expected)
 
 
 @pytest.mark.parametrize("count", [True, False])
 def test_search_in_a_crowded_spot(spark, draw, count):
-    spots = {(draw.choice("abc"), round(draw.gauss(0, spread)), round(draw.gauss(0, spread))) for spread in (3, 60, 300) * 250}
-    sites = [(number, owner, float(x), float(y), draw.randint(1, 3)) for number, (owner, x, y) in enumerate(sorted(spots))]
+    spots = {
+        (draw.choice("abc"), round(draw.gauss(0, spread)), round(draw.gauss(0, spread)))
+        for spread in (3, 60, 300) * 250
+    }
+    sites = [
+        (number, owner, float(x), float(y), draw.randint(1, 3)) for number, (owner, x, y) in enumerate(sorted(spots))
+    ]
     expected = []
     for probe, owner, x, y, _ in sites:
-        others = [((x - sx) ** 2 + (y - sy) ** 2, site, weight) for site, other, sx, sy, weight in sites if other != owner]
+        others = [
+            ((x - sx) ** 2 + (y - sy) ** 2, site, weight) for site, other, sx, sy, weight in sites if other != owner
+        ]
         if near := sorted(found for found in others if found[0] <= 100**2):
             expected.append((probe, near[0][1], math.sqrt(near[0][0]), sum(weight for *_, weight in near))[: 3 + count])
     table = frame(spark, "site long, owner string, x double, y double, weight long", sites)
-    assert_rows(proximity.search_within(table.withColumnRenamed("site", "probe"), table, 100, count=count, crowded_above=8), expected)
+    assert_rows(
+        proximity.search_within(table.withColumnRenamed("site", "probe"), table, 100, count=count, crowded_above=8),
+        expected,
+    )
 
 
 def covers(ring, x, y) -> bool:
@@ -164,8 +183,8 @@ def test_shapes_against_a_zone_with_a_hole(spark):
         "POLYGON((30 30,70 30,70 70,30 70,30 30))": True,
         "POLYGON((-9 -9,900 -9,-9 900,-9 -9),(-1 -1,101 -1,101 101,-1 101,-1 -1))": False,
     }
-    observations = frame(spark, "cle_obs long, geom string", enumerate(touching))
-    found = spatial.shape_zone_relations(observations, frame(spark, schemas.ZONES, [zone]))
+    observations = frame(spark, "cle_obs long, geom string, jdd_id string", enumerate(touching))
+    found = spatial.shape_zone_relations(observations, spatial.zone_grid(frame(spark, schemas.ZONES, [zone])))
     assert_rows(found, [(key,) for key, touches in enumerate(touching.values()) if touches], "cle_obs")
 
 
@@ -174,7 +193,8 @@ def test_long_synonym_chains_and_loops(spark):
     dead_end = [(code, code + 1) for code in range(100, 140)]
     lasso = [(code, code + 1) for code in range(200, 230)] + [(230, 215)]
     expected = [(code, 0, code, "resolved") for code, _ in chain]
-    expected += [(code, None, None, "broken") for code, _ in dead_end] + [(code, None, None, "loop") for code, _ in lasso]
+    expected += [(code, None, None, "broken") for code, _ in dead_end]
+    expected += [(code, None, None, "loop") for code, _ in lasso]
     assert_rows(taxa.resolve_synonym_chains(frame(spark, schemas.TAXA, chain + dead_end + lasso)), expected)
 
 
@@ -195,7 +215,9 @@ def test_roll_up_through_deep_branches_and_loops(spark, draw):
 
 def test_credits_keep_id_order_across_distant_ids(spark):
     ids = [-(2**40), -1, 0, 70_000, 2**50]
-    people = frame(spark, schemas.PEOPLE, [{"id_personne": key, "identite": f"p{key}", "anonymiser": False} for key in ids])
+    people = frame(
+        spark, schemas.PEOPLE, [{"id_personne": key, "identite": f"p{key}", "anonymiser": False} for key in ids]
+    )
     links = frame(spark, schemas.LINKS, [(1, key, "Obs") for key in reversed(ids * 2)])
     credited = release.observer_credits(frame(spark, "cle_obs long", [(1,), (2,)]), links, people)
     assert_rows(credited, [(1, 5, ", ".join(f"p{key}" for key in ids)), (2, 0, None)])

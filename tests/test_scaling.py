@@ -58,7 +58,9 @@ def test_wide_rows_are_shuffled_once_on_their_way_into_the_target(plan):
 
 
 def test_only_the_needed_columns_are_read(plan):
-    assert "ReadSchema: struct<id_obs:bigint,effectif_min:int,effectif_max:int,effectif:int>" in plan("harmonise_counts")
+    assert "ReadSchema: struct<id_obs:bigint,effectif_min:int,effectif_max:int,effectif:int>" in plan(
+        "harmonise_counts"
+    )
 
 
 def test_the_dataset_filter_reaches_the_scan(plan):

@@ -39,7 +39,7 @@ def test_an_export_loses_nothing(spark, tmp_path, escaped):
 
 @both_dialects
 def test_every_short_mix_of_special_characters_survives(spark, tmp_path, escaped):
-    specials = ["", "\\", "n", "r", "0", "\n", "\r", '"', ",", " ", "﻿", " "] + ["\0"] * escaped
+    specials = ["", "\\", "n", "r", "0", "\n", "\r", '"', ",", " ", "\ufeff", "\u2028"] + ["\0"] * escaped
     texts = [None, *TEXTS, *{a + b + c for a in specials for b in specials for c in specials}]
     rows = frame(spark, "first string, last string", [(value, value) for value in texts])
     write_export(rows, f"{tmp_path}/out", escaped)
@@ -113,8 +113,12 @@ def test_sparse_ids_are_read_in_equal_shares_without_private_columns(spark, data
 
 
 def test_text_keys_with_quotes_and_repeats_are_read_once(spark, database_url):
-    places = frame(spark, schemas.PLACES, [(key, None, "point") for key in ["l'a", "L'A", "é", "", "z"] * 3 + ["hot"] * 20])
+    places = frame(
+        spark, schemas.PLACES, [(key, None, "point") for key in ["l'a", "L'A", "é", "", "z"] * 3 + ["hot"] * 20]
+    )
     places.write.jdbc(database_url, "src_places", properties={"createTableColumnTypes": "id VARCHAR(9)"})
-    source = Database(spark, database_url, expressions={"geometrie": 'UPPER("geometrie")'}, rows_per_task=4, max_connections=3)
+    source = Database(
+        spark, database_url, expressions={"geometrie": 'UPPER("geometrie")'}, rows_per_task=4, max_connections=3
+    )
     assert bag(source.read("src_places")) == bag(places.withColumn("geometrie", F.lit("POINT")))
     assert source.read("src_places").rdd.getNumPartitions() == 3

@@ -8,7 +8,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward import awkward_tables
-from tests.support import StopsAfter, arrow_table, assert_rows, assert_same_table, bag, local_path, run_sql, write_folder
+from tests.support import (
+    StopsAfter,
+    arrow_table,
+    assert_rows,
+    assert_same_table,
+    bag,
+    local_path,
+    run_sql,
+    write_folder,
+)
 from wildledger import ImportConfig, SensitiveList, Warehouse, import_dataset, schemas
 from wildledger.queries import plain_sql
 from wildledger.sources.tables import ParquetTables

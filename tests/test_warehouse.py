@@ -17,7 +17,8 @@ ENTRIES = [("main", "1"), ("Main", "2"), ("a/b é", "3"), ("", "4"), (None, "5")
 
 @pytest.fixture
 def target(spark, tmp_path):
-    return Warehouse(spark, str(tmp_path / "ware house")).adopt(write_folder(tmp_path / "given", id_ledger=ENTRIES), ["id_ledger"])
+    given = write_folder(tmp_path / "given", id_ledger=ENTRIES)
+    return Warehouse(spark, str(tmp_path / "ware house")).adopt(given, ["id_ledger"])
 
 
 def ledger(spark, *entries):
@@ -92,7 +93,8 @@ def test_the_latest_of_many_versions_is_found(target):
 
 
 def test_adopting_partitioned_and_narrower_tables(spark, tmp_path):
-    ledger(spark, ("007", "1"), ("a/b é", "2"), (None, "3")).write.partitionBy("jdd_id").parquet(f"{tmp_path}/id_ledger.parquet")
+    entries = ledger(spark, ("007", "1"), ("a/b é", "2"), (None, "3"))
+    entries.write.partitionBy("jdd_id").parquet(f"{tmp_path}/id_ledger.parquet")
     links = frame(spark, "cle_obs int, id_personne short, role_personne string", [(1, 2, "Obs")])
     links.write.parquet(f"{tmp_path}/observation_people.parquet")
     with Warehouse(spark, f"{tmp_path}/target").adopt(str(tmp_path)).begin("test") as run:

@@ -37,11 +37,11 @@ ARGUMENTS = {
     "--list-version": {"required": True, "help": "version of the taxon list"},
     "--where": {"default": Publication.condition, "help": "SQL condition that public observations meet"},
     "--columns": {"nargs": "+", "default": Publication.columns, "help": "columns or SQL expressions to publish"},
+    "--inbox": {"required": True, "help": "folder in which Parquet files of sightings arrive"},
     "--interval": {"help": "keep running and look for files this often, such as '5 minutes'"},
     "--keep-versions": {"type": int, "default": 1, "help": "how many versions must stay readable"},
     "table": {"help": "name of a warehouse table"},
     "query": {"choices": catalogue(), "metavar": "QUERY", "help": "one of: %(choices)s"},
-    "stream": {"choices": ["observations", "ledger", "monthly-counts", "alerts", "first-records", "campaigns"]},
 }
 
 
@@ -61,6 +61,9 @@ class Job:
     def config(self) -> ImportConfig:
         return ImportConfig.from_dict(_json_file(self.args.settings) | {"dataset_id": self.args.dataset})
 
+    def feed(self) -> Feed:
+        return Feed(self.args.inbox, self.args.interval)
+
     def source(self) -> Source:
         kind = CsvExport if self.args.format == "csv" else ParquetTables
         kind = Database if self.args.source.startswith("jdbc:") else kind
@@ -73,6 +76,7 @@ def _json_file(path: Path | None) -> dict:
 
 COMMANDS: dict[str, tuple[Callable[[Job], object], Sequence[str]]] = {}
 _SOURCE = ("--source", "--format", "--source-options")
+_FEED = ("--inbox", "--interval", "--target")
 _DATASET = ("--target", "--dataset", "--settings")
 
 
@@ -136,10 +140,24 @@ def _upgrade_taxa(job: Job):
     return dict(outcomes.groupBy("outcome").count().collect())
 
 
-@command("relate-zones", "--target", "--dataset", "--lookups")
+@command("relate-zones", *_DATASET, "--lookups")
 def _relate_zones(job: Job):
     """Relate a dataset's observations to the current zones."""
-    return {"n_unsupported_geometry": maintenance.refresh_zones(job.target(), job.lookups().read("zones"), [job.args.dataset])}
+    config, zones = job.config(), job.lookups().read("zones")
+    n_skipped = maintenance.refresh_zones(job.target(), zones, [config.dataset_id], config.relate_shapes)
+    return {"n_unsupported_geometry": n_skipped}
+
+
+@command("repair-links", "--target")
+def _repair_links(job: Job):
+    """Remove dangling and repeated links between observations and persons."""
+    maintenance.repair_links(job.target())
+
+
+@command("consolidate-people", "--target")
+def _consolidate_people(job: Job):
+    """Fold together persons who are stored more than once."""
+    maintenance.consolidate_people(job.target())
 
 
 @command("publish", "--target", "--where", "--columns")
@@ -154,20 +172,41 @@ def _open_data(job: Job):
     return maintenance.export_open_data(job.target())
 
 
-@command("stream", "stream", "--source", *_DATASET, "--lookups", "--interval")
-def _stream(job: Job):
-    """Process the Parquet files of sightings that arrive in a folder."""
-    feed, target, lookups, config = Feed(job.args.source, job.args.interval), job.target(), job.lookups(), job.config()
-    sensitive = config.sensitive_list or SensitiveList()
-    starters = {
-        "observations": lambda: ingest.stream_observations(feed, target, lookups, config),
-        "ledger": lambda: ingest.stream_ledger(feed, target, config.dataset_id),
-        "monthly-counts": lambda: monitors.stream_monthly_counts(feed, target, lookups.read("taxa")),
-        "alerts": lambda: monitors.stream_alerts(feed, target, lookups.read("taxa"), lookups.read("taxon_status"), sensitive),
-        "first-records": lambda: monitors.stream_first_records(feed, target, lookups.read("taxa")),
-        "campaigns": lambda: monitors.stream_campaigns(feed, target),
-    }
-    starters[job.args.stream]().awaitTermination()
+@command("stream-observations", *_FEED, "--dataset", "--settings", "--lookups")
+def _stream_observations(job: Job):
+    """Append arriving sightings to a dataset. The lookups must include src_places."""
+    ingest.stream_observations(job.feed(), job.target(), job.lookups(), job.config()).awaitTermination()
+
+
+@command("stream-ledger", *_FEED, "--dataset")
+def _stream_ledger(job: Job):
+    """Mint public ids for arriving sightings."""
+    ingest.stream_ledger(job.feed(), job.target(), job.args.dataset).awaitTermination()
+
+
+@command("stream-counts", *_FEED, "--lookups")
+def _stream_counts(job: Job):
+    """Keep monthly totals per taxon."""
+    monitors.stream_monthly_counts(job.feed(), job.target(), job.lookups().read("taxa")).awaitTermination()
+
+
+@command("stream-alerts", *_FEED, "--lookups")
+def _stream_alerts(job: Job):
+    """Raise alerts about threatened or protected taxa."""
+    taxa, statuses = map(job.lookups().read, ["taxa", "taxon_status"])
+    monitors.stream_alerts(job.feed(), job.target(), taxa, statuses, SensitiveList()).awaitTermination()
+
+
+@command("stream-first-records", *_FEED, "--lookups")
+def _stream_first_records(job: Job):
+    """Keep the earliest record of each taxon in each commune."""
+    monitors.stream_first_records(job.feed(), job.target(), job.lookups().read("taxa")).awaitTermination()
+
+
+@command("stream-campaigns", *_FEED)
+def _stream_campaigns(job: Job):
+    """Keep each observer's field campaigns."""
+    monitors.stream_campaigns(job.feed(), job.target()).awaitTermination()
 
 
 @command("query", "query", "--tables", "--output")

@@ -58,6 +58,7 @@ class ImportConfig:
         strict: Fail on any faulty sighting instead of quarantining it.
         incremental: Merge into the stored dataset, keeping its keys, instead of replacing it.
         retain_absent_ids: Keep ledger entries of vanished records, so one that returns gets its old id.
+        relate_shapes: Relate lines, areas and multi-points to zones too, not only points.
         unique_person_key: Columns of ``people`` on which a new person must not clash with anyone.
         attributes: Source columns to store as parameter and value rows, with their labels.
         corrections: Which legacy rules to repair.
@@ -76,6 +77,7 @@ class ImportConfig:
     strict: bool = False
     incremental: bool = False
     retain_absent_ids: bool = False
+    relate_shapes: bool = False
     unique_person_key: Sequence[str] = ()
     attributes: Mapping[str, str] = field(default_factory=dict)
     corrections: Corrections = Corrections()

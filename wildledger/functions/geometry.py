@@ -1,7 +1,7 @@
 """Planar geometry on two-dimensional WKT, as built-in Spark expressions.
 
-Arguments are column names or SQL expressions. An edge is a struct ``(x1, y1, x2, y2)``. The predicates only subtract,
-multiply and compare, so a point that lies exactly on a border is recognised as such.
+Arguments are column names or SQL expressions. An edge is a struct ``(x1, y1, x2, y2)`` with ``y1 <= y2``.
+The predicates only subtract, multiply and compare, so a point that lies exactly on a border is recognised as such.
 """
 
 from pyspark.sql import Column
@@ -59,10 +59,12 @@ def path_starts(wkt: str) -> Column:
 
 def edges(wkt: str) -> Column:
     """The edges of all rings of a polygon or multipolygon, or the segments of a line."""
-    return F.expr(f"""
-        flatten(transform({_paths(wkt)}, path -> transform(
-            slice(path, 2, size(path)),
-            (vertex, i) -> struct(path[i].x AS x1, path[i].y AS y1, vertex.x AS x2, vertex.y AS y2))))""")
+    forward, backward = (
+        f"struct({start}.x AS x1, {start}.y AS y1, {end}.x AS x2, {end}.y AS y2)"
+        for start, end in (("path[i]", "next"), ("next", "path[i]"))
+    )
+    along_path = f"transform(slice(path, 2, size(path)), (next, i) -> if(path[i].y <= next.y, {forward}, {backward}))"
+    return F.expr(f"flatten(transform({_paths(wkt)}, path -> {along_path}))")
 
 
 def bounding_box(points: str) -> dict[str, Column]:
@@ -82,11 +84,11 @@ def covers(borders: str, x: str, y: str) -> Column:
     north, south or west of the point may be left out.
     """
     side = _side("e", x, y)
-    return F.expr(f"""
-        exists({borders}, edges ->
-            size(filter(edges, e -> (e.y1 > {y}) <> (e.y2 > {y}) AND ({side} > 0) = (e.y2 > e.y1))) % 2 = 1
-            OR exists(edges, e -> {y} >= least(e.y1, e.y2) AND {y} <= greatest(e.y1, e.y2)
-                              AND {x} >= least(e.x1, e.x2) AND {x} <= greatest(e.x1, e.x2) AND {side} = 0))""")
+    # An edge through the point makes the count null.
+    crossing = f"""CASE WHEN {y} < e.y1 OR {y} > e.y2 THEN 0
+                        WHEN {side} > 0 THEN if({y} < e.y2, 1, 0)
+                        WHEN {side} < 0 OR {x} NOT BETWEEN least(e.x1, e.x2) AND greatest(e.x1, e.x2) THEN 0 END"""
+    return F.expr(f"exists({borders}, edges -> coalesce(aggregate(edges, 0, (odd, e) -> odd ^ {crossing}), 1) = 1)")
 
 
 def meets(borders: str, segment: str) -> Column:

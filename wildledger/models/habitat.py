@@ -41,7 +41,11 @@ def habitat_suitability(
     tallies = materialise(
         located.withColumns(geometry.grid_cell(cell_size))
         .groupBy(*CELL, "cd_ref")
-        .agg(F.expr("count(*) AS n_records"), F.expr("count(height) AS n_heights"), F.expr("sum(double(height)) AS heights"))
+        .agg(
+            F.expr("count(*) AS n_records"),
+            F.expr("count(height) AS n_heights"),
+            F.expr("sum(double(height)) AS heights"),
+        )
     )
     squares = _describe_squares(tallies, cell_size)
     records = tallies.join(listed_taxa(taxon_status, taxa), "cd_ref", "semi").select("cd_ref", *CELL, "n_records")
@@ -57,7 +61,14 @@ def habitat_suitability(
         squares.join(niche, "band")
         .join(records, ["cd_ref", *CELL], "left")
         .fillna({"n_records": 0})
-        .select("cd_ref", *CELL, "elevation", "effort", "n_records", (-F.expm1(-STANDARD_EFFORT * share)).alias("suitability"))
+        .select(
+            "cd_ref",
+            *CELL,
+            "elevation",
+            "effort",
+            "n_records",
+            (-F.expm1(-STANDARD_EFFORT * share)).alias("suitability"),
+        )
     )
 
 
@@ -66,11 +77,21 @@ def _describe_squares(tallies: DataFrame, cell_size: int) -> DataFrame:
     squares = (
         tallies.groupBy(*CELL)
         .agg(F.expr("sum(n_records) AS effort"), F.expr("try_divide(sum(heights), sum(n_heights)) AS height"))
-        .selectExpr("struct(cell_x, cell_y) AS square", "effort", "height", *[f"(cell_{a} + 0.5D) * {cell_size} AS {a}" for a in "xy"])
+        .selectExpr(
+            "struct(cell_x, cell_y) AS square",
+            "effort",
+            "height",
+            *[f"(cell_{a} + 0.5D) * {cell_size} AS {a}" for a in "xy"],
+        )
     )
     filled = with_height(squares, fit_terrain(squares.where("height IS NOT NULL")), "square")
     return materialise(
-        filled.selectExpr("square.*", "effort", "coalesce(height, predicted) AS elevation", f"floor(elevation / {BAND_METRES}) AS band")
+        filled.selectExpr(
+            "square.*",
+            "effort",
+            "coalesce(height, predicted) AS elevation",
+            f"floor(elevation / {BAND_METRES}) AS band",
+        )
     )
 
 

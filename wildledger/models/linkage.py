@@ -10,6 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,9 +43,9 @@ def match_people(accounts: DataFrame, organisations: DataFrame, people: DataFram
     population = Population(*records.selectExpr("count_if(is_account)", "count_if(NOT is_account)").first())
     pairs = materialise(_compare(_candidates(records.where("is_account"), records.where("NOT is_account")), records))
     # Four agreements and a few dozen degrees of commonness per field bound this table, however many pairs there are.
-    patterns = pairs.groupBy(*_PATTERN).count()
-    fitted = patterns.toPandas().assign(probability=lambda counts: fit_probabilities(counts, population))
-    scores = pairs.sparkSession.createDataFrame(fitted, patterns.withColumn("probability", F.lit(0.0)).schema)
+    patterns = pairs.groupBy(*_PATTERN).count().toArrow()
+    fitted = pa.array(fit_probabilities(patterns.to_pandas(), population))
+    scores = pairs.sparkSession.createDataFrame(patterns.append_column("probability", fitted))
     shown = ", ".join(["target_id", *[f"{field}_agreement" for field in FIELDS], "probability"])
     return (
         pairs.join(scores, _PATTERN)
@@ -74,8 +75,11 @@ def _candidates(accounts: DataFrame, persons: DataFrame) -> DataFrame:
     firsts = index.where(identifying).groupBy(*keys).agg(F.min(F.struct("id", *FIELDS)).alias("person"))
 
     near = names_one_edit_apart(*[side.selectExpr("name AS folded") for side in (accounts, persons)])
-    by_name = spread_join(accounts, near.selectExpr("source_name AS name", "array(target_name) AS name_key"), ["name"], "id")
-    searches = materialise(by_name).unionByName(accounts.selectExpr("*", "explode(array(array(NULL), array())) AS name_key"))
+    by_name = spread_join(
+        accounts, near.selectExpr("source_name AS name", "array(target_name) AS name_key"), ["name"], "id"
+    )
+    by_mail = accounts.selectExpr("*", "explode(array(array(NULL), array())) AS name_key")
+    searches = materialise(by_name).unionByName(by_mail)
     for field in FIELDS[1:]:
         options = f"array_distinct(array(array({field}), array(NULL), array()))"
         searches = searches.withColumn(f"{field}_key", F.expr(f"explode({options})"))
@@ -113,7 +117,9 @@ def fit_probabilities(patterns: pd.DataFrame, population: Population) -> np.ndar
         matches = probability * patterns["count"].to_numpy(float)
         odds = np.full(len(patterns), matches.sum() / n_pairs)
         for field in FIELDS:
-            shows = {level: (patterns[f"{field}_agreement"] == level).to_numpy() for level in (SAME, SIMILAR, DIFFERENT)}
+            shows = {
+                level: (patterns[f"{field}_agreement"] == level).to_numpy() for level in (SAME, SIMILAR, DIFFERENT)
+            }
             among_matches = {level: matches[rows].sum() + 1 for level, rows in shows.items()}
             by_chance = (2.0 ** patterns[f"{field}_commonness"].to_numpy(float) - 1 + UNSEEN_BEARERS) / n_records
             for level, rows in shows.items():

@@ -57,7 +57,11 @@ def describe(deliveries: DataFrame, roles: DataFrame, train_before: date) -> Dat
     history = materialise(
         sightings.where("training")
         .groupBy("taxon")
-        .agg(F.expr("count(*) AS n_judged"), F.expr("count(elevation) AS n_elevations"), F.expr("sum(elevation) AS elevation_sum"))
+        .agg(
+            F.expr("count(*) AS n_judged"),
+            F.expr("count(elevation) AS n_elevations"),
+            F.expr("sum(elevation) AS elevation_sum"),
+        )
     )
     categories = [f"coalesce(string({value}), 'unknown') AS {name}" for name, value in FEATURES.items()]
     return (

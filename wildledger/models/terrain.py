@@ -49,13 +49,16 @@ def fit_terrain(samples: DataFrame) -> Terrain:
     nodes = materialise(
         _around(medians)
         .groupBy(*_NODE)
-        .agg(F.expr("sum(share * height) / sum(share) AS height"), F.expr("least(sum(share), 1) / pow(spacing, 3) AS trust"))
+        .agg(
+            F.expr("sum(share * height) / sum(share) AS height"),
+            F.expr("least(sum(share), 1) / pow(spacing, 3) AS trust"),
+        )
     )
     return Terrain(nodes, nodes.agg(F.avg("height")).first()[0] or 0.0)
 
 
 def with_height(located: DataFrame, terrain: Terrain, row_id: str) -> DataFrame:
-    """Add ``predicted`` to rows with ``x`` and ``y``. It is worked out once per square, so it follows from position alone."""
+    """Add ``predicted`` to rows with ``x`` and ``y``. It is worked out once per square, from position alone."""
     placed = located.withColumns(geometry.grid_cell(SQUARE_METRES))
     heights = (
         _around(placed.select(*CELL).distinct())
@@ -70,8 +73,7 @@ def estimate_elevations(deliveries: DataFrame, train_before: date) -> DataFrame:
     """Learn from the elevations recorded before ``train_before`` and estimate that of every other point sighting."""
     recorded = rules.usable_elevation()
     training = (recorded.isNotNull() & (rules.sighting_day() < train_before)).eqNullSafe(True)
-    sightings = materialise(
-        points(deliveries, "geometrie").select("id_obs", "x", "y", recorded.alias("height"), training.alias("training")).distinct()
-    )
+    located = points(deliveries, "geometrie").withColumns({"height": recorded, "training": training})
+    sightings = materialise(located.select("id_obs", "x", "y", "height", "training").distinct())
     estimated = with_height(sightings.where("NOT training"), fit_terrain(sightings.where("training")), "id_obs")
     return estimated.selectExpr("id_obs", "height AS recorded", "predicted")

@@ -37,9 +37,8 @@ def with_component(nodes: DataFrame, edges: DataFrame, edges_in_memory: int = ED
         # The members of a star are still connected after each has merged into its lowest root.
         edges = (
             stars.withColumn("merged", lowest_root.over(Window.partitionBy("node")))
-            .select(
-                F.col("merged").alias("node"), F.min("merged").over(Window.partitionBy("task", "root")).alias("neighbour")
-            )
+            .withColumn("neighbour", F.min("merged").over(Window.partitionBy("task", "root")))
+            .selectExpr("merged AS node", "neighbour")
             .where("node <> neighbour")
             .distinct()
         )
@@ -65,7 +64,7 @@ def _local_stars(edges: DataFrame, seed: int, edges_in_memory: int) -> DataFrame
     """For each slice of a task's edges, one row per node with ``root``, the lowest-ranked node it reaches there."""
 
     # Nested, so that they are sent to the executors whole and the package need not be installed there.
-    def contract(batches):
+    def stars_of(batches):
         ends = pa.concat_arrays([batch["ends"].flatten() for batch in batches])
         fields = pa.Table.from_struct_array(ends).to_pandas()
         codes = fields.groupby(list(fields.columns)).ngroup().to_numpy()
@@ -80,19 +79,19 @@ def _local_stars(edges: DataFrame, seed: int, edges_in_memory: int) -> DataFrame
             left, right = root[left[apart]], root[right[apart]]
         return pa.record_batch({"node": nodes, "root": nodes.take(root)})
 
-    def contract_in_slices(batches):
+    def stars_by_slice(batches):
         held = []
         for batch in filter(len, batches):
             held.append(batch)
             if sum(map(len, held)) >= edges_in_memory:
-                yield contract(held)
+                yield stars_of(held)
                 held = []
         if held:
-            yield contract(held)
+            yield stars_of(held)
 
     ranked = edges.select(F.array(_ranked("node", seed), _ranked("neighbour", seed)).alias("ends"))
     node_type = ranked.schema["ends"].dataType.elementType.simpleString()
-    stars = ranked.mapInArrow(contract_in_slices, f"node {node_type}, root {node_type}")
+    stars = ranked.mapInArrow(stars_by_slice, f"node {node_type}, root {node_type}")
     return stars.select(
         *[F.col(end).dropFields("_rank").alias(end) for end in ("node", "root")], F.spark_partition_id().alias("task")
     )

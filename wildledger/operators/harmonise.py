@@ -99,7 +99,9 @@ def unpivot_attributes(deliveries: DataFrame, observations: DataFrame, labels: M
 
     ``labels`` maps each column to its parameter name. ``observations`` holds the dataset of ``deliveries`` only.
     """
-    pairs = F.create_map(*[part for name, label in labels.items() for part in (F.lit(label), F.col(name).cast("string"))])
+    pairs = F.create_map(
+        *[part for name, label in labels.items() for part in (F.lit(label), F.col(name).cast("string"))]
+    )
     values = deliveries.select("id_obs", F.explode(pairs).alias("parametre", "valeur")).dropna().distinct()
     stored = observations.select("cle_obs", "jdd_id", rules.source_id(F.col("identifiant_origine")).alias("id_obs"))
     return stored.join(values, "id_obs").select(*schemas.ATTRIBUTES.names)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wildledger.functions import rules, text
 from wildledger.functions import vocabulary as V
 from wildledger.operators.keys import skip_conflicts, surrogate_keys
-from wildledger.operators.skew import spread_join
+from wildledger.operators.skew import repeated_keys, spread_join
 from wildledger.session import materialise
 
 NAME = ["nom", "prenom"]
@@ -89,3 +89,47 @@ def observer_links(links: DataFrame) -> DataFrame:
 def with_link_dataset(links: DataFrame, observations: DataFrame) -> DataFrame:
     """Give each link the ``jdd_id`` of its observation, or null if it has none."""
     return links.drop("jdd_id").join(observations.select("cle_obs", "jdd_id"), "cle_obs", "left")
+
+
+def sound_links(links: DataFrame, observations: DataFrame, people: DataFrame) -> DataFrame:
+    """Each link once, if both its observation and its person exist."""
+    return (
+        links.drop("jdd_id")
+        .join(people, "id_personne", "semi")
+        .distinct()
+        .join(observations.select("cle_obs", "jdd_id"), "cle_obs")
+    )
+
+
+def stored_copies(people: DataFrame) -> DataFrame:
+    """Each ``copy`` of a person with the id of the ``original``, the first record that is equal to it.
+
+    Records are equal if they have the same names and the same mail address or, lacking one, the same
+    source id and organisation. Names alone never make two records one person.
+    """
+    mail = text.blank_as_null(F.col("mail"))
+    origin = F.when(mail.isNull(), F.struct("identifiant_origine", "organisme"))
+    identified = people.where(mail.isNotNull() | F.col("identifiant_origine").isNotNull()).select(
+        "id_personne", F.struct(*NAME, mail.alias("mail"), origin.alias("origin")).alias("identity")
+    )
+    repeated = identified.join(repeated_keys(identified, ["identity"], "id_personne"), "identity")
+    return repeated.selectExpr("id_personne AS copy", "group_first AS original").where("copy <> original")
+
+
+def repoint(rows: DataFrame, person: str, copies: DataFrame) -> DataFrame:
+    """Replace the ids of copies in the column ``person`` by those of their originals."""
+    matched = rows.join(copies, F.col(person) == F.col("copy"), "left")
+    return matched.withColumn(person, F.coalesce("original", person)).select(*rows.columns)
+
+
+def without_copies(people: DataFrame, copies: DataFrame) -> DataFrame:
+    """The persons who remain. One becomes anonymous if any of their copies did not allow being named."""
+    copied = copies.withColumnRenamed("copy", "id_personne")
+    shielded = (
+        people.where("anonymiser IS NOT FALSE")
+        .join(copied, "id_personne")
+        .selectExpr("original AS id_personne", "true AS shielded")
+        .distinct()
+    )
+    remaining = people.join(copied, "id_personne", "anti").join(shielded, "id_personne", "left")
+    return remaining.withColumn("anonymiser", F.coalesce("shielded", "anonymiser")).drop("shielded")

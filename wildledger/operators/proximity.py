@@ -38,20 +38,24 @@ def search_within(
     ``first_side``, by default the radius, is about the side of the first squares; it affects speed only.
     """
     # Sides are powers of two, so a square divides exactly into the smaller ones.
-    size = 2.0 ** math.ceil(math.log2(first_side or radius))
-    visits = probes.selectExpr("probe", "x AS px", "y AS py", "owner AS visitor", f"{count} AS counting", *keys)
+    size = first_size = 2.0 ** math.ceil(math.log2(first_side or radius))
+    # A visit is `counting` while its square's weight is yet to be added, and `seeking` while it may hold the nearest.
+    visits = probes.selectExpr(
+        "probe", "x AS px", "y AS py", "owner AS visitor", f"{count} AS counting", "true AS seeking", *keys
+    )
     for axis in "xy":
         centre = F.col(f"p{axis}")
-        visits = visits.withColumn(f"cell_{axis}", F.explode(geometry.cells_between(centre - radius, centre + radius, size)))
+        touched = geometry.cells_between(centre - radius, centre + radius, size)
+        visits = visits.withColumn(f"cell_{axis}", F.explode(touched))
     reach, square, found = float(radius) ** 2, [*keys, "owner", *CELL], []
     while True:
         sites = sites.withColumns(geometry.grid_cell(size))
         crowded = _crowded_squares(sites, square, crowded_above)
         if crowded.isEmpty():
-            found.append(_compare(visits, sites, square, reach))
+            found += _compare(visits, sites, square, reach, size < first_size)
             break
         crowded = materialise(crowded)
-        found.append(_compare(visits, sites.join(crowded, square, "anti"), square, reach))
+        found += _compare(visits, sites.join(crowded, square, "anti"), square, reach, size < first_size)
         sites = materialise(sites.join(crowded, square, "semi"))
         reached = materialise(_bound_distances(visits, crowded, square, reach))
         found.append(reached.where(F.col("counting") & (F.col("far") <= reach)).select("probe", "weight"))
@@ -60,7 +64,7 @@ def search_within(
     return (
         reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), found)
         .groupBy("probe")
-        .agg(F.min("candidate").alias("best"), F.sum("weight").alias("weight"))
+        .agg(F.min("best").alias("best"), F.sum("weight").alias("weight"))
         .selectExpr("probe", "best.site AS nearest", "sqrt(best.squared) AS distance", *(["weight"] if count else []))
     )
 
@@ -76,13 +80,26 @@ def _meet(visits: DataFrame, hosts: DataFrame, square: list[str]) -> DataFrame:
     return visits.join(hosts, [name for name in square if name in visits.columns]).where("owner <> visitor")
 
 
-def _compare(visits: DataFrame, sites: DataFrame, square: list[str], reach: float) -> DataFrame:
-    return (
-        _meet(visits, sites, square)
-        .withColumn("squared", F.expr("(x - px) * (x - px) + (y - py) * (y - py)"))
-        .where(F.col("squared") <= reach)
-        .selectExpr("probe", "if(counting, weight, 0) AS weight", "struct(squared, site) AS candidate")
+def _hits(visits: DataFrame, sites: DataFrame, square: list[str], reach: float) -> DataFrame:
+    squared = F.expr("(x - px) * (x - px) + (y - py) * (y - py)")
+    facts = {"weight": F.expr("if(counting, weight, 0)"), "best": F.struct(squared.alias("squared"), "site")}
+    return _meet(visits, sites, square).where(squared <= reach).withColumns(facts)
+
+
+def _compare(visits: DataFrame, sites: DataFrame, square: list[str], reach: float, divided: bool) -> list[DataFrame]:
+    """What visits find in uncrowded squares.
+
+    Picking the best of several structs needs a sort. In a ``divided`` square a probe has many hits, so they
+    are first reduced as plain numbers, and only the sites at the least distance are then looked up.
+    """
+    hits = _hits(visits, sites, square, reach)
+    if not divided:
+        return [hits.select("probe", "weight", "best")]
+    totals = materialise(
+        hits.groupBy("probe").agg(F.sum("weight").alias("weight"), F.min("best.squared").alias("least"))
     )
+    closest = _hits(visits.where("seeking").join(totals.drop("weight"), "probe"), sites, square, reach)
+    return [totals.drop("least"), closest.where("best.squared = least").select("probe", "best")]
 
 
 def _bound_distances(visits: DataFrame, crowded: DataFrame, square: list[str], reach: float) -> DataFrame:
@@ -97,10 +114,10 @@ def _descend(reached: DataFrame, square: list[str], reach: float, size: float) -
     visits = reached.withColumns(
         {
             "counting": F.col("counting") & (F.col("far") > reach),
-            "may_hold_nearest": F.col("near") <= F.min("far").over(Window.partitionBy("probe")),
+            "seeking": F.col("near") <= F.min("far").over(Window.partitionBy("probe")),
         }
-    ).where("counting OR may_hold_nearest")
+    ).where("counting OR seeking")
     for axis in "xy":
         parts = geometry.cells_between(F.col(f"{axis}min"), F.col(f"{axis}max"), size)
         visits = visits.withColumn(f"cell_{axis}", F.explode(parts))
-    return visits.select("probe", "px", "py", "visitor", "counting", *square)
+    return visits.select("probe", "px", "py", "visitor", "counting", "seeking", *square)

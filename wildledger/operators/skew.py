@@ -30,7 +30,9 @@ def _sliced(rows: DataFrame, spread_by: str) -> DataFrame:
     return rows.withColumn("_slice", F.expr(f"pmod(xxhash64({spread_by}), {SLICES})"))
 
 
-def spread_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
+def spread_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
     """``rows.join(table, keys, how)`` with each key's rows spread over tasks by the column ``spread_by``.
 
     A row of ``table`` is copied only to the slices that its key really has, so rare keys cost nothing

@@ -6,11 +6,14 @@ point therefore hardly depends on how detailed the polygon is.
 """
 
 import math
+from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from wildledger import schemas
 from wildledger.functions import geometry
 from wildledger.session import materialise, use_idle_cores
 
@@ -28,6 +31,7 @@ class PolygonGrid(NamedTuple):
     ``cell_x``, ``cell_y`` and ``borders``, the deciding edges of each member, or null if the whole square is inside.
     """
 
+    polygons: DataFrame
     cells: DataFrame
     size: float
     extent: Row
@@ -78,7 +82,7 @@ def cut_into_grid(polygons: DataFrame, wkt: str, cells_across: int = 16) -> Poly
         .groupBy(*[name for name in areas.columns if name != wkt], *CELL)
         .agg(F.expr("if(bool_and(crossed), collect_list(border) FILTER (WHERE crossed), NULL) AS borders"))
     )
-    return PolygonGrid(materialise(cells), size, extent)
+    return PolygonGrid(areas, materialise(cells), size, extent)
 
 
 def _cut_member(members: DataFrame, size: float) -> DataFrame:
@@ -120,39 +124,35 @@ def zone_grid(zones: DataFrame) -> PolygonGrid:
 
 def zone_relations(observations: DataFrame, zones: PolygonGrid) -> DataFrame:
     """One row per point observation and zone that covers it."""
-    return join_covering(points(observations, "geom"), zones).select("cle_obs", "zone_id", "zone_type", "jdd_id")
+    return join_covering(points(observations, "geom"), zones).select(*schemas.ZONE_RELATIONS.names)
 
 
-def has_unsupported_geometry() -> Column:
-    """Observations that have a position, but one that ``zone_relations`` skips because it is not a point."""
-    return geometry.has_coordinates("geom") & ~geometry.is_point("geom")
+def has_position_other_than(kinds: Sequence[str]) -> Column:
+    """Observations whose geometry is neither missing, nor empty, nor of one of ``kinds``."""
+    return ~geometry.kind("geom").isin(*kinds) & geometry.has_coordinates("geom")
 
 
-def shape_zone_relations(observations: DataFrame, zones: DataFrame) -> DataFrame:
+def shape_zone_relations(observations: DataFrame, zones: PolygonGrid) -> DataFrame:
     """One row per multi-point, line or polygon observation and zone with which it shares a position.
 
     Either their outlines meet, or a connected piece of one lies wholly in the other, in which case any
     one vertex of that piece shows it.
     """
-    shapes = materialise(
-        observations.select("cle_obs", geometry.kind("geom").alias("kind"), "geom").where(F.col("kind").isin(*SHAPE_KINDS))
-    )
-    zones = _areas(zones.select("zone_id", "geometrie"), "geometrie")
-    grid = cut_into_grid(zones, "geometrie")
+    geometries = observations.select("cle_obs", "jdd_id", geometry.kind("geom").alias("kind"), "geom")
+    shapes = materialise(geometries.where(F.col("kind").isin(*SHAPE_KINDS)))
     scattered = F.col("kind") == "MULTIPOINT"
     witnesses = F.when(scattered, geometry.vertices("geom")).otherwise(geometry.path_starts("geom"))
-    in_zone = join_covering(shapes.select("cle_obs", "kind", F.inline(witnesses)), grid)
-    around_zone = join_covering(
-        zones.select("zone_id", F.inline(geometry.path_starts("geometrie"))), cut_into_grid(shapes, "geom", cells_across=1)
-    )
-    segments = shapes.where(~scattered).select("cle_obs", "kind", F.explode(geometry.edges("geom")).alias("segment"))
+    in_zone = join_covering(shapes.select("*", F.inline(witnesses)), zones)
+    zone_witnesses = zones.polygons.select("*", F.inline(geometry.path_starts("geometrie")))
+    around_zone = join_covering(zone_witnesses, cut_into_grid(shapes, "geom", cells_across=1))
+    segments = shapes.where(~scattered).withColumn("segment", F.explode(geometry.edges("geom")))
     crossing = (
-        _cells_along(segments, grid)
-        .join(grid.cells.where("borders IS NOT NULL"), CELL)
+        _cells_along(segments, zones)
+        .join(zones.cells.where("borders IS NOT NULL"), CELL)
         .where(geometry.meets("borders", "segment"))
     )
-    pairs = [found.select("cle_obs", "zone_id", "kind") for found in (in_zone, around_zone, crossing)]
-    return pairs[0].union(pairs[1]).union(pairs[2]).distinct()
+    pairs = [found.select(*schemas.ZONE_RELATIONS.names, "kind") for found in (in_zone, around_zone, crossing)]
+    return reduce(DataFrame.union, pairs).distinct()
 
 
 def _cells_along(segments: DataFrame, grid: PolygonGrid) -> DataFrame:

@@ -48,34 +48,20 @@ def load(run: Run, lookups: Source, config: ImportConfig) -> LoadReport:
     dataset = config.dataset_id
     if run.notes.get(STAGED_DATASET) != dataset:
         raise ValueError(f"The staged sources are not those of {dataset!r}; stage them first")
-
-    def store_observations() -> tuple[Row, int]:
-        held, tables = concurrently(
-            run.spark,
-            lambda: holdings(run.before.read("observations"), dataset).first(),
-            lambda: prepare_lookups(run, run.read("src_places"), lookups, config),
-        )
-        after_key = (held.max_key if config.incremental else held.max_kept_key) or 0
-        store = merge_observations if config.incremental else replace_observations
-        store(run, run.read("src_sightings"), tables, config, after_key)
-        return held, after_key
-
-    (held, after_key), zones, _ = concurrently(
-        run.spark, store_observations, lambda: spatial.zone_grid(lookups.read("zones")), lambda: label_links(run)
+    held, zones, _ = concurrently(
+        run.spark,
+        lambda: _store_observations(run, lookups, config),
+        lambda: spatial.zone_grid(lookups.read("zones")),
+        lambda: label_links(run),
     )
-
-    def remember_then_publish() -> None:
-        refresh_ledger(run, dataset, config.retain_absent_ids)
-        publication.publish(run, config.publication)
-
     n_loaded, n_quarantined, n_unsupported, *_ = concurrently(
         run.spark,
         lambda: run.read("observations", [dataset]).count(),
         lambda: run.read("quarantine").count(),
-        lambda: refresh_zone_relations(run, zones, [dataset]),
-        remember_then_publish,
+        lambda: refresh_zone_relations(run, zones, [dataset], config.relate_shapes),
+        lambda: _remember_then_publish(run, config),
         lambda: refresh_links(run, dataset, run.read("observer_bridge"), run.read("person_crosswalk")),
-        lambda: drop_captured_links(run, dataset, after_key),
+        lambda: drop_captured_links(run, dataset, _last_key_in_use(held, config)),
         lambda: refresh_attributes(run, dataset, run.read("src_sightings"), config.attributes),
     )
     report = LoadReport(
@@ -90,6 +76,28 @@ def load(run: Run, lookups: Source, config: ImportConfig) -> LoadReport:
     return report
 
 
+def _store_observations(run: Run, lookups: Source, config: ImportConfig) -> Row:
+    """Write the dataset's observations. Returns what the table held before."""
+    held, tables = concurrently(
+        run.spark,
+        lambda: holdings(run.before.read("observations"), config.dataset_id).first(),
+        lambda: prepare_lookups(run, run.read("src_places"), lookups, config),
+    )
+    store = merge_observations if config.incremental else replace_observations
+    store(run, run.read("src_sightings"), tables, config, _last_key_in_use(held, config))
+    return held
+
+
+def _last_key_in_use(held: Row, config: ImportConfig) -> int:
+    """A replaced dataset gives up its keys; a merged one keeps them."""
+    return (held.max_key if config.incremental else held.max_kept_key) or 0
+
+
+def _remember_then_publish(run: Run, config: ImportConfig) -> None:
+    refresh_ledger(run, config.dataset_id, config.retain_absent_ids)
+    publication.publish(run, config.publication)
+
+
 def register(run: Run, candidates: DataFrame, programme: str) -> None:
     """Append the candidate datasets that the registry lacks."""
     missing = datasets.missing_entries(run.read("datasets"), candidates, programme)
@@ -168,12 +176,21 @@ def drop_captured_links(run: Run, dataset: str, after_key: int) -> None:
         run.replace_datasets("observation_people", [None], unowned.join(new_keys, "cle_obs", "anti"))
 
 
-def refresh_zone_relations(run: Run, zones: spatial.PolygonGrid, dataset_ids: Sequence[str]) -> int:
-    """Replace the listed datasets' zone relations. Returns how many observations were skipped for not being points."""
+def refresh_zone_relations(
+    run: Run, zones: spatial.PolygonGrid, dataset_ids: Sequence[str], relate_shapes: bool = False
+) -> int:
+    """Replace the listed datasets' zone relations. Returns how many observations were skipped for their geometry."""
     observations = run.read("observations", dataset_ids)
-    run.replace_datasets("observation_zones", dataset_ids, spatial.zone_relations(observations, zones))
-    n_unsupported = observations.where(spatial.has_unsupported_geometry()).count()
-    log.info("%d observations of %s have a geometry that is not a point", n_unsupported, list(dataset_ids))
+    relations, kinds = spatial.zone_relations(observations, zones), ["POINT"]
+    if relate_shapes:
+        touched = spatial.shape_zone_relations(observations, zones)
+        relations, kinds = relations.unionByName(touched.drop("kind")), [*kinds, *spatial.SHAPE_KINDS]
+    _, n_unsupported = concurrently(
+        run.spark,
+        lambda: run.replace_datasets("observation_zones", dataset_ids, relations),
+        observations.where(spatial.has_position_other_than(kinds)).count,
+    )
+    log.info("%d observations of %s have a geometry other than %s", n_unsupported, list(dataset_ids), kinds)
     return n_unsupported
 
 

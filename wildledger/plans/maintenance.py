@@ -5,8 +5,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from wildledger import schemas
 from wildledger.config import ImportConfig, Publication, SensitiveList
-from wildledger.operators import datasets, ledger, spatial, taxa
+from wildledger.operators import datasets, ledger, people, spatial, taxa
 from wildledger.plans import loading, publication
 from wildledger.session import materialise, scratch_scope
 from wildledger.sources.warehouse import Warehouse
@@ -57,10 +58,35 @@ def reclassify_sensitivity(
         publication.republish(run)
 
 
-def refresh_zones(target: Warehouse, zones: DataFrame, dataset_ids: Sequence[str]) -> int:
-    """Relate the listed datasets to the current zones. Returns how many observations are not points."""
+def refresh_zones(target: Warehouse, zones: DataFrame, dataset_ids: Sequence[str], relate_shapes: bool = False) -> int:
+    """Relate the listed datasets to the current zones. Returns how many observations have an unsupported geometry."""
     with scratch_scope(target.spark), target.begin("relate zones") as run:
-        return loading.refresh_zone_relations(run, spatial.zone_grid(zones), dataset_ids)
+        return loading.refresh_zone_relations(run, spatial.zone_grid(zones), dataset_ids, relate_shapes)
+
+
+def repair_links(target: Warehouse) -> None:
+    """Remove the links that a database's constraints would have refused: dangling ones and repeats."""
+    with target.begin("repair links") as run:
+        tables = map(run.read, ["observation_people", "observations", "people"])
+        run.replace("observation_people", people.sound_links(*tables))
+
+
+def consolidate_people(target: Warehouse) -> None:
+    """Fold persons who are stored more than once into their first record, and point links and crosswalk at it.
+
+    Every import adds again the accounts that lack part of a name, so such copies build up over time.
+    """
+    with scratch_scope(target.spark), target.begin("consolidate people") as run:
+        run.add_column_if_absent("people", schemas.PEOPLE["identifiant_origine"])
+        copies = materialise(people.stored_copies(run.read("people")))
+        if copies.isEmpty():
+            return
+        links = people.repoint(run.read("observation_people"), "id_personne", copies)
+        if "jdd_id" not in links.columns:
+            links = people.with_link_dataset(links, run.read("observations"))
+        run.replace("observation_people", links)
+        run.replace("person_crosswalk", people.repoint(run.read("person_crosswalk"), "target_id", copies).distinct())
+        run.replace("people", people.without_copies(run.read("people"), copies))
 
 
 def refresh_published(target: Warehouse, rule: Publication) -> None:

@@ -27,7 +27,9 @@ from wildledger.queries import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-THEMES = (imports, people, harmonisation, identifiers, taxonomy, geography, publishing, quality, streams, storage, parsing)
+THEMES = (
+    imports, people, harmonisation, identifiers, taxonomy, geography, publishing, quality, streams, storage, parsing
+)
 
 
 def catalogue() -> dict[str, Query]:

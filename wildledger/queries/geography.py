@@ -11,7 +11,8 @@ from wildledger.reports import atlas, estimates, source_quality
 
 def geometry_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Each sighting's kind of geometry, number of vertices and bounding box."""
-    return spatial.geometry_profile(sightings(spark, folder).select("id_obs", "geometrie"), "geometrie").drop("geometrie")
+    geometries = sightings(spark, folder).select("id_obs", "geometrie")
+    return spatial.geometry_profile(geometries, "geometrie").drop("geometrie")
 
 
 def spatial_relationships(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,7 +24,8 @@ def spatial_relationships(spark: SparkSession, folder: str) -> DataFrame:
 
 def shape_zone_relationships(spark: SparkSession, folder: str) -> DataFrame:
     """The zones that each transect, area or multi-point observation touches."""
-    return spatial.shape_zone_relations(*tables(spark, folder, "observations", "zones"))
+    observations, zones = tables(spark, folder, "observations", "zones")
+    return spatial.shape_zone_relations(observations, spatial.zone_grid(zones)).select("cle_obs", "zone_id", "kind")
 
 
 def nearest_place(spark: SparkSession, folder: str) -> DataFrame:

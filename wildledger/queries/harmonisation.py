@@ -30,10 +30,14 @@ def harmonise_dates(spark: SparkSession, folder: str) -> DataFrame:
 def harmonise_location(spark: SparkSession, folder: str) -> DataFrame:
     """Named place, altitude, precision and geometry, marking elevations that the target cannot hold."""
     columns = rules.location(F.col("place_name")) | {"bad_elevation": is_faulty("elevation")}
-    altitudes, depths = ([f"{measure}_{end}" for end in ("min", "moy", "max")] for measure in ("altitude", "profondeur"))
+    altitudes, depths = (
+        [f"{measure}_{end}" for end in ("min", "moy", "max")] for measure in ("altitude", "profondeur")
+    )
     position = ["precision_geometrie", "nature_objet_geo", "geom"]
     located = _with_places(spark, folder).withColumns(columns)
-    return located.select("id_obs", "place_name", "donnee_complementaire", *altitudes, "bad_elevation", *depths, *position)
+    return located.select(
+        "id_obs", "place_name", "donnee_complementaire", *altitudes, "bad_elevation", *depths, *position
+    )
 
 
 def provisional_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,7 +83,9 @@ def attach_dataset(spark: SparkSession, folder: str) -> DataFrame:
 def unpivot_attributes(spark: SparkSession, folder: str) -> DataFrame:
     """Store and return the detection method of the dataset's observations as parameter and value rows."""
     with trial_warehouse(spark, folder, "observations").begin("attributes") as run:
-        loading.refresh_attributes(run, DATASET, table(spark, folder, "src_sightings"), {"determination": "détermination"})
+        loading.refresh_attributes(
+            run, DATASET, table(spark, folder, "src_sightings"), {"determination": "détermination"}
+        )
     return run.read("observation_attributes").drop("jdd_id")
 
 
@@ -161,4 +167,5 @@ def lookup_place(spark: SparkSession, folder: str) -> DataFrame:
 
 def place_json(spark: SparkSession, folder: str) -> DataFrame:
     """The named place as a JSON object."""
-    return _with_places(spark, folder).select("id_obs", rules.place_json(F.col("place_name")).alias("donnee_complementaire"))
+    place = rules.place_json(F.col("place_name"))
+    return _with_places(spark, folder).select("id_obs", place.alias("donnee_complementaire"))

@@ -2,12 +2,10 @@
 
 from contextlib import suppress
 from dataclasses import replace
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wildledger import schemas
 from wildledger.operators import changes, harmonise, people, sightings
 from wildledger.operators.keys import max_key
 from wildledger.operators.ledger import ENTRY_KEY, MODIFIED, PUBLIC_ID, TRANSFORMED
@@ -27,11 +25,7 @@ def snapshot_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Snapshot the four source tables and profile every copied column."""
     with trial_warehouse(spark, folder).begin("snapshot") as run:
         staging.snapshot(run, ParquetTables(spark, folder))
-    profiles = [
-        reconciliation.profile_columns(run.read(name)).selectExpr(f"'{name}' AS table_name", "*")
-        for name in schemas.SOURCE_TABLES
-    ]
-    return reduce(DataFrame.union, profiles)
+    return reconciliation.profile_sources(run)
 
 
 def validate_sightings(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,13 +51,17 @@ def stage_sources(spark: SparkSession, folder: str) -> DataFrame:
         staged.read("observer_bridge")
         .selectExpr("id_obs", "id_personne AS source_id")
         .join(staged.read("person_crosswalk").join(persons, "target_id"), "source_id", "left")
-        .selectExpr("id_obs", "source_id", "target_id", "stored_id", f"if(stored_id IS NULL, {ORIGIN}, NULL) AS added_from")
+        .selectExpr(
+            "id_obs", "source_id", "target_id", "stored_id", f"if(stored_id IS NULL, {ORIGIN}, NULL) AS added_from"
+        )
     )
 
 
 def conform_observations(spark: SparkSession, folder: str) -> DataFrame:
     """Every loadable sighting as the complete observation that a load would store."""
-    deliveries, places, observations, ledger = tables(spark, folder, "src_sightings", "src_places", "observations", "id_ledger")
+    deliveries, places, observations, ledger = tables(
+        spark, folder, "src_sightings", "src_places", "observations", "id_ledger"
+    )
     with trial_warehouse(spark, folder, "datasets").begin("register") as run:
         lookups = loading.prepare_lookups(run, places, ParquetTables(spark, folder), CONFIG)
     after_key = max_key(observations.where(~in_datasets([DATASET])), "cle_obs") or 0
@@ -85,7 +83,9 @@ def first_import(spark: SparkSession, folder: str) -> DataFrame:
     import_dataset(spark, folder, target, CONFIG)
     stored = target.version()
     rows = stored.read("observations")
-    counted = {"observation_people": "cle_obs", "observation_zones": "cle_obs", "id_ledger": PUBLIC_ID, "published": PUBLIC_ID}
+    counted = {
+        "observation_people": "cle_obs", "observation_zones": "cle_obs", "id_ledger": PUBLIC_ID, "published": PUBLIC_ID
+    }
     for name, key in counted.items():
         rows = rows.join(stored.read(name).groupBy(key).agg(F.count("*").alias(name)), key, "left")
     return rows.selectExpr(
@@ -174,8 +174,10 @@ def incremental_import(spark: SparkSession, folder: str) -> DataFrame:
         after_key = max_key(run.read("observations"), "cle_obs") or 0
         loading.merge_observations(run, deliveries, lookups, CONFIG, after_key, changes.FIELD_FACTS)
     facts = f"struct({', '.join(changes.FIELD_FACTS)})"
-    earlier = run.before.read("observations", [DATASET]).selectExpr("cle_obs", "cle_obs AS kept_key", f"{facts} AS earlier")
-    action = f"CASE WHEN kept_key IS NULL THEN 'inserted' WHEN earlier = {facts} THEN 'unchanged' ELSE 'updated' END AS action"
+    stored = run.before.read("observations", [DATASET])
+    earlier = stored.selectExpr("cle_obs", "cle_obs AS kept_key", f"{facts} AS earlier")
+    action = f"""CASE WHEN kept_key IS NULL THEN 'inserted' WHEN earlier = {facts} THEN 'unchanged'
+                      ELSE 'updated' END AS action"""
     shown = ["nom_cite", "date_debut", "date_fin", "commentaire", "geom", MODIFIED]
     merged = run.read("observations", [DATASET]).join(earlier, "cle_obs", "left")
     return merged.selectExpr(ORIGIN, "cle_obs", "kept_key", action, *shown)
@@ -193,11 +195,8 @@ def withdraw_dataset(spark: SparkSession, folder: str) -> DataFrame:
     before = {name: target.read(name) for name in names}
     before["observation_people"] = people.with_link_dataset(before["observation_people"], before["observations"])
     maintenance.withdraw_dataset(target, DATASET)
-    counts = [
-        reconciliation.rows_per_dataset(before[name], target.read(name)).selectExpr(f"'{name}' AS table_name", "*")
-        for name in names
-    ]
-    return reduce(DataFrame.union, counts)
+    counts = {name: reconciliation.rows_per_dataset(before[name], target.read(name)) for name in names}
+    return reconciliation.stack_by_table(counts)
 
 
 def register_datasets(spark: SparkSession, folder: str) -> DataFrame:

@@ -33,7 +33,8 @@ def casts(spark: SparkSession, folder: str) -> DataFrame:
 def array_functions(spark: SparkSession, folder: str) -> DataFrame:
     """The organisations listed on each sighting, one row each, in list order."""
     listed = F.posexplode(text.id_list(F.col("structure"))).alias("index", "id_structure")
-    return sightings(spark, folder).select("id_obs", listed).selectExpr("id_obs", "index + 1 AS position", "id_structure")
+    listings = sightings(spark, folder).select("id_obs", listed)
+    return listings.selectExpr("id_obs", "index + 1 AS position", "id_structure")
 
 
 def regex_rewrite(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,7 +46,9 @@ def regex_rewrite(spark: SparkSession, folder: str) -> DataFrame:
 def date_functions(spark: SparkSession, folder: str) -> DataFrame:
     """Each sighting's day, the day of its decision, and the run time, which is the same for all."""
     decided = text.decision_date(F.col("decision_validation"))
-    return per_sighting(spark, folder, {"seen_on": rules.sighting_day(), "decided_on": decided, "run_time": F.lit(CONFIG.run_time)})
+    return per_sighting(
+        spark, folder, {"seen_on": rules.sighting_day(), "decided_on": decided, "run_time": F.lit(CONFIG.run_time)}
+    )
 
 
 def null_functions(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,7 +71,9 @@ def null_aware_predicates(spark: SparkSession, folder: str) -> DataFrame:
 def recode(spark: SparkSession, folder: str) -> DataFrame:
     """Every detection label in use, null included, with the two codes that it is translated to."""
     labels = sightings(spark, folder).groupBy("determination").agg(F.count("*").alias("n_sightings"))
-    return labels.withColumns({"obs_methode": V.OBSERVATION_METHOD.code(), "occ_etat_biologique": V.BIOLOGICAL_STATE.code()})
+    return labels.withColumns(
+        {"obs_methode": V.OBSERVATION_METHOD.code(), "occ_etat_biologique": V.BIOLOGICAL_STATE.code()}
+    )
 
 
 def json_object(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wildledger import schemas
 from wildledger.models import linkage
 from wildledger.operators import keys, people, release, sightings
-from wildledger.plans import loading, staging
+from wildledger.plans import loading, maintenance, staging
 from wildledger.queries.common import DATASET, table, tables, trial_warehouse
 from wildledger.reports import contributors, identity
 from wildledger.session import concurrently
@@ -22,7 +22,8 @@ def normalise_person(spark: SparkSession, folder: str) -> DataFrame:
 
 def organisation_label(spark: SparkSession, folder: str) -> DataFrame:
     """The name under which each organisation's members are stored."""
-    return table(spark, folder, "src_organisations").select("id_structure", people.organisation_label().alias("organisme"))
+    organisations = table(spark, folder, "src_organisations")
+    return organisations.select("id_structure", people.organisation_label().alias("organisme"))
 
 
 def attach_organisation(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,7 +55,9 @@ def merge_people_unique_mail(spark: SparkSession, folder: str) -> DataFrame:
     """Add the unknown people whose mail address is free, and tell for each candidate what became of them."""
     with trial_warehouse(spark, folder, "people").begin("merge people") as run:
         staging.merge_people(run, ParquetTables(spark, folder), unique_key=["mail"])
-    outcomes = keys.classify_conflicts(run.before.read("people"), new_people(spark, folder), ["mail"], "identifiant_origine")
+    outcomes = keys.classify_conflicts(
+        run.before.read("people"), new_people(spark, folder), ["mail"], "identifiant_origine"
+    )
     return outcomes.selectExpr("identifiant_origine AS source_id", "mail", "outcome")
 
 
@@ -88,10 +91,27 @@ def link_observers(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild the dataset's observer links against the persons already stored, and return them."""
     deliveries, accounts, persons = tables(spark, folder, "src_sightings", "src_people", "people")
     with trial_warehouse(spark, folder, "observations", "observation_people").begin("link") as run:
-        loading.refresh_links(run, DATASET, sightings.explode_observers(deliveries), people.person_crosswalk(accounts, persons))
+        loading.refresh_links(
+            run, DATASET, sightings.explode_observers(deliveries), people.person_crosswalk(accounts, persons)
+        )
     return run.read("observation_people", [DATASET]).drop("jdd_id")
 
 
+def repair_links(spark: SparkSession, folder: str) -> DataFrame:
+    """The link table once its dangling and repeated rows are removed."""
+    target = trial_warehouse(spark, folder, "people", "observations", "observation_people")
+    maintenance.repair_links(target)
+    return target.read("observation_people")
+
+
+def consolidate_people(spark: SparkSession, folder: str) -> DataFrame:
+    """The persons who remain once those stored twice are folded together, with the links that each then has."""
+    target = trial_warehouse(spark, folder, "people", "observations", "observation_people")
+    maintenance.consolidate_people(target)
+    links = target.read("observation_people").groupBy("id_personne").agg(F.count("*").alias("n_links"))
+    return target.read("people").join(links, "id_personne", "left").fillna({"n_links": 0})
+
+
 def person_match_report(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each account matches nobody, one person or several."""
     return identity.match_report(*tables(spark, folder, *_BOTH_SIDES))
@@ -129,7 +149,9 @@ def observer_activity(spark: SparkSession, folder: str) -> DataFrame:
 
 def organisation_contributions(spark: SparkSession, folder: str) -> DataFrame:
     """The sightings that each organisation's members contributed per year."""
-    return contributors.organisation_contributions(*tables(spark, folder, "src_sightings", "src_people", "src_organisations"))
+    return contributors.organisation_contributions(
+        *tables(spark, folder, "src_sightings", "src_people", "src_organisations")
+    )
 
 
 def observer_networks(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,10 +11,11 @@ from wildledger.reports import audits
 def reclassify_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
     """The sensitivity of all observations once the dataset's threatened and protected taxa are withheld."""
     target = trial_warehouse(spark, folder, "observations")
-    maintenance.reclassify_sensitivity(target, DATASET, table(spark, folder, "taxon_status"), SensitiveList(), CONFIG.run_time)
-    return target.read("observations").select(
-        "cle_obs", "sensible", "sensi_date_attribution", "sensi_niveau", "sensi_referentiel", "sensi_version_referentiel"
+    maintenance.reclassify_sensitivity(
+        target, DATASET, table(spark, folder, "taxon_status"), SensitiveList(), CONFIG.run_time
     )
+    details = ["sensi_date_attribution", "sensi_niveau", "sensi_referentiel", "sensi_version_referentiel"]
+    return target.read("observations").select("cle_obs", "sensible", *details)
 
 
 def count_by_sensitivity(spark: SparkSession, folder: str) -> DataFrame:

@@ -37,7 +37,9 @@ def cross_dataset_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def target_integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Broken links and inconsistent values in the target, per dataset."""
-    return audits.audit_integrity(*tables(spark, folder, "observations", "observation_people", "people", "datasets", "taxa"))
+    return audits.audit_integrity(
+        *tables(spark, folder, "observations", "observation_people", "people", "datasets", "taxa")
+    )
 
 
 def subject_attribute_counts(spark: SparkSession, folder: str) -> DataFrame:

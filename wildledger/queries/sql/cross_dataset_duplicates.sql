@@ -3,6 +3,7 @@ WITH matches AS (
     FROM point_observations a JOIN point_observations b USING (cd_ref, date_debut)
     WHERE a.jdd_id <> b.jdd_id AND distance <= 100
 )
-SELECT cle_obs, count(*) AS n_matches, first(other ORDER BY distance, other) AS nearest_cle_obs, min(distance) AS distance_m
+SELECT cle_obs, count(*) AS n_matches, first(other ORDER BY distance, other) AS nearest_cle_obs,
+    min(distance) AS distance_m
 FROM matches
 GROUP BY ALL

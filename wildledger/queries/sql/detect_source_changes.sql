@@ -1,5 +1,6 @@
 WITH stored AS (
-    SELECT DISTINCT ON (identifiant_origine) * FROM main_observations WHERE identifiant_origine IS NOT NULL ORDER BY cle_obs
+    SELECT DISTINCT ON (identifiant_origine) * FROM main_observations
+        WHERE identifiant_origine IS NOT NULL ORDER BY cle_obs
 ),
 compared AS (
     SELECT identifiant_origine, cle_obs, id_obs, concat_ws(',',
@@ -11,6 +12,7 @@ compared AS (
     FROM sightings s FULL JOIN stored o USING (identifiant_origine)
 )
 SELECT identifiant_origine, cle_obs,
-    CASE WHEN cle_obs IS NULL THEN 'new' WHEN id_obs IS NULL THEN 'gone' WHEN differing = '' THEN 'unchanged' ELSE 'changed' END AS outcome,
+    CASE WHEN cle_obs IS NULL THEN 'new' WHEN id_obs IS NULL THEN 'gone' WHEN differing = '' THEN 'unchanged'
+        ELSE 'changed' END AS outcome,
     if(outcome = 'changed', differing, NULL) AS changed_columns
 FROM compared

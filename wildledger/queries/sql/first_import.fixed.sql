@@ -4,7 +4,8 @@ WITH links AS (
     WHERE persons.has_organisation
     GROUP BY ALL
 )
-SELECT identifiant_origine, row_number() OVER (ORDER BY id_obs) AS cle_obs, true AS in_ledger, coalesce(n, 0) AS n_links,
+SELECT identifiant_origine, row_number() OVER (ORDER BY id_obs) AS cle_obs, true AS in_ledger,
+    coalesce(n, 0) AS n_links,
     (SELECT count(*) FROM covered_points WHERE wkt = geometrie) AS n_zones, sensi_niveau = '0' AS published
 FROM sightings LEFT JOIN links USING (id_obs)
 WHERE NOT faulty

@@ -1,6 +1,7 @@
 WITH stored AS (SELECT DISTINCT ON (identifiant_origine) * FROM main_observations ORDER BY cle_obs)
 SELECT identifiant_origine,
-    coalesce(o.cle_obs, (SELECT coalesce(max(cle_obs), 0) FROM observations) + row_number() OVER (PARTITION BY o.cle_obs ORDER BY id_obs)) AS cle_obs,
+    coalesce(o.cle_obs, (SELECT coalesce(max(cle_obs), 0) FROM observations)
+        + row_number() OVER (PARTITION BY o.cle_obs ORDER BY id_obs)) AS cle_obs,
     o.cle_obs AS kept_key,
     CASE WHEN kept_key IS NULL THEN 'inserted'
         WHEN (s.nom_cite, s.date_debut, s.date_fin, remarque_obs, geometrie)

@@ -1,2 +1,3 @@
-SELECT identifiant_origine, reused_id, modified AS dee_date_derniere_modification, transformed AS dee_date_transformation
+SELECT identifiant_origine, reused_id, modified AS dee_date_derniere_modification,
+    transformed AS dee_date_transformation
 FROM identified_sightings

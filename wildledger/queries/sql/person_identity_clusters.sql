@@ -1,6 +1,7 @@
 WITH RECURSIVE records AS (
     SELECT [is_source, id_personne] AS node, nullif(upper(trim(COLUMNS(['nom', 'prenom', 'mail']), ' ')), '')
-    FROM (SELECT 0 AS is_source, id_personne, nom, prenom, mail FROM people UNION ALL SELECT 1, id_personne, nom, prenom, email FROM src_people)
+    FROM (SELECT 0 AS is_source, id_personne, nom, prenom, mail FROM people
+        UNION ALL SELECT 1, id_personne, nom, prenom, email FROM src_people)
 ),
 links AS (
     SELECT a.node, b.node AS other FROM records a JOIN records b USING (nom, prenom)

@@ -5,5 +5,6 @@ WITH RECURSIVE ended(cd_nom, accepted_code, hops) AS (
     SELECT t.cd_nom, accepted_code, hops + 1 FROM ended JOIN taxa t ON t.cd_ref = ended.cd_nom AND t.cd_nom <> t.cd_ref
 )
 SELECT cd_nom, accepted_code, if(accepted_code IS NULL, NULL, ended.hops) AS hops,
-    CASE WHEN accepted_code IS NOT NULL THEN 'resolved' WHEN ended.hops IS NOT NULL THEN 'broken' ELSE 'loop' END AS status
+    CASE WHEN accepted_code IS NOT NULL THEN 'resolved' WHEN ended.hops IS NOT NULL THEN 'broken'
+        ELSE 'loop' END AS status
 FROM taxa LEFT JOIN ended USING (cd_nom)

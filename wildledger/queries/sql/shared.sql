@@ -9,7 +9,8 @@ parsed_sightings AS (
         coalesce(
             regexp_extract_all(decision_validation[2:], ' ([0-9]{2}/[0-9]{2}/[0-9]{0,4})', 1)[-1],
             regexp_extract(decision_validation, '^ *([0-9]{1,2}/[0-9]{1,2}/[0-9]{4})', 1)) AS date_found,
-        CASE WHEN regexp_matches(date_found, '/[0-9]{4}$') AND date_found NOT LIKE '%/0000' THEN date_found END AS date_text
+        CASE WHEN regexp_matches(date_found, '/[0-9]{4}$')
+            AND date_found NOT LIKE '%/0000' THEN date_found END AS date_text
     FROM (SELECT DISTINCT * FROM src_sightings)
 ),
 sightings AS (
@@ -28,15 +29,19 @@ sightings AS (
         if(effectif > 0, 'Pr', 'No') AS statut_observation,
         coalesce(if(effectif_min > 0, effectif_min, NULL), effectif, effectif_max) AS denombrement_min,
         coalesce(if(effectif_max > 0, effectif_max, NULL), effectif, effectif_min) AS denombrement_max,
-        if(coalesce(effectif, nullif(effectif_min, 0), nullif(effectif_max, 0)) IS NULL, NULL, 'IND') AS objet_denombrement,
+        if(coalesce(effectif, nullif(effectif_min, 0), nullif(effectif_max, 0)) IS NULL, NULL, 'IND')
+            AS objet_denombrement,
         coalesce(date_obs, date_debut_obs) AS date_debut,
         coalesce(date_obs, date_fin_obs) AS date_fin,
         year(date_debut)::INT AS obs_year,
         if(diffusable, '0', '4') AS sensi_niveau,
         -- Source labels and their codes in the exchange standard.
-        if(statut_validation IS NULL, '6', coalesce(MAP {'à valider': '3', 'non valide': '4'}[statut_validation], '1')) AS validite_niveau,
-        coalesce(MAP {'Vu': '0', 'Entendu': '1', 'Indice de présence': '20', 'Cadavre': '20', 'Capture': '20'}[determination], '21') AS obs_methode,
-        coalesce(MAP {'Vu': '2', 'Entendu': '2', 'Indéterminé': '0', 'Indice de présence': '0', 'Cadavre': '3', 'Capture': '2'}[determination], '1') AS occ_etat_biologique,
+        if(statut_validation IS NULL, '6',
+            coalesce(MAP {'à valider': '3', 'non valide': '4'}[statut_validation], '1')) AS validite_niveau,
+        coalesce(MAP {'Vu': '0', 'Entendu': '1', 'Indice de présence': '20', 'Cadavre': '20',
+            'Capture': '20'}[determination], '21') AS obs_methode,
+        coalesce(MAP {'Vu': '2', 'Entendu': '2', 'Indéterminé': '0', 'Indice de présence': '0', 'Cadavre': '3',
+            'Capture': '2'}[determination], '1') AS occ_etat_biologique,
         coalesce(MAP {'femelle': 2, 'mâle': 3, 'indeterminé': 1}[lower(phenologie)], 0) AS corrected_sex,
         coalesce(MAP {'Adulte': 2, 'Juvénile': 3, 'Oeuf/ponte': 9}[type_effectif], 0) AS occ_stade_de_vie,
         MAP {'0 à 10m': 10, '10 à 100m': 100, '100 à 500m': 500}["precision"] AS precision_geometrie,
@@ -81,7 +86,8 @@ sensitive_taxa AS (
 observer_links AS (SELECT DISTINCT cle_obs, id_personne FROM observation_people WHERE role_personne = 'Obs'),
 point_texts AS (
     SELECT wkt, split_part(wkt[7:-2], ' ', 1)::DOUBLE AS x, split_part(wkt[7:-2], ' ', 2)::DOUBLE AS y
-    FROM (SELECT geom FROM observations UNION SELECT geometrie FROM src_sightings UNION SELECT geometrie FROM src_places) t(wkt)
+    FROM (SELECT geom FROM observations UNION SELECT geometrie FROM src_sightings
+        UNION SELECT geometrie FROM src_places) t(wkt)
     WHERE wkt LIKE 'POINT(%'
 ),
 point_observations AS (SELECT observations.*, x, y FROM observations JOIN point_texts ON wkt = geom),

@@ -5,7 +5,8 @@ profiles(table_name, column_name, counts) AS (
     UNION ALL SELECT 'src_people' AS table_name, *
     FROM (UNPIVOT (SELECT [count(*), count(COLUMNS(*)), count(DISTINCT COLUMNS(*))] FROM staged_people) ON COLUMNS(*))
     UNION ALL SELECT 'src_organisations' AS table_name, *
-    FROM (UNPIVOT (SELECT [count(*), count(COLUMNS(*)), count(DISTINCT COLUMNS(*))] FROM src_organisations) ON COLUMNS(*))
+    FROM (UNPIVOT (SELECT [count(*), count(COLUMNS(*)), count(DISTINCT COLUMNS(*))]
+        FROM src_organisations) ON COLUMNS(*))
     UNION ALL SELECT 'src_places' AS table_name, *
     FROM (UNPIVOT (SELECT [count(*), count(COLUMNS(*)), count(DISTINCT COLUMNS(*))] FROM src_places) ON COLUMNS(*))
 )

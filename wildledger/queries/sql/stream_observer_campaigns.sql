@@ -5,7 +5,8 @@ WITH outings AS (
 ),
 openings AS (
     SELECT source_id, date_obs AS first_date FROM outings o
-    WHERE NOT EXISTS (FROM outings earlier WHERE earlier.source_id = o.source_id AND o.date_obs - earlier.date_obs BETWEEN 1 AND 3)
+    WHERE NOT EXISTS (FROM outings earlier
+        WHERE earlier.source_id = o.source_id AND o.date_obs - earlier.date_obs BETWEEN 1 AND 3)
 )
 SELECT o.source_id, first_date, max(date_obs) AS last_date, count(*) AS n_days, sum(n)::BIGINT AS n_sightings
 FROM outings o ASOF JOIN openings ON openings.source_id = o.source_id AND date_obs >= first_date

@@ -5,7 +5,8 @@ WITH links AS (
 ),
 failures(jdd_id, check_name) AS (
     SELECT jdd_id, 'unregistered_dataset' FROM observations ANTI JOIN datasets USING (jdd_id)
-    UNION ALL SELECT jdd_id, 'unknown_taxon' FROM observations WHERE cd_ref >= 0 AND cd_ref NOT IN (SELECT cd_nom FROM taxa)
+    UNION ALL SELECT jdd_id, 'unknown_taxon' FROM observations
+        WHERE cd_ref >= 0 AND cd_ref NOT IN (SELECT cd_nom FROM taxa)
     UNION ALL SELECT jdd_id, 'reversed_dates' FROM observations WHERE date_debut > date_fin
     UNION ALL SELECT jdd_id, 'reversed_counts' FROM observations WHERE denombrement_min > denombrement_max
     UNION ALL SELECT jdd_id, 'no_observer' FROM observations

@@ -13,6 +13,7 @@ merged AS (
     FROM firsts o FULL JOIN (SELECT DISTINCT * FROM id_ledger) l USING (jdd_id, identifiant_origine)
 )
 SELECT * EXCLUDE (one_sided, earlier),
-    coalesce(one_sided, if(earlier IS DISTINCT FROM row(identifiant_permanent, dee_date_derniere_modification, dee_date_transformation),
+    coalesce(one_sided, if(
+        earlier IS DISTINCT FROM row(identifiant_permanent, dee_date_derniere_modification, dee_date_transformation),
         'updated', 'unchanged')) AS action
 FROM merged

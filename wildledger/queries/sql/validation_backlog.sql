@@ -5,5 +5,6 @@ WITH studies AS (
     FROM sightings
     GROUP BY ALL
 )
-SELECT * EXCLUDE (delays), delays[ceil(n_delays / 2)::BIGINT] AS median_delay, delays[ceil(9 * n_delays / 10)::BIGINT] AS p90_delay
+SELECT * EXCLUDE (delays), delays[ceil(n_delays / 2)::BIGINT] AS median_delay,
+    delays[ceil(9 * n_delays / 10)::BIGINT] AS p90_delay
 FROM studies

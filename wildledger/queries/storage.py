@@ -78,7 +78,9 @@ def replace_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """All observations once the dataset's, and only those, are rewritten under the current taxon list."""
     with trial_warehouse(spark, folder, "observations").begin("replace") as run:
         stored, taxon_list = run.read("observations", [DATASET]), table(spark, folder, "taxa")
-        run.replace_datasets("observations", [DATASET], taxa.upgrade_taxa(stored, taxon_list, CONFIG.taxon_list_version))
+        run.replace_datasets(
+            "observations", [DATASET], taxa.upgrade_taxa(stored, taxon_list, CONFIG.taxon_list_version)
+        )
     return run.read("observations")
 
 

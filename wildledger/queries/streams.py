@@ -21,9 +21,8 @@ def stream_import_sightings(spark: SparkSession, folder: str) -> DataFrame:
     target = trial_warehouse(spark, folder)
     ingest.stream_observations(_feed(folder), target, ParquetTables(spark, folder), CONFIG).awaitTermination()
     place_name = "from_json(donnee_complementaire, 'map<string, string>')['lieu-dit'] AS place_name"
-    return target.read("observations").selectExpr(
-        "identifiant_origine", "cd_ref", "nom_cite", "statut_observation", "date_debut", "sensi_niveau", place_name, "geom"
-    )
+    facts = ["cd_ref", "nom_cite", "statut_observation", "date_debut", "sensi_niveau", place_name, "geom"]
+    return target.read("observations").selectExpr("identifiant_origine", *facts)
 
 
 def stream_id_ledger(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,7 +37,9 @@ def stream_id_ledger(spark: SparkSession, folder: str) -> DataFrame:
         final.distinct()
         .join(earlier.distinct(), origin, "left")
         .join(deliveries, origin, "left")
-        .selectExpr(origin, PUBLIC_ID, "reused_id", f"NOT {PUBLIC_ID} <=> reused_id AS minted", "coalesce(n, 0) AS n_deliveries")
+        .selectExpr(
+            origin, PUBLIC_ID, "reused_id", f"NOT {PUBLIC_ID} <=> reused_id AS minted", "coalesce(n, 0) AS n_deliveries"
+        )
     )
 
 

@@ -109,5 +109,7 @@ def range_patches(observations: DataFrame, cell_size: int = 2000) -> DataFrame:
         with_component(squares, edges)
         .groupBy("component")
         .agg(F.min("node").alias("anchor"), F.count("*").alias("n_squares"), F.sum("count").alias("n_observations"))
-        .selectExpr("anchor.cd_ref", "anchor.cell_x AS anchor_x", "anchor.cell_y AS anchor_y", "n_squares", "n_observations")
+        .selectExpr(
+            "anchor.cd_ref", "anchor.cell_x AS anchor_x", "anchor.cell_y AS anchor_y", "n_squares", "n_observations"
+        )
     )

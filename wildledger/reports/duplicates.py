@@ -33,9 +33,9 @@ def cross_dataset_duplicates(observations: DataFrame, radius: float = 100) -> Da
     sites = materialise(
         located.groupBy(*position).agg(F.min("cle_obs").alias("site"), F.count("*").alias("weight"))
     ).withColumn("owner", F.col("jdd_id"))
-    probes = sites.withColumn("probe", F.struct(*position))
-    # Few sites share a taxon and a day, so wide squares cost few comparisons and spare most probes a second visit.
-    matches = search_within(probes, sites, radius, event, first_side=10 * radius)
-    return located.join(matches.select("probe.*", "weight", "nearest", "distance"), position).selectExpr(
+    # Few sites share a taxon and a day, so wide squares cost few comparisons and spare many probes a second visit.
+    matches = search_within(sites.withColumnRenamed("site", "probe"), sites, radius, event, first_side=5 * radius)
+    matched_sites = sites.selectExpr("site AS probe", *position).join(matches, "probe")
+    return located.join(matched_sites, position).selectExpr(
         "cle_obs", "weight AS n_matches", "nearest AS nearest_cle_obs", "distance AS distance_m"
     )

@@ -49,7 +49,9 @@ def altitude_quantiles(deliveries: DataFrame, taxa: DataFrame) -> DataFrame:
         .where("cd_ref IS NOT NULL AND elevation IS NOT NULL")
         .distinct()
         .groupBy("cd_ref")
-        .agg(F.count("*").alias("n"), F.percentile_approx("elevation", [0.05, 0.5, 0.95], QUANTILE_ACCURACY).alias("at"))
+        .agg(
+            F.count("*").alias("n"), F.percentile_approx("elevation", [0.05, 0.5, 0.95], QUANTILE_ACCURACY).alias("at")
+        )
         .selectExpr("cd_ref", "n", "at[0] AS p05", "at[1] AS p50", "at[2] AS p95")
     )
 

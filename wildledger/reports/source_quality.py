@@ -8,7 +8,6 @@ from wildledger.functions import vocabulary as V
 from wildledger.operators import spatial
 from wildledger.operators.harmonise import lookup_place
 from wildledger.operators.proximity import search_within
-from wildledger.operators.sightings import distinct_sightings
 from wildledger.operators.taxa import resolve_taxon
 from wildledger.session import materialise
 
@@ -53,7 +52,9 @@ def unresolved_taxon_names(deliveries: DataFrame, taxa: DataFrame) -> DataFrame:
         .groupBy(name_key("nom_complet"))
         .agg(F.count_distinct("id_obs").alias("n_sightings"))
     )
-    candidates = taxa.groupBy(name_key("lb_nom")).agg(F.count_distinct("cd_ref").alias("n"), F.min("cd_ref").alias("code"))
+    candidates = taxa.groupBy(name_key("lb_nom")).agg(
+        F.count_distinct("cd_ref").alias("n"), F.min("cd_ref").alias("code")
+    )
     return unresolved.join(candidates, "name_key", "left").selectExpr(
         "name_key", "n_sightings", "coalesce(n, 0) AS n_candidates", "if(n = 1, code, NULL) AS suggested_cd_ref"
     )
@@ -86,10 +87,9 @@ def check_commune_codes(deliveries: DataFrame, zones: DataFrame) -> DataFrame:
 
 def propose_places(deliveries: DataFrame, places: DataFrame, radius: float = 2000) -> DataFrame:
     """The nearest named place within ``radius``, for each point sighting whose own place is missing or unknown."""
-    placeless = spatial.points(deliveries, "geometrie").join(places.selectExpr("id AS id_lieu_dit"), "id_lieu_dit", "anti")
-    probes = materialise(
-        distinct_sightings(placeless.select("id_obs", "x", "y")).selectExpr("id_obs AS probe", "x", "y", "'sighting' AS owner")
-    )
+    placeless = deliveries.join(places.selectExpr("id AS id_lieu_dit"), "id_lieu_dit", "anti")
+    located = spatial.points(placeless, "geometrie").selectExpr("id_obs AS probe", "x", "y")
+    probes = materialise(located.distinct()).withColumn("owner", F.lit("sighting"))
     sites = (
         spatial.points(places, "geometrie")
         .groupBy("x", "y")

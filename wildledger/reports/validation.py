@@ -49,7 +49,9 @@ def backlog(deliveries: DataFrame) -> DataFrame:
             F.expr("count_if(rejected) AS rejected"),
             F.expr("count_if(days >= 0) AS timed"),
         )
-        .withColumns({"so_far": F.sum("timed").over(study_year.orderBy("delay")), "total": F.sum("timed").over(study_year)})
+        .withColumns(
+            {"so_far": F.sum("timed").over(study_year.orderBy("delay")), "total": F.sum("timed").over(study_year)}
+        )
         .groupBy(*group)
         .agg(
             F.expr("sum(n) AS n_sightings"),

@@ -189,7 +189,9 @@ class Run(Version):
             rows = as_declared(rows, table)
         if datasets is not None:
             stray = f"Rows of other datasets than {list(datasets)} were offered to {table}"
-            rows = rows.withColumn("jdd_id", F.when(in_datasets(datasets), rows["jdd_id"]).otherwise(F.raise_error(stray)))
+            rows = rows.withColumn(
+                "jdd_id", F.when(in_datasets(datasets), rows["jdd_id"]).otherwise(F.raise_error(stray))
+            )
         path = self._write_files(table, rows, partition_by)
         with self._lock:
             self._set(table, rows.schema, [*keep(self.parts(table)), _part(path, datasets)])

@@ -43,7 +43,8 @@ def stream_observations(feed: Feed, target: Warehouse, lookups: Source, config:
         # The stored tables are cut down to the batch's ids before anything is shuffled.
         origins = deliveries.select(F.col("id_obs").cast("string").alias("identifiant_origine")).distinct()
         stored, entries = (
-            run.read(table, dataset).join(origins, "identifiant_origine", "semi") for table in ("observations", "id_ledger")
+            run.read(table, dataset).join(origins, "identifiant_origine", "semi")
+            for table in ("observations", "id_ledger")
         )
         known = stored.select(rules.source_id(F.col("identifiant_origine")).alias("id_obs"))
         tables = loading.prepare_lookups(run, lookups.read("src_places"), lookups, now)
@@ -66,6 +67,14 @@ def stream_ledger(feed: Feed, target: Warehouse, dataset_id: str) -> StreamingQu
         run.append("deliveries", arrivals.select(*ledger.ENTRY_KEY, "n_deliveries"), dataset)
         entries = run.read("id_ledger", dataset).join(arrivals, "identifiant_origine", "semi")
         minted = ledger.assign_public_ids(arrivals, entries, dataset_id, datetime.now(UTC)).where("reused_id IS NULL")
-        upsert(run, "id_ledger", materialise(minted.select(*ledger.ENTRY_KEY, *ledger.REMEMBERED)), ledger.ENTRY_KEY, dataset)
+        upsert(
+            run,
+            "id_ledger",
+            materialise(minted.select(*ledger.ENTRY_KEY, *ledger.REMEMBERED)),
+            ledger.ENTRY_KEY,
+            dataset,
+        )
 
-    return start(feed.read(target.spark).select("id_obs"), feed, target, _stream_name("ledger", dataset_id), apply_batch)
+    return start(
+        feed.read(target.spark).select("id_obs"), feed, target, _stream_name("ledger", dataset_id), apply_batch
+    )

@@ -102,7 +102,8 @@ def stream_campaigns(feed: Feed, target: Warehouse, max_gap_days: int = 3) -> St
     """
     dated = feed.read(target.spark).where("date_obs IS NOT NULL").select("id_obs", "date_obs", "observateur")
     outings = drop_redeliveries(dated, ["id_obs"]).select(
-        F.explode(F.array_distinct(text.id_list(F.col("observateur")))).alias("source_id"), F.col("date_obs").alias("day")
+        F.explode(F.array_distinct(text.id_list(F.col("observateur")))).alias("source_id"),
+        F.col("date_obs").alias("day"),
     )
 
     def apply_batch(run: Run, batch: DataFrame) -> None:
