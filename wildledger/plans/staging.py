@@ -50,18 +50,22 @@ def stage(run: Run, config: ImportConfig) -> None:
     """Everything that staging does once the snapshots are taken."""
     deliveries = run.read("src_sightings")
 
+    def quarantine_faults() -> None:
+        run.replace("quarantine", sightings.quarantined(deliveries))
+
+    def list_observers() -> None:
+        run.replace("observer_bridge", sightings.explode_observers(deliveries.where(~sightings.is_faulty())))
+
     def reconcile_people() -> None:
-        merge_people(run, run, config.unique_person_key)
-        rebuild_crosswalk(run, run)
-
-    concurrently(
-        run.spark,
-        lambda: run.replace("quarantine", sightings.quarantined(deliveries)),
-        lambda: run.replace("observer_bridge", sightings.explode_observers(deliveries.where(~sightings.is_faulty()))),
-        reconcile_people,
-    )
+        merge_people(run, source=run, unique_key=config.unique_person_key)
+        rebuild_crosswalk(run, source=run)
+
     if config.strict:
+        quarantine_faults()
         _refuse_faults(run)
+        concurrently(run.spark, reconcile_people, list_observers)
+    else:
+        concurrently(run.spark, reconcile_people, list_observers, quarantine_faults)
     run.note(STAGED_DATASET, config.dataset_id)
 
 
