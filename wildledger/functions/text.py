@@ -44,7 +44,8 @@ def decision_date_text(note: Column) -> Column:
 
 def decision_date(note: Column) -> Column:
     """The day of the decision, if the note gives a real date."""
-    return F.try_to_date(decision_date_text(note), "d/M/yyyy")
+    # A failed parse costs an exception, so notes that cannot hold a date are not tried.
+    return F.when(note.contains("/"), F.try_to_date(decision_date_text(note), "d/M/yyyy"))
 
 
 def stored_surname(surname: Column) -> Column:

@@ -1,6 +1,7 @@
 """Staging: copy a source into the warehouse and prepare what the load needs from it."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Row, SparkSession
 
@@ -43,7 +44,7 @@ def snapshot(run: Run, source: Source) -> None:
         rows = source.read(table)
         run.replace(table, use_idle_cores(rows) if table == "src_sightings" else rows)
 
-    concurrently(run.spark, *[lambda table=table: copy(table) for table in schemas.SOURCE_TABLES])
+    concurrently(run.spark, *[partial(copy, table) for table in schemas.SOURCE_TABLES])
 
 
 def stage(run: Run, config: ImportConfig) -> None:

@@ -1,6 +1,7 @@
 """What the ready-made queries share: standard settings, reading a folder of tables, and a warehouse to try jobs on."""
 
 from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,7 +24,7 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
-    return concurrently(spark, *[lambda name=name: table(spark, folder, name) for name in names])
+    return concurrently(spark, *[partial(table, spark, folder, name) for name in names])
 
 
 def sightings(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ from wildledger.operators.ledger import MODIFIED, PUBLIC_ID, TRANSFORMED
 from wildledger.plans import loading, maintenance
 from wildledger.queries.common import CONFIG, DATASET, sightings, table, tables, trial_warehouse
 from wildledger.reports import audits, reconciliation
-from wildledger.sources.warehouse import in_datasets
+from wildledger.sources.versions import in_datasets
 
 
 def _ids_and_ledger(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:

@@ -15,7 +15,8 @@ from wildledger.queries.common import CONFIG, DATASET, table, tables, trial_ware
 from wildledger.reports import reconciliation
 from wildledger.session import concurrently
 from wildledger.sources.tables import ParquetTables
-from wildledger.sources.warehouse import Version, Warehouse, in_datasets
+from wildledger.sources.versions import Version, in_datasets
+from wildledger.sources.warehouse import Warehouse
 
 SHARED_TABLES = ("datasets", "people", "observations", "id_ledger", "observation_people")
 ORIGIN = "identifiant_origine"

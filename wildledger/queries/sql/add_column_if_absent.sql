@@ -1 +1 @@
-SELECT *, NULL::VARCHAR AS jdd_id FROM observation_people
+SELECT *, CAST(NULL AS DATE) AS date_maj FROM people

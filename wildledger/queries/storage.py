@@ -1,6 +1,7 @@
 """The table operations that the jobs are built from, each applied on its own."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField
 
 from wildledger import schemas
 from wildledger.operators import ledger, people, taxa
@@ -38,10 +39,11 @@ def reload_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def add_column_if_absent(spark: SparkSession, folder: str) -> DataFrame:
-    """The link table with a dataset column added in place; rows stored earlier read null."""
-    with trial_warehouse(spark, folder, "observation_people").begin("widen") as run:
-        run.add_column_if_absent("observation_people", schemas.LINKS["jdd_id"])
-    return run.read("observation_people")
+    """The person table with a source id and a last-edit date added where it lacks them; stored rows read null."""
+    with trial_warehouse(spark, folder, "people").begin("widen") as run:
+        for column in (schemas.PEOPLE["identifiant_origine"], StructField("date_maj", schemas.DATE)):
+            run.add_column_if_absent("people", column)
+    return run.read("people")
 
 
 def append_rows(spark: SparkSession, folder: str) -> DataFrame:

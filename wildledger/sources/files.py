@@ -3,6 +3,7 @@
 import json
 import threading
 import uuid
+from bisect import bisect_left
 
 from pyspark.sql import SparkSession
 
@@ -50,6 +51,33 @@ class Folder:
                 raise FileExistsError(f"{self.path}/{name}")
 
 
+class NumberedFiles:
+    """JSON files in a subfolder, numbered from 1 without gaps."""
+
+    def __init__(self, folder: Folder, subfolder: str):
+        self._folder = folder
+        self._subfolder = subfolder
+
+    def _name(self, number: int) -> str:
+        return f"{self._subfolder}/{number:08d}.json"
+
+    def _is_free(self, number: int) -> bool:
+        return not self._folder.exists(self._name(number))
+
+    def last(self) -> int:
+        """The highest number, or 0. It is found by bisection, because listing a long history is slow."""
+        beyond = 1
+        while not self._is_free(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, lo=beyond // 2, key=self._is_free)
+
+    def read(self, number: int) -> dict:
+        return self._folder.read_json(self._name(number))
+
+    def create(self, number: int, content: dict) -> None:
+        self._folder.create_json(self._name(number), content)
+
+
 class TemporaryFolder:
     """A folder under a new random name in ``parent``, removed on request or when the application ends."""
 

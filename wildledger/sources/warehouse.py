@@ -1,32 +1,32 @@
 """The shared target: Parquet tables that a job changes all together or not at all.
 
-Jobs write, then publish. Every write goes to a new folder, ``<root>/<table>/<random name>``, and a
-small numbered file in ``<root>/_versions`` says which folders make up each table. Creating the next
-such file is the only step that readers can see, so a failed job changes nothing, a table can be
-rebuilt from itself, and replacing one dataset never rewrites another. No data is moved, overwritten
-or deleted here. One job writes at a time; a run that another has overtaken is refused.
+Jobs write, then publish. Spark writes every result to a new folder, ``<root>/<table>/<random name>``, and
+a small numbered file in ``<root>/_versions`` says which folders make up each table. Creating the next such
+file is the only step that readers can see, so a failed job changes nothing, a table can be rebuilt from
+itself, and replacing one dataset never rewrites another. No data is moved, overwritten or deleted here.
+One job writes at a time; a run that another has overtaken is refused.
 """
 
 from __future__ import annotations
 
-import copy
+import logging
 import re
 import threading
 import uuid
-from collections import defaultdict
-from collections.abc import Collection, Iterable, Sequence
-from functools import reduce
+from collections.abc import Callable, Collection, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.types import StructField, StructType
 
 from wildledger import schemas
 from wildledger.session import concurrently
-from wildledger.sources.files import Folder
-from wildledger.sources.tables import as_declared, check_schema, conform_schema, empty_table
+from wildledger.sources.files import Folder, NumberedFiles
+from wildledger.sources.tables import as_declared, check_schema, conform_schema
+from wildledger.sources.versions import DatasetIds, Part, Table, Version, in_datasets, parts_without
 
-DatasetIds = Collection[str | None]
+log = logging.getLogger(__name__)
 
 _WRITTEN_FOLDER = re.compile(r"\w+/(?P<version>[0-9]+)-[0-9a-f]{32}")
 
@@ -35,89 +35,87 @@ class ConcurrentRun(RuntimeError):
     """Another job committed while this one was running."""
 
 
-def in_datasets(datasets: DatasetIds) -> Column:
-    """True or false, never null, for rows of the listed datasets; ``None`` lists the rows without one."""
-    return reduce(Column.__or__, [F.col("jdd_id").eqNullSafe(dataset) for dataset in datasets], F.lit(False))
-
-
-class Version:
-    """The tables as they stand at one moment.
-
-    ``tables`` gives each table's schema and parts. A part is a folder, with the datasets it was
-    written for (``only``; None if unknown) and those replaced since (``without``). ``notes`` are
-    small facts that jobs commit along with their tables, such as a stream's last batch.
-    """
-
-    def __init__(self, warehouse: Warehouse, number: int, state: dict):
-        self.warehouse = warehouse
-        self.spark = warehouse.spark
-        self.number = number
-        self.tables: dict[str, dict] = copy.deepcopy(state.get("tables", {}))
-        self.notes: dict = copy.deepcopy(state.get("notes", {}))
-
-    def state(self) -> dict:
-        return {"tables": self.tables, "notes": self.notes}
-
-    def schema(self, table: str) -> T.StructType:
-        if table in self.tables:
-            return T.StructType.fromJson(self.tables[table]["schema"])
-        if table not in schemas.DECLARED:
-            raise KeyError(f"{self.warehouse.folder.path} has no table {table}")
-        return schemas.DECLARED[table]
+class Warehouse:
+    """A target location. A folder that does not exist yet is an empty warehouse."""
 
-    def parts(self, table: str) -> list[dict]:
-        return self.tables[table]["parts"] if table in self.tables else []
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.folder = Folder(spark, root)
+        self.versions = NumberedFiles(self.folder, "_versions")
 
-    def folders(self, table: str) -> list[str]:
-        """Where the table's files lie."""
-        return [self._location(part) for part in self.parts(table)]
+    def version(self, number: int | None = None) -> Version:
+        """The latest committed version, or an earlier one. Version 0 is empty."""
+        number = self.versions.last() if number is None else number
+        return Version(self.spark, self.folder.path, number, self.versions.read(number) if number else {})
 
     def read(self, table: str, datasets: DatasetIds | None = None) -> DataFrame:
-        """The table, or the listed datasets' rows. A declared table that was never written is empty."""
-        schema = self.schema(table)
-        scans = defaultdict(list)
-        for part in self.parts(table):
-            if datasets is None or any(_may_hold(part, dataset) for dataset in datasets):
-                scans[part["adopted"], tuple(part["without"])].append(self._location(part))
-        pieces = []
-        for (_, replaced), paths in scans.items():
-            piece = conform_schema(self.spark.read.schema(schema).parquet(*paths), schema)
-            pieces.append(piece.where(~in_datasets(replaced)) if replaced else piece)
-        rows = reduce(DataFrame.union, pieces) if pieces else empty_table(self.spark, schema)
-        return rows if datasets is None else rows.where(in_datasets(datasets))
+        """The table's committed rows, or those of the listed datasets."""
+        return self.version().read(table, datasets)
 
-    def _location(self, part: dict) -> str:
-        return part["path"] if part["adopted"] else f"{self.warehouse.folder.path}/{part['path']}"
+    def begin(self, job: str) -> Run:
+        """Start a change; ``job`` names it in the version that it commits."""
+        return Run(self, self.version(), job)
 
+    def progress(self, number: int) -> NumberedFiles:
+        """The saved steps of the runs that set out to make a version."""
+        return NumberedFiles(self.folder, f"_progress/{number}")
 
-def _part(path: str, only: DatasetIds | None = None, adopted: bool = False) -> dict:
-    return {"path": path, "only": None if only is None else list(only), "without": [], "adopted": adopted}
+    def unfinished(self) -> Run | None:
+        """The latest resumable run that stopped short of its commit, if nothing has been committed since."""
+        latest = self.version()
+        progress = self.progress(latest.number + 1)
+        if not (last_step := progress.last()):
+            return None
+        saved = progress.read(last_step)
+        return Run(self, latest, saved["job"], saved)
 
+    def adopt(self, folder: str, tables: Collection[str] | None = None) -> Warehouse:
+        """Take over the ``NAME.parquet`` target tables in ``folder``: those listed, or all that it holds."""
+        existing = Folder(self.spark, folder)
+        if tables is None:
+            tables = [table for table in schemas.TARGET_TABLES if existing.exists(f"{table}.parquet")]
+        if not tables:
+            raise FileNotFoundError(f"{folder} holds no target table")
+        with self.begin("adopt") as run:
+            concurrently(self.spark, *[partial(run.adopt, name, f"{existing.path}/{name}.parquet") for name in tables])
+        return self
+
+    def unused_folders(self, keep_versions: int = 1) -> list[str]:
+        """Folders that neither the last versions nor a pending run need, for a retention job to remove."""
+        if keep_versions < 1:
+            raise ValueError("The latest version must be kept")
+        latest = self.versions.last()
+        kept = [self.version(number) for number in range(max(latest - keep_versions, 0) + 1, latest + 1)]
+        used = {path for version in kept for table in version.tables for path in version.folders(table)}
+        written = filter(None, map(_WRITTEN_FOLDER.fullmatch, self.folder.matching("[^_]*/*")))
+        settled = [f"{self.folder.path}/{name[0]}" for name in written if int(name["version"]) <= latest]
+        return [path for path in settled if path not in used]
 
-def _may_hold(part: dict, dataset: str | None) -> bool:
-    return dataset not in part["without"] and (part["only"] is None or dataset in part["only"])
+    def table_written(self, table: str) -> None:
+        """Called after each write of a run, before its commit. Override it to follow or stop a run."""
+        log.info("Wrote %s in %s", table, self.folder.path)
 
 
-def _without(parts: Iterable[dict], datasets: DatasetIds) -> list[dict]:
-    trimmed = [part | {"without": part["without"] + [d for d in datasets if _may_hold(part, d)]} for part in parts]
-    return [part for part in trimmed if part["only"] is None or set(part["only"]) - set(part["without"])]
+def open_warehouse(spark: SparkSession, target: Warehouse | str) -> Warehouse:
+    return Warehouse(spark, target) if isinstance(target, str) else target
 
 
 class Run(Version):
     """The next version in the making. It reads its own writes; ``before`` shows the tables without them.
 
     As a context manager it commits if the block ends without an error. It may be written to from
-    several threads.
+    several threads. Given the progress ``saved`` by a stopped run, it skips the writes which that run finished.
     """
 
-    def __init__(self, before: Version, job: str, saved: dict | None = None):
-        super().__init__(before.warehouse, before.number + 1, saved or before.state())
+    def __init__(self, warehouse: Warehouse, before: Version, job: str, saved: dict | None = None):
+        super().__init__(before.spark, before.root, before.number + 1, saved or before.state())
+        self.warehouse = warehouse
         self.before = before
         self.job = job
         self.settings: dict | None = saved["settings"] if saved else None
         self._steps: list[str] = list(saved["steps"]) if saved else []
         self._done_before_stop = list(self._steps)
-        self._lock = threading.RLock()
+        self._lock = threading.Lock()
 
     def __enter__(self) -> Run:
         return self
@@ -127,39 +125,44 @@ class Run(Version):
             self.commit()
 
     def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Make ``rows`` the whole table, schema included."""
-        self._write("replace", table, rows, None, lambda parts: [], partition_by)
+        """Make ``rows`` the whole table, under its declared schema if it has one."""
+        rows = as_declared(rows, table) if table in schemas.DECLARED else rows
+        self._add_part(f"replace {table}", table, rows, lambda earlier: [], partition_by=partition_by)
 
     def append(self, table: str, rows: DataFrame, datasets: DatasetIds | None = None) -> None:
         """Add rows. Naming the ``datasets`` that they belong to lets readers of other datasets skip them."""
-        self._write("append", table, rows, datasets, lambda parts: parts)
+        rows = self._fitted(table, rows, datasets)
+        self._add_part(f"append to {table}", table, rows, lambda earlier: earlier, datasets)
 
     def replace_datasets(self, table: str, datasets: DatasetIds, rows: DataFrame) -> None:
         """Put ``rows``, which must belong to ``datasets``, in place of those datasets. No rows empties them."""
-        self._write(f"replace {list(datasets)} in", table, rows, datasets, lambda parts: _without(parts, datasets))
+        rows, step = self._fitted(table, rows, datasets), f"replace {list(datasets)} in {table}"
+        self._add_part(step, table, rows, lambda earlier: parts_without(earlier, datasets), datasets)
 
     def delete_datasets(self, table: str, datasets: DatasetIds) -> None:
         """Take the listed datasets' rows out of the table."""
-        if table in self.tables:
-            self._set(table, self.schema(table), _without(self.parts(table), datasets))
+        with self._lock:
+            self.tables[table] = Table(self.schema(table), parts_without(self.parts(table), datasets))
 
-    def add_column_if_absent(self, table: str, column: T.StructField) -> None:
+    def add_column_if_absent(self, table: str, column: StructField) -> None:
         """Widen the table without rewriting it; rows stored earlier read null."""
-        schema = self.schema(table)
-        if column.name not in schema.names:
-            self._set(table, T.StructType([*schema, column]), self.parts(table))
+        with self._lock:
+            if column.name not in self.schema(table).names:
+                self.tables[table] = Table(StructType([*self.schema(table), column]), self.parts(table))
 
     def adopt(self, table: str, path: str) -> None:
         """Make existing Parquet files the table. They never change, and are copied only if a type must be widened."""
-        if table in self.tables:
-            raise FileExistsError(f"{self.warehouse.folder.path} already has a table {table}")
+        if self.parts(table):
+            raise FileExistsError(f"{self.root} already has a table {table}")
         rows, declared = self.spark.read.parquet(path), schemas.DECLARED[table]
         check_schema(table, rows.schema, declared, schemas.ADDED_COLUMNS.get(table, ()))
-        schema = T.StructType([column for column in declared if column.name in rows.columns])
-        if all(rows.schema[column.name].dataType == column.dataType for column in schema):
-            self._set(table, schema, [_part(path, adopted=True)])
-        else:
-            self._set(table, schema, [_part(self._write_files(table, conform_schema(rows, schema)))])
+        if undeclared := set(rows.columns) - set(declared.names):
+            log.warning("%s has columns that the warehouse will not show or carry over: %s", path, sorted(undeclared))
+        schema = StructType([column for column in declared if column.name in rows.columns])
+        in_place = all(rows.schema[column.name].dataType == column.dataType for column in schema)
+        part = Part(path, adopted=True) if in_place else Part(self._write_files(table, conform_schema(rows, schema)))
+        with self._lock:
+            self.tables[table] = Table(schema, [part])
 
     def note(self, name: str, value: object) -> None:
         """Commit a small JSON value along with the tables."""
@@ -172,113 +175,46 @@ class Run(Version):
         self._save_progress()
 
     def commit(self) -> None:
+        """Show all writes to readers at once."""
         try:
-            self.warehouse.folder.create_json(_numbered("_versions", self.number), self.state() | {"job": self.job})
+            self.warehouse.versions.create(self.number, self.state() | {"job": self.job})
         except FileExistsError as clash:
             raise ConcurrentRun(f"Another job wrote version {self.number}; run {self.job} again") from clash
 
-    def _write(self, action, table, rows, datasets, keep, partition_by=()) -> None:
-        """Add a part beside those that ``keep`` picks, unless a stopped run of which this is the rest did so."""
-        step = f"{action} {table}"
+    def _fitted(self, table: str, rows: DataFrame, datasets: DatasetIds | None) -> DataFrame:
+        """``rows`` in the table's present schema. Writing them fails if one is not of ``datasets``."""
+        rows = as_declared(rows, table, self.schema(table))
+        if datasets is None:
+            return rows
+        stray = F.raise_error(f"Rows of other datasets than {list(datasets)} were offered to {table}")
+        return rows.withColumn("jdd_id", F.when(in_datasets(datasets), F.col("jdd_id")).otherwise(stray))
+
+    def _add_part(
+        self,
+        step: str,
+        table: str,
+        rows: DataFrame,
+        kept_of: Callable[[Sequence[Part]], Sequence[Part]],
+        datasets: DatasetIds | None = None,
+        partition_by: Sequence[str] = (),
+    ) -> None:
         if step in self._done_before_stop:
             self._done_before_stop.remove(step)
             return
-        if keep(self.parts(table)):
-            rows = as_declared(rows, table, self.schema(table))
-        elif table in schemas.DECLARED:
-            rows = as_declared(rows, table)
-        if datasets is not None:
-            stray = f"Rows of other datasets than {list(datasets)} were offered to {table}"
-            rows = rows.withColumn(
-                "jdd_id", F.when(in_datasets(datasets), rows["jdd_id"]).otherwise(F.raise_error(stray))
-            )
-        path = self._write_files(table, rows, partition_by)
+        part = Part(self._write_files(table, rows, partition_by), None if datasets is None else list(datasets))
         with self._lock:
-            self._set(table, rows.schema, [*keep(self.parts(table)), _part(path, datasets)])
+            self.tables[table] = Table(rows.schema.toNullable(), [*kept_of(self.parts(table)), part])
             self._steps.append(step)
             self._save_progress()
         self.warehouse.table_written(table)
 
     def _write_files(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         path = f"{table}/{self.number}-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.warehouse.folder.path}/{path}", partitionBy=list(partition_by) or None)
+        rows.write.parquet(f"{self.root}/{path}", partitionBy=list(partition_by) or None)
         return path
 
-    def _set(self, table: str, schema: T.StructType, parts: list[dict]) -> None:
-        with self._lock:
-            self.tables[table] = {"schema": schema.jsonValue(), "parts": parts}
-
     def _save_progress(self) -> None:
         if self.settings is not None:
-            series = f"_progress/{self.number}"
+            progress = self.warehouse.progress(self.number)
             saved = self.state() | {"job": self.job, "settings": self.settings, "steps": self._steps}
-            self.warehouse.folder.create_json(_numbered(series, self.warehouse.last_in(series) + 1), saved)
-
-
-def _numbered(series: str, number: int) -> str:
-    return f"{series}/{number:08d}.json"
-
-
-class Warehouse:
-    """A target location. A folder that does not exist yet is an empty warehouse."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.folder = Folder(spark, root)
-
-    def last_in(self, series: str) -> int:
-        """The highest number in a gapless series of files, or 0, found without listing a long history."""
-        present, absent = 0, 1
-        while self.folder.exists(_numbered(series, absent)):
-            present, absent = absent, absent * 2
-        while absent - present > 1:
-            middle = (present + absent) // 2
-            present, absent = (middle, absent) if self.folder.exists(_numbered(series, middle)) else (present, middle)
-        return present
-
-    def version(self, number: int | None = None) -> Version:
-        """The latest committed version, or an earlier one. Version 0 is empty."""
-        number = self.last_in("_versions") if number is None else number
-        return Version(self, number, self.folder.read_json(_numbered("_versions", number)) if number else {})
-
-    def read(self, table: str, datasets: DatasetIds | None = None) -> DataFrame:
-        return self.version().read(table, datasets)
-
-    def begin(self, job: str) -> Run:
-        return Run(self.version(), job)
-
-    def unfinished(self) -> Run | None:
-        """The latest resumable run that stopped short of its commit, if nothing has been committed since."""
-        latest = self.version()
-        series = f"_progress/{latest.number + 1}"
-        if not (last_step := self.last_in(series)):
-            return None
-        saved = self.folder.read_json(_numbered(series, last_step))
-        return Run(latest, saved["job"], saved)
-
-    def adopt(self, folder: str, tables: Collection[str] | None = None) -> Warehouse:
-        """Take over the ``NAME.parquet`` target tables in ``folder``: those listed, or all that it holds."""
-        existing = Folder(self.spark, folder)
-        if tables is None:
-            tables = [table for table in schemas.TARGET_TABLES if existing.exists(f"{table}.parquet")]
-        if not tables:
-            raise FileNotFoundError(f"{folder} holds no target table")
-        with self.begin("adopt") as run:
-            concurrently(self.spark, *[lambda t=t: run.adopt(t, f"{existing.path}/{t}.parquet") for t in tables])
-        return self
-
-    def unused_folders(self, keep_versions: int = 1) -> list[str]:
-        """Folders that neither the last versions nor a pending run need, for a retention job to remove."""
-        latest = self.last_in("_versions")
-        kept = [self.version(number) for number in range(max(latest - keep_versions, 0) + 1, latest + 1)]
-        used = {path for version in kept for table in version.tables for path in version.folders(table)}
-        written = filter(None, map(_WRITTEN_FOLDER.fullmatch, self.folder.matching("[^_]*/*")))
-        settled = [f"{self.folder.path}/{name[0]}" for name in written if int(name["version"]) <= latest]
-        return [path for path in settled if path not in used]
-
-    def table_written(self, table: str) -> None:
-        """Called after each write of a run, before its commit. Override it to follow or stop a run."""
-
-
-def open_warehouse(spark: SparkSession, target: Warehouse | str) -> Warehouse:
-    return Warehouse(spark, target) if isinstance(target, str) else target
+            progress.create(progress.last() + 1, saved)

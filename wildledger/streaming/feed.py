@@ -15,7 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wildledger import schemas
 from wildledger.session import materialise, scratch_scope
-from wildledger.sources.warehouse import ConcurrentRun, DatasetIds, Run, Warehouse
+from wildledger.sources.versions import DatasetIds
+from wildledger.sources.warehouse import ConcurrentRun, Run, Warehouse
 
 # State that no watermark expires belongs on disk, and only its changes are worth uploading after each batch.
 STATE_SETTINGS = {
