@@ -40,7 +40,7 @@ def test_the_life_of_a_dataset(spark, run, tmp_path):
     assert local_path(run("open-data", *target)).is_dir()
 
     run("publish", *target, "--where", "true", "--columns", "cle_obs")
-    run("withdraw", *target, *dataset)
+    assert run("withdraw", *target, *dataset) == {"n_withdrawn": report["n_loaded"]}
     run("compact", "observations", *target)
     run("export", "published", *target, "--output", tmp_path / "published")
     assert spark.read.parquet(f"{tmp_path}/published").count() == predicted.n_kept
@@ -58,3 +58,8 @@ def test_a_refusal_is_explained_without_a_traceback(spark, capsys, tmp_path):
     source = ["--source", data_folder("sf0.001"), "--settings", f"{tmp_path}/settings.json"]
     assert main(["stage", *source, "--target", f"{tmp_path}/target", "--dataset", "main"]) == 1
     assert "faulty sightings" in capsys.readouterr().err
+
+
+def test_a_mistyped_target_is_not_taken_for_an_empty_warehouse(spark, capsys, tmp_path):
+    assert main(["withdraw", "--target", f"{tmp_path}/typo", "--dataset", "main"]) == 1
+    assert "no warehouse" in capsys.readouterr().err and not (tmp_path / "typo").exists()

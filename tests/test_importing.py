@@ -124,7 +124,7 @@ def test_a_returning_record_gets_its_id_back_only_if_retained(spark, source, tmp
 def test_a_strict_import_names_its_faults_and_changes_nothing(spark, source, target):
     with pytest.raises(FaultySightings, match="id_obs 2: elevation out of range") as refusal:
         import_dataset(spark, source(sighting(1), sighting(2, elevation=10_000)), target, replace(CONFIG, strict=True))
-    assert target.version().number == 1
+    assert target.version().number == 1 and target.unfinished() is None
     assert_rows(spark.read.parquet(refusal.value.folder), [(2,)], "id_obs")
 
 

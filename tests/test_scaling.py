@@ -85,6 +85,14 @@ def test_a_hot_group_is_spread_over_all_tasks(spark):
         assert largest_share(skew.with_group_summary(rows, ["key"], "id")) < 0.2
 
 
+def test_a_join_of_small_tables_with_a_large_result_is_spread(spark):
+    namesakes = materialise(spark.range(0, 1000, 1, 1).selectExpr("id", "'same' AS name"))
+    others = namesakes.withColumnRenamed("id", "other")
+    assert largest_share(namesakes.join(others, "name")) == 1
+    pairs = skew.multiplying_join(namesakes, others, ["name"], "id")
+    assert pairs.count() == 1000**2 and largest_share(pairs) < 0.25
+
+
 def test_numbering_is_spread_even_if_ids_bunch_up(spark):
     ids = spark.range(1_000_000).union(spark.range(2**62, 2**62 + 1))
     with settings(spark, AS_IF_LARGE):

@@ -7,23 +7,26 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from pathlib import Path
 
-from pyspark.errors import SparkRuntimeException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import SparkSession
 
 from wildledger.config import ImportConfig, Publication, SensitiveList
 from wildledger.plans import maintenance
 from wildledger.plans.importing import import_dataset, resume_import
 from wildledger.plans.loading import load_observations
-from wildledger.plans.staging import FaultySightings, stage_sources
+from wildledger.plans.staging import stage_sources
 from wildledger.queries import catalogue
 from wildledger.session import build_session
 from wildledger.sources.database import Database
 from wildledger.sources.delimited import CsvExport
-from wildledger.sources.tables import ParquetTables, SchemaMismatch, Source
+from wildledger.sources.tables import ParquetTables, Source
 from wildledger.sources.warehouse import ConcurrentRun, Warehouse
 from wildledger.streaming import ingest, monitors
 from wildledger.streaming.feed import Feed
 
+# Errors that the user can put right, and that need no traceback.
+REFUSALS = (ValueError, FileExistsError, FileNotFoundError, ConcurrentRun, AnalysisException, SparkRuntimeException)
+
 ARGUMENTS = {
     "--target": {"required": True, "help": "folder of the warehouse"},
     "--source": {"required": True, "help": "folder of the source tables, or a JDBC URL"},
@@ -53,7 +56,11 @@ class Job:
         self.args = args
 
     def target(self) -> Warehouse:
-        return Warehouse(self.spark, self.args.target)
+        """Only commands that bring in data may start a warehouse; for the others a mistyped folder is an error."""
+        target = Warehouse(self.spark, self.args.target)
+        if not target.versions.last() and not vars(self.args).keys() & {"source", "inbox", "tables"}:
+            raise FileNotFoundError(f"There is no warehouse in {target.folder.path}")
+        return target
 
     def lookups(self) -> ParquetTables:
         return ParquetTables(self.spark, self.args.lookups)
@@ -122,7 +129,7 @@ def _load(job: Job):
 @command("withdraw", "--target", "--dataset")
 def _withdraw(job: Job):
     """Take a dataset out of the shared tables."""
-    maintenance.withdraw_dataset(job.target(), job.args.dataset)
+    return {"n_withdrawn": maintenance.withdraw_dataset(job.target(), job.args.dataset)}
 
 
 @command("reclassify", *_DATASET, "--lookups")
@@ -244,8 +251,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = parser.parse_args(argv)
     try:
         outcome = args.run(Job(build_session(), args))
-    except (FaultySightings, SchemaMismatch, ConcurrentRun, SparkRuntimeException) as refusal:
-        print(f"Nothing was changed. {refusal}", file=sys.stderr)
+    except REFUSALS as refusal:
+        print(f"{parser.prog}: {refusal}", file=sys.stderr)
         return 1
     if outcome is not None:
         print(json.dumps(outcome, indent=2))

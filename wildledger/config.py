@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, fields
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
@@ -98,6 +98,8 @@ class ImportConfig:
     def from_dict(cls, settings: Mapping) -> ImportConfig:
         """The inverse of ``to_dict``; omitted settings keep their defaults."""
         values = dict(settings)
+        if unknown := values.keys() - {setting.name for setting in fields(cls)}:
+            raise ValueError(f"Unknown settings: {', '.join(sorted(unknown))}")
         if isinstance(values.get("run_time"), str):
             values["run_time"] = datetime.fromisoformat(values["run_time"])
         sections = {"corrections": Corrections, "publication": Publication, "sensitive_list": SensitiveList}

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wildledger.functions import rules, text
 from wildledger.functions import vocabulary as V
 from wildledger.operators.keys import skip_conflicts, surrogate_keys
-from wildledger.operators.skew import repeated_keys, spread_join
+from wildledger.operators.skew import multiplying_join, repeated_keys, spread_join
 from wildledger.session import materialise
 
 NAME = ["nom", "prenom"]
@@ -65,7 +65,7 @@ def admit_people(candidates: DataFrame, people: DataFrame, after_id: int, unique
 def person_crosswalk(accounts: DataFrame, people: DataFrame) -> DataFrame:
     """Every ``source_id`` with every ``target_id`` of the same name."""
     targets = people.selectExpr("id_personne AS target_id", *NAME)
-    return spread_join(normalise_accounts(accounts), targets, NAME, "source_id").select("source_id", "target_id")
+    return multiplying_join(normalise_accounts(accounts), targets, NAME, "source_id").select("source_id", "target_id")
 
 
 def link_observers(observations: DataFrame, bridge: DataFrame, crosswalk: DataFrame) -> DataFrame:

@@ -26,8 +26,12 @@ def broadcast_if_small(table: DataFrame, max_bytes: int = BROADCAST_BYTES) -> Da
     return F.broadcast(table) if size <= max_bytes else table
 
 
-def _sliced(rows: DataFrame, spread_by: str) -> DataFrame:
-    return rows.withColumn("_slice", F.expr(f"pmod(xxhash64({spread_by}), {SLICES})"))
+def _sliced(rows: DataFrame, spread_by: str, slices: int = SLICES) -> DataFrame:
+    return rows.withColumn("_slice", F.expr(f"pmod(xxhash64({spread_by}), {slices})"))
+
+
+def _copies(table: DataFrame, sliced: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return sliced.select(*keys, "_slice").distinct().join(table, list(keys))
 
 
 def spread_join(
@@ -39,8 +43,19 @@ def spread_join(
     extra. ``how`` is inner, left, semi or anti. ``rows`` is read twice.
     """
     sliced = _sliced(rows, spread_by)
-    copies = sliced.select(*keys, "_slice").distinct().join(table, list(keys))
-    return sliced.join(copies, [*keys, "_slice"], how).drop("_slice")
+    return sliced.join(_copies(table, sliced, keys), [*keys, "_slice"], how).drop("_slice")
+
+
+def multiplying_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+    """An inner ``spread_join`` whose result may be far larger than both sides.
+
+    Spark sizes tasks by their input and would merge these into a few, so the partitions are pinned.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Every slice of a hot key gets a copy of all its partners, so there are no more slices than it takes.
+    sliced = _sliced(rows, spread_by, min(SLICES, 8 * partitions))
+    pinned = sliced.repartition(partitions, *keys, "_slice")
+    return pinned.join(_copies(table, sliced, keys).hint("merge"), [*keys, "_slice"]).drop("_slice")
 
 
 def with_group_summary(rows: DataFrame, keys: Sequence[str], member: str, min_size: int = 1) -> DataFrame:

@@ -4,8 +4,9 @@ from pyspark.sql import SparkSession
 
 from wildledger.config import ImportConfig
 from wildledger.plans.loading import LoadReport, load
-from wildledger.plans.staging import snapshot, stage
+from wildledger.plans.staging import FaultySightings, snapshot, stage
 from wildledger.session import scratch_scope
+from wildledger.sources.files import Folder
 from wildledger.sources.tables import ParquetTables, Source, open_source
 from wildledger.sources.warehouse import Run, Warehouse, open_warehouse
 
@@ -19,12 +20,14 @@ def import_dataset(
     Records that were imported before keep their public ids and audit times. Readers see every table
     change at once, and see nothing if the import fails.
     """
-    if lookups is None and not isinstance(source, str):
-        raise ValueError("Name the folder of the lookup tables when the source is not a folder")
+    source = open_source(spark, source)
+    if lookups is None and not isinstance(source, ParquetTables):
+        raise ValueError("Name the folder of the lookup tables when the source is not a Parquet folder")
+    settings = {"config": config.to_dict(), "lookups": Folder(spark, lookups or source.folder).path}
     run = open_warehouse(spark, target).begin("import")
-    snapshot(run, open_source(spark, source))
+    snapshot(run, source)
     # With the snapshots stored, the rest of the run no longer needs the source.
-    run.make_resumable({"config": config.to_dict(), "lookups": lookups or source})
+    run.make_resumable(settings)
     return _finish(run)
 
 
@@ -40,5 +43,9 @@ def resume_import(spark: SparkSession, target: Warehouse | str) -> LoadReport |
 def _finish(run: Run) -> LoadReport:
     config = ImportConfig.from_dict(run.settings["config"])
     with scratch_scope(run.spark), run:
-        stage(run, config)
+        try:
+            stage(run, config)
+        except FaultySightings:
+            run.abandon()
+            raise
         return load(run, ParquetTables(run.spark, run.settings["lookups"]), config)

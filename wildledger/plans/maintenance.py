@@ -15,13 +15,17 @@ from wildledger.sources.warehouse import Warehouse
 TABLES_BY_DATASET = ("observations", "id_ledger", "observation_people", "observation_zones", "observation_attributes")
 
 
-def withdraw_dataset(target: Warehouse, dataset_id: str) -> None:
-    """Take a dataset's rows out of every shared table. Its registry entry and its persons stay."""
+def withdraw_dataset(target: Warehouse, dataset_id: str) -> int:
+    """Take a dataset's rows out of every shared table, and return how many observations it had.
+
+    Its registry entry and its persons stay.
+    """
     with target.begin("withdraw") as run:
         loading.label_links(run)
         for table in TABLES_BY_DATASET:
             run.delete_datasets(table, [dataset_id])
         publication.republish(run)
+    return run.before.read("observations", [dataset_id]).count()
 
 
 def register_datasets(target: Warehouse, config: ImportConfig) -> None:

@@ -21,9 +21,8 @@ def normalise_person(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def organisation_label(spark: SparkSession, folder: str) -> DataFrame:
-    """The name under which each organisation's members are stored."""
-    organisations = table(spark, folder, "src_organisations")
-    return organisations.select("id_structure", people.organisation_label().alias("organisme"))
+    """The organisation names under which accounts would be stored, and how many accounts each covers."""
+    return attach_organisation(spark, folder).groupBy("organisme").agg(F.count("*").alias("n_accounts"))
 
 
 def attach_organisation(spark: SparkSession, folder: str) -> DataFrame:

@@ -1 +1 @@
-SELECT id_structure, organisme FROM organisation_labels
+SELECT organisme, count(*) AS n_accounts FROM accounts WHERE has_organisation GROUP BY ALL

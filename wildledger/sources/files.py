@@ -1,6 +1,7 @@
 """Small bookkeeping files on whichever file system Spark reads and writes."""
 
 import json
+import os
 import threading
 import uuid
 from bisect import bisect_left
@@ -16,7 +17,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        root = self._new_path(path)
+        root = self._new_path(os.fspath(path))
         self._system = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.path = self._system.makeQualified(root).toString()
 

@@ -1,5 +1,6 @@
 """Reading tables under their declared schemas."""
 
+import os
 from collections.abc import Collection
 from dataclasses import dataclass
 from typing import Protocol
@@ -97,4 +98,4 @@ class GivenTables:
 
 def open_source(spark: SparkSession, source: Source | str) -> Source:
     """A path means a folder of Parquet tables; any other source is used as it is."""
-    return ParquetTables(spark, source) if isinstance(source, str) else source
+    return ParquetTables(spark, os.fspath(source)) if isinstance(source, str | os.PathLike) else source

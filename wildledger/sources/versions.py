@@ -81,7 +81,7 @@ class Version:
         if table in self.tables:
             return self.tables[table].schema
         if table not in schemas.DECLARED:
-            raise KeyError(f"{self.root} has no table {table}")
+            raise FileNotFoundError(f"{self.root} has no table {table}")
         return schemas.DECLARED[table]
 
     def parts(self, table: str) -> Sequence[Part]:

@@ -67,7 +67,7 @@ class Warehouse:
         if not (last_step := progress.last()):
             return None
         saved = progress.read(last_step)
-        return Run(self, latest, saved["job"], saved)
+        return Run(self, latest, saved["job"], saved) if saved else None
 
     def adopt(self, folder: str, tables: Collection[str] | None = None) -> Warehouse:
         """Take over the ``NAME.parquet`` target tables in ``folder``: those listed, or all that it holds."""
@@ -97,7 +97,7 @@ class Warehouse:
 
 
 def open_warehouse(spark: SparkSession, target: Warehouse | str) -> Warehouse:
-    return Warehouse(spark, target) if isinstance(target, str) else target
+    return target if isinstance(target, Warehouse) else Warehouse(spark, target)
 
 
 class Run(Version):
@@ -174,6 +174,11 @@ class Run(Version):
         self.settings = settings
         self._save_progress()
 
+    def abandon(self) -> None:
+        """Record that resuming this run would be pointless."""
+        progress = self.warehouse.progress(self.number)
+        progress.create(progress.last() + 1, {})
+
     def commit(self) -> None:
         """Show all writes to readers at once."""
         try:
