@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import data_folder, settings
-from wildledger.operators import keys, skew
+from wildledger import ImportConfig
+from wildledger.operators import datasets, keys, skew
 from wildledger.queries import catalogue
 from wildledger.session import materialise
+from wildledger.sources.tables import ParquetTables
 
 # With nothing small enough to broadcast or to merge into one task, plans take the shape that they have on large tables.
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -51,6 +53,14 @@ def test_pairing_and_ranking_need_no_cross_join_single_task_or_python(plan, quer
     assert not re.findall("CartesianProduct|BroadcastNestedLoopJoin|SinglePartition|EvalPython", plan(query))
 
 
+def test_registering_is_an_equi_join(spark, plan):
+    registry = ParquetTables(spark, data_folder("sf0.001")).read("datasets")
+    candidate = datasets.configured_dataset(spark, ImportConfig("it's ${new} \\?"))
+    missing = datasets.missing_entries(registry, candidate, "casual")
+    assert "NestedLoop" not in plan(missing)
+    assert missing.first()[:3] == ("it's ${new} \\?", None, None)
+
+
 def test_wide_rows_are_shuffled_once_on_their_way_into_the_target(plan):
     shuffled = re.findall(r"\) Exchange\nInput.*", plan("conform_observations"))
     # The long comment travels under its source or target name, or packed in the buffer of the first copy.

@@ -11,8 +11,9 @@ STAMPED_COLUMNS = ["jdd_id", "jdd_code", "jdd_metadonnee_dee_id"]
 
 def configured_dataset(spark: SparkSession, config: ImportConfig) -> DataFrame:
     """The dataset being imported, as a candidate for the registry."""
-    entry = {"jdd_id": config.dataset_id, "jdd_code": config.title, "jdd_description": config.description}
-    return spark.range(0, 1, 1, 1).select(*[F.lit(value).cast("string").alias(name) for name, value in entry.items()])
+    # Literal columns would be folded into a join's condition and turn it into a nested loop; an inline table is not.
+    entry = "VALUES (string(?), string(?), string(?)) AS entry(jdd_id, jdd_code, jdd_description)"
+    return spark.sql(entry, args=[config.dataset_id, config.title, config.description])
 
 
 def observed_datasets(observations: DataFrame) -> DataFrame:
