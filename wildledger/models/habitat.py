@@ -21,10 +21,14 @@ from wildledger.session import materialise
 
 THREATENED = SensitiveList(name="threatened", threats=("VU", "EN", "CR"), protections=())
 
+# Elevations are taken in bands; a record's weight falls to nothing this many bands away.
 BAND_METRES = 50
 KERNEL_BANDS = 4
+
+# The side of a region, and how many records' worth of doubt there is that it differs from the niche.
 REGION_SQUARES = 4
 REGIONAL_PRIOR = 5.0
+
 STANDARD_EFFORT = 1000
 
 
@@ -61,14 +65,8 @@ def habitat_suitability(
         squares.join(niche, "band")
         .join(records, ["cd_ref", *CELL], "left")
         .fillna({"n_records": 0})
-        .select(
-            "cd_ref",
-            *CELL,
-            "elevation",
-            "effort",
-            "n_records",
-            (-F.expm1(-STANDARD_EFFORT * share)).alias("suitability"),
-        )
+        .withColumn("suitability", -F.expm1(-STANDARD_EFFORT * share))
+        .select("cd_ref", *CELL, "elevation", "effort", "n_records", "suitability")
     )
 
 

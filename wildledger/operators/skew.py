@@ -2,7 +2,7 @@
 
 Adaptive execution splits a hot key only if both sides of the join come straight from a shuffle. It
 cannot when one side was just grouped by that key, and it does not foresee a join that multiplies
-rows. These helpers cover both cases by cutting every key into slices.
+rows. These helpers cover both cases, by cutting keys into slices or by measuring the other side.
 """
 
 from collections.abc import Sequence
@@ -31,6 +31,7 @@ def _sliced(rows: DataFrame, spread_by: str, slices: int = SLICES) -> DataFrame:
 
 
 def _copies(table: DataFrame, sliced: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each row of ``table`` once for every slice in which its key occurs."""
     return sliced.select(*keys, "_slice").distinct().join(table, list(keys))
 
 

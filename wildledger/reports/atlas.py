@@ -57,9 +57,8 @@ def grid_atlas(observations: DataFrame, links: DataFrame, cell_sizes: Sequence[i
             F.expr("min_by(cd_ref, struct(-count, cd_ref)) FILTER (WHERE cd_ref IS NOT NULL) AS top_taxon"),
         )
     )
-    effort = on_grids(located.join(observer_links(links), "cle_obs")).groupBy(*square).agg(
-        F.count_distinct("id_personne").alias("n_observers")
-    )
+    observers = on_grids(located.join(observer_links(links), "cle_obs"))
+    effort = observers.groupBy(*square).agg(F.count_distinct("id_personne").alias("n_observers"))
     return richness.join(effort, square, "left").selectExpr(
         *square, "n_observations", "n_taxa", "coalesce(n_observers, 0) AS n_observers", "top_taxon"
     )

@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wildledger import schemas
 from wildledger.config import ImportConfig
 from wildledger.functions import rules
 from wildledger.operators import harmonise, ledger, sightings
 from wildledger.operators.keys import max_key
 from wildledger.plans import loading
-from wildledger.session import materialise
+from wildledger.session import concurrently, materialise
 from wildledger.sources.tables import Source
 from wildledger.sources.warehouse import Run, Warehouse
 from wildledger.streaming.feed import Feed, start, upsert
@@ -28,53 +29,58 @@ def _stream_name(job: str, dataset_id: str) -> str:
     return f"{job}-{sha256(dataset_id.encode()).hexdigest()[:16]}"
 
 
+def _stored_rows(run: Run, table: str, dataset_id: str, deliveries: DataFrame) -> DataFrame:
+    """The dataset's rows for the delivered ids. Spark broadcasts a small batch, so the table is only scanned."""
+    origins = deliveries.select(F.col("id_obs").cast("string").alias("identifiant_origine")).distinct()
+    return run.read(table, [dataset_id]).join(origins, "identifiant_origine", "semi")
+
+
+def _remember(run: Run, dataset_id: str, identified: DataFrame) -> None:
+    """Put identities into the ledger. They are read more than once, so they must be stored already."""
+    upsert(run, "id_ledger", identified.select(*schemas.ID_LEDGER.names), ledger.ENTRY_KEY, [dataset_id])
+
+
 def stream_observations(feed: Feed, target: Warehouse, lookups: Source, config: ImportConfig) -> StreamingQuery:
     """Append each new sighting to the observations and the ledger, or to ``stream_quarantine`` if it is faulty.
 
     ``lookups`` holds the taxon list and the places. Observer links, zone relations and publication follow
     with the next batch import, which keeps the public ids minted here.
     """
-    dataset = [config.dataset_id]
+    dataset_id = config.dataset_id
 
-    def apply_batch(run: Run, deliveries: DataFrame) -> None:
+    def quarantine_faults(run: Run, deliveries: DataFrame) -> None:
+        faulty = sightings.quarantined(deliveries).join(run.read("stream_quarantine", [dataset_id]), "id_obs", "anti")
+        run.append("stream_quarantine", faulty.withColumn("jdd_id", F.lit(dataset_id)), [dataset_id])
+
+    def append_observations(run: Run, deliveries: DataFrame) -> None:
         now = replace(config, run_time=datetime.now(UTC))
-        faulty = sightings.quarantined(deliveries).join(run.read("stream_quarantine", dataset), "id_obs", "anti")
-        run.append("stream_quarantine", faulty.withColumn("jdd_id", F.lit(config.dataset_id)), dataset)
-        # The stored tables are cut down to the batch's ids before anything is shuffled.
-        origins = deliveries.select(F.col("id_obs").cast("string").alias("identifiant_origine")).distinct()
-        stored, entries = (
-            run.read(table, dataset).join(origins, "identifiant_origine", "semi")
-            for table in ("observations", "id_ledger")
+        stored, entries = (_stored_rows(run, table, dataset_id, deliveries) for table in ("observations", "id_ledger"))
+        known, tables, after_key = concurrently(
+            run.spark,
+            lambda: materialise(stored.select(rules.source_id(F.col("identifiant_origine")).alias("id_obs"))),
+            lambda: loading.prepare_lookups(run, lookups.read("src_places"), lookups, now),
+            lambda: max_key(run.read("observations"), "cle_obs") or 0,
         )
-        known = stored.select(rules.source_id(F.col("identifiant_origine")).alias("id_obs"))
-        tables = loading.prepare_lookups(run, lookups.read("src_places"), lookups, now)
-        after_key = max_key(run.read("observations"), "cle_obs") or 0
         rows = harmonise.conform_observations(deliveries.join(known, "id_obs", "anti"), tables, entries, now, after_key)
-        run.append("observations", rows, dataset)
-        added = run.read("observations", dataset).where(F.col("cle_obs") > after_key)
-        upsert(run, "id_ledger", added.select(*ledger.ENTRY_KEY, *ledger.REMEMBERED), ledger.ENTRY_KEY, dataset)
+        run.append("observations", rows, [dataset_id])
+        _remember(run, dataset_id, run.read("observations", [dataset_id]).where(F.col("cle_obs") > after_key))
+
+    def apply_batch(run: Run, batch: DataFrame) -> None:
+        concurrently(run.spark, lambda: append_observations(run, batch), lambda: quarantine_faults(run, batch))
 
-    return start(feed.read(target.spark), feed, target, _stream_name("observations", config.dataset_id), apply_batch)
+    return start(feed.read(target.spark), feed, target, _stream_name("observations", dataset_id), apply_batch)
 
 
 def stream_ledger(feed: Feed, target: Warehouse, dataset_id: str) -> StreamingQuery:
     """Mint a public id for each arriving source id that has none, and log its deliveries in ``deliveries``."""
-    dataset = [dataset_id]
 
-    def apply_batch(run: Run, ids: DataFrame) -> None:
+    def apply_batch(run: Run, batch: DataFrame) -> None:
         key = {"jdd_id": F.lit(dataset_id), "identifiant_origine": F.col("id_obs").cast("string")}
-        arrivals = materialise(ids.groupBy("id_obs").agg(F.count("*").alias("n_deliveries"))).withColumns(key)
-        run.append("deliveries", arrivals.select(*ledger.ENTRY_KEY, "n_deliveries"), dataset)
-        entries = run.read("id_ledger", dataset).join(arrivals, "identifiant_origine", "semi")
-        minted = ledger.assign_public_ids(arrivals, entries, dataset_id, datetime.now(UTC)).where("reused_id IS NULL")
-        upsert(
-            run,
-            "id_ledger",
-            materialise(minted.select(*ledger.ENTRY_KEY, *ledger.REMEMBERED)),
-            ledger.ENTRY_KEY,
-            dataset,
-        )
+        arrivals = batch.groupBy("id_obs").agg(F.count("*").alias("n_deliveries")).withColumns(key)
+        run.append("deliveries", arrivals, [dataset_id])
+        entries = _stored_rows(run, "id_ledger", dataset_id, batch)
+        identified = ledger.assign_public_ids(arrivals, entries, dataset_id, datetime.now(UTC))
+        _remember(run, dataset_id, materialise(identified.where("reused_id IS NULL")))
 
-    return start(
-        feed.read(target.spark).select("id_obs"), feed, target, _stream_name("ledger", dataset_id), apply_batch
-    )
+    ids = feed.read(target.spark).select("id_obs").where("id_obs IS NOT NULL")
+    return start(ids, feed, target, _stream_name("ledger", dataset_id), apply_batch)
