@@ -45,9 +45,10 @@ def assign_public_ids(sightings: DataFrame, ledger: DataFrame, dataset_id: str,
     return lookup_ledger(sightings, ledger, dataset_id).withColumns(identity).drop("entry")
 
 
-def ledger_entries(observations: DataFrame) -> DataFrame:
-    """One entry per observation, in ascending ``cle_obs``. The sort is by range, over many tasks."""
-    return observations.orderBy("cle_obs").select(*ENTRY_KEY, *REMEMBERED)
+def ledger_entries(observations: DataFrame, total_order: bool = True) -> DataFrame:
+    """One entry per observation, in ascending ``cle_obs``: across partitions, or without a shuffle within each."""
+    ordered = observations.orderBy("cle_obs") if total_order else observations.sortWithinPartitions("cle_obs")
+    return ordered.select(*ENTRY_KEY, *REMEMBERED)
 
 
 def merge_ledger(ledger: DataFrame, observations: DataFrame) -> DataFrame:

@@ -94,7 +94,8 @@ def _last_key_in_use(held: Row, config: ImportConfig) -> int:
 
 
 def _remember_then_publish(run: Run, config: ImportConfig) -> None:
-    refresh_ledger(run, config.dataset_id, config.retain_absent_ids)
+    # The next import joins the ledger by hash, so order across its files is not worth a shuffle.
+    refresh_ledger(run, config.dataset_id, config.retain_absent_ids, total_order=False)
     publication.publish(run, config.publication)
 
 
@@ -144,13 +145,13 @@ def merge_observations(
     run.replace_datasets("observations", dataset, rows)
 
 
-def refresh_ledger(run: Run, dataset: str, retain_absent: bool = False) -> None:
+def refresh_ledger(run: Run, dataset: str, retain_absent: bool = False, total_order: bool = True) -> None:
     """Rewrite the dataset's ledger from its observations. Records that are gone are forgotten unless retained."""
     observations = run.read("observations", [dataset])
     if retain_absent:
         entries = ledger.merge_ledger(run.read("id_ledger", [dataset]), observations)
     else:
-        entries = ledger.ledger_entries(observations)
+        entries = ledger.ledger_entries(observations, total_order)
     run.replace_datasets("id_ledger", [dataset], entries)
 
 
