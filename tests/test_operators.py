@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows, bag, frame, settings
 from wildledger import schemas
 from wildledger.operators import graph, keys, proximity, release, sightings, skew, spatial, taxa
-from wildledger.reports import contributors
+from wildledger.reports import contributors, identity
 
 MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -213,6 +213,15 @@ def test_roll_up_through_deep_branches_and_loops(spark, draw):
     assert_rows(rolled, [(code, None, observed[code], sum(counts), len(counts)) for code, counts in below.items()])
 
 
+def test_names_are_compared_to_their_last_letter(spark):
+    stem = "abc" * 5000
+    accounts = frame(spark, schemas.ACCOUNTS, [(1, f"{stem}xy", "Zoé")])
+    surnames = {10: f"{stem}xy", 11: f"{stem}x", 12: f"{stem}xz", 13: f"{stem}yx", 14: f"{stem}xy".upper()}
+    persons = [{"id_personne": key, "nom": surname, "prenom": "Zoé"} for key, surname in surnames.items()]
+    similar = identity.similar_names(accounts, frame(spark, schemas.PEOPLE, persons))
+    assert_rows(similar, [(1, 10, 0), (1, 11, 1), (1, 12, 1)])
+
+
 def test_credits_keep_id_order_across_distant_ids(spark):
     ids = [-(2**40), -1, 0, 70_000, 2**50]
     people = frame(
