@@ -88,6 +88,8 @@ _DATASET = ("--target", "--dataset", "--settings")
 
 
 def command(name: str, *arguments: str):
+    """Register a function as a command that takes the named ``ARGUMENTS``; its docstring is the help text."""
+
     def register(run: Callable[[Job], object]):
         COMMANDS[name] = run, arguments
         return run
@@ -241,6 +243,7 @@ def _unused(job: Job):
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return the exit status."""
     parser = argparse.ArgumentParser(prog="wildledger", description="Import wildlife sightings into shared tables.")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, (run, arguments) in COMMANDS.items():

@@ -21,6 +21,7 @@ ALTITUDE_LIMIT = 10_000
 
 
 def named(columns: Mapping[str, Column]) -> list[Column]:
+    """The expressions under their names, ready for ``select``."""
     return [column.alias(name) for name, column in columns.items()]
 
 
@@ -41,6 +42,7 @@ def is_present(from_bounds: bool = False) -> Column:
 
 
 def presence_status(from_bounds: bool = False) -> Column:
+    """The code for present or not seen."""
     return F.when(is_present(from_bounds), V.PRESENT).otherwise(V.NOT_SEEN)
 
 
@@ -59,6 +61,7 @@ def count_unit() -> Column:
 
 
 def counts(corrections: Corrections) -> Columns:
+    """Presence, count bounds and unit. The source never says how a count was made."""
     return {
         "statut_observation": presence_status(corrections.presence_from_bounds),
         **count_bounds(),
@@ -73,6 +76,7 @@ def sighting_day() -> Column:
 
 
 def date_range() -> Columns:
+    """An exact day fills both ends; otherwise the stated range is used, unchecked."""
     return {"date_debut": sighting_day(), "date_fin": F.expr("coalesce(date_obs, date_fin_obs)")}
 
 
@@ -82,6 +86,7 @@ def zoned_time(utc_offset: str) -> Columns:
 
 
 def dates(utc_offset: str) -> Columns:
+    """Start and end. The source does not record when a taxon was identified."""
     return {**date_range(), **zoned_time(utc_offset), "date_determination": F.lit(None).cast("date")}
 
 
@@ -92,14 +97,17 @@ def usable_elevation() -> Column:
 
 
 def altitude_range() -> Columns:
+    """The one recorded elevation fills both ends."""
     return dict.fromkeys(["altitude_min", "altitude_max"], usable_elevation().cast(ALTITUDE_TYPE))
 
 
 def place_json(place_name: Column) -> Column:
+    """The named place as a JSON object, whose key stays even if there is no place."""
     return json_object({"lieu-dit": place_name})
 
 
 def location(place_name: Column) -> Columns:
+    """Named place, altitude, precision and the unchanged geometry, which marks the very spot of the sighting."""
     unrecorded = ["altitude_moy", "profondeur_min", "profondeur_moy", "profondeur_max"]
     return {
         "donnee_complementaire": place_json(place_name),
@@ -132,11 +140,13 @@ def provisional_sensitivity(organisation: str, run_time: datetime, withheld_is_s
 
 
 def awaits_validation() -> Column:
+    """Pending, or without any status."""
     status = F.col("statut_validation")
     return status.isNull() | (status == V.PENDING)
 
 
 def validation() -> Columns:
+    """The validity level and the day on which it was decided."""
     return {
         "validite_niveau": V.VALIDITY.code(),
         "validite_date_validation": decision_date(F.col("decision_validation")),

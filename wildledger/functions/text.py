@@ -59,6 +59,7 @@ def display_name(surname: Column, given_name: Column) -> Column:
 
 
 def blank_as_null(text: Column) -> Column:
+    """Null in place of the empty text."""
     return F.nullif(text, F.lit(""))
 
 

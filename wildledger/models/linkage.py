@@ -31,6 +31,8 @@ _PATTERN = [f"{field}_{aspect}" for field in FIELDS for aspect in ("agreement",
 
 
 class Population(NamedTuple):
+    """How many records each side has."""
+
     n_accounts: int
     n_persons: int
 

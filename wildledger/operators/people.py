@@ -32,6 +32,7 @@ def normalise_accounts(accounts: DataFrame) -> DataFrame:
 
 
 def organisation_label() -> Column:
+    """The organisation's name, or a proper label in place of the source's marker for private persons."""
     name = F.col("nom_structure")
     return V.recode(name, V.ORGANISATION_LABELS, default=name)
 

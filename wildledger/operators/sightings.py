@@ -10,6 +10,8 @@ from wildledger.functions import rules, text
 
 
 class FaultCheck(NamedTuple):
+    """A condition under which the value of ``column`` cannot be loaded."""
+
     column: str
     reason: str
     fails: Column

@@ -119,6 +119,7 @@ def join_covering(located: DataFrame, grid: PolygonGrid, how: str = "inner") ->
 
 
 def zone_grid(zones: DataFrame) -> PolygonGrid:
+    """The zones cut into squares, to be reused for any number of observations."""
     return cut_into_grid(zones.select("zone_id", "zone_type", "geometrie"), "geometrie")
 
 

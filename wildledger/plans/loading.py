@@ -107,6 +107,7 @@ def register(run: Run, candidates: DataFrame, programme: str) -> None:
 
 
 def register_dataset(run: Run, config: ImportConfig) -> None:
+    """Register the configured dataset unless the registry has it."""
     register(run, datasets.configured_dataset(run.spark, config), config.programme)
 
 
@@ -126,6 +127,7 @@ def prepare_lookups(run: Run, places: DataFrame, lookups: Source, config: Import
 def replace_observations(
     run: Run, deliveries: DataFrame, tables: harmonise.Lookups, config: ImportConfig, after_key: int
 ) -> None:
+    """Put the loadable sightings in place of the dataset, with keys from ``after_key + 1``."""
     dataset = [config.dataset_id]
     rows = harmonise.conform_observations(deliveries, tables, run.before.read("id_ledger", dataset), config, after_key)
     run.replace_datasets("observations", dataset, rows)
@@ -139,6 +141,7 @@ def merge_observations(
     after_key: int,
     compared: Sequence[str] = changes.ALL_FACTS,
 ) -> None:
+    """Insert, update and delete the dataset's rows until they agree with the source on ``compared``."""
     dataset = [config.dataset_id]
     stored, entries = run.before.read("observations", dataset), run.before.read("id_ledger", dataset)
     rows = changes.merge_observations(deliveries, stored, tables, entries, config, after_key, compared)

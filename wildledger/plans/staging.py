@@ -81,6 +81,7 @@ def merge_people(run: Run, source: Source, unique_key: Sequence[str] = ()) -> No
 
 
 def rebuild_crosswalk(run: Run, source: Source) -> None:
+    """Pair the source's accounts with the persons of the same name, newly added ones included."""
     run.replace("person_crosswalk", people.person_crosswalk(source.read("src_people"), run.read("people")))
 
 

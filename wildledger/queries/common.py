@@ -20,14 +20,17 @@ TRAIN_BEFORE = date(2022, 1, 1)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One table of the folder, under its declared schema."""
     return ParquetTables(spark, folder).read(name)
 
 
 def tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
+    """Several tables of the folder, whose schemas are checked side by side."""
     return concurrently(spark, *[partial(table, spark, folder, name) for name in names])
 
 
 def sightings(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's sightings, each once."""
     return distinct_sightings(table(spark, folder, "src_sightings"))
 
 

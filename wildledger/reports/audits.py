@@ -72,10 +72,12 @@ def audit_integrity(
 
 
 def count_by_sensitivity(observations: DataFrame) -> DataFrame:
+    """The number of observations per sensitivity level; null is a level of its own."""
     return observations.groupBy("sensi_niveau").agg(F.count("*").alias("nb"))
 
 
 def withheld_names(observations: DataFrame) -> DataFrame:
+    """The cited names that have at least one withheld observation."""
     return observations.where(F.col("sensi_niveau") == V.WITHHELD_LEVEL).select("nom_cite").distinct()
 
 

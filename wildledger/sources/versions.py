@@ -52,6 +52,8 @@ def parts_without(parts: Sequence[Part], datasets: DatasetIds) -> list[Part]:
 
 
 class Table(NamedTuple):
+    """A table's columns and the folders that hold its rows."""
+
     schema: StructType
     parts: Sequence[Part]
 

@@ -97,6 +97,7 @@ class Warehouse:
 
 
 def open_warehouse(spark: SparkSession, target: Warehouse | str) -> Warehouse:
+    """A path means the warehouse in that folder."""
     return target if isinstance(target, Warehouse) else Warehouse(spark, target)
 
 
