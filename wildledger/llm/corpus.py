@@ -53,3 +53,12 @@ def quality_labels(labels: DataFrame) -> DataFrame:
 def is_held_out(share: float) -> Column:
     """True for a fixed, pseudo-random ``share`` of all values of ``doc_id``."""
     return F.pmod(F.xxhash64("doc_id", F.lit("holdout")), F.lit(1000)) < share * 1000
+
+
+def with_group_row(rows: DataFrame, by_group: DataFrame, group: str, how: str = "left") -> DataFrame:
+    """Join the rows of a table about groups such as languages, of which null is one.
+
+    That table is stored and measured: it is broadcast if it is small, and otherwise Spark can split a hot group.
+    """
+    lookup = broadcast_if_small(materialise(by_group.withColumnRenamed(group, "of_group")))
+    return rows.join(lookup, F.col(group).eqNullSafe(F.col("of_group")), how).drop("of_group")

@@ -10,8 +10,7 @@ they form a fixed sequence that needs no correction among them; strata share the
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wildledger.llm.corpus import is_held_out, quality_labels, texts_of
-from wildledger.operators.skew import broadcast_if_small
+from wildledger.llm.corpus import is_held_out, quality_labels, texts_of, with_group_row
 from wildledger.session import materialise, use_idle_cores
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -58,7 +57,7 @@ def judge_by_rules(
     labelled = measures.where("NOT base_failed").join(quality_labels(labels), "doc_id")
     cutoffs = certify_cutoffs(labelled, max_false_rejection, error_probability)
     exceeded = [F.when(F.expr(share) > F.col(rule), F.lit(rule)) for rule, share in RULES.items()]
-    judged = _with_stratum_row(measures, cutoffs.select("stratum", *RULES)).select(
+    judged = with_group_row(measures, cutoffs.select("stratum", *RULES), "stratum").select(
         *measures.columns, F.array_compact(F.array(*exceeded)).alias("failed_rules")
     )
     return judged.withColumn("kept", F.expr("NOT base_failed AND size(failed_rules) = 0"))
@@ -114,7 +113,7 @@ def certify_cutoffs(
     versions = proposals.withColumn("slack", slack).withColumns(loosened)
     rejected = F.expr(" OR ".join(f"{rule}_share > {rule}" for rule in RULES))
     trials = (
-        _with_stratum_row(labelled.where("held_out AND good"), versions, "inner")
+        with_group_row(labelled.where("held_out AND good"), versions, "stratum", "inner")
         .groupBy("stratum", "slack", *RULES)
         .agg(F.count("*").alias("n_good"), F.count_if(rejected).alias("n_rejected"))
         .withColumn("p_value", binomial_tail(F.col("n_rejected"), F.col("n_good"), max_false_rejection))
@@ -154,11 +153,6 @@ def _propose_cutoffs(tuning: DataFrame) -> DataFrame:
     return cuts.where("gain > 0 AND cutoff IS NOT NULL").groupBy("stratum").agg(*best)
 
 
-def _with_stratum_row(rows: DataFrame, by_stratum: DataFrame, how: str = "left") -> DataFrame:
-    lookup = broadcast_if_small(materialise(by_stratum.withColumnRenamed("stratum", "of_stratum")))
-    return rows.join(lookup, F.col("stratum").eqNullSafe(F.col("of_stratum")), how).drop("of_stratum")
-
-
 def _with_repeats(split: DataFrame) -> DataFrame:
     """Add ``repeats``, the positions of the three-word windows that occur more than once in ``words``.
 

@@ -3,14 +3,23 @@
 Texts and token ids are reduced to digests, so that results are small and can be compared between runs.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import UTC, datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wildledger.llm.chat import format_conversations, read_back
 from wildledger.llm.decontamination import find_contamination
 from wildledger.llm.packing import cut_into_pieces, pack_pieces
+from wildledger.llm.quality_classifier import classify_by_perplexity
 from wildledger.llm.quality_rules import judge_by_rules
+from wildledger.llm.simhash import near_duplicate_groups
+from wildledger.llm.substring_dedup import find_copied_text
+from wildledger.llm.suffix_dedup import remove_repeats
 from wildledger.llm.token_counts import count_tokens
 from wildledger.llm.tokenizer import Tokenizer
+from wildledger.llm.warc_reader import read_warc
+from wildledger.llm.warc_writer import base32, write_warc
 from wildledger.session import scratch_folder
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
@@ -20,17 +29,18 @@ TOKEN_LIMIT = 1024
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT_ID = 1
 
+# Pages carry no time of capture; a fixed one makes their archives repeatable.
+CAPTURED = datetime(2025, 1, 1, tzinfo=UTC)
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of the folder."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's text measures, and whether it passes the base test and its language's certified cutoffs."""
-    judged = judge_by_rules(table(spark, folder, "documents"), table(spark, folder, "labels"))
-    measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return judged.select("doc_id", *measures, "base_failed", "kept", F.array_join("failed_rules", ",").alias("failed_rules"))
+def trusted_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that the folder's labels call good and do not call toxic."""
+    return table(spark, folder, "labels").where("quality = 1 AND toxic IS DISTINCT FROM 1").select("doc_id")
 
 
 def sequence_layout(documents: DataFrame) -> DataFrame:
@@ -40,11 +50,58 @@ def sequence_layout(documents: DataFrame) -> DataFrame:
     return pack_pieces(pieces, SEQUENCE_TOKENS)
 
 
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations as prefix trees, read each back from the tokens, and digest its turns and learned text."""
+    tokenizer = Tokenizer(turns.sparkSession, BYTE_VOCABULARY, splits_at_spaces=True)
+    forest = format_conversations(turns, tokenizer)
+    paths = read_back(forest, tokenizer).selectExpr(
+        "path_id",
+        "bigint(size(turns)) AS n_turns",
+        r"sha2(concat_ws('', transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n'))), 256) AS turns_sha256",
+        "bigint(length(learned)) AS loss_chars",
+        "sha2(learned, 256) AS loss_sha256",
+        "bigint(length(formatted)) AS formatted_chars",
+    )
+    return forest.members.select("conv_id", "path_id").join(paths, "path_id").drop("path_id")
+
+
+def perplexity_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's perplexity under a model of the trusted ones, and whether its language's cutoff keeps it."""
+    return classify_by_perplexity(table(spark, folder, "documents"), trusted_ids(spark, folder))
+
+
+def copied_words(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words each document loses to 50-word runs of earlier documents, and a digest of the rest."""
+    single_spaced = F.trim(F.regexp_replace("text", r"[\x09-\x0D][\x09-\x0D ]*| [\x09-\x0D ]+", " "))
+    found = find_copied_text(table(spark, folder, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
+
+
+def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's fingerprint in hexadecimal, and the smallest id of its group of near duplicates."""
+    groups = near_duplicate_groups(table(spark, folder, "documents"))
+    return groups.selectExpr("doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint", "component_id")
+
+
+def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's text measures, and whether it passes the base test and its language's certified cutoffs."""
+    judged = judge_by_rules(table(spark, folder, "documents"), table(spark, folder, "labels"))
+    measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.selectExpr("doc_id", *measures, "base_failed", "kept", "array_join(failed_rules, ',') AS failed_rules")
+
+
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """The ``sequence_layout`` of all documents."""
     return sequence_layout(table(spark, folder, "documents"))
 
 
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """How many bytes each document loses to 100-byte strings that start earlier, and a digest of the rest."""
+    return remove_repeats(table(spark, folder, "documents")).selectExpr(
+        "doc_id", "n_bytes", "n_removed", "bigint(size(spans)) AS n_spans", "sha2(kept, 256) AS kept_sha256"
+    )
+
+
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document are benchmark text, from which items, and whether that contaminates it."""
     found = find_contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
@@ -63,3 +120,24 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     tokenizer = Tokenizer(spark, BYTE_VOCABULARY, splits_at_spaces=True)
     counts = count_tokens(table(spark, folder, "documents"), tokenizer, scratch_folder(spark, "token-cache").path)
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to WARC archives in scratch space, and describe each from its record as it is read back."""
+
+    def page_in(header: str) -> Column:
+        return F.regexp_substr(F.col("headers")[header], F.lit("-?[0-9]+")).cast("long")
+
+    archives = f"{scratch_folder(spark, 'warc').path}/archives"
+    write_warc(table(spark, folder, "pages"), archives, CAPTURED)
+    records = read_warc(spark, archives).withColumn("sha1", F.sha1("payload"))
+    record_type = F.col("headers")["warc-type"]
+    stated_bytes = F.regexp_extract("http_headers", "Content-Length: ([0-9]+)", 1).cast("long")
+    stated_digest = F.substring_index(F.col("headers")["warc-payload-digest"], ":", -1)
+    return records.select(
+        page_in("warc-record-id").alias("page_id"),
+        F.when(record_type == "revisit", stated_bytes).otherwise(F.length("payload")).alias("payload_bytes"),
+        F.when(record_type == "revisit", stated_digest).otherwise(base32(F.col("sha1"))).alias("payload_digest"),
+        record_type.alias("record_type"),
+        page_in("warc-refers-to").alias("refers_to"),
+    )

@@ -83,3 +83,35 @@ class Words:
     def codes(self) -> np.ndarray:
         """A number for each word that only equal words of this batch share."""
         return binary_array(*self.joined()).dictionary_encode().indices.to_numpy()
+
+    def spell(self, starts: np.ndarray, ends: np.ndarray) -> Iterator[bytes]:
+        """Runs of words, in a form that is equal exactly if the words are."""
+        joined, offsets = self.joined()
+        return slices(joined.tobytes(), offsets[starts], offsets[ends] - 1)
+
+
+class Bytes:
+    """A batch of texts read byte by byte, for code that works on either ``Words`` or bytes."""
+
+    def __init__(self, column: pa.Array | pa.ChunkedArray):
+        self.data, self.offsets = flat_bytes(column)
+        self.counts = np.diff(self.offsets)
+
+    def hashes(self) -> np.ndarray:
+        return self.data
+
+    def codes(self) -> np.ndarray:
+        return self.data
+
+    def spell(self, starts: np.ndarray, ends: np.ndarray) -> Iterator[bytes]:
+        return slices(self.data.tobytes(), starts, ends)
+
+
+def without_spans(column: pa.Array | pa.ChunkedArray, text: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
+    """The texts as bytes, less some byte spans. These are disjoint, and ordered by text and start."""
+    data, offsets = flat_bytes(column)
+    borders = np.column_stack([offsets[text] + start, offsets[text] + end]).ravel()
+    stretches = np.diff(borders, prepend=0, append=len(data))
+    kept_sizes = np.diff(offsets)
+    np.subtract.at(kept_sizes, text, end - start)
+    return binary_array(data[np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)], offsets_of(kept_sizes))
