@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wildledger.session import materialise
+from wildledger.session import materialise, shuffle_partitions
 
 SLICES = 1024
 
@@ -52,7 +52,7 @@ def multiplying_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], spr
 
     Spark sizes tasks by their input and would merge these into a few, so the partitions are pinned.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
     # Every slice of a hot key gets a copy of all its partners, so there are no more slices than it takes.
     sliced = _sliced(rows, spread_by, min(SLICES, 8 * partitions))
     pinned = sliced.repartition(partitions, *keys, "_slice")

@@ -27,6 +27,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every column operation makes wide plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A table has a folder per dataset, and listing a few dozen is quicker than starting a job to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     "spark.ui.enabled": "false",
 }
 
@@ -75,6 +77,11 @@ def materialise(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def use_idle_cores(scan: DataFrame, max_split: int = 16) -> DataFrame:
     """Split the parts of a scan that would leave most cores idle. A larger one is left as it is."""
     parts, cores = scan.rdd.getNumPartitions(), scan.sparkSession.sparkContext.defaultParallelism
