@@ -22,10 +22,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wildledger.llm.arrays import offsets_of, ranges
-from wildledger.llm.tasks import Columns, expand_batches, map_shards, shuffle_partitions
+from wildledger.llm.corpus import with_first_copy
+from wildledger.llm.tasks import Columns, expand_batches, map_shards
 from wildledger.llm.tokenizer import Tokenizer
-from wildledger.operators.skew import with_group_summary
-from wildledger.session import materialise
+from wildledger.session import materialise, shuffle_partitions
 
 _ENCODED_AT_ONCE_CHARS = 2**20
 _TREE_SCHEMA = """tree_id long, token_ids array<int>, position_ids array<int>, loss_mask array<boolean>,
@@ -87,7 +87,7 @@ def format_conversations(
     a repeated turn. Rows without a ``conv_id`` and other columns are ignored; no rows give no trees.
     """
     conversations = materialise(_conversations(turns))
-    members = with_group_summary(conversations.select("conv_id", "digest"), ["digest"], "conv_id")
+    members = with_first_copy(conversations.select("conv_id", "digest"), "digest", "conv_id")
     members = materialise(members.selectExpr("conv_id", "group_first AS path_id", "group_size AS copies"))
     paths = conversations.join(members.where("conv_id = path_id"), "conv_id", "semi")
     placed = conversations.select("conv_id", "turns").join(_assign_trees(paths, tree_bytes), "conv_id")

@@ -11,7 +11,7 @@ Every operator applies these rules before anything else:
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wildledger.operators.skew import broadcast_if_small
+from wildledger.operators.skew import broadcast_if_small, repeated_keys
 from wildledger.session import materialise
 
 
@@ -62,3 +62,12 @@ def with_group_row(rows: DataFrame, by_group: DataFrame, group: str, how: str =
     """
     lookup = broadcast_if_small(materialise(by_group.withColumnRenamed(group, "of_group")))
     return rows.join(lookup, F.col(group).eqNullSafe(F.col("of_group")), how).drop("of_group")
+
+
+def with_first_copy(rows: DataFrame, key: str, member: str) -> DataFrame:
+    """Add ``group_first``, the smallest ``member`` with the same ``key``, and ``group_size``. ``rows`` is read twice.
+
+    Groups are reduced before their shuffle, and joined back in a way that lets Spark split a hot one.
+    """
+    grouped = rows.join(repeated_keys(rows, [key], member), key, "left")
+    return grouped.withColumn("group_first", F.coalesce("group_first", member)).fillna({"group_size": 1})

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from wildledger.llm.arrays import run_heads, runs
 from wildledger.llm.texts import binary_array, flat_bytes
+from wildledger.session import shuffle_partitions
 
 BATCH_BYTES = 4 * 2**20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -34,11 +35,6 @@ class PerWorker:
         return slot["built"]
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of partitions that the session gives a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _table_maker(spark: SparkSession, schema: StructType | str) -> Callable[[Columns], pa.Table]:
     # The working arrays of a batch are many times its size. Plans run lazily, so the setting has to stay.
     if spark.conf.get(_BATCH_SETTING, None) is None:
@@ -57,13 +53,7 @@ def _table_maker(spark: SparkSession, schema: StructType | str) -> Callable[[Col
 
 def map_batches(rows: DataFrame, transform: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
     """Turn each non-empty batch of rows into the columns of ``schema``."""
-    make = _table_maker(rows.sparkSession, schema)
-
-    def run(batches):
-        for batch in filter(len, batches):
-            yield from make(transform(batch)).to_batches()
-
-    return rows.mapInArrow(run, schema)
+    return expand_batches(rows, lambda batch: [transform(batch)], schema)
 
 
 def expand_batches(rows: DataFrame, expand: Callable[[pa.RecordBatch], Iterable[Columns]], schema: str) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from wildledger.llm.corpus import select_documents, texts_of
 from wildledger.llm.tasks import map_batches
 from wildledger.llm.tokenizer import Tokenizer
-from wildledger.operators.skew import spread_join
 from wildledger.session import materialise, use_idle_cores
 from wildledger.sources.files import Folder
 
@@ -34,17 +33,19 @@ def count_tokens(
     texts = texts_of(documents).select("doc_id", F.octet_length("text").alias("n_bytes"), content.alias("text"))
     keyed = materialise(texts.selectExpr("doc_id", "bigint(n_bytes)", "unhex(sha2(text, 256)) AS digest"))
     distinct = keyed.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
-    misses = materialise(distinct.join(cached_counts(spark, tokenizer, cache), "digest", "anti"))
+    looked_up = materialise(distinct.join(cached_counts(spark, tokenizer, cache), "digest", "left"))
+    known, misses = looked_up.where("n_tokens IS NOT NULL").drop("doc_id"), looked_up.where("n_tokens IS NULL")
     if not misses.isEmpty():
         counted = map_batches(
             select_documents(use_idle_cores(texts.select("doc_id", "text")), misses),
             lambda batch: [batch["doc_id"], pc.list_value_length(tokenizer.encode(batch["text"]))],
             "doc_id long, n_tokens long",
         )
-        entries = misses.join(counted, "doc_id").select("digest", "n_tokens")
+        entries = materialise(misses.drop("n_tokens").join(counted, "doc_id").select("digest", "n_tokens"))
         entries.write.mode("append").parquet(f"{cache}/{_partition(tokenizer)}")
-    counts = spread_join(keyed, cached_counts(spark, tokenizer, cache), ["digest"], "doc_id")
-    return counts.select("doc_id", "n_bytes", "n_tokens")
+        known = known.union(entries)
+    # Both sides are stored tables, so Spark can split the digest of a text with very many copies.
+    return keyed.join(known, "digest").select("doc_id", "n_bytes", "n_tokens")
 
 
 def cached_counts(spark: SparkSession, tokenizer: Tokenizer, cache: str) -> DataFrame:
