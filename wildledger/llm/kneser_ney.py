@@ -256,12 +256,14 @@ def _estimate(ngrams: Ngrams, counts: DataFrame) -> KneserNey:
     def tally(batch):
         for shard, stored, parcel in zip(*batch.to_pydict().values()):
             for order, (keys, n) in ngrams.orders_within(stored, *ngrams.unpack(IntegerCodec(), parcel)):
-                yield [[f"order {order}"] * 5, np.arange(5), _count_of_counts(n)]
                 if order == ngrams.order:
                     yield [["shard words"], [shard], [n.sum()]]
                 if order == 2:
-                    words, n_before = ngrams.continuations(keys)
+                    # A bigram that several shards hold counts in the first of them.
+                    at_home = ngrams.shards_of_bigrams(keys)[0] == shard
+                    (words, n_before), n = ngrams.continuations(keys[at_home]), n[at_home]
                     yield [["unigrams"] * len(words), words, n_before]
+                yield [[f"order {order}"] * 5, np.arange(5), _count_of_counts(n)]
 
     tallies = expand_batches(counts, tally, "name string, position long, n long")
     totals = tallies.groupBy("name", "position").agg(F.sum("n").alias("n")).toArrow()
