@@ -7,13 +7,12 @@ from wildledger.functions import rules, text
 from wildledger.operators.graph import with_component
 from wildledger.operators.keys import running_total
 from wildledger.operators.people import attach_organisation, observer_links
-from wildledger.operators.skew import spread_join, with_group_summary
+from wildledger.operators.skew import multiplying_join, spread_join, with_group_summary
 from wildledger.session import materialise
 
+# These choose between exact ways of counting companions; no result depends on them.
 CROWD_ABOVE = 32
-
-# Each person carries the list of their crowds, so only this many of the largest teams are treated as such.
-MAX_CROWDS = 1024
+BUSY_ABOVE = 32
 
 
 def observer_activity(people: DataFrame, links: DataFrame, observations: DataFrame) -> DataFrame:
@@ -66,12 +65,14 @@ def organisation_contributions(deliveries: DataFrame, accounts: DataFrame, organ
     )
 
 
-def observer_networks(links: DataFrame, crowd_above: int = CROWD_ABOVE, max_crowds: int = MAX_CROWDS) -> DataFrame:
+def observer_networks(links: DataFrame, crowd_above: int = CROWD_ABOVE, busy_above: int = BUSY_ABOVE) -> DataFrame:
     """Per observer, the number of direct companions and the network that chains of companions span.
 
     The observers of one observation are a team. Linking each to the team's first member is enough to
     connect them. Companions are listed only in teams of up to ``crowd_above``, which bounds the rows per
-    link; in larger teams, the crowds, they are counted without being listed.
+    link. In larger teams, the crowds, persons who attended exactly the same ones are one weighted class, and
+    companions are counted between classes. A class carries the list of its crowds unless it is *busy*, with
+    more than ``busy_above`` of them.
     """
     members = materialise(with_group_summary(observer_links(links).distinct(), ["cle_obs"], "id_personne"))
     observers = members.select("id_personne").distinct().selectExpr("id_personne", "struct(id_personne AS id) AS node")
@@ -79,17 +80,13 @@ def observer_networks(links: DataFrame, crowd_above: int = CROWD_ABOVE, max_crow
         "struct(id_personne AS id) AS node", "struct(group_first AS id) AS neighbour"
     )
     networks = with_group_summary(with_component(observers, edges.distinct()), ["component"], "id_personne")
-    return networks.join(_count_companions(members, crowd_above, max_crowds), "id_personne", "left").selectExpr(
+    return networks.join(_count_companions(members, crowd_above, busy_above), "id_personne", "left").selectExpr(
         "id_personne", "coalesce(n, 0) AS n_companions", "group_first AS network_id", "group_size AS network_size"
     )
 
 
-def _count_companions(members: DataFrame, crowd_above: int, max_crowds: int) -> DataFrame:
+def _count_companions(members: DataFrame, crowd_above: int, busy_above: int) -> DataFrame:
     size = F.col("group_size")
-    teams = members.where("id_personne = group_first").select(size)
-    largest = teams.where(size > crowd_above).orderBy(size.desc()).take(max_crowds + 1)
-    if len(largest) > max_crowds:
-        crowd_above = largest[-1].group_size
     pairs = (
         members.where(size.between(2, crowd_above))
         .groupBy("cle_obs")
@@ -100,38 +97,61 @@ def _count_companions(members: DataFrame, crowd_above: int, max_crowds: int) ->
         .selectExpr("id_personne", "explode(array_remove(team, id_personne)) AS companion")
         .distinct()
     )
-    if not largest:
+    in_crowds = members.where(size > crowd_above).selectExpr("id_personne", "cle_obs AS crowd", "group_size AS size")
+    if in_crowds.isEmpty():
         return pairs.groupBy("id_personne").agg(F.count("*").alias("n"))
-    largest_first = "sort_array(collect_list(struct(group_size, cle_obs)), false).cle_obs AS crowds"
-    attendance = materialise(members.where(size > crowd_above).groupBy("id_personne").agg(F.expr(largest_first)))
+    persons = materialise(_classes(in_crowds, busy_above))
+    seats = materialise(in_crowds.join(persons.where("id_personne = class"), "id_personne"))
+    largest_first = F.expr("sort_array(collect_list(struct(size, crowd)), false).crowd AS crowds")
+    attendance = materialise(seats.where("NOT busy").groupBy("class", "weight").agg(largest_first))
+    busy_meetings = materialise(_busy_meetings(seats))
+
+    met = _first_meetings(attendance).union(busy_meetings.select("class", "met"))
+    totals = met.groupBy("class").agg((F.sum("met") - 1).alias("n"))
+    within_crowds = spread_join(persons, totals, ["class"], "id_personne").select("id_personne", "n")
+    profiles = persons.join(attendance, "class", "left").select("id_personne", "class", "crowds")
     outside_crowds = (
-        pairs.join(attendance, "id_personne", "left")
-        .join(attendance.toDF("companion", "their_crowds"), "companion", "left")
+        pairs.join(profiles, "id_personne", "left")
+        .join(profiles.toDF("companion", "other", "their_crowds"), "companion", "left")
         .where("arrays_overlap(crowds, their_crowds) IS NOT TRUE")
+        .join(busy_meetings, ["class", "other"], "anti")
         .selectExpr("id_personne", "1 AS n")
     )
-    return outside_crowds.union(_crowd_companions(attendance)).groupBy("id_personne").agg(F.sum("n").alias("n"))
+    return outside_crowds.union(within_crowds).groupBy("id_personne").agg(F.sum("n").alias("n"))
+
+
+def _classes(in_crowds: DataFrame, busy_above: int) -> DataFrame:
+    """Each person's ``class``, named after its first member. A 128-bit digest stands for the set of crowds."""
+    digest = F.struct(*[F.bit_xor(F.xxhash64(F.lit(seed), "crowd")) for seed in (1, 2)]).alias("digest")
+    persons = in_crowds.groupBy("id_personne").agg(digest, (F.count("*") > busy_above).alias("busy"))
+    return with_group_summary(persons, ["digest"], "id_personne").selectExpr(
+        "id_personne", "busy", "group_first AS class", "group_size AS weight"
+    )
+
+
+def _busy_meetings(seats: DataFrame) -> DataFrame:
+    """For each two classes that share a crowd and of which one is busy, the persons ``met`` in the ``other``."""
+    others = seats.selectExpr("crowd", "class AS other", "weight AS met", "busy AS also_busy")
+    busy = seats.where("busy").select("crowd", "class", "weight")
+    pairs = multiplying_join(others, busy, ["crowd"], "other").drop("crowd").distinct()
+    both_ways = "array(struct(class, other, met), struct(other AS class, class AS other, weight AS met))"
+    return pairs.selectExpr(f"inline(slice({both_ways}, 1, if(also_busy, 1, 2)))")
 
 
-def _crowd_companions(attendance: DataFrame) -> DataFrame:
-    """Count each companion in the largest crowd shared with them.
+def _first_meetings(attendance: DataFrame) -> DataFrame:
+    """For each class and crowd of it, the persons ``met`` there and in no larger crowd.
 
-    Within a crowd, members who attended the same larger crowds form one class. Two members meet here
-    first if their classes have no larger crowd in common. The largest crowd is thus a single class.
+    Within a crowd, classes that attended the same larger crowds act as one. Two of them meet here first
+    if they have no larger crowd in common. The largest crowd thus takes a single comparison.
     """
-    steps = (
-        attendance.groupBy("crowds")
-        .count()
-        .selectExpr("*", "posexplode(crowds) AS (index, crowd)")
-        .withColumn("larger", F.expr("slice(crowds, 1, index)"))
+    steps = attendance.selectExpr("*", "posexplode(crowds) AS (index, crowd)").selectExpr(
+        "class", "weight", "crowd", "slice(crowds, 1, index) AS larger"
     )
-    classes = steps.groupBy("crowd", "larger").agg(F.sum("count").alias("size"))
+    alike = materialise(steps.groupBy("crowd", "larger").agg(F.sum("weight").alias("weight")))
     first_met = (
-        classes.drop("size")
-        .join(classes.withColumnRenamed("larger", "their_larger"), "crowd")
-        .where("NOT arrays_overlap(larger, their_larger)")
+        multiplying_join(alike.drop("weight"), alike.withColumnRenamed("larger", "theirs"), ["crowd"], "larger")
+        .where("NOT arrays_overlap(larger, theirs)")
         .groupBy("crowd", "larger")
-        .agg(F.sum("size").alias("met"))
+        .agg(F.sum("weight").alias("met"))
     )
-    totals = steps.join(first_met, ["crowd", "larger"]).groupBy("crowds").agg((F.sum("met") - 1).alias("n"))
-    return spread_join(attendance, totals, ["crowds"], "id_personne").select("id_personne", "n")
+    return spread_join(steps, first_met, ["crowd", "larger"], "class").select("class", "met")
