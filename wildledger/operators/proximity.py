@@ -3,22 +3,27 @@
 A probe visits the grid squares that its circle touches and is compared with the sites in those that
 hold few. A crowded square is judged by the box around its sites: out of reach, it is dropped; wholly
 within reach, its total is counted unopened. Only squares that the circle cuts, or that may hold the
-nearest site, are divided and visited again.
+nearest site, are opened. One that fits in memory is searched there tile against tile, so that neighbouring
+probes share the tiles that they all reach. A larger one is divided and visited again.
 """
 
 import math
 from collections.abc import Sequence
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wildledger.functions import geometry
 from wildledger.operators.spatial import CELL
-from wildledger.session import materialise
+from wildledger.session import materialise, shuffle_partitions
 
 CROWDED_ABOVE = 64
+POINTS_IN_MEMORY = 2**15
 DIVISIONS = 4
+TILE_POINTS = 64
 
 
 def search_within(
@@ -29,38 +34,40 @@ def search_within(
     count: bool = True,
     first_side: float | None = None,
     crowded_above: int = CROWDED_ABOVE,
+    in_memory: int = POINTS_IN_MEMORY,
 ) -> DataFrame:
     """For each probe with a site in reach: the ``nearest`` site, its ``distance`` and ``weight``, their total.
 
     Both sides have ``x``, ``y``, ``owner`` and the ``keys``. A probe sees the sites with its own keys and
     another owner. Probes are identified by ``probe``. Sites have ``site``, which also breaks ties, and
     ``weight``; an owner has at most one per position and keys. Without ``count`` the total is left out.
-    ``first_side``, by default the radius, is about the side of the first squares; it affects speed only.
+    ``first_side``, by default the radius, is about the side of the first squares. A task holds up to
+    ``in_memory`` sites and about as many probes. Neither affects the result.
     """
     # Sides are powers of two, so a square divides exactly into the smaller ones.
-    size = first_size = 2.0 ** math.ceil(math.log2(first_side or radius))
+    size = 2.0 ** math.ceil(math.log2(first_side or radius))
     # A visit is `counting` while its square's weight is yet to be added, and `seeking` while it may hold the nearest.
-    visits = probes.selectExpr(
-        "probe", "x AS px", "y AS py", "owner AS visitor", f"{count} AS counting", "true AS seeking", *keys
-    )
+    visits = probes.selectExpr("probe", "x AS px", "y AS py", "owner AS visitor", f"{count} AS counting", *keys)
     for axis in "xy":
         centre = F.col(f"p{axis}")
         touched = geometry.cells_between(centre - radius, centre + radius, size)
         visits = visits.withColumn(f"cell_{axis}", F.explode(touched))
-    reach, square, found = float(radius) ** 2, [*keys, "owner", *CELL], []
-    while True:
-        sites = sites.withColumns(geometry.grid_cell(size))
-        crowded = _crowded_squares(sites, square, crowded_above)
-        if crowded.isEmpty():
-            found += _compare(visits, sites, square, reach, size < first_size)
-            break
-        crowded = materialise(crowded)
-        found += _compare(visits, sites.join(crowded, square, "anti"), square, reach, size < first_size)
-        sites = materialise(sites.join(crowded, square, "semi"))
+    reach, square = float(radius) ** 2, [*keys, "owner", *CELL]
+    sites = sites.withColumns(geometry.grid_cell(size))
+    crowded = materialise(_summarise(sites, square).where(F.col("n_sites") > crowded_above))
+    is_crowded = not crowded.isEmpty()
+    found = [_compare(visits, sites.join(crowded, square, "anti") if is_crowded else sites, square, reach)]
+    while is_crowded:
         reached = materialise(_bound_distances(visits, crowded, square, reach))
         found.append(reached.where(F.col("counting") & (F.col("far") <= reach)).select("probe", "weight"))
-        size /= DIVISIONS
-        visits = _descend(reached, square, reach, size)
+        opening = reached.withColumn("counting", F.col("counting") & (F.col("far") > reach)).where("counting OR seeking")
+        fits = F.col("n_sites") <= in_memory
+        found.append(_search_tiles(opening.where(fits), sites, square, reach, in_memory))
+        if is_crowded := not crowded.where(~fits).isEmpty():
+            size /= DIVISIONS
+            visits = _descend(opening.where(~fits), square, size)
+            sites = materialise(sites.join(crowded.where(~fits), square, "semi").withColumns(geometry.grid_cell(size)))
+            crowded = materialise(_summarise(sites, square))
     return (
         reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), found)
         .groupBy("probe")
@@ -69,10 +76,9 @@ def search_within(
     )
 
 
-def _crowded_squares(sites: DataFrame, square: list[str], crowded_above: int) -> DataFrame:
+def _summarise(sites: DataFrame, square: list[str]) -> DataFrame:
     box = [F.expr(f"{end}({axis}) AS {axis}{end}") for end in ("min", "max") for axis in "xy"]
-    summaries = sites.groupBy(*square).agg(F.count("*").alias("n_sites"), F.sum("weight").alias("weight"), *box)
-    return summaries.where(F.col("n_sites") > crowded_above)
+    return sites.groupBy(*square).agg(F.count("*").alias("n_sites"), F.sum("weight").alias("weight"), *box)
 
 
 def _meet(visits: DataFrame, hosts: DataFrame, square: list[str]) -> DataFrame:
@@ -80,26 +86,10 @@ def _meet(visits: DataFrame, hosts: DataFrame, square: list[str]) -> DataFrame:
     return visits.join(hosts, [name for name in square if name in visits.columns]).where("owner <> visitor")
 
 
-def _hits(visits: DataFrame, sites: DataFrame, square: list[str], reach: float) -> DataFrame:
+def _compare(visits: DataFrame, sites: DataFrame, square: list[str], reach: float) -> DataFrame:
     squared = F.expr("(x - px) * (x - px) + (y - py) * (y - py)")
-    facts = {"weight": F.expr("if(counting, weight, 0)"), "best": F.struct(squared.alias("squared"), "site")}
-    return _meet(visits, sites, square).where(squared <= reach).withColumns(facts)
-
-
-def _compare(visits: DataFrame, sites: DataFrame, square: list[str], reach: float, divided: bool) -> list[DataFrame]:
-    """What visits find in uncrowded squares.
-
-    Picking the best of several structs needs a sort. In a ``divided`` square a probe has many hits, so they
-    are first reduced as plain numbers, and only the sites at the least distance are then looked up.
-    """
-    hits = _hits(visits, sites, square, reach)
-    if not divided:
-        return [hits.select("probe", "weight", "best")]
-    totals = materialise(
-        hits.groupBy("probe").agg(F.sum("weight").alias("weight"), F.min("best.squared").alias("least"))
-    )
-    closest = _hits(visits.where("seeking").join(totals.drop("weight"), "probe"), sites, square, reach)
-    return [totals.drop("least"), closest.where("best.squared = least").select("probe", "best")]
+    hits = _meet(visits, sites, square).where(squared <= reach)
+    return hits.select("probe", "weight", F.struct(squared.alias("squared"), "site").alias("best"))
 
 
 def _bound_distances(visits: DataFrame, crowded: DataFrame, square: list[str], reach: float) -> DataFrame:
@@ -107,17 +97,60 @@ def _bound_distances(visits: DataFrame, crowded: DataFrame, square: list[str], r
     near = [F.expr(f"greatest({axis}min - p{axis}, p{axis} - {axis}max, 0)") for axis in "xy"]
     far = [F.expr(f"greatest(p{axis} - {axis}min, {axis}max - p{axis})") for axis in "xy"]
     bounds = {"near": near[0] * near[0] + near[1] * near[1], "far": far[0] * far[0] + far[1] * far[1]}
-    return _meet(visits, crowded, square).withColumns(bounds).where(F.col("near") <= reach)
+    reached = _meet(visits, crowded, square).withColumns(bounds).where(F.col("near") <= reach)
+    return reached.withColumn("seeking", F.col("near") <= F.min("far").over(Window.partitionBy("probe")))
 
 
-def _descend(reached: DataFrame, square: list[str], reach: float, size: float) -> DataFrame:
-    visits = reached.withColumns(
-        {
-            "counting": F.col("counting") & (F.col("far") > reach),
-            "seeking": F.col("near") <= F.min("far").over(Window.partitionBy("probe")),
-        }
-    ).where("counting OR seeking")
+def _descend(visits: DataFrame, square: list[str], size: float) -> DataFrame:
     for axis in "xy":
         parts = geometry.cells_between(F.col(f"{axis}min"), F.col(f"{axis}max"), size)
         visits = visits.withColumn(f"cell_{axis}", F.explode(parts))
-    return visits.select("probe", "px", "py", "visitor", "counting", "seeking", *square)
+    return visits.select("probe", "px", "py", "visitor", "counting", *square)
+
+
+def _search_tiles(visits: DataFrame, sites: DataFrame, square: list[str], reach: float, in_memory: int) -> DataFrame:
+    """What each visit finds in its square. A square with many visits is copied to a task for each slice of them."""
+
+    # Nested, so that they are sent to the executors whole and the package need not be installed there.
+    def tiles(x, y):
+        strips = np.array_split(np.argsort(x), math.ceil(math.sqrt(len(x) / TILE_POINTS)))
+        return [t for s in strips for t in np.array_split(s[np.argsort(y[s])], math.ceil(len(s) / TILE_POINTS))]
+
+    def search(visitors, hosts):
+        hosts = hosts.sort_by("site")
+        probe = np.stack([visitors[axis].to_numpy() for axis in ("px", "py")])
+        site, weight = np.stack([hosts[axis].to_numpy() for axis in "xy"]), hosts["weight"].to_numpy()
+        site_tiles = tiles(*site)
+        low, high = (np.stack([end(site[:, tile], axis=1) for tile in site_tiles]) for end in (np.min, np.max))
+        tile_weight = np.array([weight[tile].sum() for tile in site_tiles])
+        total, least, nearest = (np.zeros(len(visitors), kind) for kind in (np.int64, np.float64, np.int64))
+        for tile in tiles(*probe):
+            own_low, own_high = probe[:, tile].min(axis=1), probe[:, tile].max(axis=1)
+            near = (np.maximum(low - own_high, own_low - high).clip(min=0) ** 2).sum(axis=1)
+            far = (np.maximum(high - own_low, own_high - low) ** 2).sum(axis=1)
+            opened = ((near <= reach) & (far > reach)) | (near <= far.min())
+            inside = np.sort(np.concatenate([site_tiles[number] for number in np.flatnonzero(opened)]))
+            squared = sum((probe[axis, tile, None] - site[axis, inside]) ** 2 for axis in (0, 1))
+            total[tile] = tile_weight[(far <= reach) & ~opened].sum() + (squared <= reach) @ weight[inside]
+            least[tile], nearest[tile] = squared.min(axis=1), inside[squared.argmin(axis=1)]
+        columns = [visitors["probe"], total * visitors["counting"].to_numpy(), least, hosts["site"].take(nearest)]
+        return pa.table(columns, ["probe", "weight", "squared", "site"]).filter(least <= reach)
+
+    shares = materialise(visits.groupBy(*square).agg(F.ceil(F.count("*") / (in_memory / 4)).alias("n_slices")))
+    sliced_visits = visits.join(shares, square).selectExpr(
+        *square, "pmod(xxhash64(probe), n_slices) AS slice", "probe", "px", "py", "counting"
+    )
+    sliced_sites = sites.join(shares, square).selectExpr(
+        *square, "explode(sequence(0L, n_slices - 1)) AS slice", "site", "x", "y", "weight"
+    )
+    partitions = shuffle_partitions(sites.sparkSession)
+    by_visit, by_site = (
+        rows.select(F.struct(*square, "slice").alias("task"), *rows.columns[len(square) + 1 :])
+        .repartition(partitions, "task")
+        .groupBy("task")
+        for rows in (sliced_visits, sliced_sites)
+    )
+    types = dict(visits.dtypes) | dict(sliced_sites.dtypes)
+    schema = f"probe {types['probe']}, weight long, squared double, site {types['site']}"
+    searched = by_visit.cogroup(by_site).applyInArrow(search, schema)
+    return searched.selectExpr("probe", "weight", "struct(squared, site) AS best")
