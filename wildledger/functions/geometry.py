@@ -107,6 +107,6 @@ def grid_cell(size: float | Column) -> dict[str, Column]:
     return {f"cell_{axis}": F.floor(F.col(axis) / size) for axis in "xy"}
 
 
-def cells_between(low: Column, high: Column, size: float) -> Column:
+def cells_between(low: Column, high: Column, size: float | Column) -> Column:
     """The indexes of the squares that an interval of one axis touches; null if the interval is reversed."""
     return F.when(low <= high, F.sequence(F.floor(low / size), F.floor(high / size)))

@@ -2,39 +2,36 @@
 
 Polygons are cut into squares once. A square that lies wholly inside its polygon needs no test at all,
 and one on the border carries only the few edges that can decide for the points in it. The cost per
-point therefore hardly depends on how detailed the polygon is.
+point therefore hardly depends on how detailed the polygon is. Each polygon has squares of its own size,
+and a point is looked up once for every size in use, so a vast polygon never coarsens the others' squares.
 """
 
-import math
 from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wildledger import schemas
 from wildledger.functions import geometry
-from wildledger.session import materialise, use_idle_cores
+from wildledger.operators.skew import broadcast_if_small
+from wildledger.session import materialise, shuffle_partitions
 
 CELL = ["cell_x", "cell_y"]
 SHAPE_KINDS = ("MULTIPOINT", "LINESTRING", "POLYGON")
 
-# However small the others are, the largest polygon is never cut into more squares than this on a side.
-MAX_CELLS_ACROSS = 1024
-
 
 class PolygonGrid(NamedTuple):
-    """Polygons cut into squares of side ``size``; ``extent`` is the box around them all.
+    """Polygons cut into squares, and the different ``sides`` that those have.
 
-    ``cells`` has one row per polygon and square that it may touch: the polygon's other columns,
+    ``cells`` has one row per polygon and square that it may touch: the polygon's other columns, ``side``,
     ``cell_x``, ``cell_y`` and ``borders``, the deciding edges of each member, or null if the whole square is inside.
     """
 
     polygons: DataFrame
     cells: DataFrame
-    size: float
-    extent: Row
+    sides: Sequence[float]
 
 
 def points(rows: DataFrame, wkt: str) -> DataFrame:
@@ -58,69 +55,85 @@ def _areas(polygons: DataFrame, wkt: str) -> DataFrame:
 
 
 def cut_into_grid(polygons: DataFrame, wkt: str, cells_across: int = 16) -> PolygonGrid:
-    """Cut polygons into squares, about ``cells_across`` on a side for one of typical size.
+    """The ``grid_cells`` of the rows that are areas, stored for any number of joins."""
+    areas = _areas(polygons, wkt)
+    cells = materialise(grid_cells(areas, wkt, cells_across))
+    return PolygonGrid(areas, cells, cells.agg(F.collect_set("side")).first()[0])
+
 
-    Rows that are equal in all other columns count as members of one polygon.
+def grid_cells(areas: DataFrame, wkt: str, cells_across: int = 16) -> DataFrame:
+    """Cut each polygon into squares, at most ``cells_across`` along its largest member and fewer if that is simple.
 
-    The side follows from the polygons themselves, so the grid grows with their number and not with
-    their unit or extent. It is a power of two, which makes the square of a coordinate exact.
+    Rows that are equal in all other columns count as members of one polygon. A side follows from its polygon
+    alone. It is a power of two, which makes the square of a coordinate exact and keeps the different sides few.
     """
-    areas = _areas(polygons, wkt)
-    span = "greatest(xmax - xmin, ymax - ymin)"
-    extent = (
-        geometry_profile(areas.select(wkt), wkt)
-        .selectExpr(
-            *[f"{end}({axis}{end}) AS {axis}{end}" for end in ("min", "max") for axis in "xy"],
-            f"greatest(sqrt(avg(pow({span}, 2))) / {cells_across}, max({span}) / {MAX_CELLS_ACROSS}) AS side",
-        )
-        .first()
-    )
-    size = 2.0 ** math.ceil(math.log2(extent.side or 1))
-    members = use_idle_cores(areas).withColumn(wkt, F.explode(geometry.members(wkt)))
-    cells = (
-        _cut_member(members.withColumn("border", geometry.edges(wkt)).drop(wkt), size)
-        .groupBy(*[name for name in areas.columns if name != wkt], *CELL)
-        .agg(F.expr("if(bool_and(crossed), collect_list(border) FILTER (WHERE crossed), NULL) AS borders"))
+    identity = [name for name in areas.columns if name != wkt]
+    span = "greatest(array_max(border.x1) - array_min(border.x1), array_max(border.y1) - array_min(border.y1))"
+    # Squares are never so fine that their indexes could overflow.
+    finest = "greatest(abs(get(border, 0).x1), abs(get(border, 0).y1)) / pow(2, 40)"
+    wanted = F.expr(f"greatest(try_divide({span}, least({cells_across}, 2 * size(border))), {finest})")
+    side = F.pow(2, F.ceil(F.log2(F.max(wanted).over(Window.partitionBy(*identity)))))
+    members = (
+        areas.repartition(shuffle_partitions(areas.sparkSession), *identity)
+        .withColumn(wkt, F.explode(geometry.members(wkt)))
+        .select(*identity, geometry.edges(wkt).alias("border"))
+        .withColumn("side", F.coalesce(side, F.lit(1.0)))
     )
-    return PolygonGrid(areas, materialise(cells), size, extent)
+    borders = F.expr("if(bool_and(crossed), collect_list(border) FILTER (WHERE crossed), NULL) AS borders")
+    return _cut_member(members).groupBy(*identity, "side", *CELL).agg(borders)
 
 
-def _cut_member(members: DataFrame, size: float) -> DataFrame:
+def _cut_member(members: DataFrame) -> DataFrame:
     """The squares that a polygon's ``border`` may have ``crossed``, and the others whose corner lies inside it.
 
     A square keeps the edges in its row of squares that are not wholly west of it.
     """
-    west, east, south, north = (f"({cell} + {step}) * {size!r}D" for cell in CELL for step in (0, 1))
+    west, east, south, north = (f"({cell} + {step}) * side" for cell in CELL for step in (0, 1))
     in_row = f"greatest(e.y1, e.y2) >= {south} AND least(e.y1, e.y2) < {north}"
     return (
-        members.withColumn("cell_y", F.explode(_cells_spanned("y", size)))
+        members.withColumn("cell_y", F.explode(_cells_spanned("y")))
         .withColumn("border", F.expr(f"filter(border, e -> {in_row})"))
-        .withColumn("cell_x", F.explode(_cells_spanned("x", size)))
+        .withColumn("cell_x", F.explode(_cells_spanned("x")))
         .withColumn("border", F.expr(f"filter(border, e -> greatest(e.x1, e.x2) >= {west})"))
         .withColumn("crossed", F.expr(f"exists(border, e -> least(e.x1, e.x2) < {east})"))
         .where(F.col("crossed") | geometry.covers("array(border)", west, south))
     )
 
 
-def _cells_spanned(axis: str, size: float) -> Column:
+def _cells_spanned(axis: str) -> Column:
     ends = F.expr(f"concat(border.{axis}1, border.{axis}2)")
-    return geometry.cells_between(F.array_min(ends), F.array_max(ends), size)
+    return geometry.cells_between(F.array_min(ends), F.array_max(ends), F.col("side"))
 
 
-def join_covering(located: DataFrame, grid: PolygonGrid, how: str = "inner") -> DataFrame:
+def join_covering(located: DataFrame, grid: PolygonGrid, keep_all: bool = False) -> DataFrame:
     """Pair rows that have ``x`` and ``y`` with every polygon covering them, borders included.
 
-    With ``how="left"`` a row in no polygon is kept once.
+    With ``keep_all`` each row also comes once without a polygon, so that none is lost to a later grouping.
     """
-    cell = geometry.grid_cell(grid.size)
-    same_cell = (cell["cell_x"] == F.col("cell_x")) & (cell["cell_y"] == F.col("cell_y"))
+    sides = F.lit([*grid.sides, None] if keep_all else list(grid.sides)).cast("array<double>")
+    own = {"side": F.col("_side"), **geometry.grid_cell(F.col("_side"))}
+    same_cell = reduce(Column.__and__, [value == F.col(name) for name, value in own.items()])
     covered = F.col("borders").isNull() | geometry.covers("borders", "x", "y")
-    return located.join(grid.cells, same_cell & covered, how).drop(*CELL, "borders")
+    pairs = located.withColumn("_side", F.explode(sides)).join(
+        grid.cells, same_cell & covered, "left" if keep_all else "inner"
+    )
+    return (pairs.where("_side <=> side") if keep_all else pairs).drop(*own, "_side", "borders")
+
+
+def zone_areas(zones: DataFrame) -> DataFrame:
+    """The id, type and geometry of the zones that have an area."""
+    return _areas(zones.select("zone_id", "zone_type", "geometrie"), "geometrie")
 
 
 def zone_grid(zones: DataFrame) -> PolygonGrid:
     """The zones cut into squares, to be reused for any number of observations."""
-    return cut_into_grid(zones.select("zone_id", "zone_type", "geometrie"), "geometrie")
+    return cut_into_grid(zone_areas(zones), "geometrie")
+
+
+def commune_grid(zones: DataFrame) -> PolygonGrid:
+    """The communes that have a ``code`` cut into squares; those that share one are a single polygon."""
+    communes = zones.where("zone_type = 'commune' AND code IS NOT NULL")
+    return cut_into_grid(communes.select("code", "geometrie"), "geometrie")
 
 
 def zone_relations(observations: DataFrame, zones: PolygonGrid) -> DataFrame:
@@ -149,7 +162,7 @@ def shape_zone_relations(observations: DataFrame, zones: PolygonGrid) -> DataFra
     segments = shapes.where(~scattered).withColumn("segment", F.explode(geometry.edges("geom")))
     crossing = (
         _cells_along(segments, zones)
-        .join(zones.cells.where("borders IS NOT NULL"), CELL)
+        .join(zones.cells.where("borders IS NOT NULL"), ["side", *CELL])
         .where(geometry.meets("borders", "segment"))
     )
     pairs = [found.select(*schemas.ZONE_RELATIONS.names, "kind") for found in (in_zone, around_zone, crossing)]
@@ -157,8 +170,12 @@ def shape_zone_relations(observations: DataFrame, zones: PolygonGrid) -> DataFra
 
 
 def _cells_along(segments: DataFrame, grid: PolygonGrid) -> DataFrame:
-    """One row per ``segment`` and square that it passes within the grid's extent: its length, not its box, counts."""
-    size, extent = grid.size, grid.extent
+    """One row per ``segment`` and square that it passes within each side's extent: its length, not its box, counts."""
+    size = F.col("side")
+    limits = [f"min(cell_{a}) * side AS {a}min, (max(cell_{a}) + 1) * side AS {a}max" for a in "xy"]
+    extents = grid.cells.groupBy("side").agg(F.expr(f"struct({', '.join(limits)}) AS extent"))
+    sides = F.explode(F.lit(list(grid.sides)).cast("array<double>"))
+    segments = segments.withColumn("side", sides).join(broadcast_if_small(extents.select("side", "extent.*")), "side")
     x1, y1, x2, y2 = (F.col("segment")[end] for end in ("x1", "y1", "x2", "y2"))
     bottom, top = F.least(y1, y2), F.greatest(y1, y2)
 
@@ -167,7 +184,7 @@ def _cells_along(segments: DataFrame, grid: PolygonGrid) -> DataFrame:
         return F.coalesce(x1 + (x2 - x1) * F.try_divide(within - y1, y2 - y1), if_level)
 
     def clipped(low: Column, high: Column, axis: str) -> Column:
-        first, last = F.lit(extent[f"{axis}min"] or 0.0), F.lit(extent[f"{axis}max"] or 0.0)
+        first, last = F.col(f"{axis}min"), F.col(f"{axis}max")
         return F.explode(geometry.cells_between(F.greatest(low, first), F.least(high, last), size))
 
     entry, leave = x_at(F.col("cell_y") * size, x1), x_at((F.col("cell_y") + 1) * size, x2)

@@ -62,11 +62,10 @@ def unresolved_taxon_names(deliveries: DataFrame, taxa: DataFrame) -> DataFrame:
 
 def check_commune_codes(deliveries: DataFrame, zones: DataFrame) -> DataFrame:
     """Each sighting's declared commune beside the one it lies in. On a shared border either side is right."""
-    communes = zones.where("zone_type = 'commune' AND code IS NOT NULL").select("code", "geometrie")
     position = F.when(geometry.is_point("geometrie"), geometry.point("geometrie"))
     located = deliveries.select("id_obs", "code_insee", F.inline(F.array(position)))
     return (
-        spatial.join_covering(located, spatial.cut_into_grid(communes, "geometrie"), "left")
+        spatial.join_covering(located, spatial.commune_grid(zones), keep_all=True)
         .groupBy("id_obs", "code_insee")
         .agg(
             F.expr("coalesce(min(if(code = code_insee, code, NULL)), min(code)) AS found_code"),
