@@ -13,6 +13,7 @@ from tests.support import assert_rows, bag, data_folder, frame, run_sql
 from wildledger import schemas
 from wildledger.functions import geometry, rules
 from wildledger.models import habitat, linkage, rejection, terrain
+from wildledger.operators.taxa import listed_taxa
 from wildledger.queries import with_shared_sql
 from wildledger.reports import atlas, estimates, validation
 from wildledger.sources.tables import ParquetTables, conform_schema
@@ -42,6 +43,13 @@ def test_later_rejections_are_predicted_without_seeing_their_verdicts(tables):
     assert (scored.p_rejected - blind.p_rejected).abs().max() < 1e-6
 
 
+def test_the_experience_of_every_listed_observer_counts(spark):
+    roles = frame(spark, schemas.ACCOUNT_ROLES, [(1, "novice"), (2, "novice"), (3, "expert")])
+    lists = [{"id_obs": number, "observateur": listed} for number, listed in enumerate(["1&2", "1&2&9&3", None])]
+    described = rejection.describe(frame(spark, schemas.SIGHTINGS, lists), roles, CUTOFF)
+    assert_rows(described, [(0, "novice"), (1, "expert&novice"), (2, "unknown")], "id_obs", "team_experience")
+
+
 def test_the_terrain_predicts_later_elevations(tables):
     deliveries = tables.read("src_sightings")
     positions = deliveries.select("id_obs", "geometrie")
@@ -63,6 +71,9 @@ def test_suitability_points_to_the_squares_where_a_taxon_is_found_next(tables):
     observations, earlier = tables.read("observations"), F.col("date_debut") < date(2019, 1, 1)
     key = ["cd_ref", "cell_x", "cell_y"]
     model = habitat.habitat_suitability(observations.where(earlier), tables.read("taxon_status"), 5000).toPandas()
+    listed = listed_taxa(tables.read("taxon_status"), habitat.THREATENED).count()
+    assert len(model) == len(model[key].drop_duplicates()) == listed * len(model[key[1:]].drop_duplicates())
+    assert (model.suitability.isna() == (model.groupby("cd_ref").n_records.transform("sum") == 0)).all()
     later_presences = atlas.presences(observations.where(~earlier)).withColumns(geometry.grid_cell(5000))
     later = later_presences.select(*key).distinct().toPandas()
     candidates = (
@@ -124,6 +135,40 @@ def test_matching_finds_misspelt_and_renamed_people_and_doubts_namesakes(spark):
     assert_rows(matches.where("probability > 0.5"), truth.items(), "source_id", "target_id")
 
 
+def test_matching_doubts_rare_namesakes_and_answers_for_every_account(spark):
+    draw = random.Random(6)
+    surnames, given_names = (["".join(draw.choices(string.ascii_lowercase, k=6)) for _ in range(n)] for n in (150, 40))
+
+    def someone(number):
+        return draw.choice(surnames), draw.choice(given_names), f"{number}@x.example", draw.randrange(30)
+
+    everyone = [someone(number) for number in range(1500)]
+    accounts = [(number, *everyone[number]) for number in range(1000)]
+    persons = [
+        {"id_personne": number, "nom": nom, "prenom": prenom, "organisme": f"club {club}"}
+        | {"mail": mail if number % 4 else f"new.{mail}"}
+        for number, (nom, prenom, mail, club) in enumerate(everyone[500:], 500)
+    ]
+    clubs = frame(spark, schemas.ORGANISATIONS, [(club, f"Club {club}") for club in range(30)])
+    sides = frame(spark, schemas.ACCOUNTS, accounts), clubs, frame(spark, schemas.PEOPLE, persons)
+    matches = linkage.match_people(*sides).toPandas().set_index("source_id").sort_index()
+    assert list(matches.index) == list(range(1000))
+    strangers, stored = matches[:500], matches[500:]
+    namesakes = strangers.query("name_agreement == 'same' and organisation_agreement == 'different'")
+    assert len(namesakes) > 40 and namesakes.probability.max() < 0.5
+    assert (strangers[strangers.target_id.isna()].probability == 0).all()
+    assert ((stored.target_id == stored.index) & (stored.probability > 0.5)).mean() > 0.98
+
+
+def test_matching_agrees_with_a_curator_whose_verdicts_it_never_saw(spark, tables):
+    matches = linkage.match_people(*map(tables.read, ["src_people", "src_organisations", "people"]))
+    verdicts = spark.read.parquet(tables.path("person_reviews")).where("same_person IS NOT NULL")
+    judged = matches.join(verdicts, ["source_id", "target_id"]).toPandas()
+    accepted = judged.probability > 0.5
+    assert judged.same_person[accepted].mean() > 0.9 and accepted[judged.same_person].mean() > 0.8
+    assert area_under_roc(judged.probability, judged.same_person) > 0.8
+
+
 def test_the_sample_is_fair_and_blind_to_order_and_repeats(tables):
     deliveries, taxa = tables.read("src_sightings"), tables.read("taxa")
     drawn = validation.sample_pending(deliveries, taxa).toArrow()

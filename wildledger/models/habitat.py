@@ -15,6 +15,7 @@ from wildledger.config import SensitiveList
 from wildledger.functions import geometry
 from wildledger.functions import vocabulary as V
 from wildledger.models.terrain import fit_terrain, with_height
+from wildledger.operators.skew import multiplying_join, spread_join
 from wildledger.operators.spatial import CELL, points
 from wildledger.operators.taxa import listed_taxa
 from wildledger.session import materialise
@@ -37,7 +38,8 @@ def habitat_suitability(
 ) -> DataFrame:
     """Per listed taxon and visited square, the chance that ``STANDARD_EFFORT`` records there would include it.
 
-    Squares at elevations far from all of a taxon's records have no chance under the model and get no row.
+    Every such pair has a row. The chance is zero at elevations far from all of the taxon's records. It is null
+    where the model has nothing to go on: for a taxon that was never recorded, or if no elevation is known.
     """
     height = F.expr("coalesce(altitude_moy, (altitude_min + altitude_max) / 2, altitude_min, altitude_max)")
     found = F.when(F.col("statut_observation") == V.PRESENT, F.col("cd_ref"))
@@ -52,17 +54,22 @@ def habitat_suitability(
         )
     )
     squares = _describe_squares(tallies, cell_size)
-    records = tallies.join(listed_taxa(taxon_status, taxa), "cd_ref", "semi").select("cd_ref", *CELL, "n_records")
+    listed = listed_taxa(taxon_status, taxa)
+    records = tallies.join(listed, "cd_ref", "semi").select("cd_ref", *CELL, "n_records")
     niche = (
         _smoothed(records.join(squares, CELL), "n_records", "cd_ref")
         .join(_smoothed(squares, "effort"), "band")
         .selectExpr("cd_ref", "band", "n_records / effort AS niche_share")
     )
+    modelled = niche.selectExpr("cd_ref", "0D AS share_elsewhere").distinct()
+    sides = [squares, materialise(listed.join(modelled, "cd_ref", "left"))]
+    pairs = multiplying_join(*[rows.withColumn("all", F.lit(0)) for rows in sides], ["all"], "cell_x, cell_y")
     region = Window.partitionBy("cd_ref", *[F.floor(F.col(axis) / REGION_SQUARES) for axis in CELL])
     observed, expected = F.sum("n_records").over(region), F.sum(F.col("niche_share") * F.col("effort")).over(region)
     share = F.col("niche_share") * (observed + REGIONAL_PRIOR) / (expected + REGIONAL_PRIOR)
     return (
-        squares.join(niche, "band")
+        spread_join(materialise(pairs), niche, ["cd_ref", "band"], f"cell_x DIV {REGION_SQUARES}", "left")
+        .withColumn("niche_share", F.coalesce("niche_share", "share_elsewhere"))
         .join(records, ["cd_ref", *CELL], "left")
         .fillna({"n_records": 0})
         .withColumn("suitability", -F.expm1(-STANDARD_EFFORT * share))

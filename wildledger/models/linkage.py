@@ -38,7 +38,10 @@ class Population(NamedTuple):
 
 
 def match_people(accounts: DataFrame, organisations: DataFrame, people: DataFrame) -> DataFrame:
-    """For each account that shares a near name or a mail address with someone, the likeliest person and the odds."""
+    """For every account, the likeliest stored person, how they agree, and the probability that they are the same.
+
+    An account that shares neither a near name nor a mail address with anyone has no person and probability zero.
+    """
     labels = organisations.select("id_structure", organisation_label().alias("organisme"))
     members = accounts.join(labels, "id_structure", "left").withColumnRenamed("email", "mail")
     records = materialise(_profile(members, True).union(_profile(people, False)))
@@ -49,12 +52,10 @@ def match_people(accounts: DataFrame, organisations: DataFrame, people: DataFram
     fitted = pa.array(fit_probabilities(patterns.to_pandas(), population))
     scores = pairs.sparkSession.createDataFrame(patterns.append_column("probability", fitted))
     shown = ", ".join(["target_id", *[f"{field}_agreement" for field in FIELDS], "probability"])
-    return (
-        pairs.join(scores, _PATTERN)
-        .groupBy("source_id")
-        .agg(F.expr(f"min_by(struct({shown}), struct(-probability, target_id)) AS best"))
-        .select("source_id", "best.*")
-    )
+    best = F.expr(f"min_by(struct({shown}), struct(-probability, target_id)) AS best")
+    likeliest = pairs.join(scores, _PATTERN).groupBy("source_id").agg(best).select("source_id", "best.*")
+    everyone = records.where("is_account").selectExpr("id AS source_id")
+    return everyone.join(likeliest, "source_id", "left").fillna({"probability": 0.0})
 
 
 def _profile(rows: DataFrame, is_account: bool) -> DataFrame:

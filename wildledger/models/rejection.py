@@ -22,7 +22,8 @@ from wildledger.session import materialise
 FEATURES = {
     "method": "determination",
     "accuracy": "precision",
-    "experience": "role",
+    "experience": "lead_role",
+    "team_experience": "array_join(team_roles, '&')",
     "photographed": "has_photo",
     "flock_size": "floor(log(4, greatest(head_count, 1)))",
     "familiarity": "floor(log(3, 1 + coalesce(n_judged, 0) - int(training)))",
@@ -48,7 +49,7 @@ def describe(deliveries: DataFrame, roles: DataFrame, train_before: date) -> Dat
         "label": label,
         "training": (label.isNotNull() & (rules.sighting_day() < train_before)).eqNullSafe(True),
         "taxon": text.integer(F.col("cd_nom")),
-        "id_personne": F.get(text.id_list(F.col("observateur")), 0),
+        "observers": text.id_list(F.col("observateur")),
         "has_photo": F.expr("coalesce(url_photo, '') <> ''"),
         "head_count": F.expr("greatest(effectif, effectif_min, effectif_max)"),
         "elevation": rules.usable_elevation(),
@@ -63,10 +64,19 @@ def describe(deliveries: DataFrame, roles: DataFrame, train_before: date) -> Dat
             F.expr("sum(elevation) AS elevation_sum"),
         )
     )
+    teams = (
+        sightings.select("id_obs", F.posexplode("observers").alias("position", "id_personne"))
+        .join(roles, "id_personne")
+        .groupBy("id_obs")
+        .agg(
+            F.expr("get(collect_list(role) FILTER (WHERE position = 0), 0) AS lead_role"),
+            F.expr("sort_array(collect_set(role)) AS team_roles"),
+        )
+    )
     categories = [f"coalesce(string({value}), 'unknown') AS {name}" for name, value in FEATURES.items()]
     return (
         sightings.join(history, "taxon", "left")
-        .join(roles, "id_personne", "left")
+        .join(teams, "id_obs", "left")
         .selectExpr("id_obs", "label", "training", *categories)
     )
 
