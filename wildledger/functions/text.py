@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 _INTEGER = r" *[+-]?[0-9]+ *"
 
 # The last dd/mm/ inside a note decides, even if no year follows it. Failing that, the note may open with a date.
-_DECISION_DATE = r"(?s)\A(?>.+ (?=[0-9]{2}/[0-9]{2}/)| *)([0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4})"
+_BEFORE_DECISION = r"(?s)\A(?>.+ (?=[0-9]{2}/[0-9]{2}/)| *)"
+_DAY_OR_MONTH, _YEAR = "[0-9]{1,2}", "(?!0000)[0-9]{4}"
+_DECISION_DATE = f"{_BEFORE_DECISION}({_DAY_OR_MONTH}/{_DAY_OR_MONTH}/{_YEAR})"
 
 # No character from here on decomposes or lower-cases to a letter between a and z.
 _END_OF_LATIN_VARIANTS = 0x2200
@@ -42,6 +44,11 @@ def decision_date_text(note: Column) -> Column:
     return F.regexp_extract(note, _DECISION_DATE, 1)
 
 
+def rewrite_decision_date(note: Column, template: str) -> Column:
+    """A dated note as ``template``, in which ``$1``, ``$2`` and ``$3`` are the day, month and year. Others stay."""
+    return F.regexp_replace(note, rf"{_BEFORE_DECISION}({_DAY_OR_MONTH})/({_DAY_OR_MONTH})/({_YEAR}).*\z", template)
+
+
 def decision_date(note: Column) -> Column:
     """The day of the decision, if the note gives a real date."""
     # A failed parse costs an exception, so notes that cannot hold a date are not tried.

@@ -48,15 +48,20 @@ def with_membership(rows: DataFrame, organisations: DataFrame) -> DataFrame:
     return rows.join(known, "id_structure", "left").fillna({"has_organisation": False})
 
 
-def new_people(accounts: DataFrame, organisations: DataFrame, people: DataFrame) -> DataFrame:
-    """The members of a known organisation whose name nobody bears yet, as rows of ``people`` without an id."""
-    members = attach_organisation(normalise_accounts(accounts), organisations)
-    unknown = spread_join(members, people.select(*NAME).distinct(), NAME, "source_id", "anti")
-    return unknown.selectExpr(
+def member_persons(accounts: DataFrame, organisations: DataFrame) -> DataFrame:
+    """The members of a known organisation, as rows of ``people`` without an id."""
+    return attach_organisation(normalise_accounts(accounts), organisations).selectExpr(
         "source_id AS identifiant_origine", *NAME, "identite", "mail", "organisme", "false AS anonymiser"
     )
 
 
+def new_people(accounts: DataFrame, organisations: DataFrame, people: DataFrame) -> DataFrame:
+    """The ``member_persons`` whose name nobody bears yet."""
+    members = member_persons(accounts, organisations)
+    unknown = spread_join(members, people.select(*NAME).distinct(), NAME, "identifiant_origine", "anti")
+    return unknown.select(*members.columns)
+
+
 def admit_people(candidates: DataFrame, people: DataFrame, after_id: int, unique_key: Sequence[str] = ()) -> DataFrame:
     """Give ids to the candidates who clash with nobody on ``unique_key``. The lowest source id wins a clash."""
     admitted = materialise(skip_conflicts(people, candidates, unique_key, "identifiant_origine"))

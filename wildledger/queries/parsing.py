@@ -38,9 +38,9 @@ def array_functions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def regex_rewrite(spark: SparkSession, folder: str) -> DataFrame:
-    """Each validator's note, reduced to the date text that counts as its decision."""
+    """Each validator's note, rewritten as the year, month and day of its decision. One without a date stays."""
     note = F.col("decision_validation")
-    return per_sighting(spark, folder, {"note": note, "date_text": text.blank_as_null(text.decision_date_text(note))})
+    return per_sighting(spark, folder, {"note": note, "rewritten": text.rewrite_decision_date(note, "$3-$2-$1")})
 
 
 def date_functions(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,12 +58,21 @@ def null_functions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def null_aware_predicates(spark: SparkSession, folder: str) -> DataFrame:
-    """The yes-or-no questions that the import asks of a sighting. A missing value never leaves one unanswered."""
+    """The yes-or-no questions that the import asks of a sighting.
+
+    The first four always have an answer. The others are plain comparisons, which a missing value leaves null
+    unless the rest of the question settles it.
+    """
+    count, lower_bound = F.col("effectif"), F.col("effectif_min")
     answers = {
         "is_present": rules.is_present(),
         "has_positive_count": rules.is_present(from_bounds=True),
         "is_publishable": rules.is_publishable(),
         "awaits_validation": rules.awaits_validation(),
+        "is_judged": F.col("statut_validation").isin(V.ACCEPTED, V.REJECTED),
+        "note_lacks_date": ~F.col("decision_validation").like("%/%"),
+        "counted_none": count == 0,
+        "counted_below_bound": (count > 0) & (count < lower_bound),
     }
     return per_sighting(spark, folder, answers)
 

@@ -37,9 +37,8 @@ def new_people(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def distinct_people(spark: SparkSession, folder: str) -> DataFrame:
-    """The different profiles among the persons that an import would add, and how many accounts share each."""
-    profiles = new_people(spark, folder).groupBy(*people.NAME, "identite", "mail", "organisme")
-    return profiles.agg(F.count("*").alias("n_accounts"), F.min("identifiant_origine").alias("first_source_id"))
+    """Each member of a known organisation once, as a person. Namesakes stay apart, since their source ids differ."""
+    return people.member_persons(*tables(spark, folder, "src_people", "src_organisations")).distinct()
 
 
 def merge_people(spark: SparkSession, folder: str) -> DataFrame:

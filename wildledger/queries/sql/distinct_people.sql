@@ -1,3 +1,3 @@
-SELECT nom, prenom, identite, mail, organisme, count(*) AS n_accounts, min(source_id) AS first_source_id
-FROM newcomers
-GROUP BY ALL
+SELECT DISTINCT source_id AS identifiant_origine, nom, prenom, identite, mail, organisme, false AS anonymiser
+FROM accounts
+WHERE has_organisation
