@@ -122,3 +122,13 @@ def test_text_keys_with_quotes_and_repeats_are_read_once(spark, database_url):
     )
     assert bag(source.read("src_places")) == bag(places.withColumn("geometrie", F.lit("POINT")))
     assert source.read("src_places").rdd.getNumPartitions() == 3
+
+
+def test_postgresql_is_asked_for_geometries_and_times_as_text(spark):
+    # A made-up address; nothing connects to it.
+    url = "jdbc:postgresql://db.example/field"
+    places = 'SELECT "id" AS "id", "nom" AS "nom", {} AS "geometrie" FROM src_places'
+    assert Database(spark, url).statement("src_places") == places.format('ST_AsText("geometrie")')
+    assert Database(spark, url, expressions={"geometrie": "wkt"}).statement("src_places") == places.format("wkt")
+    assert Database(spark, "jdbc:derby:field").statement("src_places") == places.format('"geometrie"')
+    assert 'CAST("heure_obs" AS text) AS "heure_obs"' in Database(spark, url).statement("src_sightings")
