@@ -203,6 +203,37 @@ def test_an_incremental_import_touches_only_what_changed(spark, source, target):
     assert merge(MARCH, *edited) == after
 
 
+def test_a_merge_takes_the_ledger_id_where_the_stored_row_has_none(spark, source, tmp_path):
+    rows = [{"cle_obs": key, "jdd_id": "main", "identifiant_origine": str(key), "geom": "POINT(5 5)"} for key in (1, 2)]
+    earlier = write_folder(tmp_path / "earlier", observations=rows, id_ledger=[("main", "1", "KEPT-ID")])
+    target = Warehouse(spark, str(tmp_path / "target")).adopt(earlier)
+    import_dataset(spark, source(sighting(1), sighting(2)), target, replace(CONFIG, incremental=True, compared=["geom"]))
+    ids = {origin: row["identifiant_permanent"] for origin, row in stored(target).items()}
+    assert ids["1"] == "KEPT-ID" and re.fullmatch(UUID_V4, ids["2"])
+    assert_rows(target.read("id_ledger"), ids.items(), "identifiant_origine", "identifiant_permanent")
+    assert_rows(target.read("observations"), [(None, None)] * 2, "cd_ref", "dee_date_derniere_modification")
+
+
+@pytest.mark.parametrize("incremental", [False, True])
+def test_withheld_taxa_stay_withheld_until_the_list_is_lifted(spark, source, target, incremental):
+    config, folder = replace(CONFIG, incremental=incremental), source(sighting(1), sighting(2, cd_nom="12"))
+    maintenance.reclassify_sensitivity(
+        target, "main", frame(spark, schemas.TAXON_STATUS, [(10, "EN")]), SensitiveList(), JANUARY
+    )
+    import_dataset(spark, folder, target, config)
+    assert_rows(target.read("published"), [(None,), (12,)], "cd_ref")
+    import_dataset(spark, folder, target, replace(config, sensitive_list=SensitiveList(threats=(), protections=())))
+    assert_rows(target.read("published"), [(None,), (10,), (12,)], "cd_ref")
+
+
+def test_a_strict_import_of_a_clean_source_commits_and_keeps_its_zone_grid(spark, source, target):
+    report = import_dataset(spark, source(sighting(1), sighting(2)), target, replace(CONFIG, strict=True))
+    assert (report.n_loaded, report.n_quarantined, set(stored(target))) == (2, 0, {"1", "2"})
+    grid = target.version().folders("zone_cells")
+    maintenance.refresh_zones(target, frame(spark, schemas.ZONES, LOOKUPS["zones"]), ["main"])
+    assert target.version().folders("zone_cells") == grid and target.read("observation_zones").count() == 2
+
+
 def test_optional_rules(spark, source, target):
     config = replace(
         CONFIG,

@@ -7,9 +7,11 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, bag, frame, local_path, settings, write_folder
+from tests.support import StopsAfter, assert_rows, bag, frame, local_path, settings, write_folder
 from wildledger import ImportConfig, Publication, SensitiveList, Warehouse, schemas
 from wildledger.plans import loading, maintenance
+from wildledger.sources import warehouse
+from wildledger.sources.files import RetractableFolders
 
 CONFIG = ImportConfig("main")
 
@@ -73,6 +75,56 @@ def test_reclassifying_takes_records_out_of_everything_public(spark, warehouse_o
     assert_rows(target.read("open_data"), [(2, 12, 2021, 12345, -1, "NON"), (3, 10, None, 15000, -5000, "OUI")])
     years = {folder.name for folder in local_path(*target.version().folders("open_data")).glob("obs_year=*")}
     assert years == {"obs_year=2021", "obs_year=__HIVE_DEFAULT_PARTITION__"}
+    for table, keys in {"published": [2], "open_data": [2, 3]}.items():
+        every_file = (local_path(target.folder.path) / table).rglob("*.parquet")
+        assert sorted(key for file in every_file for key in pq.ParquetFile(file).read()["cle_obs"].to_pylist()) == keys
+
+
+def test_a_publication_of_another_application_is_reported_but_not_removed(warehouse_of, monkeypatch, caplog):
+    target = warehouse_of(observations=[{"cle_obs": 1, "sensi_niveau": "0"}])
+    maintenance.refresh_published(target, Publication())
+    (earlier,) = target.version().folders("published")
+    monkeypatch.setattr(warehouse, "_public_folders", RetractableFolders())
+    maintenance.refresh_published(target, Publication("false"))
+    assert local_path(earlier).exists() and earlier in caplog.text and target.unused_folders() == [earlier]
+
+
+def test_exported_occurrences_report_bad_ids_and_lose_what_is_withdrawn(spark, warehouse_of):
+    rows = [("a", "x", "0"), ("b", "y", "0"), ("b", None, "0"), ("b", "z", "0"), ("b", "z", "4")]
+    columns = ["cle_obs", "jdd_id", "identifiant_permanent", "sensi_niveau"]
+    target = warehouse_of(observations=[dict(zip(columns, (key, *row))) for key, row in enumerate(rows)])
+    maintenance.export_occurrences(target, frame(spark, schemas.TAXA, []), frame(spark, schemas.ZONES, []))
+    assert_rows(target.read("occurrences"), [("x",), ("y",)], "identifiant_permanent")
+    assert_rows(target.read("occurrences_left_out"), [(2, "b", "missing"), (3, "b", "shared")])
+    maintenance.withdraw_dataset(target, "a")
+    assert_rows(target.read("occurrences"), [("y",)], "identifiant_permanent")
+
+
+def test_after_compacting_a_dataset_is_read_from_its_own_files(warehouse_of):
+    ids = ["main", "Main", "a/b é=%", "", None, "long" * 100]
+    target = warehouse_of(observations=[{"cle_obs": key, "jdd_id": dataset} for key, dataset in enumerate(ids)])
+    maintenance.compact(target, "observations")
+    for key, dataset in enumerate(ids):
+        rows = target.read("observations", [dataset])
+        assert_rows(rows, [(key, dataset)], "cle_obs", "jdd_id")
+        assert set(bag(target.spark.read.parquet(*rows.inputFiles()), "jdd_id")) == {(dataset,), (ids[-1],)}
+    maintenance.withdraw_dataset(target, "main")
+    assert_rows(target.spark.read.parquet(*target.unused_folders()), [("main",)], "jdd_id")
+
+
+def test_sql_reads_the_committed_rows_by_name(spark, warehouse_of):
+    rows = [{"cle_obs": key, "jdd_id": dataset, "sensi_niveau": "0"} for key, dataset in enumerate(["it's", "b", None])]
+    target = warehouse_of(observations=rows)
+    target.name_tables("park")
+    maintenance.refresh_published(target, Publication(columns=["cle_obs"]))
+    with pytest.raises(InterruptedError):
+        maintenance.withdraw_dataset(StopsAfter("published", target), "it's")
+    assert_rows(spark.sql("SELECT * FROM park.published"), [(0,), (1,), (2,)])
+    for change, argument in [(maintenance.withdraw_dataset, "it's"), (maintenance.compact, "observations")]:
+        change(target, argument)
+        for table in ("published", "observations"):
+            assert_rows(spark.sql(f"SELECT cle_obs FROM park.{table}"), [(1,), (2,)])
+    assert spark.sql("SELECT * FROM park.observation_zones").dtypes == target.read("observation_zones").dtypes
 
 
 def test_refreshing_zones_replaces_only_the_listed_datasets(spark, warehouse_of):

@@ -97,8 +97,8 @@ def test_components_of_a_long_path_a_hub_and_loners(spark, draw):
     assert sum(len(members) for _, members in found) == 1200
 
 
-@pytest.mark.parametrize("max_crowds", [3, 100])
-def test_companions_in_overlapping_crowds(spark, draw, max_crowds):
+@pytest.mark.parametrize("busy_above", [0, 1, 100])
+def test_companions_in_overlapping_crowds(spark, draw, busy_above):
     teams = [draw.sample(range(150), size) for size in (70, 60, 12, 12, 8, 6, *[draw.randint(1, 4) for _ in range(60)])]
     teams += [[200], [201, 202], list(range(210, 220))]
     companions = defaultdict(set)
@@ -110,11 +110,19 @@ def test_companions_in_overlapping_crowds(spark, draw, max_crowds):
     expected = [
         (person, len(companions[person]), min(network), len(network)) for network in networks for person in network
     ]
-    assert_rows(contributors.observer_networks(links, crowd_above=4, max_crowds=max_crowds), expected)
+    assert_rows(contributors.observer_networks(links, crowd_above=4, busy_above=busy_above), expected)
 
 
+def test_thousands_of_crowds_are_counted_without_pairing_their_members(spark):
+    # Paired, these teams would give 135 million rows. Person -1 is in all of them.
+    seats = spark.range(1500 * 300).selectExpr("id DIV 300 AS cle_obs", "if(id % 300 = 0, -1, id) AS id_personne")
+    networks = contributors.observer_networks(seats.withColumn("role_personne", F.lit("Obs")))
+    assert_rows(networks.groupBy("n_companions", "network_id").count(), [(299, -1, 1500 * 299), (1500 * 299, -1, 1)])
+
+
+@pytest.mark.parametrize("in_memory", [30, 1000])
 @pytest.mark.parametrize("count", [True, False])
-def test_search_in_a_crowded_spot(spark, draw, count):
+def test_search_in_a_crowded_spot(spark, draw, count, in_memory):
     spots = {
         (draw.choice("abc"), round(draw.gauss(0, spread)), round(draw.gauss(0, spread)))
         for spread in (3, 60, 300) * 250
@@ -130,10 +138,8 @@ def test_search_in_a_crowded_spot(spark, draw, count):
         if near := sorted(found for found in others if found[0] <= 100**2):
             expected.append((probe, near[0][1], math.sqrt(near[0][0]), sum(weight for *_, weight in near))[: 3 + count])
     table = frame(spark, "site long, owner string, x double, y double, weight long", sites)
-    assert_rows(
-        proximity.search_within(table.withColumnRenamed("site", "probe"), table, 100, count=count, crowded_above=8),
-        expected,
-    )
+    probes = table.withColumnRenamed("site", "probe")
+    assert_rows(proximity.search_within(probes, table, 100, count=count, crowded_above=8, in_memory=in_memory), expected)
 
 
 def covers(ring, x, y) -> bool:
@@ -165,6 +171,29 @@ def test_points_in_jagged_polygons_at_any_grid_size(spark, draw, cells_across):
     assert_rows(spatial.join_covering(frame(spark, "x double, y double", lattice), grid), expected)
 
 
+def test_a_world_sized_zone_leaves_the_squares_of_the_others_alone(spark):
+    def square(x, y, side):
+        return f"POLYGON(({x} {y},{x + side} {y},{x + side} {y + side},{x} {y + side},{x} {y}))"
+
+    tiles = [(10 * x + y, square(1000 * x, 1000 * y, 1000)) for x in range(10) for y in range(10)]
+    alone, with_world = (
+        spatial.cut_into_grid(frame(spark, "zone int, wkt string", zones), "wkt")
+        for zones in (tiles, [*tiles, (-1, square(-2e7, -2e7, 4e7))])
+    )
+    assert bag(with_world.cells.where("zone >= 0")) == bag(alone.cells)
+    most_candidates = with_world.cells.groupBy("side", *spatial.CELL).count().groupBy("side").max("count")
+    assert sorted(row[1] for row in most_candidates.collect()) == [1, 4]
+    located = frame(spark, "x double, y double", [(1500, 2500), (-5, -5), (3e7, 0)])
+    assert_rows(spatial.join_covering(located, with_world), [(1500, 12), (1500, -1), (-5, -1)], "x", "zone")
+
+
+def test_lineages_take_the_nearest_rank_and_survive_loops(spark):
+    tree = [(1, 2, "ES", "a"), (2, 3, "GN", None), (3, 4, "GN", "c"), (4, 5, "FM", "d"), (5, 3, "OR", "e"), (6, 9, "GN", "f")]
+    names = frame(spark, "cd_nom long, cd_sup long, rang string, lb_nom string", tree)
+    expected = [(1, None, "d"), (2, None, "d"), (3, "c", "d"), (4, "c", "d"), (5, "c", "d"), (6, "f", None)]
+    assert_rows(taxa.lineages(names, {"genus": "GN", "family": "FM"}), expected)
+
+
 def test_shapes_against_a_zone_with_a_hole(spark):
     zone = {"zone_id": 1, "geometrie": "POLYGON((0 0,100 0,100 100,0 100,0 0),(40 40,60 40,60 60,40 60,40 40))"}
     touching = {

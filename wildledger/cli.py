@@ -37,6 +37,7 @@ ARGUMENTS = {
     "--settings": {"type": Path, "help": "JSON file with further import settings"},
     "--tables": {"required": True, "help": "folder with one NAME.parquet per table"},
     "--output": {"required": True, "help": "new folder to write Parquet files into"},
+    "--database": {"required": True, "help": "database in Spark's catalog"},
     "--list-version": {"required": True, "help": "version of the taxon list"},
     "--where": {"default": Publication.condition, "help": "SQL condition that public observations meet"},
     "--columns": {"nargs": "+", "default": Publication.columns, "help": "columns or SQL expressions to publish"},
@@ -181,6 +182,20 @@ def _open_data(job: Job):
     return maintenance.export_open_data(job.target())
 
 
+@command("occurrences", "--target", "--lookups")
+def _occurrences(job: Job):
+    """Export the open observations as self-contained records for outside portals."""
+    folder = maintenance.export_occurrences(job.target(), *map(job.lookups().read, ["taxa", "zones"]))
+    left_out = job.target().read("occurrences_left_out").groupBy("id_problem").count()
+    return {"folder": folder, "left_out": dict(left_out.collect())}
+
+
+@command("name-tables", "--target", "--database")
+def _name_tables(job: Job):
+    """Keep the target tables readable by name, as views in a database of Spark's catalog."""
+    job.target().name_tables(job.args.database)
+
+
 @command("stream-observations", *_FEED, "--dataset", "--settings", "--lookups")
 def _stream_observations(job: Job):
     """Append arriving sightings to a dataset. The lookups must include src_places."""

@@ -57,13 +57,16 @@ class ImportConfig:
         taxon_list_version: Version of the taxon list that codes are resolved against.
         strict: Fail on any faulty sighting instead of quarantining it.
         incremental: Merge into the stored dataset, keeping its keys, instead of replacing it.
+        compared: The observation columns in which a merged record must differ to count as edited. By default
+            all that follow from the source, so that a withdrawn permission to publish takes effect.
         retain_absent_ids: Keep ledger entries of vanished records, so one that returns gets its old id.
         relate_shapes: Relate lines, areas and multi-points to zones too, not only points.
         unique_person_key: Columns of ``people`` on which a new person must not clash with anyone.
         attributes: Source columns to store as parameter and value rows, with their labels.
         corrections: Which legacy rules to repair.
         publication: A new publication rule. Without one the rule in force stays, or the standard one applies.
-        sensitive_list: If given, observations of its taxa are withheld whatever the producer allows.
+        sensitive_list: If given, observations of its taxa are withheld whatever the producer allows. It
+            stays in force for the dataset until another is given; one without codes lifts it.
     """
 
     dataset_id: str
@@ -76,6 +79,7 @@ class ImportConfig:
     taxon_list_version: str = "11.0"
     strict: bool = False
     incremental: bool = False
+    compared: Sequence[str] | None = None
     retain_absent_ids: bool = False
     relate_shapes: bool = False
     unique_person_key: Sequence[str] = ()

@@ -11,7 +11,7 @@ from wildledger.functions import rules
 from wildledger.operators.harmonise import UNUSED_COLUMNS, Lookups, harmonise
 from wildledger.operators.keys import surrogate_keys
 from wildledger.operators.ledger import MODIFIED, PUBLIC_ID, REMEMBERED, TRANSFORMED, assign_public_ids
-from wildledger.operators.sightings import distinct_sightings, loadable, loadable_ids
+from wildledger.operators.sightings import distinct_sightings, loadable_ids, verified_sightings
 from wildledger.session import materialise
 
 # What an observer recorded. These pass through unchanged, so they can be compared with a load made under older rules.
@@ -63,26 +63,34 @@ def merge_observations(
     ledger: DataFrame,
     config: ImportConfig,
     after_key: int,
-    compared: Sequence[str] = ALL_FACTS,
 ) -> DataFrame:
     """The dataset ``observations`` once the source is merged in: one row per loadable sighting.
 
-    A stored row that agrees with its sighting on ``compared`` stays exactly as it is. One that differs
-    takes the source's values and the run time, but keeps its key, public id and first-import time.
-    Other sightings get keys from ``after_key + 1``, and other stored rows are dropped.
+    A stored row that agrees with its sighting on ``config.compared`` stays as it is. One that differs takes the
+    source's values and the run time, but keeps its key and first-import time. Either keeps its public id; if it
+    has none, it takes the ledger's or a fresh one. Other sightings get keys from ``after_key + 1``, and other
+    stored rows are dropped. With a sensitive list in force, the sensitivity level is always compared.
     """
+    compared = list(ALL_FACTS if config.compared is None else config.compared)
+    if unknown := set(compared) - set(ALL_FACTS):
+        raise ValueError(f"These columns cannot be compared with the source: {', '.join(sorted(unknown))}")
+    if lookups.sensitive_list:
+        compared.append("sensi_niveau")
     source_id = rules.source_id(F.col("identifiant_origine")).alias("id_obs")
-    new_ids = loadable_ids(deliveries).join(observations.select(source_id).distinct(), "id_obs", "anti")
+    ids = materialise(loadable_ids(deliveries, lookups.quarantine))
+    new_ids = ids.join(observations.select(source_id).distinct(), "id_obs", "anti")
     new_keys = surrogate_keys(materialise(new_ids), "id_obs", "cle_obs", after_key)
     matched = (
-        loadable(deliveries.drop(*UNUSED_COLUMNS))
+        verified_sightings(deliveries.drop(*UNUSED_COLUMNS))
+        .join(ids.hint("merge"), "id_obs")
         .join(new_keys, "id_obs", "left")
         .join(_first_stored(observations, source_id, schemas.OBSERVATIONS.names).hint("merge"), "id_obs", "left")
     )
     incoming = harmonise(assign_public_ids(matched, ledger, config.dataset_id, config.run_time), lookups, config)
     same = " AND ".join(["stored IS NOT NULL", *[f"{name} <=> stored.{name}" for name in compared]])
     keep_if = dict.fromkeys(schemas.OBSERVATIONS.names, "unchanged")
-    keep_if |= dict.fromkeys(["cle_obs", PUBLIC_ID, TRANSFORMED], "stored IS NOT NULL")
+    keep_if |= dict.fromkeys(["cle_obs", TRANSFORMED], "stored IS NOT NULL")
+    keep_if[PUBLIC_ID] = f"stored.{PUBLIC_ID} IS NOT NULL"
     return incoming.withColumns({"unchanged": F.expr(same), MODIFIED: F.lit(config.run_time)}).selectExpr(
         *[f"if({keep}, stored.{name}, {name}) AS {name}" for name, keep in keep_if.items()]
     )

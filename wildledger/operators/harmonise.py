@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wildledger import schemas
-from wildledger.config import ImportConfig
+from wildledger.config import ImportConfig, SensitiveList
 from wildledger.functions import rules
 from wildledger.operators.datasets import attach_dataset
 from wildledger.operators.keys import surrogate_keys
@@ -36,12 +36,17 @@ UNUSED_COLUMNS = (
 
 
 class Lookups(NamedTuple):
-    """The small tables that harmonisation consults. ``taxon_status`` is needed only with a sensitive list."""
+    """The tables that harmonisation consults.
+
+    ``taxon_status`` is needed only with a ``sensitive_list``. The deliveries' ``quarantine`` spares checking them.
+    """
 
     taxa: DataFrame
     places: DataFrame
     registry: DataFrame
+    sensitive_list: SensitiveList | None = None
     taxon_status: DataFrame | None = None
+    quarantine: DataFrame | None = None
 
 
 def lookup_place(sightings: DataFrame, places: DataFrame) -> DataFrame:
@@ -75,9 +80,9 @@ def harmonise(sightings: DataFrame, lookups: Lookups, config: ImportConfig) -> D
             "descriptif_sujet": rules.json_object(rules.subject(corrections)),
         }
     )
-    if config.sensitive_list is None:
+    if lookups.sensitive_list is None:
         return observations
-    return withhold_listed(observations, lookups.taxon_status, config.sensitive_list, config.run_time)
+    return withhold_listed(observations, lookups.taxon_status, lookups.sensitive_list, config.run_time)
 
 
 def conform_observations(
@@ -88,7 +93,7 @@ def conform_observations(
     Keys are worked out on the ids alone. The wide rows are shuffled once, by ``id_obs``, and that one
     partitioning serves to drop redeliveries, to join the keys and to join the ledger.
     """
-    keys = surrogate_keys(materialise(loadable_ids(deliveries)), "id_obs", "cle_obs", after_key)
+    keys = surrogate_keys(materialise(loadable_ids(deliveries, lookups.quarantine)), "id_obs", "cle_obs", after_key)
     keyed = verified_sightings(deliveries.drop(*UNUSED_COLUMNS)).join(keys.hint("merge"), "id_obs")
     identified = assign_public_ids(keyed, ledger, config.dataset_id, config.run_time)
     return harmonise(identified, lookups, config).selectExpr(*schemas.OBSERVATIONS.names)

@@ -4,11 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wildledger.functions import vocabulary as V
+from wildledger.operators.ledger import PUBLIC_ID
 from wildledger.operators.people import observer_links
-from wildledger.operators.spatial import points
+from wildledger.operators.skew import repeated_keys
+from wildledger.operators.spatial import commune_grid, join_covering, points
+from wildledger.operators.taxa import lineages
 
 ANONYMOUS = "ANONYME"
 
+# The ranks that an exported record names, with their codes in the taxon list.
+EXPORTED_RANKS = {"genus": "GN", "family": "FM", "kingdom": "KD"}
+
 # Labels are first joined within blocks of this many neighbouring person ids.
 _PERSON_BLOCK_BITS = 16
 
@@ -54,3 +60,30 @@ def observer_credits(observations: DataFrame, links: DataFrame, people: DataFram
         .join(lines, "cle_obs", "left")
         .selectExpr("cle_obs", "coalesce(n_observers, 0) AS n_observers", "array_join(pieces.text, ', ') AS credits")
     )
+
+
+def open_observations(observations: DataFrame) -> DataFrame:
+    """The open observations, with an ``id_problem`` if their public id is missing, or shared with any other."""
+    shared = repeated_keys(observations.dropna(subset=[PUBLIC_ID]), [PUBLIC_ID], "cle_obs")
+    problem = f"CASE WHEN {PUBLIC_ID} IS NULL THEN 'missing' WHEN group_size > 1 THEN 'shared' END AS id_problem"
+    is_open = F.col("sensi_niveau") == V.OPEN_LEVEL
+    return observations.where(is_open).join(shared, PUBLIC_ID, "left").selectExpr(*observations.columns, problem)
+
+
+def occurrences(
+    observations: DataFrame, taxa: DataFrame, zones: DataFrame, registry: DataFrame, links: DataFrame, people: DataFrame
+) -> DataFrame:
+    """Each observation as a self-contained record, with its dataset, lineage, commune and credits where known."""
+    names = taxa.join(lineages(taxa, EXPORTED_RANKS), "cd_nom").selectExpr(
+        "cd_nom AS cd_ref", "lb_nom AS taxon_name", *EXPORTED_RANKS
+    )
+    covering = join_covering(points(observations, "geom"), commune_grid(zones))
+    communes = covering.groupBy("cle_obs").agg(F.min("code").alias("commune_code"))
+    facts = ["statut_observation", "date_debut", "geom", "commune_code", "credits"]
+    return (
+        observations.join(registry.selectExpr("jdd_id", "jdd_code AS dataset_name"), "jdd_id", "left")
+        .join(names, "cd_ref", "left")
+        .join(communes, "cle_obs", "left")
+        .join(observer_credits(observations, links, people), "cle_obs")
+        .select(PUBLIC_ID, "dataset_name", "nom_cite", "taxon_name", *EXPORTED_RANKS, *facts)
+    )

@@ -66,9 +66,16 @@ def loadable(deliveries: DataFrame) -> DataFrame:
     return verified_sightings(deliveries.where(~is_faulty()))
 
 
-def loadable_ids(deliveries: DataFrame) -> DataFrame:
-    """The ids of ``loadable``, from the checked columns alone."""
-    return deliveries.where(~is_faulty()).select("id_obs").distinct()
+def faultless(deliveries: DataFrame, quarantine: DataFrame | None = None) -> DataFrame:
+    """The deliveries without a fault. Given their ``quarantine``, they are looked up there instead of checked again."""
+    if quarantine is None:
+        return deliveries.where(~is_faulty())
+    return deliveries.where("id_obs IS NOT NULL").join(quarantine.select("id_obs"), "id_obs", "anti")
+
+
+def loadable_ids(deliveries: DataFrame, quarantine: DataFrame | None = None) -> DataFrame:
+    """The ids of ``loadable``, without reading the columns that no check needs."""
+    return faultless(deliveries, quarantine).select("id_obs").distinct()
 
 
 def quarantined(deliveries: DataFrame, *columns: str) -> DataFrame:

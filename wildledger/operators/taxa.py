@@ -1,5 +1,6 @@
 """Taxon codes: accepted names, synonym chains, the taxonomic tree and conservation lists."""
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -45,10 +46,14 @@ def upgrade_taxa(observations: DataFrame, taxa: DataFrame, list_version: str) ->
     return upgraded.select(*observations.columns, "outcome")
 
 
+def listings(taxon_status: DataFrame, sensitive: SensitiveList) -> DataFrame:
+    """The statuses that put a taxon on the list."""
+    return taxon_status.where(F.col("threat").isin(*sensitive.threats) | F.col("protection").isin(*sensitive.protections))
+
+
 def listed_taxa(taxon_status: DataFrame, sensitive: SensitiveList) -> DataFrame:
     """The ``cd_ref`` of every taxon on the list, once."""
-    on_list = F.col("threat").isin(*sensitive.threats) | F.col("protection").isin(*sensitive.protections)
-    return broadcast_if_small(taxon_status.where(on_list).select("cd_ref").distinct())
+    return broadcast_if_small(listings(taxon_status, sensitive).select("cd_ref").distinct())
 
 
 def withhold_listed(
@@ -100,6 +105,21 @@ def resolve_synonym_chains(taxa: DataFrame) -> DataFrame:
     )
 
 
+def lineages(taxa: DataFrame, ranks: Mapping[str, str]) -> DataFrame:
+    """Per ``cd_nom``, a column for each name of ``ranks``: the name of the nearest taxon of that rank, itself included.
+
+    Each pass doubles how far up a taxon has looked. If one finds nothing new, nothing lies further up either,
+    so loops and unknown parents end the search like a root does.
+    """
+    own = [f"CASE WHEN rang = '{code}' THEN struct(lb_nom) END AS {name}" for name, code in ranks.items()]
+    tree, n_known = taxa.selectExpr("cd_nom", "cd_sup AS ancestor", *own), -1
+    while n_known < (n_known := sum(tree.agg(*map(F.count, ranks)).first())):
+        above = tree.select(F.col("cd_nom").alias("ancestor"), F.struct("*").alias("above"))
+        nearest = [f"coalesce({name}, above.{name}) AS {name}" for name in ranks]
+        tree = materialise(tree.join(above, "ancestor", "left").selectExpr("cd_nom", "above.ancestor", *nearest))
+    return tree.selectExpr("cd_nom", *[f"{name}.lb_nom AS {name}" for name in ranks])
+
+
 def roll_up_tree(observations: DataFrame, taxa: DataFrame) -> DataFrame:
     """Count observations (``n_total``) and observed codes (``n_taxa``) at or below each taxon.
 

@@ -4,14 +4,14 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from wildledger.config import ImportConfig
 from wildledger.operators import changes, datasets, harmonise, ledger, people, spatial
 from wildledger.operators.skew import broadcast_if_small
 from wildledger.plans import publication
-from wildledger.plans.staging import STAGED_DATASET
+from wildledger.plans.staging import N_QUARANTINED, STAGED_DATASET
 from wildledger.reports.reconciliation import holdings
 from wildledger.session import concurrently, scratch_scope
 from wildledger.sources.tables import Source, open_source
@@ -19,6 +19,9 @@ from wildledger.sources.warehouse import Run, Warehouse, open_warehouse
 
 log = logging.getLogger(__name__)
 
+# Notes that the writes of a load leave.
+N_LOADED, N_UNSUPPORTED, ZONES_DIGEST, ZONE_SIDES = "n_loaded", "n_unsupported_geometry", "zones_digest", "zone_sides"
+
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -50,14 +53,12 @@ def load(run: Run, lookups: Source, config: ImportConfig) -> LoadReport:
         raise ValueError(f"The staged sources are not those of {dataset!r}; stage them first")
     held, zones, _ = concurrently(
         run.spark,
-        lambda: _store_observations(run, lookups, config),
-        lambda: spatial.zone_grid(lookups.read("zones")),
+        lambda: store_observations(run, run, lookups, config, run.read("quarantine")),
+        lambda: stored_zone_grid(run, lookups.read("zones")),
         lambda: label_links(run),
     )
-    n_loaded, n_quarantined, n_unsupported, *_ = concurrently(
+    concurrently(
         run.spark,
-        lambda: run.read("observations", [dataset]).count(),
-        lambda: run.read("quarantine").count(),
         lambda: refresh_zone_relations(run, zones, [dataset], config.relate_shapes),
         lambda: _remember_then_publish(run, config),
         lambda: refresh_links(run, dataset, run.read("observer_bridge"), run.read("person_crosswalk")),
@@ -67,27 +68,47 @@ def load(run: Run, lookups: Source, config: ImportConfig) -> LoadReport:
     report = LoadReport(
         n_before_delete=held.n_dataset + held.n_kept,
         n_after_delete=held.n_kept,
-        n_after_load=held.n_kept + n_loaded,
-        n_loaded=n_loaded,
-        n_quarantined=n_quarantined,
-        n_unsupported_geometry=n_unsupported,
+        n_after_load=held.n_kept + run.notes[N_LOADED],
+        n_loaded=run.notes[N_LOADED],
+        n_quarantined=run.notes[N_QUARANTINED],
+        n_unsupported_geometry=run.notes[N_UNSUPPORTED],
     )
     log.info("Loaded %s: %s", dataset, report)
     return report
 
 
-def _store_observations(run: Run, lookups: Source, config: ImportConfig) -> Row:
-    """Write the dataset's observations. Returns what the table held before."""
+def store_observations(
+    run: Run, source: Source, lookups: Source, config: ImportConfig, quarantine: DataFrame | None = None
+) -> Row:
+    """Replace the dataset by the source's loadable sightings, or merge them in. Returns what the table held before."""
+    dataset = [config.dataset_id]
     held, tables = concurrently(
         run.spark,
         lambda: holdings(run.before.read("observations"), config.dataset_id).first(),
-        lambda: prepare_lookups(run, run.read("src_places"), lookups, config),
+        lambda: prepare_lookups(run, source.read("src_places"), lookups, config)._replace(quarantine=quarantine),
     )
-    store = merge_observations if config.incremental else replace_observations
-    store(run, run.read("src_sightings"), tables, config, _last_key_in_use(held, config))
+    deliveries, entries = source.read("src_sightings"), run.before.read("id_ledger", dataset)
+    after_key = _last_key_in_use(held, config)
+    if config.incremental:
+        stored = run.before.read("observations", dataset)
+        rows = changes.merge_observations(deliveries, stored, tables, entries, config, after_key)
+    else:
+        rows = harmonise.conform_observations(deliveries, tables, entries, config, after_key)
+    counts = {N_LOADED: F.count("*"), N_UNSUPPORTED: F.count(F.when(has_unsupported_geometry(config.relate_shapes), 1))}
+    run.replace_datasets("observations", dataset, rows, counts)
     return held
 
 
+def stored_zone_grid(run: Run, zones: DataFrame) -> spatial.PolygonGrid:
+    """The zones cut into squares. The warehouse keeps them, and cuts them again only when the zones have changed."""
+    areas = spatial.zone_areas(zones)
+    digest = areas.selectExpr("string(coalesce(sum(CAST(xxhash64(*) AS decimal(38))), 0))").first()[0]
+    if run.notes.get(ZONES_DIGEST) != digest:
+        measures = {ZONES_DIGEST: F.lit(digest), ZONE_SIDES: F.collect_set("side")}
+        run.replace("zone_cells", spatial.grid_cells(areas, "geometrie"), measures=measures)
+    return spatial.PolygonGrid(areas, run.read("zone_cells"), run.notes[ZONE_SIDES])
+
+
 def _last_key_in_use(held: Row, config: ImportConfig) -> int:
     """A replaced dataset gives up its keys; a merged one keeps them."""
     return (held.max_key if config.incremental else held.max_kept_key) or 0
@@ -120,32 +141,9 @@ def prepare_lookups(run: Run, places: DataFrame, lookups: Source, config: Import
         lambda: broadcast_if_small(places.select("id", "nom")),
         lambda: register_dataset(run, config),
     )
-    taxon_status = lookups.read("taxon_status") if config.sensitive_list else None
-    return harmonise.Lookups(taxa, places, run.read("datasets"), taxon_status)
-
-
-def replace_observations(
-    run: Run, deliveries: DataFrame, tables: harmonise.Lookups, config: ImportConfig, after_key: int
-) -> None:
-    """Put the loadable sightings in place of the dataset, with keys from ``after_key + 1``."""
-    dataset = [config.dataset_id]
-    rows = harmonise.conform_observations(deliveries, tables, run.before.read("id_ledger", dataset), config, after_key)
-    run.replace_datasets("observations", dataset, rows)
-
-
-def merge_observations(
-    run: Run,
-    deliveries: DataFrame,
-    tables: harmonise.Lookups,
-    config: ImportConfig,
-    after_key: int,
-    compared: Sequence[str] = changes.ALL_FACTS,
-) -> None:
-    """Insert, update and delete the dataset's rows until they agree with the source on ``compared``."""
-    dataset = [config.dataset_id]
-    stored, entries = run.before.read("observations", dataset), run.before.read("id_ledger", dataset)
-    rows = changes.merge_observations(deliveries, stored, tables, entries, config, after_key, compared)
-    run.replace_datasets("observations", dataset, rows)
+    if config.sensitive_list:
+        publication.put_in_force(run, config.dataset_id, lookups.read("taxon_status"), config.sensitive_list)
+    return harmonise.Lookups(taxa, places, run.read("datasets"), *publication.list_in_force(run, config.dataset_id))
 
 
 def refresh_ledger(run: Run, dataset: str, retain_absent: bool = False, total_order: bool = True) -> None:
@@ -162,7 +160,7 @@ def label_links(run: Run) -> None:
     """Once per warehouse, give adopted links the dataset of their observation."""
     if "jdd_id" not in run.schema("observation_people").names:
         labelled = people.with_link_dataset(run.read("observation_people"), run.before.read("observations"))
-        run.replace("observation_people", labelled)
+        run.replace_by_dataset("observation_people", labelled)
 
 
 def refresh_links(run: Run, dataset: str, bridge: DataFrame, crosswalk: DataFrame) -> None:
@@ -180,22 +178,20 @@ def drop_captured_links(run: Run, dataset: str, after_key: int) -> None:
         run.replace_datasets("observation_people", [None], unowned.join(new_keys, "cle_obs", "anti"))
 
 
+def has_unsupported_geometry(relate_shapes: bool) -> Column:
+    """Observations with a position of a kind that ``refresh_zone_relations`` skips."""
+    return spatial.has_position_other_than(["POINT", *spatial.SHAPE_KINDS] if relate_shapes else ["POINT"])
+
+
 def refresh_zone_relations(
     run: Run, zones: spatial.PolygonGrid, dataset_ids: Sequence[str], relate_shapes: bool = False
-) -> int:
-    """Replace the listed datasets' zone relations. Returns how many observations were skipped for their geometry."""
+) -> None:
+    """Replace the listed datasets' zone relations."""
     observations = run.read("observations", dataset_ids)
-    relations, kinds = spatial.zone_relations(observations, zones), ["POINT"]
+    relations = spatial.zone_relations(observations, zones)
     if relate_shapes:
-        touched = spatial.shape_zone_relations(observations, zones)
-        relations, kinds = relations.unionByName(touched.drop("kind")), [*kinds, *spatial.SHAPE_KINDS]
-    _, n_unsupported = concurrently(
-        run.spark,
-        lambda: run.replace_datasets("observation_zones", dataset_ids, relations),
-        observations.where(spatial.has_position_other_than(kinds)).count,
-    )
-    log.info("%d observations of %s have a geometry other than %s", n_unsupported, list(dataset_ids), kinds)
-    return n_unsupported
+        relations = relations.unionByName(spatial.shape_zone_relations(observations, zones).drop("kind"))
+    run.replace_datasets("observation_zones", dataset_ids, relations)
 
 
 def refresh_attributes(run: Run, dataset: str, deliveries: DataFrame, labels: Mapping[str, str]) -> None:

@@ -39,7 +39,7 @@ def upsert_ledger(target: Warehouse) -> DataFrame:
     """Merge all observations into the ledger, retaining absent records. Returns each entry with its ``action``."""
     with target.begin("upsert ledger") as run:
         merged = materialise(ledger.merge_ledger(run.read("id_ledger"), run.read("observations")))
-        run.replace("id_ledger", merged.drop("action"))
+        run.replace_by_dataset("id_ledger", merged.drop("action"))
     return merged
 
 
@@ -47,7 +47,7 @@ def upgrade_taxon_list(target: Warehouse, taxon_list: DataFrame, version: str) -
     """Move all observations to a new taxon list. Returns the ``outcome`` for each ``cle_obs``."""
     with target.begin("upgrade taxa") as run:
         upgraded = taxa.upgrade_taxa(run.read("observations"), taxon_list, version)
-        run.replace("observations", upgraded.drop("outcome"))
+        run.replace_by_dataset("observations", upgraded.drop("outcome"))
         publication.republish(run)
     return upgraded.select("cle_obs", "outcome")
 
@@ -55,8 +55,9 @@ def upgrade_taxon_list(target: Warehouse, taxon_list: DataFrame, version: str) -
 def reclassify_sensitivity(
     target: Warehouse, dataset_id: str, taxon_status: DataFrame, sensitive: SensitiveList, run_time: datetime
 ) -> None:
-    """Withhold one dataset's observations of the taxa on a sensitive list."""
+    """Withhold one dataset's observations of the taxa on a sensitive list, now and in every later load."""
     with target.begin("reclassify") as run:
+        publication.put_in_force(run, dataset_id, taxon_status, sensitive)
         marked = taxa.withhold_listed(run.read("observations", [dataset_id]), taxon_status, sensitive, run_time)
         run.replace_datasets("observations", [dataset_id], marked)
         publication.republish(run)
@@ -65,14 +66,15 @@ def reclassify_sensitivity(
 def refresh_zones(target: Warehouse, zones: DataFrame, dataset_ids: Sequence[str], relate_shapes: bool = False) -> int:
     """Relate the listed datasets to the current zones. Returns how many observations have an unsupported geometry."""
     with scratch_scope(target.spark), target.begin("relate zones") as run:
-        return loading.refresh_zone_relations(run, spatial.zone_grid(zones), dataset_ids, relate_shapes)
+        loading.refresh_zone_relations(run, loading.stored_zone_grid(run, zones), dataset_ids, relate_shapes)
+    return run.read("observations", dataset_ids).where(loading.has_unsupported_geometry(relate_shapes)).count()
 
 
 def repair_links(target: Warehouse) -> None:
     """Remove the links that a database's constraints would have refused: dangling ones and repeats."""
     with target.begin("repair links") as run:
         tables = map(run.read, ["observation_people", "observations", "people"])
-        run.replace("observation_people", people.sound_links(*tables))
+        run.replace_by_dataset("observation_people", people.sound_links(*tables))
 
 
 def consolidate_people(target: Warehouse) -> None:
@@ -88,7 +90,7 @@ def consolidate_people(target: Warehouse) -> None:
         links = people.repoint(run.read("observation_people"), "id_personne", copies)
         if "jdd_id" not in links.columns:
             links = people.with_link_dataset(links, run.read("observations"))
-        run.replace("observation_people", links)
+        run.replace_by_dataset("observation_people", links)
         run.replace("person_crosswalk", people.repoint(run.read("person_crosswalk"), "target_id", copies).distinct())
         run.replace("people", people.without_copies(run.read("people"), copies))
 
@@ -105,8 +107,17 @@ def export_open_data(target: Warehouse) -> str:
         return publication.export_open_data(run)
 
 
+def export_occurrences(target: Warehouse, taxon_list: DataFrame, zones: DataFrame) -> str:
+    """Export the open observations as self-contained records, and return their folder."""
+    with scratch_scope(target.spark), target.begin("export occurrences") as run:
+        return publication.export_occurrences(run, taxon_list, zones)
+
+
 def compact(target: Warehouse, table: str) -> None:
     """Rewrite a table as well-sized files of its current rows, after many appends or to shed replaced datasets."""
     with target.begin("compact") as run:
         rows = run.read(table)
-        run.replace(table, rows.hint("rebalance", *({"jdd_id"} & set(rows.columns))))
+        if table in schemas.DECLARED and "jdd_id" in rows.columns:
+            run.replace_by_dataset(table, rows)
+        else:
+            run.replace(table, rows.hint("rebalance"))

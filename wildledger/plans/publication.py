@@ -1,12 +1,17 @@
-"""The public face of a warehouse: the published table and the open-data files."""
+"""The public face of a warehouse: the published table, the exports, and the lists of taxa kept out of them."""
 
 from dataclasses import asdict
 
-from wildledger.config import Publication
-from wildledger.operators.release import blur_positions
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wildledger.config import Publication, SensitiveList
+from wildledger.operators import release
+from wildledger.operators.taxa import listings
 from wildledger.sources.warehouse import Run
 
 RULE_IN_FORCE = "publication"
+LISTS_IN_FORCE = "sensitive_lists"
 
 
 def publish(run: Run, rule: Publication | None = None) -> None:
@@ -17,16 +22,48 @@ def publish(run: Run, rule: Publication | None = None) -> None:
 
 
 def republish(run: Run) -> None:
-    """Recompute whatever is public already, so that a withheld or withdrawn record never lingers there."""
+    """Recompute whatever is public already, so that a withheld or withdrawn record never lingers there.
+
+    Exported occurrences need the lookup tables, so here they are only thinned; export them again to add records.
+    """
     if RULE_IN_FORCE in run.notes:
         run.replace("published", run.read("observations").transform(Publication(**run.notes[RULE_IN_FORCE])))
     if "open_data" in run.tables:
         export_open_data(run)
+    if "occurrences" in run.tables:
+        still_open = release.open_observations(run.read("observations")).where("id_problem IS NULL")
+        run.replace("occurrences", run.read("occurrences").join(still_open, "identifiant_permanent", "semi"))
+
+
+def put_in_force(run: Run, dataset_id: str, taxon_status: DataFrame, sensitive: SensitiveList) -> None:
+    """Store a sensitive list and its taxa as the ones that every later load of the dataset applies."""
+    listed = listings(taxon_status, sensitive).withColumn("jdd_id", F.lit(dataset_id))
+    run.replace_datasets("withheld_taxa", [dataset_id], listed)
+    run.note(LISTS_IN_FORCE, run.notes.get(LISTS_IN_FORCE, {}) | {dataset_id: asdict(sensitive)})
+
+
+def list_in_force(run: Run, dataset_id: str) -> tuple[SensitiveList, DataFrame] | tuple[None, None]:
+    """The dataset's sensitive list and the statuses of its taxa, if it has one."""
+    stored = run.notes.get(LISTS_IN_FORCE, {}).get(dataset_id)
+    return (SensitiveList(**stored), run.read("withheld_taxa", [dataset_id])) if stored else (None, None)
 
 
 def export_open_data(run: Run) -> str:
     """Write the open-data files, one folder per year, in place of the last export. Returns their location."""
     # Rebalancing gives each year few files, yet splits a year that is too large for one task.
-    rows = blur_positions(run.read("observations")).hint("rebalance", "obs_year")
+    rows = release.blur_positions(run.read("observations")).hint("rebalance", "obs_year")
     run.replace("open_data", rows, partition_by=["obs_year"])
     return run.folders("open_data")[0]
+
+
+def export_occurrences(run: Run, taxa: DataFrame, zones: DataFrame) -> str:
+    """Write the records for outside portals in place of the last export, and return their location.
+
+    Open observations whose public id is missing or shared are listed in ``occurrences_left_out`` instead.
+    """
+    observations = release.open_observations(run.read("observations"))
+    left_out = observations.where("id_problem IS NOT NULL")
+    run.replace("occurrences_left_out", left_out.select("cle_obs", "jdd_id", "id_problem"))
+    stored = map(run.read, ["datasets", "observation_people", "people"])
+    run.replace("occurrences", release.occurrences(observations.where("id_problem IS NULL"), taxa, zones, *stored))
+    return run.folders("occurrences")[0]

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Row, SparkSession
+from pyspark.sql import functions as F
 
 from wildledger import schemas
 from wildledger.config import ImportConfig
@@ -14,6 +15,7 @@ from wildledger.sources.tables import Source, open_source
 from wildledger.sources.warehouse import Run, Warehouse, open_warehouse
 
 STAGED_DATASET = "staged_dataset"
+N_QUARANTINED = "n_quarantined"
 FAULTS_NAMED = 20
 
 
@@ -52,10 +54,15 @@ def stage(run: Run, config: ImportConfig) -> None:
     deliveries = run.read("src_sightings")
 
     def quarantine_faults() -> None:
-        run.replace("quarantine", sightings.quarantined(deliveries))
+        run.replace("quarantine", sightings.quarantined(deliveries), measures={N_QUARANTINED: F.count("*")})
 
     def list_observers() -> None:
-        run.replace("observer_bridge", sightings.explode_observers(deliveries.where(~sightings.is_faulty())))
+        faultless = sightings.faultless(deliveries, run.read("quarantine"))
+        run.replace("observer_bridge", sightings.explode_observers(faultless))
+
+    def sort_sightings() -> None:
+        quarantine_faults()
+        list_observers()
 
     def reconcile_people() -> None:
         merge_people(run, source=run, unique_key=config.unique_person_key)
@@ -66,7 +73,7 @@ def stage(run: Run, config: ImportConfig) -> None:
         _refuse_faults(run)
         concurrently(run.spark, reconcile_people, list_observers)
     else:
-        concurrently(run.spark, reconcile_people, list_observers, quarantine_faults)
+        concurrently(run.spark, reconcile_people, sort_sightings)
     run.note(STAGED_DATASET, config.dataset_id)
 
 
@@ -87,6 +94,6 @@ def rebuild_crosswalk(run: Run, source: Source) -> None:
 
 def _refuse_faults(run: Run) -> None:
     quarantine = run.read("quarantine")
-    if n_faulty := quarantine.count():
+    if n_faulty := run.notes[N_QUARANTINED]:
         first_faults = sightings.fault_report(quarantine).drop("bad_value").orderBy("id_obs").take(FAULTS_NAMED)
         raise FaultySightings(n_faulty, first_faults, *run.folders("quarantine"))

@@ -1,19 +1,22 @@
 """Whole import jobs, run on a trial warehouse. Each result is read back from the tables that the job wrote."""
 
+import uuid
 from contextlib import suppress
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wildledger.config import Publication, SensitiveList
 from wildledger.operators import changes, harmonise, people, sightings
 from wildledger.operators.keys import max_key
 from wildledger.operators.ledger import ENTRY_KEY, MODIFIED, PUBLIC_ID, TRANSFORMED
+from wildledger.operators.taxa import listed_taxa
 from wildledger.plans import loading, maintenance, staging
 from wildledger.plans.importing import import_dataset, resume_import
 from wildledger.queries.common import CONFIG, DATASET, table, tables, trial_warehouse
-from wildledger.reports import reconciliation
-from wildledger.session import concurrently
+from wildledger.reports import audits, reconciliation
+from wildledger.session import concurrently, materialise
 from wildledger.sources.tables import ParquetTables
 from wildledger.sources.versions import Version, in_datasets
 from wildledger.sources.warehouse import Warehouse
@@ -169,21 +172,56 @@ def detect_source_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def incremental_import(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the source into the stored dataset by its field facts, and show what happened to each row."""
-    deliveries, places = tables(spark, folder, "src_sightings", "src_places")
+    source, config = ParquetTables(spark, folder), replace(CONFIG, incremental=True, compared=changes.FIELD_FACTS)
     with trial_warehouse(spark, folder, "observations", "datasets", "id_ledger").begin("merge") as run:
-        lookups = loading.prepare_lookups(run, places, ParquetTables(spark, folder), CONFIG)
-        after_key = max_key(run.read("observations"), "cle_obs") or 0
-        loading.merge_observations(run, deliveries, lookups, CONFIG, after_key, changes.FIELD_FACTS)
+        loading.store_observations(run, source, source, config)
+        loading.refresh_ledger(run, DATASET, total_order=False)
     facts = f"struct({', '.join(changes.FIELD_FACTS)})"
     stored = run.before.read("observations", [DATASET])
     earlier = stored.selectExpr("cle_obs", "cle_obs AS kept_key", f"{facts} AS earlier")
     action = f"""CASE WHEN kept_key IS NULL THEN 'inserted' WHEN earlier = {facts} THEN 'unchanged'
                       ELSE 'updated' END AS action"""
-    shown = ["nom_cite", "date_debut", "date_fin", "commentaire", "geom", MODIFIED]
+    shown = ["nom_cite", "date_debut", "date_fin", "commentaire", "geom", MODIFIED, PUBLIC_ID]
     merged = run.read("observations", [DATASET]).join(earlier, "cle_obs", "left")
     return merged.selectExpr(ORIGIN, "cle_obs", "kept_key", action, *shown)
 
 
+def read_target_by_name(spark: SparkSession, folder: str) -> DataFrame:
+    """Give the tables names, and count their rows and ids in plain SQL before and after an import."""
+    target, database = trial_warehouse(spark, folder, *SHARED_TABLES), f"trial_{uuid.uuid4().hex}"
+    maintenance.refresh_published(target, Publication())
+    target.name_tables(database)
+    ids = dict.fromkeys(["observations", "id_ledger", "published"], PUBLIC_ID)
+    ids |= {"people": "id_personne", "datasets": "jdd_id"}
+    census = " UNION ALL ".join(
+        f"""SELECT :moment AS moment, '{name}' AS table_name, count(*) AS n_rows, count(DISTINCT {key}) AS n_ids
+            FROM {database}.{name}"""
+        for name, key in ids.items()
+    )
+    before = materialise(spark.sql(census, {"moment": "before"}))
+    import_dataset(spark, folder, target, CONFIG)
+    after = materialise(spark.sql(census, {"moment": "after"}))
+    spark.sql(f"DROP DATABASE {database} CASCADE")
+    return before.union(after)
+
+
+def withhold_listed_taxa(spark: SparkSession, folder: str) -> DataFrame:
+    """Put the sensitive list in force, then import without naming it, and count each taxon's records both times."""
+    target, taxon_status = trial_warehouse(spark, folder, *SHARED_TABLES), table(spark, folder, "taxon_status")
+
+    def census(moment: str) -> DataFrame:
+        counts = audits.withholding(
+            target.read("observations"), target.read("published"), listed_taxa(taxon_status, SensitiveList()), DATASET
+        )
+        return counts.select(F.lit(moment).alias("moment"), "*")
+
+    maintenance.refresh_published(target, Publication())
+    maintenance.reclassify_sensitivity(target, DATASET, taxon_status, SensitiveList(), CONFIG.run_time)
+    listed = materialise(census("listed"))
+    import_dataset(spark, folder, target, CONFIG)
+    return listed.union(census("imported"))
+
+
 def load_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Account for every delivered row, and predict the size of the target after the load."""
     return reconciliation.load_counts(*tables(spark, folder, "src_sightings", "observations"), DATASET)

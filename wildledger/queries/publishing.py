@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wildledger.config import Publication, SensitiveList
 from wildledger.plans import maintenance
-from wildledger.queries.common import CONFIG, DATASET, table, trial_warehouse
+from wildledger.queries.common import CONFIG, DATASET, table, tables, trial_warehouse
 from wildledger.reports import audits
 
 
@@ -40,3 +40,10 @@ def publish_blurred(spark: SparkSession, folder: str) -> DataFrame:
     target = trial_warehouse(spark, folder, "observations")
     maintenance.export_open_data(target)
     return target.read("open_data")
+
+
+def export_occurrences(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the open observations as self-contained records for outside portals, and read them back."""
+    target = trial_warehouse(spark, folder, "observations", "datasets", "observation_people", "people")
+    maintenance.export_occurrences(target, *tables(spark, folder, "taxa", "zones"))
+    return target.read("occurrences")

@@ -103,3 +103,16 @@ def count_subject_codes(observations: DataFrame) -> DataFrame:
         .groupBy("jdd_id", "attribute", "code")
         .agg(F.sum("count").alias("n_observations"))
     )
+
+
+def withholding(observations: DataFrame, published: DataFrame, listed: DataFrame, dataset_id: str) -> DataFrame:
+    """Per taxon: whether it is ``listed``, its observations in one dataset, those withheld, and its published rows."""
+    in_dataset = F.col("jdd_id") == dataset_id
+    withheld = in_dataset & (F.col("sensi_niveau") == V.WITHHELD_LEVEL)
+    marks = observations.select("cd_ref", in_dataset.alias("n_main"), withheld.alias("n_withheld")).unionByName(
+        published.selectExpr("cd_ref", "true AS n_published"), allowMissingColumns=True
+    )
+    counted = marks.columns[1:]
+    totals = marks.groupBy("cd_ref").agg(*[F.count_if(name).alias(name) for name in counted])
+    flagged = totals.join(listed.withColumn("is_listed", F.lit(True)), "cd_ref", "left").fillna({"is_listed": False})
+    return flagged.select("cd_ref", "is_listed", *counted)

@@ -212,11 +212,18 @@ STREAM_TABLES = {
     ),
     "threatened_alerts": _schema(id_obs=LONG, alert=TEXT, cd_ref=LONG, code_insee=TEXT),
     "first_records": _schema(code_insee=TEXT, cd_ref=LONG, first_date=DATE, first_id_obs=LONG, last_date=DATE),
-    "observer_days": _schema(source_id=LONG, day=DATE, count=LONG),
+    "counted_sightings": _schema(id_obs=LONG),
+    "campaign_sightings": _schema(id_obs=LONG),
+    "observer_days": _schema(source_id=LONG, day=DATE),
     "observer_campaigns": _schema(source_id=LONG, first_date=DATE, last_date=DATE, n_days=LONG, n_sightings=LONG),
 }
 
-DECLARED = SOURCE_TABLES | LOOKUP_TABLES | STAGING_TABLES | TARGET_TABLES | STREAM_TABLES
+# The listings that made each dataset's taxa sensitive, kept so that later imports withhold them too.
+RULE_TABLES = {"withheld_taxa": T.StructType([*TAXON_STATUS, T.StructField("jdd_id", TEXT)])}
+
+DECLARED = SOURCE_TABLES | LOOKUP_TABLES | STAGING_TABLES | TARGET_TABLES | STREAM_TABLES | RULE_TABLES
+
+PUBLIC_TABLES = ("published", "open_data", "occurrences")
 
 # Columns that a target filled by other tools may lack. The first job that needs one adds it.
 ADDED_COLUMNS = {"people": {"identifiant_origine"}, "observation_people": {"jdd_id"}}

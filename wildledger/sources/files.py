@@ -92,3 +92,21 @@ class TemporaryFolder:
     def remove(self) -> None:
         self._system.delete(self._made, True)
         self._system.cancelDeleteOnExit(self._made)
+
+
+class RetractableFolders:
+    """Folders that this application made under new random names, and may therefore take back. It removes no others."""
+
+    def __init__(self):
+        self._made = {}
+
+    def make(self, parent: Folder, prefix: str) -> str:
+        """The name in ``parent`` of a folder to write into."""
+        name = f"{prefix}{uuid.uuid4().hex}"
+        self._made[f"{parent.path}/{name}"] = parent._system, parent._at(name)
+        return name
+
+    def retract(self, location: str) -> bool:
+        """Remove the folder if it is one of those, and tell whether it was."""
+        system, made = self._made.pop(location, (None, None))
+        return made is not None and system.delete(made, True)

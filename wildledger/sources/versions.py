@@ -31,12 +31,16 @@ class Part:
         path: Relative to the warehouse, unless the folder was ``adopted`` from elsewhere.
         only: The datasets that it was written for, or None if it may hold any.
         without: The datasets that have been replaced or deleted since.
+        bucket: The one bucket that its rows belong to, in a table that a stream keeps, or None if any.
+        lacks: The columns that were added to the table after it was written.
     """
 
     path: str
     only: DatasetIds | None = None
     without: DatasetIds = ()
     adopted: bool = False
+    bucket: int | None = None
+    lacks: Sequence[str] = ()
 
     def location(self, root: str) -> str:
         return self.path if self.adopted else f"{root}/{self.path}"
@@ -44,6 +48,9 @@ class Part:
     def may_hold(self, dataset: str | None) -> bool:
         return dataset not in self.without and (self.only is None or dataset in self.only)
 
+    def in_buckets(self, buckets: Collection[int] | None) -> bool:
+        return buckets is None or self.bucket is None or self.bucket in buckets
+
 
 def parts_without(parts: Sequence[Part], datasets: DatasetIds) -> list[Part]:
     """The parts with those datasets' rows masked, leaving out any of which nothing else remains."""
@@ -93,13 +100,16 @@ class Version:
         """Where the table's files lie."""
         return [part.location(self.root) for part in self.parts(table)]
 
-    def read(self, table: str, datasets: DatasetIds | None = None) -> DataFrame:
-        """The table, or the listed datasets' rows. A declared table that was never written is empty."""
+    def read(self, table: str, datasets: DatasetIds | None = None, buckets: Collection[int] | None = None) -> DataFrame:
+        """The table, or the listed datasets' rows. A declared table that was never written is empty.
+
+        Naming ``buckets`` skips the folders of all others, but does not filter those that mix buckets.
+        """
         schema = self.schema(table)
         # An adopted folder is scanned apart, since it may have a partition layout of its own.
         scans = defaultdict(list)
         for part in self.parts(table):
-            if datasets is None or any(map(part.may_hold, datasets)):
+            if part.in_buckets(buckets) and (datasets is None or any(map(part.may_hold, datasets))):
                 scans[part.adopted, tuple(part.without)].append(part.location(self.root))
         pieces = []
         for (_, masked), folders in scans.items():
@@ -107,3 +117,26 @@ class Version:
             pieces.append(piece.where(~in_datasets(masked)) if masked else piece)
         rows = reduce(DataFrame.union, pieces) if pieces else empty_table(self.spark, schema)
         return rows if datasets is None else rows.where(in_datasets(datasets))
+
+    def statement(self, table: str) -> str:
+        """A Spark SQL query for the table's rows, which needs nothing but the files."""
+
+        def select(absent: Collection[str]) -> str:
+            values = [(column, "NULL" if column.name in absent else _quoted(column.name)) for column in self.schema(table)]
+            return ", ".join(f"CAST({value} AS {c.dataType.simpleString()}) AS {_quoted(c.name)}" for c, value in values)
+
+        scans = defaultdict(list)
+        for part in self.parts(table):
+            scans[part.adopted, tuple(part.without), tuple(part.lacks)].append(part)
+        pieces = []
+        for (_, masked, absent), parts in scans.items():
+            pattern = f"{self.root}/{{{','.join(part.path for part in parts)}}}"
+            folders = _quoted(pattern if len(parts) > 1 else parts[0].location(self.root))
+            ids = ["NULL" if dataset is None else f"string(X'{dataset.encode().hex()}')" for dataset in masked]
+            shown = " AND ".join(["true", *[f"jdd_id IS DISTINCT FROM {dataset}" for dataset in ids]])
+            pieces.append(f"SELECT {select(absent)} FROM parquet.{folders} WHERE {shown}")
+        return " UNION ALL ".join(pieces) or f"SELECT {select(self.schema(table).names)} WHERE false"
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"

@@ -3,8 +3,11 @@
 Jobs write, then publish. Spark writes every result to a new folder, ``<root>/<table>/<random name>``, and
 a small numbered file in ``<root>/_versions`` says which folders make up each table. Creating the next such
 file is the only step that readers can see, so a failed job changes nothing, a table can be rebuilt from
-itself, and replacing one dataset never rewrites another. No data is moved, overwritten or deleted here.
-One job writes at a time; a run that another has overtaken is refused.
+itself, and replacing one dataset never rewrites another. One job writes at a time; a run that another has
+overtaken is refused.
+
+No data is moved or overwritten. The only thing ever deleted is a superseded folder of a public table, and
+only by the application that wrote it. ``Warehouse.unused_folders`` lists the rest for a retention job.
 """
 
 from __future__ import annotations
@@ -13,22 +16,31 @@ import logging
 import re
 import threading
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from wildledger import schemas
 from wildledger.session import concurrently
-from wildledger.sources.files import Folder, NumberedFiles
+from wildledger.sources.files import Folder, NumberedFiles, RetractableFolders
 from wildledger.sources.tables import as_declared, check_schema, conform_schema
 from wildledger.sources.versions import DatasetIds, Part, Table, Version, in_datasets, parts_without
 
 log = logging.getLogger(__name__)
 
-_WRITTEN_FOLDER = re.compile(r"\w+/(?P<version>[0-9]+)-[0-9a-f]{32}")
+SQL_DATABASE = "sql_database"
+
+_WRITTEN_FOLDER = re.compile(r"\w+/(?P<version>[0-9]+)-[0-9a-f]{32}(/part=\w+)?")
+_LONGEST_ID_IN_FOLDER_NAME = 100
+
+_public_folders = RetractableFolders()
+
+# Aggregates over the rows of a write, by the name of the note that receives each.
+Measures = Mapping[str, Column]
 
 
 class ConcurrentRun(RuntimeError):
@@ -84,12 +96,24 @@ class Warehouse:
         """Folders that neither the last versions nor a pending run need, for a retention job to remove."""
         if keep_versions < 1:
             raise ValueError("The latest version must be kept")
-        latest = self.versions.last()
+        root, latest = self.folder.path, self.versions.last()
         kept = [self.version(number) for number in range(max(latest - keep_versions, 0) + 1, latest + 1)]
         used = {path for version in kept for table in version.tables for path in version.folders(table)}
-        written = filter(None, map(_WRITTEN_FOLDER.fullmatch, self.folder.matching("[^_]*/*")))
-        settled = [f"{self.folder.path}/{name[0]}" for name in written if int(name["version"]) <= latest]
-        return [path for path in settled if path not in used]
+        split = {path.rpartition("/part=")[0] for path in used}
+        names = self.folder.matching("[^_]*/*")
+        names += [n for n in self.folder.matching("[^_]*/*/part=*") if f"{root}/{n.rpartition('/')[0]}" in split]
+        written = filter(None, map(_WRITTEN_FOLDER.fullmatch, names))
+        return sorted({f"{root}/{name[0]}" for name in written if int(name["version"]) <= latest} - used - split)
+
+    def name_tables(self, database: str) -> None:
+        """Let plain SQL read the target tables and the publication as views in ``database``, from now on.
+
+        Every later commit points the views at the new rows, in the catalog of the session that commits.
+        """
+        if not re.fullmatch(r"\w+", database, re.ASCII):
+            raise ValueError(f"A database name has only letters, digits and underscores: {database!r}")
+        with self.begin("name tables") as run:
+            run.note(SQL_DATABASE, database)
 
     def table_written(self, table: str) -> None:
         """Called after each write of a run, before its commit. Override it to follow or stop a run."""
@@ -125,20 +149,60 @@ class Run(Version):
         if error is None:
             self.commit()
 
-    def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+    def replace(
+        self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), measures: Measures | None = None
+    ) -> None:
         """Make ``rows`` the whole table, under its declared schema if it has one."""
         rows = as_declared(rows, table) if table in schemas.DECLARED else rows
-        self._add_part(f"replace {table}", table, rows, lambda earlier: [], partition_by=partition_by)
+        write = partial(self._write_whole, table, None, partition_by)
+        self._add_parts(f"replace {table}", table, rows, write, lambda earlier: [], measures)
+
+    def replace_by_dataset(self, table: str, rows: DataFrame) -> None:
+        """Like ``replace``, with a folder per dataset, so that each can be read and replaced without the others."""
 
-    def append(self, table: str, rows: DataFrame, datasets: DatasetIds | None = None) -> None:
-        """Add rows. Naming the ``datasets`` that they belong to lets readers of other datasets skip them."""
-        rows = self._fitted(table, rows, datasets)
-        self._add_part(f"append to {table}", table, rows, lambda earlier: earlier, datasets)
+        def write(rows: DataFrame) -> list[Part]:
+            label = F.expr(f"""CASE WHEN jdd_id IS NULL THEN 'none'
+                WHEN octet_length(jdd_id) > {_LONGEST_ID_IN_FOLDER_NAME} THEN 'any' ELSE concat('x', hex(jdd_id)) END""")
+            unnamed = {"none": [None], "any": None}
+            return [
+                Part(path, unnamed[name] if name in unnamed else [bytes.fromhex(name[1:]).decode()])
+                for name, path in self._write_split(table, rows, label).items()
+            ]
+
+        self._add_parts(f"replace {table}", table, as_declared(rows, table), write, lambda earlier: [])
+
+    def append(
+        self,
+        table: str,
+        rows: DataFrame,
+        datasets: DatasetIds | None = None,
+        bucket: Column | None = None,
+        measures: Measures | None = None,
+    ) -> None:
+        """Add rows. Naming their ``datasets``, or giving each a ``bucket`` number, lets other readers skip them."""
+        write = partial(self._write_buckets, table, datasets, bucket)
+        self._add_parts(f"append to {table}", table, self._fitted(table, rows, datasets), write, list, measures)
 
-    def replace_datasets(self, table: str, datasets: DatasetIds, rows: DataFrame) -> None:
+    def replace_datasets(
+        self, table: str, datasets: DatasetIds, rows: DataFrame, measures: Measures | None = None
+    ) -> None:
         """Put ``rows``, which must belong to ``datasets``, in place of those datasets. No rows empties them."""
         rows, step = self._fitted(table, rows, datasets), f"replace {list(datasets)} in {table}"
-        self._add_part(step, table, rows, lambda earlier: parts_without(earlier, datasets), datasets)
+        write = partial(self._write_whole, table, datasets, ())
+        self._add_parts(step, table, rows, write, lambda earlier: parts_without(earlier, datasets), measures)
+
+    def replace_buckets(
+        self, table: str, buckets: Collection[int], rows: DataFrame, bucket: Column, datasets: DatasetIds | None = None
+    ) -> None:
+        """Put ``rows``, stored by their ``bucket``, in place of all that ``read(table, datasets, buckets)`` gives."""
+
+        def kept_of(earlier: Sequence[Part]) -> list[Part]:
+            touched = [part for part in earlier if part.in_buckets(buckets)]
+            others = [part for part in earlier if not part.in_buckets(buckets)]
+            return others if datasets is None else [*parts_without(touched, datasets), *others]
+
+        write = partial(self._write_buckets, table, datasets, bucket)
+        self._add_parts(f"revise {table}", table, self._fitted(table, rows, datasets), write, kept_of)
 
     def delete_datasets(self, table: str, datasets: DatasetIds) -> None:
         """Take the listed datasets' rows out of the table."""
@@ -149,7 +213,8 @@ class Run(Version):
         """Widen the table without rewriting it; rows stored earlier read null."""
         with self._lock:
             if column.name not in self.schema(table).names:
-                self.tables[table] = Table(StructType([*self.schema(table), column]), self.parts(table))
+                parts = [replace(part, lacks=[*part.lacks, column.name]) for part in self.parts(table)]
+                self.tables[table] = Table(StructType([*self.schema(table), column]), parts)
 
     def adopt(self, table: str, path: str) -> None:
         """Make existing Parquet files the table. They never change, and are copied only if a type must be widened."""
@@ -186,6 +251,17 @@ class Run(Version):
             self.warehouse.versions.create(self.number, self.state() | {"job": self.job})
         except FileExistsError as clash:
             raise ConcurrentRun(f"Another job wrote version {self.number}; run {self.job} again") from clash
+        if SQL_DATABASE in self.notes:
+            self._point_views(self.notes[SQL_DATABASE])
+        for table in schemas.PUBLIC_TABLES:
+            for folder in set(self.before.folders(table)) - set(self.folders(table)):
+                if not _public_folders.retract(folder):
+                    log.warning("%s is superseded and may hold records that are now withheld; remove it", folder)
+
+    def _point_views(self, database: str) -> None:
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION :place", {"place": f"{self.root}/_catalog"})
+        for table in [*schemas.TARGET_TABLES, *({"published"} & set(self.tables))]:
+            self.spark.sql(f"CREATE OR REPLACE VIEW `{database}`.{table} AS {self.statement(table)}")
 
     def _fitted(self, table: str, rows: DataFrame, datasets: DatasetIds | None) -> DataFrame:
         """``rows`` in the table's present schema. Writing them fails if one is not of ``datasets``."""
@@ -195,27 +271,51 @@ class Run(Version):
         stray = F.raise_error(f"Rows of other datasets than {list(datasets)} were offered to {table}")
         return rows.withColumn("jdd_id", F.when(in_datasets(datasets), F.col("jdd_id")).otherwise(stray))
 
-    def _add_part(
+    def _add_parts(
         self,
         step: str,
         table: str,
         rows: DataFrame,
+        write: Callable[[DataFrame], list[Part]],
         kept_of: Callable[[Sequence[Part]], Sequence[Part]],
-        datasets: DatasetIds | None = None,
-        partition_by: Sequence[str] = (),
+        measures: Measures | None = None,
     ) -> None:
         if step in self._done_before_stop:
             self._done_before_stop.remove(step)
             return
-        part = Part(self._write_files(table, rows, partition_by), None if datasets is None else list(datasets))
+        observation = Observation()
+        aggregates = [value.alias(name) for name, value in (measures or {}).items()]
+        parts = write(rows.observe(observation, *aggregates) if aggregates else rows)
+        measured = observation.get if aggregates else {}
         with self._lock:
-            self.tables[table] = Table(rows.schema.toNullable(), [*kept_of(self.parts(table)), part])
+            self.tables[table] = Table(rows.schema.toNullable(), [*kept_of(self.parts(table)), *parts])
+            self.notes |= measured
             self._steps.append(step)
             self._save_progress()
         self.warehouse.table_written(table)
 
+    def _write_whole(
+        self, table: str, datasets: DatasetIds | None, partition_by: Sequence[str], rows: DataFrame
+    ) -> list[Part]:
+        return [Part(self._write_files(table, rows, partition_by), None if datasets is None else list(datasets))]
+
+    def _write_buckets(
+        self, table: str, datasets: DatasetIds | None, bucket: Column | None, rows: DataFrame
+    ) -> list[Part]:
+        if bucket is None:
+            return self._write_whole(table, datasets, (), rows)
+        only = None if datasets is None else list(datasets)
+        return [Part(path, only, bucket=int(name)) for name, path in self._write_split(table, rows, bucket).items()]
+
+    def _write_split(self, table: str, rows: DataFrame, label: Column) -> dict[str, str]:
+        """Write a subfolder per label. Rebalancing gives each few files, yet splits one that is too large for a task."""
+        path = self._write_files(table, rows.withColumn("part", label).hint("rebalance", "part"), ["part"])
+        return {name.rpartition("=")[2]: name for name in self.warehouse.folder.matching(f"{path}/part=*")}
+
     def _write_files(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        path = f"{table}/{self.number}-{uuid.uuid4().hex}"
+        prefix = f"{table}/{self.number}-"
+        is_public = table in schemas.PUBLIC_TABLES
+        path = _public_folders.make(self.warehouse.folder, prefix) if is_public else prefix + uuid.uuid4().hex
         rows.write.parquet(f"{self.root}/{path}", partitionBy=list(partition_by) or None)
         return path
 
