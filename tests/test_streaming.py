@@ -1,7 +1,7 @@
 """Streams end with what SQL gives for all rows at once, whatever the order, the batches and the crashes."""
 
 import random
-from datetime import date
+from datetime import UTC, date, datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,6 +14,7 @@ from tests.support import (
     assert_rows,
     assert_same_table,
     bag,
+    frame,
     local_path,
     run_sql,
     write_folder,
@@ -127,6 +128,42 @@ def test_a_running_stream_joins_two_campaigns_when_the_day_between_arrives(feed,
     assert_rows(target.read(monitors.CAMPAIGNS), [(7, date(2010, 1, 1), date(2010, 1, 7), 3, 3)])
 
 
+def test_a_streamed_sighting_inherits_no_dangling_link_and_is_stamped_by_the_clock(spark, tmp_path, feed, target):
+    given = ParquetTables(spark, write_folder(tmp_path / "given", observation_people=[(1, 50, "Obs"), (2, 50, "Obs")]))
+    noon = datetime(2030, 1, 1, 12, tzinfo=UTC)
+
+    def stream(id_obs):
+        deliver(feed, str(id_obs), [{"id_obs": id_obs}])
+        ingest.stream_observations(feed, target, given, ImportConfig("main"), lambda: noon).awaitTermination()
+
+    target.adopt(given.folder, ["observation_people"])
+    stream(10)
+    stream(11)
+    with target.begin("another job") as run:
+        run.append("observation_people", frame(spark, schemas.LINKS, [(5, 50, "Obs")]))
+    stream(12)
+    assert_rows(target.read("observations"), [(3, noon), (4, noon), (6, noon)], "cle_obs", "dee_date_transformation")
+
+
+@pytest.mark.parametrize("query", [*sorted(MONITORS.keys() - {"stream_threatened_alerts"}), "stream_id_ledger"])
+def test_a_one_row_batch_rewrites_one_bucket(spark, tmp_path, feed, target, query):
+    def sighting(id_obs, year):
+        place = {"date_obs": date(year, 1, 1), "code_insee": str(year)}
+        return {"id_obs": id_obs, "cd_nom": "-1", "effectif": 1, "observateur": "7"} | place
+
+    unminted = [("main", "1", None), ("main", "2", None)]
+    given = ParquetTables(spark, write_folder(tmp_path / "given", id_ledger=unminted))
+    table, stream, lookups, options = MONITORS.get(query, ("id_ledger", ingest.stream_ledger, [], ["main"]))
+    target.adopt(given.folder, ["id_ledger"])
+    folders = []
+    for name, rows in {"many": [sighting(2 + (n << 20), 2005 + n) for n in range(8)], "one": [sighting(1, 2005)]}.items():
+        deliver(feed, name, rows)
+        stream(feed, target, *map(given.read, lookups), *options).awaitTermination()
+        folders.append(set(target.version().folders(table)))
+    before, after = folders
+    assert len(before) > 4 and len(before - after) == len(after - before) == 1
+
+
 def test_streams_can_share_a_warehouse(given, feed, target):
     deliver(feed, "all", TABLES["src_sightings"])
     streams = [ingest.stream_ledger(feed, target, dataset) for dataset in ("a", "b", "c")]

@@ -5,17 +5,15 @@ none would be both useful and right.
 """
 
 import threading
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wildledger import schemas
 from wildledger.session import materialise, scratch_scope
-from wildledger.sources.versions import DatasetIds
 from wildledger.sources.warehouse import ConcurrentRun, Run, Warehouse
 
 # State that no watermark expires belongs on disk, and only its changes are worth uploading after each batch.
@@ -27,7 +25,6 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-_READER_SLICES = 256
 _starting = threading.Lock()
 
 
@@ -52,16 +49,6 @@ class Feed:
         return reader.option("maxFileAge", "36500d").parquet(self.path)
 
 
-def drop_redeliveries(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Let each ``key`` through once, whenever its copies come.
-
-    Streaming deduplication has no partial step, so copies are first thinned per reading task. A flood of
-    one record is thus absorbed by many tasks instead of one.
-    """
-    thinned = rows.withColumn("_reader", F.spark_partition_id() % _READER_SLICES).dropDuplicates([*key, "_reader"])
-    return thinned.drop("_reader").dropDuplicates(list(key))
-
-
 def start(
     rows: DataFrame,
     feed: Feed,
@@ -103,19 +90,3 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     finally:
         for setting in left_open:
             spark.conf.unset(setting)
-
-
-def upsert(run: Run, table: str, rows: DataFrame, key: Sequence[str], datasets: DatasetIds | None = None) -> None:
-    """Store ``rows`` in place of those with the same ``key``, in which nulls are equal.
-
-    If all keys are new this is an append. Otherwise the table is rewritten, or only the ``datasets`` named.
-    """
-    stored = run.read(table, datasets).withColumn("_key", F.struct(*key))
-    keys = rows.select(F.struct(*key).alias("_key"))
-    merged = stored.join(keys, "_key", "anti").drop("_key").unionByName(rows)
-    if stored.join(keys, "_key", "semi").isEmpty():
-        run.append(table, rows, datasets)
-    elif datasets is None:
-        run.replace(table, merged.hint("rebalance"))
-    else:
-        run.replace_datasets(table, datasets, merged)

@@ -4,11 +4,13 @@ They keep no state in Spark. What is already known is looked up in the warehouse
 write too, so a stream and an import of the same dataset never disagree about a record's identity.
 """
 
+from collections.abc import Callable
 from dataclasses import replace
 from datetime import UTC, datetime
+from functools import partial
 from hashlib import sha256
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,7 +23,15 @@ from wildledger.plans import loading
 from wildledger.session import concurrently, materialise
 from wildledger.sources.tables import Source
 from wildledger.sources.warehouse import Run, Warehouse
-from wildledger.streaming.feed import Feed, start, upsert
+from wildledger.streaming import buckets
+from wildledger.streaming.feed import Feed, start
+
+Clock = Callable[[], datetime]
+WALL_CLOCK: Clock = partial(datetime.now, UTC)
+
+# Notes: the highest observation key in use, and the newest folders of the tables that it was found in.
+_LAST_KEY, _LAST_KEY_AS_OF = "last_key", "last_key_as_of"
+_KEYED_TABLES = ("observations", "observation_people")
 
 
 def _stream_name(job: str, dataset_id: str) -> str:
@@ -29,40 +39,73 @@ def _stream_name(job: str, dataset_id: str) -> str:
     return f"{job}-{sha256(dataset_id.encode()).hexdigest()[:16]}"
 
 
-def _stored_rows(run: Run, table: str, dataset_id: str, deliveries: DataFrame) -> DataFrame:
-    """The dataset's rows for the delivered ids. Spark broadcasts a small batch, so the table is only scanned."""
-    origins = deliveries.select(F.col("id_obs").cast("string").alias("identifiant_origine")).distinct()
-    return run.read(table, [dataset_id]).join(origins, "identifiant_origine", "semi")
+def _origin_bucket() -> Column:
+    return buckets.by_id(rules.source_id(F.col("identifiant_origine")))
+
+
+def _stored_rows(run: Run, dataset_id: str, deliveries: DataFrame, *tables: str) -> list[DataFrame]:
+    """The dataset's rows of each table for the delivered ids.
+
+    What streams wrote is skipped by bucket, and what imports wrote by the files' own ranges of ids.
+    """
+    origin = "identifiant_origine"
+    origins = deliveries.select(F.col("id_obs").cast("string").alias(origin))
+    touched, first, last = origins.agg(F.collect_set(_origin_bucket()), F.min(origin), F.max(origin)).first()
+    nearby = [run.read(table, [dataset_id], touched).where(F.col(origin).between(first, last)) for table in tables]
+    return [rows.join(origins.distinct(), origin, "semi") for rows in nearby]
 
 
 def _remember(run: Run, dataset_id: str, identified: DataFrame) -> None:
     """Put identities into the ledger. They are read more than once, so they must be stored already."""
-    upsert(run, "id_ledger", identified.select(*schemas.ID_LEDGER.names), ledger.ENTRY_KEY, [dataset_id])
+    entries = identified.select(*schemas.ID_LEDGER.names)
+    buckets.upsert(run, "id_ledger", entries, ledger.ENTRY_KEY, _origin_bucket(), [dataset_id])
+
+
+def _newest_folders(run: Run) -> list[list[str]]:
+    return [run.folders(table)[-1:] for table in _KEYED_TABLES]
+
+
+def _last_key(run: Run) -> int:
+    """The highest key of any observation or link; a new record must not inherit the observers of a dangling link.
+
+    It is remembered between batches, and searched for again only after another job has written to those tables.
+    """
+    if run.notes.get(_LAST_KEY_AS_OF) == _newest_folders(run):
+        return run.notes[_LAST_KEY]
+    observations, links = (run.read(table).select("cle_obs") for table in _KEYED_TABLES)
+    return max_key(observations.union(links), "cle_obs") or 0
 
 
-def stream_observations(feed: Feed, target: Warehouse, lookups: Source, config: ImportConfig) -> StreamingQuery:
+def stream_observations(
+    feed: Feed, target: Warehouse, lookups: Source, config: ImportConfig, clock: Clock = WALL_CLOCK
+) -> StreamingQuery:
     """Append each new sighting to the observations and the ledger, or to ``stream_quarantine`` if it is faulty.
 
     ``lookups`` holds the taxon list and the places. Observer links, zone relations and publication follow
-    with the next batch import, which keeps the public ids minted here.
+    with the next batch import, which keeps the public ids minted here. A stream outlives any one instant, so
+    each batch is stamped by ``clock`` rather than with ``config.run_time``.
     """
     dataset_id = config.dataset_id
 
     def quarantine_faults(run: Run, deliveries: DataFrame) -> None:
-        faulty = sightings.quarantined(deliveries).join(run.read("stream_quarantine", [dataset_id]), "id_obs", "anti")
-        run.append("stream_quarantine", faulty.withColumn("jdd_id", F.lit(dataset_id)), [dataset_id])
+        bucket = buckets.by_id("id_obs")
+        known = run.read("stream_quarantine", [dataset_id], buckets.touched(deliveries, bucket))
+        faulty = sightings.quarantined(deliveries).join(known, "id_obs", "anti")
+        run.append("stream_quarantine", faulty.withColumn("jdd_id", F.lit(dataset_id)), [dataset_id], bucket)
 
     def append_observations(run: Run, deliveries: DataFrame) -> None:
-        now = replace(config, run_time=datetime.now(UTC))
-        stored, entries = (_stored_rows(run, table, dataset_id, deliveries) for table in ("observations", "id_ledger"))
+        now = replace(config, run_time=clock())
+        stored, entries = _stored_rows(run, dataset_id, deliveries, "observations", "id_ledger")
         known, tables, after_key = concurrently(
             run.spark,
             lambda: materialise(stored.select(rules.source_id(F.col("identifiant_origine")).alias("id_obs"))),
             lambda: loading.prepare_lookups(run, lookups.read("src_places"), lookups, now),
-            lambda: max_key(run.read("observations"), "cle_obs") or 0,
+            lambda: _last_key(run),
         )
         rows = harmonise.conform_observations(deliveries.join(known, "id_obs", "anti"), tables, entries, now, after_key)
-        run.append("observations", rows, [dataset_id])
+        last_key = F.greatest(F.max("cle_obs"), F.lit(after_key))
+        run.append("observations", rows, [dataset_id], _origin_bucket(), {_LAST_KEY: last_key})
+        run.note(_LAST_KEY_AS_OF, _newest_folders(run))
         _remember(run, dataset_id, run.read("observations", [dataset_id]).where(F.col("cle_obs") > after_key))
 
     def apply_batch(run: Run, batch: DataFrame) -> None:
@@ -71,15 +114,15 @@ def stream_observations(feed: Feed, target: Warehouse, lookups: Source, config:
     return start(feed.read(target.spark), feed, target, _stream_name("observations", dataset_id), apply_batch)
 
 
-def stream_ledger(feed: Feed, target: Warehouse, dataset_id: str) -> StreamingQuery:
+def stream_ledger(feed: Feed, target: Warehouse, dataset_id: str, clock: Clock = WALL_CLOCK) -> StreamingQuery:
     """Mint a public id for each arriving source id that has none, and log its deliveries in ``deliveries``."""
 
     def apply_batch(run: Run, batch: DataFrame) -> None:
         key = {"jdd_id": F.lit(dataset_id), "identifiant_origine": F.col("id_obs").cast("string")}
         arrivals = batch.groupBy("id_obs").agg(F.count("*").alias("n_deliveries")).withColumns(key)
         run.append("deliveries", arrivals, [dataset_id])
-        entries = _stored_rows(run, "id_ledger", dataset_id, batch)
-        identified = ledger.assign_public_ids(arrivals, entries, dataset_id, datetime.now(UTC))
+        (entries,) = _stored_rows(run, dataset_id, batch, "id_ledger")
+        identified = ledger.assign_public_ids(arrivals, entries, dataset_id, clock())
         _remember(run, dataset_id, materialise(identified.where("reused_id IS NULL")))
 
     ids = feed.read(target.spark).select("id_obs").where("id_obs IS NOT NULL")

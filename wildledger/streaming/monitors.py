@@ -10,7 +10,8 @@ from wildledger.functions import vocabulary as V
 from wildledger.operators.taxa import listed_taxa, resolve_taxon
 from wildledger.session import materialise
 from wildledger.sources.warehouse import Run, Warehouse
-from wildledger.streaming.feed import Feed, drop_redeliveries, start, upsert
+from wildledger.streaming import buckets
+from wildledger.streaming.feed import Feed, start
 
 MONTHLY_COUNTS = "monthly_taxon_counts"
 ALERTS = "threatened_alerts"
@@ -18,9 +19,7 @@ FIRST_RECORDS = "first_records"
 CAMPAIGNS = "observer_campaigns"
 OBSERVER_DAYS = "observer_days"
 
-
-def _keep_current(totals: DataFrame, key: list[str], feed: Feed, target: Warehouse, table: str) -> StreamingQuery:
-    return start(totals, feed, target, table, lambda run, revised: upsert(run, table, revised, key), "update")
+_COMMUNE_BUCKETS = 16
 
 
 def stream_monthly_counts(feed: Feed, target: Warehouse, taxa: DataFrame) -> StreamingQuery:
@@ -31,16 +30,20 @@ def stream_monthly_counts(feed: Feed, target: Warehouse, taxa: DataFrame) -> Str
         .select("id_obs", F.trunc(rules.sighting_day(), "month").alias("month_start"), "cd_ref", "effectif")
         .where("month_start IS NOT NULL")
     )
-    totals = (
-        drop_redeliveries(dated, ["id_obs"])
-        .groupBy(*key)
-        .agg(
-            F.count("*").alias("n_sightings"),
-            F.count_if(rules.is_present()).alias("n_present"),
-            F.expr("sum(greatest(effectif, 0)) AS n_individuals"),
-        )
-    )
-    return _keep_current(totals, key, feed, target, MONTHLY_COUNTS)
+    amounts = {
+        "n_sightings": F.lit(1),
+        "n_present": rules.is_present().cast("int"),
+        "n_individuals": F.expr("greatest(effectif, 0)"),
+    }
+
+    def apply_batch(run: Run, batch: DataFrame) -> None:
+        unseen = buckets.append_unseen(run, "counted_sightings", batch, ["id_obs"]).select(*key, *rules.named(amounts))
+        years = buckets.touched(unseen, buckets.by_year("month_start"))
+        months = run.read(MONTHLY_COUNTS, buckets=years).unionByName(unseen).groupBy(*key)
+        totals = months.agg(*[F.sum(name).alias(name) for name in amounts])
+        run.replace_buckets(MONTHLY_COUNTS, years, totals, buckets.by_year("month_start"))
+
+    return start(dated, feed, target, MONTHLY_COUNTS, apply_batch)
 
 
 def stream_alerts(
@@ -53,8 +56,8 @@ def stream_alerts(
         .join(listed_taxa(taxon_status, sensitive), "cd_ref", "semi")
         .select("id_obs", F.explode(V.labels_that_apply(causes)).alias("alert"), "cd_ref", "code_insee")
     )
-    once = drop_redeliveries(alerts, ["id_obs", "alert"])
-    return start(once, feed, target, ALERTS, lambda run, raised: run.append(ALERTS, raised))
+    key = ["id_obs", "alert"]
+    return start(alerts, feed, target, ALERTS, lambda run, batch: buckets.append_unseen(run, ALERTS, batch, key))
 
 
 def stream_first_records(feed: Feed, target: Warehouse, taxa: DataFrame) -> StreamingQuery:
@@ -72,43 +75,56 @@ def stream_first_records(feed: Feed, target: Warehouse, taxa: DataFrame) -> Stre
         .agg(F.expr("min(struct(day, id_obs)) AS earliest"), F.expr("max(day) AS last_date"))
         .selectExpr(*key, "earliest.day AS first_date", "earliest.id_obs AS first_id_obs", "last_date")
     )
-    return _keep_current(records, key, feed, target, FIRST_RECORDS)
-
-
-def campaigns(observer_days: DataFrame, max_gap_days: int) -> DataFrame:
-    """Each observer's runs of days at most ``max_gap_days`` apart. A window holds one row per calendar day at most."""
-    by_day = Window.partitionBy("source_id").orderBy("day")
-    return (
-        observer_days.groupBy("source_id", "day")
-        .agg(F.sum("count").alias("n"))
-        .withColumn("after_break", F.datediff("day", F.lag("day").over(by_day)) > max_gap_days)
-        .withColumn("campaign", F.count_if("after_break").over(by_day))
-        .groupBy("source_id", "campaign")
-        .agg(
-            F.expr("min(day) AS first_date"),
-            F.expr("max(day) AS last_date"),
-            F.expr("count(*) AS n_days"),
-            F.expr("sum(n) AS n_sightings"),
-        )
-        .drop("campaign")
-    )
+
+    def apply_batch(run: Run, revised: DataFrame) -> None:
+        buckets.upsert(run, FIRST_RECORDS, revised, key, F.pmod(F.xxhash64("code_insee"), F.lit(_COMMUNE_BUCKETS)))
+
+    return start(records, feed, target, FIRST_RECORDS, apply_batch, "update")
+
+
+def number_campaigns(periods: DataFrame, max_gap_days: int) -> DataFrame:
+    """Add ``campaign``, which an observer's periods share if at most ``max_gap_days`` lie between them.
+
+    A window holds two rows per calendar day at most.
+    """
+    in_order = Window.partitionBy("source_id").orderBy("first_date", "last_date")
+    ended = F.max("last_date").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = periods.withColumn("after_break", F.datediff("first_date", ended) > max_gap_days)
+    return marked.withColumn("campaign", F.count_if("after_break").over(in_order)).drop("after_break")
 
 
 def stream_campaigns(feed: Feed, target: Warehouse, max_gap_days: int = 3) -> StreamingQuery:
     """Each observer's field campaigns.
 
     A late sighting can join two campaigns of any age, which a session window, closed by its watermark,
-    could not do. So daily counts are kept, and campaigns are redrawn for the observers in each batch.
+    could not do. So the days of each batch are merged into the stored campaigns that end late enough to
+    touch them. Campaigns are stored by the year in which they end.
     """
-    dated = feed.read(target.spark).where("date_obs IS NOT NULL").select("id_obs", "date_obs", "observateur")
-    outings = drop_redeliveries(dated, ["id_obs"]).select(
-        F.explode(F.array_distinct(text.id_list(F.col("observateur")))).alias("source_id"),
-        F.col("date_obs").alias("day"),
-    )
+    day_key, day_bucket = ["source_id", "day"], buckets.by_year("day")
 
-    def apply_batch(run: Run, batch: DataFrame) -> None:
-        run.append(OBSERVER_DAYS, batch.groupBy("source_id", "day").count())
-        affected = run.read(OBSERVER_DAYS).join(batch.select("source_id").distinct(), "source_id", "semi")
-        upsert(run, CAMPAIGNS, materialise(campaigns(affected, max_gap_days)), ["source_id"])
+    def new_days(run: Run, batch: DataFrame) -> DataFrame:
+        outings = buckets.append_unseen(run, "campaign_sightings", batch, ["id_obs"]).select(
+            F.explode(F.array_distinct(text.id_list(F.col("observateur")))).alias("source_id"), "day"
+        )
+        known = run.read(OBSERVER_DAYS, buckets=buckets.touched(batch, day_bucket)).withColumn("n_days", F.lit(0))
+        counts = outings.groupBy(*day_key).agg(F.count("*").alias("n_sightings"))
+        days = materialise(counts.join(known, day_key, "left").fillna({"n_days": 1}))
+        run.append(OBSERVER_DAYS, days.where("n_days = 1"), bucket=day_bucket)
+        return days
 
-    return start(outings, feed, target, CAMPAIGNS, apply_batch)
+    def apply_batch(run: Run, batch: DataFrame) -> None:
+        days = new_days(run, batch)
+        earliest = F.date_from_unix_date(F.lit(days.agg(F.min(F.unix_date("day")) - max_gap_days).first()[0]))
+        observers = days.select("source_id").distinct()
+        stored = run.read(CAMPAIGNS).where(F.col("last_date") >= earliest).join(observers, "source_id", "semi")
+        periods = days.withColumns({"first_date": F.col("day"), "last_date": F.col("day")})
+        numbered = number_campaigns(stored.unionByName(periods, allowMissingColumns=True), max_gap_days)
+        has_news = F.count("day").over(Window.partitionBy("source_id", "campaign")) > 0
+        parts = materialise(numbered.withColumn("has_news", has_news).where("has_news"))
+        totals = {"first_date": F.min, "last_date": F.max, "n_days": F.sum, "n_sightings": F.sum}
+        merged = parts.groupBy("source_id", "campaign").agg(*[total(name).alias(name) for name, total in totals.items()])
+        key, bucket = ["source_id", "last_date"], buckets.by_year("last_date")
+        buckets.upsert(run, CAMPAIGNS, merged.drop("campaign"), key, bucket, retired=parts.where("day IS NULL"))
+
+    dated = feed.read(target.spark).where("date_obs IS NOT NULL").selectExpr("id_obs", "date_obs AS day", "observateur")
+    return start(dated, feed, target, CAMPAIGNS, apply_batch)
