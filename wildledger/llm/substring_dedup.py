@@ -44,7 +44,8 @@ def remove_copied_text(documents: DataFrame, min_words: int = 50, sharding: Shar
 
     A text from which nothing is removed stays as it was, also if it is null or empty.
     """
-    rows = one_row_per_id(documents).select(F.col("doc_id").cast("long"), "text", F.struct("*").alias("row"))
+    rows = one_row_per_id(documents).selectExpr("bigint(doc_id)", "string(text)", "struct(*) AS row")
+    # The carried row keeps only whether its text was null.
     carried = rows.withColumn("row", F.col("row").withField("text", F.substring("text", 1, 0)))
     left = _factor_and_cut(carried, min_words, sharding).where("n_removed = 0 OR n_removed < n_words")
     return left.select(F.col("row").withField("text", F.concat("row.text", "text")).alias("row")).select("row.*")

@@ -27,7 +27,7 @@ def write_warc(pages: DataFrame, path: str, captured: datetime, min_revisit_byte
     Null html is an empty payload. A null or empty URL becomes ``about:blank``, and white space in one is
     percent-encoded. Missing and repeated ids follow ``corpus``; no pages give a folder without records.
     """
-    rows = one_row_per_id(pages.selectExpr("bigint(page_id)", "string(url)", "html"), "page_id", "html")
+    rows = one_row_per_id(pages.selectExpr("bigint(page_id)", "string(url)", "string(html)"), "page_id", "html")
     rows = rows.selectExpr("page_id", "url", "coalesce(binary(html), X'') AS payload")
     digests = rows.where(F.length("payload") >= min_revisit_bytes).selectExpr("page_id", "unhex(sha2(payload, 256)) AS digest")
     copies = with_group_summary(materialise(digests), ["digest"], "page_id", min_size=2).where("page_id > group_first")
