@@ -207,7 +207,8 @@ def test_a_merge_takes_the_ledger_id_where_the_stored_row_has_none(spark, source
     rows = [{"cle_obs": key, "jdd_id": "main", "identifiant_origine": str(key), "geom": "POINT(5 5)"} for key in (1, 2)]
     earlier = write_folder(tmp_path / "earlier", observations=rows, id_ledger=[("main", "1", "KEPT-ID")])
     target = Warehouse(spark, str(tmp_path / "target")).adopt(earlier)
-    import_dataset(spark, source(sighting(1), sighting(2)), target, replace(CONFIG, incremental=True, compared=["geom"]))
+    config = replace(CONFIG, incremental=True, compared=["geom"])
+    import_dataset(spark, source(sighting(1), sighting(2)), target, config)
     ids = {origin: row["identifiant_permanent"] for origin, row in stored(target).items()}
     assert ids["1"] == "KEPT-ID" and re.fullmatch(UUID_V4, ids["2"])
     assert_rows(target.read("id_ledger"), ids.items(), "identifiant_origine", "identifiant_permanent")

@@ -73,7 +73,7 @@ def test_suitability_points_to_the_squares_where_a_taxon_is_found_next(tables):
     model = habitat.habitat_suitability(observations.where(earlier), tables.read("taxon_status"), 5000).toPandas()
     listed = listed_taxa(tables.read("taxon_status"), habitat.THREATENED).count()
     assert len(model) == len(model[key].drop_duplicates()) == listed * len(model[key[1:]].drop_duplicates())
-    assert (model.suitability.isna() == (model.groupby("cd_ref").n_records.transform("sum") == 0)).all()
+    assert (model.scored == (model.groupby("cd_ref").n_records.transform("sum") > 0)).all()
     later_presences = atlas.presences(observations.where(~earlier)).withColumns(geometry.grid_cell(5000))
     later = later_presences.select(*key).distinct().toPandas()
     candidates = (

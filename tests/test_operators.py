@@ -139,7 +139,8 @@ def test_search_in_a_crowded_spot(spark, draw, count, in_memory):
             expected.append((probe, near[0][1], math.sqrt(near[0][0]), sum(weight for *_, weight in near))[: 3 + count])
     table = frame(spark, "site long, owner string, x double, y double, weight long", sites)
     probes = table.withColumnRenamed("site", "probe")
-    assert_rows(proximity.search_within(probes, table, 100, count=count, crowded_above=8, in_memory=in_memory), expected)
+    found = proximity.search_within(probes, table, 100, count=count, crowded_above=8, in_memory=in_memory)
+    assert_rows(found, expected)
 
 
 def covers(ring, x, y) -> bool:
@@ -188,7 +189,8 @@ def test_a_world_sized_zone_leaves_the_squares_of_the_others_alone(spark):
 
 
 def test_lineages_take_the_nearest_rank_and_survive_loops(spark):
-    tree = [(1, 2, "ES", "a"), (2, 3, "GN", None), (3, 4, "GN", "c"), (4, 5, "FM", "d"), (5, 3, "OR", "e"), (6, 9, "GN", "f")]
+    loop = [(3, 4, "GN", "c"), (4, 5, "FM", "d"), (5, 3, "OR", "e")]
+    tree = [(1, 2, "ES", "a"), (2, 3, "GN", None), *loop, (6, 9, "GN", "f")]
     names = frame(spark, "cd_nom long, cd_sup long, rang string, lb_nom string", tree)
     expected = [(1, None, "d"), (2, None, "d"), (3, "c", "d"), (4, "c", "d"), (5, "c", "d"), (6, "f", None)]
     assert_rows(taxa.lineages(names, {"genus": "GN", "family": "FM"}), expected)

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support import data_folder, settings
@@ -40,17 +41,28 @@ def largest_share(rows) -> float:
         "attach_dataset",
         "conform_observations",
         "cross_dataset_duplicates",
+        "export_occurrences",
         "habitat_suitability",
         "nearest_place",
         "observer_activity",
+        "observer_networks",
         "shape_zone_relationships",
         "similar_person_names",
         "surrogate_keys",
         "zone_taxon_inventory",
     ],
 )
-def test_pairing_and_ranking_need_no_cross_join_single_task_or_python(plan, query):
-    assert not re.findall("CartesianProduct|BroadcastNestedLoopJoin|SinglePartition|EvalPython", plan(query))
+def test_no_step_of_pairing_and_ranking_needs_a_cross_join_single_task_or_python_udf(spark, plan, monkeypatch, query):
+    stored, write = [], DataFrameWriter.parquet
+
+    def remember(writer, *arguments, **options):
+        stored.append(writer._df)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", remember)
+    result = catalogue()[query](spark, data_folder("sf0.001"))
+    for step in [*stored, result]:
+        assert not re.findall("CartesianProduct|BroadcastNestedLoopJoin|SinglePartition|EvalPython", plan(step))
 
 
 def test_registering_is_an_equi_join(spark, plan):

@@ -156,7 +156,8 @@ def test_a_one_row_batch_rewrites_one_bucket(spark, tmp_path, feed, target, quer
     table, stream, lookups, options = MONITORS.get(query, ("id_ledger", ingest.stream_ledger, [], ["main"]))
     target.adopt(given.folder, ["id_ledger"])
     folders = []
-    for name, rows in {"many": [sighting(2 + (n << 20), 2005 + n) for n in range(8)], "one": [sighting(1, 2005)]}.items():
+    batches = {"many": [sighting(2 + (n << 20), 2005 + n) for n in range(8)], "one": [sighting(1, 2005)]}
+    for name, rows in batches.items():
         deliver(feed, name, rows)
         stream(feed, target, *map(given.read, lookups), *options).awaitTermination()
         folders.append(set(target.version().folders(table)))

@@ -38,8 +38,8 @@ def habitat_suitability(
 ) -> DataFrame:
     """Per listed taxon and visited square, the chance that ``STANDARD_EFFORT`` records there would include it.
 
-    Every such pair has a row. The chance is zero at elevations far from all of the taxon's records. It is null
-    where the model has nothing to go on: for a taxon that was never recorded, or if no elevation is known.
+    Every such pair has a row. The chance is zero at elevations far from all of the taxon's records. It is also zero,
+    but not ``scored``, where the model has nothing to go on: for a taxon never recorded, or without any elevation.
     """
     height = F.expr("coalesce(altitude_moy, (altitude_min + altitude_max) / 2, altitude_min, altitude_max)")
     found = F.when(F.col("statut_observation") == V.PRESENT, F.col("cd_ref"))
@@ -61,7 +61,7 @@ def habitat_suitability(
         .join(_smoothed(squares, "effort"), "band")
         .selectExpr("cd_ref", "band", "n_records / effort AS niche_share")
     )
-    modelled = niche.selectExpr("cd_ref", "0D AS share_elsewhere").distinct()
+    modelled = niche.selectExpr("cd_ref", "true AS scored").distinct()
     sides = [squares, materialise(listed.join(modelled, "cd_ref", "left"))]
     pairs = multiplying_join(*[rows.withColumn("all", F.lit(0)) for rows in sides], ["all"], "cell_x, cell_y")
     region = Window.partitionBy("cd_ref", *[F.floor(F.col(axis) / REGION_SQUARES) for axis in CELL])
@@ -69,11 +69,10 @@ def habitat_suitability(
     share = F.col("niche_share") * (observed + REGIONAL_PRIOR) / (expected + REGIONAL_PRIOR)
     return (
         spread_join(materialise(pairs), niche, ["cd_ref", "band"], f"cell_x DIV {REGION_SQUARES}", "left")
-        .withColumn("niche_share", F.coalesce("niche_share", "share_elsewhere"))
         .join(records, ["cd_ref", *CELL], "left")
-        .fillna({"n_records": 0})
+        .fillna({"n_records": 0, "niche_share": 0, "scored": False})
         .withColumn("suitability", -F.expm1(-STANDARD_EFFORT * share))
-        .select("cd_ref", *CELL, "elevation", "effort", "n_records", "suitability")
+        .select("cd_ref", *CELL, "elevation", "effort", "n_records", "scored", "suitability")
     )
 
 

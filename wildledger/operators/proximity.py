@@ -60,7 +60,8 @@ def search_within(
     while is_crowded:
         reached = materialise(_bound_distances(visits, crowded, square, reach))
         found.append(reached.where(F.col("counting") & (F.col("far") <= reach)).select("probe", "weight"))
-        opening = reached.withColumn("counting", F.col("counting") & (F.col("far") > reach)).where("counting OR seeking")
+        cut_by_circle = F.col("counting") & (F.col("far") > reach)
+        opening = reached.withColumn("counting", cut_by_circle).where("counting OR seeking")
         fits = F.col("n_sites") <= in_memory
         found.append(_search_tiles(opening.where(fits), sites, square, reach, in_memory))
         if is_crowded := not crowded.where(~fits).isEmpty():

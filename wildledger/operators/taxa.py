@@ -48,7 +48,8 @@ def upgrade_taxa(observations: DataFrame, taxa: DataFrame, list_version: str) ->
 
 def listings(taxon_status: DataFrame, sensitive: SensitiveList) -> DataFrame:
     """The statuses that put a taxon on the list."""
-    return taxon_status.where(F.col("threat").isin(*sensitive.threats) | F.col("protection").isin(*sensitive.protections))
+    on_list = F.col("threat").isin(*sensitive.threats) | F.col("protection").isin(*sensitive.protections)
+    return taxon_status.where(on_list)
 
 
 def listed_taxa(taxon_status: DataFrame, sensitive: SensitiveList) -> DataFrame:

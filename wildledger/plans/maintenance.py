@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from wildledger import schemas
 from wildledger.config import ImportConfig, Publication, SensitiveList
-from wildledger.operators import datasets, ledger, people, spatial, taxa
+from wildledger.operators import datasets, ledger, people, taxa
 from wildledger.plans import loading, publication
 from wildledger.session import materialise, scratch_scope
 from wildledger.sources.warehouse import Warehouse

@@ -1,5 +1,6 @@
 WITH stored AS (
-    SELECT moment, cd_ref, false AS is_main, sensi_niveau FROM kept_observations, unnest(['listed', 'imported']) m(moment)
+    SELECT moment, cd_ref, false AS is_main, sensi_niveau
+    FROM kept_observations, unnest(['listed', 'imported']) m(moment)
     UNION ALL SELECT 'listed', cd_ref, true, sensi_niveau FROM main_observations
     UNION ALL SELECT 'imported', cd_ref, true, sensi_niveau FROM loaded
 ),

@@ -122,8 +122,11 @@ class Version:
         """A Spark SQL query for the table's rows, which needs nothing but the files."""
 
         def select(absent: Collection[str]) -> str:
-            values = [(column, "NULL" if column.name in absent else _quoted(column.name)) for column in self.schema(table)]
-            return ", ".join(f"CAST({value} AS {c.dataType.simpleString()}) AS {_quoted(c.name)}" for c, value in values)
+            return ", ".join(
+                f"CAST({'NULL' if column.name in absent else _quoted(column.name)} AS {column.dataType.simpleString()})"
+                f" AS {_quoted(column.name)}"
+                for column in self.schema(table)
+            )
 
         scans = defaultdict(list)
         for part in self.parts(table):

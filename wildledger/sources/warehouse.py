@@ -162,7 +162,8 @@ class Run(Version):
 
         def write(rows: DataFrame) -> list[Part]:
             label = F.expr(f"""CASE WHEN jdd_id IS NULL THEN 'none'
-                WHEN octet_length(jdd_id) > {_LONGEST_ID_IN_FOLDER_NAME} THEN 'any' ELSE concat('x', hex(jdd_id)) END""")
+                WHEN octet_length(jdd_id) > {_LONGEST_ID_IN_FOLDER_NAME} THEN 'any'
+                ELSE concat('x', hex(jdd_id)) END""")
             unnamed = {"none": [None], "any": None}
             return [
                 Part(path, unnamed[name] if name in unnamed else [bytes.fromhex(name[1:]).decode()])
@@ -259,7 +260,8 @@ class Run(Version):
                     log.warning("%s is superseded and may hold records that are now withheld; remove it", folder)
 
     def _point_views(self, database: str) -> None:
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION :place", {"place": f"{self.root}/_catalog"})
+        location = {"folder": f"{self.root}/_catalog"}
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION :folder", location)
         for table in [*schemas.TARGET_TABLES, *({"published"} & set(self.tables))]:
             self.spark.sql(f"CREATE OR REPLACE VIEW `{database}`.{table} AS {self.statement(table)}")
 
@@ -308,7 +310,7 @@ class Run(Version):
         return [Part(path, only, bucket=int(name)) for name, path in self._write_split(table, rows, bucket).items()]
 
     def _write_split(self, table: str, rows: DataFrame, label: Column) -> dict[str, str]:
-        """Write a subfolder per label. Rebalancing gives each few files, yet splits one that is too large for a task."""
+        """Write a subfolder per label. Rebalancing gives each few files, yet splits one too large for a task."""
         path = self._write_files(table, rows.withColumn("part", label).hint("rebalance", "part"), ["part"])
         return {name.rpartition("=")[2]: name for name in self.warehouse.folder.matching(f"{path}/part=*")}
 

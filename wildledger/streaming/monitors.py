@@ -122,7 +122,7 @@ def stream_campaigns(feed: Feed, target: Warehouse, max_gap_days: int = 3) -> St
         has_news = F.count("day").over(Window.partitionBy("source_id", "campaign")) > 0
         parts = materialise(numbered.withColumn("has_news", has_news).where("has_news"))
         totals = {"first_date": F.min, "last_date": F.max, "n_days": F.sum, "n_sightings": F.sum}
-        merged = parts.groupBy("source_id", "campaign").agg(*[total(name).alias(name) for name, total in totals.items()])
+        merged = parts.groupBy("source_id", "campaign").agg(*[how(name).alias(name) for name, how in totals.items()])
         key, bucket = ["source_id", "last_date"], buckets.by_year("last_date")
         buckets.upsert(run, CAMPAIGNS, merged.drop("campaign"), key, bucket, retired=parts.where("day IS NULL"))
 
