@@ -61,7 +61,8 @@ def test_sharded_model_equals_the_textbook(spark, order, size, words_per_shard):
     total = sum(textbook.probability((*context, word)) for word in [*textbook.known, " unknown", " edge"])
     assert total == pytest.approx(1)
     model = kneser_ney.train(documents(spark, trusted), order, size, words_per_shard)
-    found = {doc_id: row["perplexity"] for doc_id, row in by_id(model.score(documents(spark, scored))).items()}
+    scores = model.score(documents(spark, scored).repartition(5), bytes_per_replica=400)
+    found = {doc_id: row["perplexity"] for doc_id, row in by_id(scores).items()}
     assert found == pytest.approx({doc_id: textbook.perplexity(text) for doc_id, text in scored.items() if text}, 2e-4)
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from wildledger.llm.arrays import offsets_of, owners_of, ranges, run_heads, runs, sum_by_key
 from wildledger.llm.compression import IntegerCodec
-from wildledger.llm.tasks import expand_batches, map_batches, map_groups, map_shards, shuffle_partitions
+from wildledger.llm.tasks import expand_batches, map_batches, map_groups, map_shards
 from wildledger.llm.texts import Words, binary_array
 from wildledger.session import materialise
 
@@ -146,13 +146,14 @@ class KneserNey:
     unigram_probabilities: np.ndarray
     shard_words: np.ndarray
 
-    def score(self, texts: DataFrame) -> DataFrame:
+    def score(self, texts: DataFrame, bytes_per_replica: int = 2**25) -> DataFrame:
         """From a unique ``doc_id`` and a ``text``, the ``n_words`` and ``perplexity`` of each text that has words.
 
-        The end of a text is predicted like one more word.
+        The end of a text is predicted like one more word. A shard gets a replica for every ``bytes_per_replica``
+        of text that it is expected to score, so its copies stay a small share of what is shuffled.
         """
         ngrams, discounts, unigrams = self.ngrams, self.discounts, self.unigram_probabilities
-        n_tasks = max(ngrams.n_shards, shuffle_partitions(texts.sparkSession))
+        n_tasks = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / bytes_per_replica
         replicas = np.maximum(1, np.rint(n_tasks * self.shard_words / max(1, self.shard_words.sum()))).astype(np.int64)
         first_replica = offsets_of(replicas)
 
