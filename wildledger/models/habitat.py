@@ -15,10 +15,10 @@ from wildledger.config import SensitiveList
 from wildledger.functions import geometry
 from wildledger.functions import vocabulary as V
 from wildledger.models.terrain import fit_terrain, with_height
-from wildledger.operators.skew import multiplying_join, spread_join
+from wildledger.operators.skew import spread_join
 from wildledger.operators.spatial import CELL, points
 from wildledger.operators.taxa import listed_taxa
-from wildledger.session import materialise
+from wildledger.session import materialise, shuffle_partitions
 
 THREATENED = SensitiveList(name="threatened", threats=("VU", "EN", "CR"), protections=())
 
@@ -62,8 +62,11 @@ def habitat_suitability(
         .selectExpr("cd_ref", "band", "n_records / effort AS niche_share")
     )
     modelled = niche.selectExpr("cd_ref", "true AS scored").distinct()
-    sides = [squares, materialise(listed.join(modelled, "cd_ref", "left"))]
-    pairs = multiplying_join(*[rows.withColumn("all", F.lit(0)) for rows in sides], ["all"], "cell_x, cell_y")
+    # Every taxon goes to every block of squares. The result outgrows both sides, so the partitions are pinned.
+    n_blocks = shuffle_partitions(squares.sparkSession)
+    blocks = squares.withColumn("block", F.pmod(F.hash(*CELL), F.lit(n_blocks))).repartitionById(n_blocks, "block")
+    copies = listed.join(modelled, "cd_ref", "left").selectExpr("*", f"explode(sequence(0, {n_blocks - 1})) AS block")
+    pairs = blocks.join(copies, "block")
     region = Window.partitionBy("cd_ref", *[F.floor(F.col(axis) / REGION_SQUARES) for axis in CELL])
     observed, expected = F.sum("n_records").over(region), F.sum(F.col("niche_share") * F.col("effort")).over(region)
     share = F.col("niche_share") * (observed + REGIONAL_PRIOR) / (expected + REGIONAL_PRIOR)
