@@ -11,7 +11,7 @@ from wildledger.functions import rules
 from wildledger.operators.harmonise import UNUSED_COLUMNS, Lookups, harmonise
 from wildledger.operators.keys import surrogate_keys
 from wildledger.operators.ledger import MODIFIED, PUBLIC_ID, REMEMBERED, TRANSFORMED, assign_public_ids
-from wildledger.operators.sightings import distinct_sightings, loadable_ids, verified_sightings
+from wildledger.operators.sightings import distinct_sightings, verified_sightings
 from wildledger.session import materialise
 
 # What an observer recorded. These pass through unchanged, so they can be compared with a load made under older rules.
@@ -63,8 +63,9 @@ def merge_observations(
     ledger: DataFrame,
     config: ImportConfig,
     after_key: int,
+    loadable: DataFrame,
 ) -> DataFrame:
-    """The dataset ``observations`` once the source is merged in: one row per loadable sighting.
+    """The dataset ``observations`` once the source is merged in: one row per ``loadable`` id.
 
     A stored row that agrees with its sighting on ``config.compared`` stays as it is. One that differs takes the
     source's values and the run time, but keeps its key and first-import time. Either keeps its public id; if it
@@ -77,12 +78,11 @@ def merge_observations(
     if lookups.sensitive_list:
         compared.append("sensi_niveau")
     source_id = rules.source_id(F.col("identifiant_origine")).alias("id_obs")
-    ids = materialise(loadable_ids(deliveries, lookups.quarantine))
-    new_ids = ids.join(observations.select(source_id).distinct(), "id_obs", "anti")
+    new_ids = loadable.join(observations.select(source_id).distinct(), "id_obs", "anti")
     new_keys = surrogate_keys(materialise(new_ids), "id_obs", "cle_obs", after_key)
     matched = (
         verified_sightings(deliveries.drop(*UNUSED_COLUMNS))
-        .join(ids.hint("merge"), "id_obs")
+        .join(loadable.hint("merge"), "id_obs")
         .join(new_keys, "id_obs", "left")
         .join(_first_stored(observations, source_id, schemas.OBSERVATIONS.names).hint("merge"), "id_obs", "left")
     )

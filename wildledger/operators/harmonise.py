@@ -36,17 +36,13 @@ UNUSED_COLUMNS = (
 
 
 class Lookups(NamedTuple):
-    """The tables that harmonisation consults.
-
-    ``taxon_status`` is needed only with a ``sensitive_list``. The deliveries' ``quarantine`` spares checking them.
-    """
+    """The small tables that harmonisation consults. ``taxon_status`` is needed only with a ``sensitive_list``."""
 
     taxa: DataFrame
     places: DataFrame
     registry: DataFrame
     sensitive_list: SensitiveList | None = None
     taxon_status: DataFrame | None = None
-    quarantine: DataFrame | None = None
 
 
 def lookup_place(sightings: DataFrame, places: DataFrame) -> DataFrame:
@@ -86,14 +82,21 @@ def harmonise(sightings: DataFrame, lookups: Lookups, config: ImportConfig) -> D
 
 
 def conform_observations(
-    deliveries: DataFrame, lookups: Lookups, ledger: DataFrame, config: ImportConfig, after_key: int
+    deliveries: DataFrame,
+    lookups: Lookups,
+    ledger: DataFrame,
+    config: ImportConfig,
+    after_key: int,
+    loadable: DataFrame | None = None,
 ) -> DataFrame:
     """Every loadable sighting as a complete observation, with keys from ``after_key + 1`` in source id order.
 
-    Keys are worked out on the ids alone. The wide rows are shuffled once, by ``id_obs``, and that one
-    partitioning serves to drop redeliveries, to join the keys and to join the ledger.
+    Keys are worked out on the ``loadable`` ids alone, which are found here unless they are stored already. The
+    wide rows are shuffled once, by ``id_obs``, and that one partitioning serves to drop redeliveries, to join
+    the keys and to join the ledger.
     """
-    keys = surrogate_keys(materialise(loadable_ids(deliveries, lookups.quarantine)), "id_obs", "cle_obs", after_key)
+    loadable = materialise(loadable_ids(deliveries)) if loadable is None else loadable
+    keys = surrogate_keys(loadable, "id_obs", "cle_obs", after_key)
     keyed = verified_sightings(deliveries.drop(*UNUSED_COLUMNS)).join(keys.hint("merge"), "id_obs")
     identified = assign_public_ids(keyed, ledger, config.dataset_id, config.run_time)
     return harmonise(identified, lookups, config).selectExpr(*schemas.OBSERVATIONS.names)

@@ -4,7 +4,7 @@ from pyspark.sql import SparkSession
 
 from wildledger.config import ImportConfig
 from wildledger.plans.loading import LoadReport, load
-from wildledger.plans.staging import FaultySightings, snapshot, stage
+from wildledger.plans.staging import FaultySightings, list_observers, quarantine_faults, reconcile_people, snapshot
 from wildledger.session import scratch_scope
 from wildledger.sources.files import Folder
 from wildledger.sources.tables import ParquetTables, Source, open_source
@@ -44,8 +44,9 @@ def _finish(run: Run) -> LoadReport:
     config = ImportConfig.from_dict(run.settings["config"])
     with scratch_scope(run.spark), run:
         try:
-            stage(run, config)
+            quarantine_faults(run, config)
         except FaultySightings:
             run.abandon()
             raise
-        return load(run, ParquetTables(run.spark, run.settings["lookups"]), config)
+        lookups = ParquetTables(run.spark, run.settings["lookups"])
+        return load(run, lookups, config, lambda: reconcile_people(run, config), lambda: list_observers(run))

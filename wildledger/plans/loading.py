@@ -1,19 +1,19 @@
 """Loading: put the staged sightings in place of their dataset, and refresh every table that depends on it."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from wildledger.config import ImportConfig
-from wildledger.operators import changes, datasets, harmonise, ledger, people, spatial
+from wildledger.operators import changes, datasets, harmonise, ledger, people, sightings, spatial
 from wildledger.operators.skew import broadcast_if_small
 from wildledger.plans import publication
 from wildledger.plans.staging import N_QUARANTINED, STAGED_DATASET
 from wildledger.reports.reconciliation import holdings
-from wildledger.session import concurrently, scratch_scope
+from wildledger.session import concurrently, materialise, scratch_scope
 from wildledger.sources.tables import Source, open_source
 from wildledger.sources.warehouse import Run, Warehouse, open_warehouse
 
@@ -46,16 +46,20 @@ def load_observations(
         return load(run, open_source(spark, lookups), config)
 
 
-def load(run: Run, lookups: Source, config: ImportConfig) -> LoadReport:
-    """All steps of a load. Public ids are random, so every later table is derived from the written observations."""
+def load(run: Run, lookups: Source, config: ImportConfig, *staging_left: Callable[[], None]) -> LoadReport:
+    """All steps of a load. Public ids are random, so every later table is derived from the written observations.
+
+    Observations need only the quarantine, so any other ``staging_left`` to do runs while they are written.
+    """
     dataset = config.dataset_id
     if run.notes.get(STAGED_DATASET) != dataset:
         raise ValueError(f"The staged sources are not those of {dataset!r}; stage them first")
-    held, zones, _ = concurrently(
+    held, zones, *_ = concurrently(
         run.spark,
         lambda: store_observations(run, run, lookups, config, run.read("quarantine")),
         lambda: stored_zone_grid(run, lookups.read("zones")),
         lambda: label_links(run),
+        *staging_left,
     )
     concurrently(
         run.spark,
@@ -82,18 +86,19 @@ def store_observations(
 ) -> Row:
     """Replace the dataset by the source's loadable sightings, or merge them in. Returns what the table held before."""
     dataset = [config.dataset_id]
-    held, tables = concurrently(
+    deliveries, entries = source.read("src_sightings"), run.before.read("id_ledger", dataset)
+    held, tables, loadable = concurrently(
         run.spark,
         lambda: holdings(run.before.read("observations"), config.dataset_id).first(),
-        lambda: prepare_lookups(run, source.read("src_places"), lookups, config)._replace(quarantine=quarantine),
+        lambda: prepare_lookups(run, source.read("src_places"), lookups, config),
+        lambda: materialise(sightings.loadable_ids(deliveries, quarantine)),
     )
-    deliveries, entries = source.read("src_sightings"), run.before.read("id_ledger", dataset)
     after_key = _last_key_in_use(held, config)
     if config.incremental:
         stored = run.before.read("observations", dataset)
-        rows = changes.merge_observations(deliveries, stored, tables, entries, config, after_key)
+        rows = changes.merge_observations(deliveries, stored, tables, entries, config, after_key, loadable)
     else:
-        rows = harmonise.conform_observations(deliveries, tables, entries, config, after_key)
+        rows = harmonise.conform_observations(deliveries, tables, entries, config, after_key, loadable)
     counts = {N_LOADED: F.count("*"), N_UNSUPPORTED: F.count(F.when(has_unsupported_geometry(config.relate_shapes), 1))}
     run.replace_datasets("observations", dataset, rows, counts)
     return held

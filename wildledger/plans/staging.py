@@ -34,9 +34,14 @@ def stage_sources(spark: SparkSession, source: Source | str, target: Warehouse |
 
     The tables change together, or not at all if the job fails.
     """
+
+    def sort_sightings(run: Run) -> None:
+        quarantine_faults(run, config)
+        list_observers(run)
+
     with scratch_scope(spark), open_warehouse(spark, target).begin("stage") as run:
         snapshot(run, open_source(spark, source))
-        stage(run, config)
+        concurrently(spark, lambda: reconcile_people(run, config), lambda: sort_sightings(run))
 
 
 def snapshot(run: Run, source: Source) -> None:
@@ -49,32 +54,25 @@ def snapshot(run: Run, source: Source) -> None:
     concurrently(run.spark, *[partial(copy, table) for table in schemas.SOURCE_TABLES])
 
 
-def stage(run: Run, config: ImportConfig) -> None:
-    """Everything that staging does once the snapshots are taken."""
-    deliveries = run.read("src_sightings")
-
-    def quarantine_faults() -> None:
-        run.replace("quarantine", sightings.quarantined(deliveries), measures={N_QUARANTINED: F.count("*")})
+def quarantine_faults(run: Run, config: ImportConfig) -> None:
+    """Check the snapshot's sightings, once for all later steps. In a strict import any fault ends the run."""
+    faulty = sightings.quarantined(run.read("src_sightings"))
+    run.replace("quarantine", faulty, measures={N_QUARANTINED: F.count("*")})
+    if config.strict:
+        _refuse_faults(run)
+    run.note(STAGED_DATASET, config.dataset_id)
 
-    def list_observers() -> None:
-        faultless = sightings.faultless(deliveries, run.read("quarantine"))
-        run.replace("observer_bridge", sightings.explode_observers(faultless))
 
-    def sort_sightings() -> None:
-        quarantine_faults()
-        list_observers()
+def list_observers(run: Run) -> None:
+    """Rebuild the bridge from the observer lists of the sightings that are not in quarantine."""
+    faultless = sightings.faultless(run.read("src_sightings"), run.read("quarantine"))
+    run.replace("observer_bridge", sightings.explode_observers(faultless))
 
-    def reconcile_people() -> None:
-        merge_people(run, source=run, unique_key=config.unique_person_key)
-        rebuild_crosswalk(run, source=run)
 
-    if config.strict:
-        quarantine_faults()
-        _refuse_faults(run)
-        concurrently(run.spark, reconcile_people, list_observers)
-    else:
-        concurrently(run.spark, reconcile_people, sort_sightings)
-    run.note(STAGED_DATASET, config.dataset_id)
+def reconcile_people(run: Run, config: ImportConfig) -> None:
+    """Merge the snapshot's people into the shared table, and pair its accounts with them."""
+    merge_people(run, source=run, unique_key=config.unique_person_key)
+    rebuild_crosswalk(run, source=run)
 
 
 def merge_people(run: Run, source: Source, unique_key: Sequence[str] = ()) -> None:
