@@ -27,7 +27,8 @@ def kept_words(texts: dict[int, str], size: int) -> dict[int, list[str]]:
     seen, kept = set(), {}
     for doc_id in sorted(texts):
         own = tuple(words(texts[doc_id]))
-        gone = {start + step for start, window in enumerate(windows(own, size)) if window in seen for step in range(size)}
+        repeated = [start for start, window in enumerate(windows(own, size)) if window in seen]
+        gone = {start + step for start in repeated for step in range(size)}
         kept[doc_id] = [word for position, word in enumerate(own) if position not in gone]
         seen.update(windows(own, size))
     return kept
@@ -62,7 +63,7 @@ def components(prints: dict[int, int], radius: int) -> dict[int, int]:
         waiting = [start] if smallest.setdefault(start, start) == start else []
         while waiting:
             value = prints[waiting.pop()]
-            near = [other for other in prints if other not in smallest and (prints[other] ^ value).bit_count() <= radius]
+            near = [other for other in prints.keys() - smallest if (prints[other] ^ value).bit_count() <= radius]
             smallest |= dict.fromkeys(near, start)
             waiting += near
     return smallest

@@ -17,6 +17,7 @@ from wildledger.llm.tokenizer import Tokenizer
 
 SCHEMA = "conv_id long, turn long, role string, text string, depth string, prefix string, shard string"
 DIGESTS = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256"]
+FORGERIES = st.lists(st.sampled_from([*"&#;<[/60\n", "</s>", "[INST]", "[/INST]", "s>"])).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -37,7 +38,11 @@ def digests(conv_id, turns):
 
 def alone(turns):
     """The tokens and loss mask of a conversation that is formatted by itself."""
-    parts = [(part, index == 1 and role == "assistant") for role, text in turns for index, part in enumerate(Template().render(role, text))]
+    parts = [
+        (part, index == 1 and role == "assistant")
+        for role, text in turns
+        for index, part in enumerate(Template().render(role, text))
+    ]
     return [(token, learned) for part, learned in parts for token in brute_force.token_ids(BYTE_VOCABULARY, part)]
 
 
@@ -51,7 +56,7 @@ def branching_conversations():
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.tuples(*[st.lists(st.sampled_from([*"&#;<[/60\n", "</s>", "[INST]", "[/INST]", "s>"])).map("".join)] * 2)))
+@given(st.lists(st.tuples(FORGERIES, FORGERIES)))
 def test_content_cannot_forge_turns(turns):
     template = Template()
     assert template.parse("".join(part for turn in turns for part in template.render(*turn))) == turns

@@ -1,7 +1,17 @@
 import pytest
 
 from tests.llm import brute_force
-from tests.llm.samples import ODD_TEXTS, by_id, documents, no_documents, odd_documents, patchwork, prose, sample_rows, sample_texts
+from tests.llm.samples import (
+    ODD_TEXTS,
+    by_id,
+    documents,
+    no_documents,
+    odd_documents,
+    patchwork,
+    prose,
+    sample_rows,
+    sample_texts,
+)
 from tests.support import assert_rows, data_folder, frame
 from wildledger.llm import queries
 from wildledger.llm.decontamination import AUTOMATON_BYTES, find_contamination
@@ -24,7 +34,8 @@ def assert_equals_brute_force(found, texts, items, size):
 @pytest.mark.parametrize("automaton_bytes", [AUTOMATON_BYTES, 500])
 def test_equals_brute_force_in_one_pass_or_several(spark, automaton_bytes):
     pieces, separators = ["a", "A", "ab", "b", "é", "É", "1", "\U0001f600"], [" ", ", ", "-", "\n", "_"]
-    texts, items = patchwork(1, 200, pieces, separators), [*patchwork(2, 12, pieces, separators).items(), (900, "b b 1")]
+    texts = patchwork(1, 200, pieces, separators)
+    items = [*patchwork(2, 12, pieces, separators).items(), (900, "b b 1")]
     benchmark = frame(spark, "item_id long, text string", items)
     found = find_contamination(documents(spark, texts), benchmark, window=4, automaton_bytes=automaton_bytes)
     assert_equals_brute_force(by_id(found), texts, items, 4)

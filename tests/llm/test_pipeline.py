@@ -31,7 +31,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, monkeypatch):
     assert {doc_id: brute_force.words(text) for doc_id, text in trimmed.items()} == kept and trimmed != distinct
     items = [(row["item_id"], row["text"]) for row in sample_rows("benchmark", "sf0.01")]
     hits = {doc_id: len(brute_force.benchmark_hits(text, items, 13)[0]) for doc_id, text in trimmed.items()}
-    spared = {i: text for i, text in trimmed.items() if not hits[i] or 20 * hits[i] < len(brute_force.plain_words(text))}
+    spared = {i: text for i, text in trimmed.items() if 20 * hits[i] < max(1, len(brute_force.plain_words(text)))}
     assert clean == spared != trimmed
     lengths = {doc_id: len(brute_force.token_ids(queries.WORD_VOCABULARY, text)) + 1 for doc_id, text in clean.items()}
     assert dict(pieces.groupBy("doc_id").sum("length").collect()) == lengths
@@ -42,7 +42,8 @@ def side_tables(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("tables")
     labels = [(doc_id, 1, None) for doc_id in ODD_TEXTS] + [(None, None, None)]
     frame(spark, "doc_id long, quality int, toxic int", labels).write.parquet(f"{folder}/labels.parquet")
-    frame(spark, "item_id long, text string", [(1, prose(3, 20)), (None, None)]).write.parquet(f"{folder}/benchmark.parquet")
+    items = [(1, prose(3, 20)), (None, None)]
+    frame(spark, "item_id long, text string", items).write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
 

@@ -5,7 +5,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm import brute_force
-from tests.llm.samples import ODD_TEXTS, by_id, documents, no_documents, odd_documents, patchwork, sample_rows, sample_texts
+from tests.llm.samples import (
+    ODD_TEXTS,
+    by_id,
+    documents,
+    no_documents,
+    odd_documents,
+    patchwork,
+    sample_rows,
+    sample_texts,
+)
 from tests.support import assert_rows, data_folder, frame
 from wildledger.llm import queries
 from wildledger.llm.quality_rules import binomial_tail, certify_cutoffs, judge_by_rules, measure_texts
@@ -27,7 +36,7 @@ def test_measures_equal_brute_force_and_need_no_python(spark):
 
 def test_binomial_tail_is_exact(spark):
     cases = [(0, 1), (0, 90), (3, 200), (200, 200), (900, 20_000)]
-    found = frame(spark, "k long, n long", cases).select("k", "n", binomial_tail(F.col("k"), F.col("n"), 0.05)).collect()
+    found = frame(spark, "k long, n long", cases).select("*", binomial_tail(F.col("k"), F.col("n"), 0.05)).collect()
     for k, n, tail in found:
         assert tail == pytest.approx(sum(math.comb(n, i) * 19 ** (n - i) for i in range(k + 1)) / 20**n, rel=1e-9)
 
@@ -41,8 +50,10 @@ def test_cutoffs_are_loosened_until_proven_and_withheld_without_evidence(spark):
         for stratum, (n_good, n_bad, worst) in sizes.items()
         for good in [True] * n_good + [False] * n_bad
     ]
-    labelled = frame(spark, "doc_id long, stratum string, good boolean, n_symbols long", [(i, *row) for i, row in enumerate(rows)])
-    constants = {"word_chars": 1000, "n_words": 200, "n_capitals": 0, "n_lines": 1, "n_dup_lines": 0, "n_repeat_words": 0}
+    numbered = [(doc_id, *row) for doc_id, row in enumerate(rows)]
+    labelled = frame(spark, "doc_id long, stratum string, good boolean, n_symbols long", numbered)
+    constants = {"word_chars": 1000, "n_words": 200, "n_lines": 1}
+    constants |= dict.fromkeys(["n_capitals", "n_dup_lines", "n_repeat_words"], 0)
     labelled = labelled.withColumns({name: F.lit(value) for name, value in constants.items()})
     cutoffs = by_id(certify_cutoffs(labelled, max_false_rejection=0.05, error_probability=0.05), "stratum")
     assert set(cutoffs) == {"overlapping", None}
@@ -54,8 +65,8 @@ def test_rejects_junk_and_few_good_documents_whose_labels_it_never_saw(spark):
     folder = data_folder("sf0.1")
     labels = queries.table(spark, folder, "labels").where("doc_id % 4 > 0")
     verdicts = by_id(judge_by_rules(queries.table(spark, folder, "documents"), labels))
-    unseen = [(row["quality"], verdicts[row["doc_id"]]) for row in sample_rows("labels", "sf0.1") if not row["doc_id"] % 4]
-    bad, good = ([row["kept"] for quality, row in unseen if quality == kind and not row["base_failed"]] for kind in (0, 1))
+    unseen = [row | verdicts[row["doc_id"]] for row in sample_rows("labels", "sf0.1") if not row["doc_id"] % 4]
+    bad, good = ([row["kept"] for row in unseen if row["quality"] == q and not row["base_failed"]] for q in (0, 1))
     assert sum(good) > 0.98 * len(good) and sum(bad) < 0.15 * len(bad)
 
 

@@ -70,5 +70,6 @@ def test_odd_rows(spark):
 
 def test_query_equals_brute_force(spark):
     prints = {doc_id: brute_force.fingerprint(text) for doc_id, text in sample_texts().items()}
-    expected = [(doc_id, f"{prints[doc_id]:016x}", first) for doc_id, first in brute_force.components(prints, 4).items()]
+    smallest = brute_force.components(prints, 4)
+    expected = [(doc_id, f"{value:016x}", smallest[doc_id]) for doc_id, value in prints.items()]
     assert_rows(queries.simhash_components(spark, data_folder("sf0.001")), expected)

@@ -15,14 +15,14 @@ from wildledger.llm.queries import BYTE_VOCABULARY, WORD_VOCABULARY
 from wildledger.llm.token_counts import cached_counts, count_tokens
 from wildledger.llm.tokenizer import Tokenizer
 
-TRICKY_PIECES = [*" \n\t \u0085 ́\x1c\x00.'1aBéßΣİ中\U0001f600", " ", "  ", "'s", "word", "<|endoftext|>"]
+TRICKY_PIECES = [*" \n\t\xa0\x85\u2003\u0301\x1c\x00.,'1aBéß×Σİ中\U0001f600", " ", "\n", "'s", "word", "<|endoftext|>"]
 
 
 @pytest.mark.parametrize("vocabulary", [BYTE_VOCABULARY, WORD_VOCABULARY])
 def test_encoding_word_by_word_equals_the_library(spark, vocabulary):
     tokenizer = Tokenizer(spark, vocabulary, splits_at_spaces=True)
 
-    @settings(max_examples=400, deadline=None, database=None)
+    @settings(max_examples=1000, deadline=None, database=None)
     @given(st.lists(st.lists(st.sampled_from(TRICKY_PIECES)).map("".join) | st.text(), min_size=1))
     def check(texts):
         found = tokenizer.encode(pa.array(texts)).to_pylist()
@@ -33,7 +33,10 @@ def test_encoding_word_by_word_equals_the_library(spark, vocabulary):
 
 def test_odd_rows(spark, tmp_path):
     tokenizer = Tokenizer(spark, BYTE_VOCABULARY, splits_at_spaces=True)
-    expected = [(i, len(text.encode()), len(brute_force.token_ids(BYTE_VOCABULARY, text))) for i, text in ODD_TEXTS.items()]
+    expected = [
+        (doc_id, len(text.encode()), len(brute_force.token_ids(BYTE_VOCABULARY, text)))
+        for doc_id, text in ODD_TEXTS.items()
+    ]
     assert count_tokens(no_documents(spark), tokenizer, tmp_path).count() == 0
     assert_rows(count_tokens(odd_documents(spark), tokenizer, tmp_path), expected)
 
@@ -57,7 +60,8 @@ def test_each_tokenizer_has_entries_of_its_own(spark, tmp_path):
     pieces = Tokenizer(spark, name)
     assert cached_counts(spark, pieces, tmp_path).count() == 0
     library = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], name))
-    assert_rows(count_tokens(documents(spark, {1: text}), pieces, tmp_path), [(1, len(text), len(library.encode(text)))])
+    counted = count_tokens(documents(spark, {1: text}), pieces, tmp_path)
+    assert_rows(counted, [(1, len(text), len(library.encode(text)))])
 
 
 def test_query_equals_the_library(spark):

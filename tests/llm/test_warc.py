@@ -19,14 +19,15 @@ PAGES = "page_id long, url string, html string, digest string, refers_to string,
 
 def record(block: bytes, length: int | None = None) -> bytes:
     length = len(block) if length is None else length
-    return b"WARC/1.0\r\nWARC-Type: resource\r\nNote: a\r\n b\r\nNOTE: c\r\ncontent-length: %d\r\n\r\n%b\r\n\r\n" % (length, block)
+    header = b"WARC/1.0\r\nWARC-Type: resource\r\nNote: a\r\n b\r\nNOTE: c\r\ncontent-length: %d" % length
+    return b"%b\r\n\r\n%b\r\n\r\n" % (header, block)
 
 
 def deceptive_blocks() -> list[bytes]:
     """Payloads that quote whole archives, or a header whose length points exactly at the next true record."""
     chance = random.Random(0)
     quoted = record(b"inner") * 12
-    tricks = [quoted, record(quoted), record(b"joins the chain")[:-4], gzip.compress(record(b"x")), b"WARC/1.1\r\n", b""]
+    tricks = [quoted, record(quoted), record(b"rejoins")[:-4], gzip.compress(record(b"x")), b"WARC/1.1\r\n", b""]
     return [chance.randbytes(chance.randrange(300)) + chance.choice(tricks) for _ in range(60)] + [b""]
 
 
@@ -60,9 +61,11 @@ def test_a_broken_chain_fails_the_job_or_ends_the_file(spark, tmp_path):
 def test_small_payloads_are_never_revisited_and_urls_cannot_break_headers(spark, tmp_path):
     pages = [(1, None, "ab"), (2, "", "ab"), (3, "http://a/ b\r\nWARC-Type: x", "abc"), (4, "http://é", "abc")]
     write_warc(frame(spark, PAGES, pages), f"{tmp_path}/out", queries.CAPTURED, min_revisit_bytes=3)
-    found = read_warc(spark, f"{tmp_path}/out").selectExpr("headers['warc-type']", "headers['warc-target-uri']", "payload")
+    shown = ["headers['warc-type']", "headers['warc-target-uri']", "payload"]
+    found = read_warc(spark, f"{tmp_path}/out").selectExpr(*shown)
     blank = ("response", "about:blank", b"ab")
-    assert_rows(found, [blank, blank, ("response", "http://a/%20b%0D%0AWARC-Type:%20x", b"abc"), ("revisit", "http://é", b"")])
+    encoded = ("response", "http://a/%20b%0D%0AWARC-Type:%20x", b"abc")
+    assert_rows(found, [blank, blank, encoded, ("revisit", "http://é", b"")])
 
 
 @pytest.mark.parametrize("empty", [False, True])

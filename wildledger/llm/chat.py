@@ -82,9 +82,11 @@ def format_conversations(
 ) -> ChatForest:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``. The loss covers the texts of the learned role.
 
-    A tree holds about ``tree_bytes`` of text at most, but a longer conversation is never cut. A null role or
-    text is empty. Rows without a turn number come last, ties go by role and then text, and a repeated row is
-    a repeated turn. Rows without a ``conv_id`` and other columns are ignored; no rows give no trees.
+    A tree holds about ``tree_bytes`` of text at most, but a conversation is one record and is never cut, so each must
+    fit in a task's memory.
+
+    A null role or text is empty. Rows without a turn number come last, ties go by role and then text, and a
+    repeated row is a repeated turn. Rows without a ``conv_id`` and other columns are ignored; no rows give no trees.
     """
     conversations = materialise(_conversations(turns))
     members = with_first_copy(conversations.select("conv_id", "digest"), "digest", "conv_id")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wildledger.llm.corpus import is_held_out, quality_labels, texts_of, with_group_row
-from wildledger.session import materialise, use_idle_cores
+from wildledger.session import materialise
 
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]+"
@@ -74,9 +74,8 @@ def measure_texts(documents: DataFrame, *carried: str) -> DataFrame:
     def characters(pattern: str) -> Column:
         return F.length("text") - F.length(F.regexp_replace("text", pattern, ""))
 
-    texts = use_idle_cores(texts_of(documents, *carried))
     split = _computed_once(
-        texts,
+        texts_of(documents, *carried),
         words=F.regexp_extract_all("text", F.lit(WORD), 0),
         lines=F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)),
     )

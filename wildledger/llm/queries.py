@@ -87,7 +87,8 @@ def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's text measures, and whether it passes the base test and its language's certified cutoffs."""
     judged = judge_by_rules(table(spark, folder, "documents"), table(spark, folder, "labels"))
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return judged.selectExpr("doc_id", *measures, "base_failed", "kept", "array_join(failed_rules, ',') AS failed_rules")
+    reasons = F.array_join("failed_rules", ",").alias("failed_rules")
+    return judged.select("doc_id", *measures, "base_failed", "kept", reasons)
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:

@@ -55,7 +55,7 @@ def suffix_arrays(passages: Passages, window: int) -> Iterator[SuffixArray]:
 
 
 def _sort_rows(rows: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The order and LCP array of the rows' leading ``lengths`` symbols. Rows come shortest first, with room to spare."""
+    """The order and LCP array of the rows' leading ``lengths`` symbols. Rows come shortest first, and none is full."""
     inside = np.tri(rows.shape[1], k=-1, dtype=bool)
     rows *= inside[lengths]
     keys = pa.Array.from_buffers(pa.binary(rows[0].nbytes), len(rows), [None, pa.py_buffer(rows)])

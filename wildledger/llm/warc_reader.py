@@ -67,7 +67,7 @@ def read_warc(spark: SparkSession, path: str, range_bytes: int = RANGE_BYTES, st
             with closing(_Archive(file, entry, range_bytes - entry % range_bytes)) as archive:
                 yield from _in_batches((file, *record) for record in archive.records(strict))
 
-    starts = files.select("file", F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(range_bytes))).alias("start"))
+    starts = files.selectExpr("file", f"explode(sequence(0, length - 1, {range_bytes})) AS start")
     exits = expand_batches(starts.repartition(n_ranges), list_candidates, "file string, offset long, exit long")
     reached = _reachable(materialise(exits), longest_chain)
     entered = reached.where(f"exit DIV {range_bytes} > offset DIV {range_bytes}").select("file", "exit")

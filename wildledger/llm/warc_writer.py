@@ -29,7 +29,8 @@ def write_warc(pages: DataFrame, path: str, captured: datetime, min_revisit_byte
     """
     rows = one_row_per_id(pages.selectExpr("bigint(page_id)", "string(url)", "string(html)"), "page_id", "html")
     rows = rows.selectExpr("page_id", "url", "coalesce(binary(html), X'') AS payload")
-    digests = rows.where(F.length("payload") >= min_revisit_bytes).selectExpr("page_id", "unhex(sha2(payload, 256)) AS digest")
+    large_enough = rows.where(F.length("payload") >= min_revisit_bytes)
+    digests = large_enough.selectExpr("page_id", "unhex(sha2(payload, 256)) AS digest")
     copies = with_group_summary(materialise(digests), ["digest"], "page_id", min_size=2).where("page_id > group_first")
     revisits = broadcast_if_small(materialise(copies.selectExpr("page_id", "group_first AS refers_to")))
     marked = rows.withColumn("sha1", F.sha1("payload")).join(revisits, "page_id", "left")
@@ -50,7 +51,8 @@ def write_warc(pages: DataFrame, path: str, captured: datetime, min_revisit_byte
         "Content-Type": F.lit("application/http; msgtype=response"),
         "Content-Length": F.length(block),
     }
-    header = F.concat_ws("\r\n", F.lit("WARC/1.1"), *[F.concat(F.lit(f"{name}: "), value) for name, value in fields.items()])
+    lines = [F.concat(F.lit(f"{name}: "), value) for name, value in fields.items()]
+    header = F.concat_ws("\r\n", F.lit("WARC/1.1"), *lines)
     record = F.concat(header.cast("binary"), F.lit(b"\r\n\r\n"), block)
     # The text writer passes bytes through unchanged, and its line separator closes each record.
     marked.select(record.cast("string")).write.text(path, compression="none", lineSep="\r\n\r\n")
