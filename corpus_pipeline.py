@@ -29,7 +29,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_copied_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut runs of 50 words that an earlier document has, and recount ``n_chars``. A document left without words goes."""
+    """Cut runs of 50 words that an earlier document has, and recount ``n_chars``. A document that loses all goes."""
     return remove_copied_text(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
