@@ -21,6 +21,9 @@ from wildledger.session import materialise, shuffle_partitions
 CELL = ["cell_x", "cell_y"]
 SHAPE_KINDS = ("MULTIPOINT", "LINESTRING", "POLYGON")
 
+# Beyond this many edges, a polygon's squares grow in number with its edges, so each still carries few.
+SIMPLE_EDGES = 24
+
 
 class PolygonGrid(NamedTuple):
     """Polygons cut into squares, and the different ``sides`` that those have.
@@ -54,15 +57,15 @@ def _areas(polygons: DataFrame, wkt: str) -> DataFrame:
     return polygons.where(geometry.kind(wkt).isin("POLYGON", "MULTIPOLYGON") & geometry.has_coordinates(wkt))
 
 
-def cut_into_grid(polygons: DataFrame, wkt: str, cells_across: int = 16) -> PolygonGrid:
+def cut_into_grid(polygons: DataFrame, wkt: str, cells_across: int = 8) -> PolygonGrid:
     """The ``grid_cells`` of the rows that are areas, stored for any number of joins."""
     areas = _areas(polygons, wkt)
     cells = materialise(grid_cells(areas, wkt, cells_across))
     return PolygonGrid(areas, cells, cells.agg(F.collect_set("side")).first()[0])
 
 
-def grid_cells(areas: DataFrame, wkt: str, cells_across: int = 16) -> DataFrame:
-    """Cut each polygon into squares, at most ``cells_across`` along its largest member and fewer if that is simple.
+def grid_cells(areas: DataFrame, wkt: str, cells_across: int = 8) -> DataFrame:
+    """Cut each polygon into squares, up to ``cells_across`` along a simple member and more along a detailed one.
 
     Rows that are equal in all other columns count as members of one polygon. A side follows from its polygon
     alone. It is a power of two, which makes the square of a coordinate exact and keeps the different sides few.
@@ -71,7 +74,8 @@ def grid_cells(areas: DataFrame, wkt: str, cells_across: int = 16) -> DataFrame:
     span = "greatest(array_max(border.x1) - array_min(border.x1), array_max(border.y1) - array_min(border.y1))"
     # Squares are never so fine that their indexes could overflow.
     finest = "greatest(abs(get(border, 0).x1), abs(get(border, 0).y1)) / pow(2, 40)"
-    wanted = F.expr(f"greatest(try_divide({span}, least({cells_across}, 2 * size(border))), {finest})")
+    across = f"{cells_across} * sqrt(greatest(size(border) / {SIMPLE_EDGES}, 1))"
+    wanted = F.expr(f"greatest({span} / ({across}), {finest})")
     side = F.pow(2, F.ceil(F.log2(F.max(wanted).over(Window.partitionBy(*identity)))))
     members = (
         areas.repartition(shuffle_partitions(areas.sparkSession), *identity)
