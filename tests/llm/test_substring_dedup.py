@@ -9,7 +9,8 @@ from wildledger.llm.substring_dedup import find_copied_text, remove_copied_text
 
 
 def assert_equals_brute_force(found, texts, size):
-    assert {doc_id: brute_force.words(row["text"]) for doc_id, row in found.items()} == brute_force.kept_words(texts, size)
+    kept = {doc_id: brute_force.words(row["text"]) for doc_id, row in found.items()}
+    assert kept == brute_force.kept_words(texts, size)
     for doc_id, row in found.items():
         own = brute_force.words(texts[doc_id])
         assert row["n_words"] == len(own) == row["n_removed"] + len(brute_force.words(row["text"]))
@@ -59,3 +60,4 @@ def test_query_equals_brute_force_and_shuffles_the_texts_once(spark):
     assert_rows(result, expected)
     final_plan = result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert final_plan.count("FileScan") == 1 and final_plan.count("ReusedExchange") == 2
+    assert "ENSURE_REQUIREMENTS" not in final_plan

@@ -179,7 +179,8 @@ class KneserNey:
                     levels = levels or _levels(ngrams, stored, discounts)
                     keys, times, text, id_steps, (first_id,) = ngrams.unpack(codec, parcel)
                     cost = _costs(ngrams, unigrams, levels, keys)
-                    yield [[first_id], [codec.pack(id_steps, np.bincount(text, times), np.bincount(text, times * cost))]]
+                    sums = np.bincount(text, times), np.bincount(text, times * cost)
+                    yield [[first_id], [codec.pack(id_steps, *sums)]]
 
         def add_up(answers):
             parts = map(IntegerCodec().unpack, answers["parcel"].to_pylist())
@@ -192,7 +193,7 @@ class KneserNey:
             expand_batches(texts.select("doc_id", "text"), ask, schema)
         )
         answers = map_shards(mail, answer, "first_id long, parcel binary", int(first_replica[-1]), ["order"])
-        sums = map_groups(answers, "first_id", add_up, "doc_id long, n_predicted long, cost long")
+        sums = map_groups(answers, ["first_id"], add_up, "doc_id long, n_predicted long, cost long")
         return sums.groupBy("doc_id").agg(
             (F.sum("n_predicted") - 1).alias("n_words"),
             F.exp(F.sum("cost") / F.sum("n_predicted") / _UNITS_PER_NAT).alias("perplexity"),

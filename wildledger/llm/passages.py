@@ -24,10 +24,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from zstandard import ZstdCompressor, ZstdDecompressor
 
 from wildledger.llm.arrays import offsets_of, owners_of, portions, ranges, run_heads, runs, scramble
-from wildledger.llm.tasks import Columns, map_cogroups, map_groups, parcels, records_of, shuffle_partitions, unwrap
+from wildledger.llm.tasks import Columns, deal, map_cogroups, map_groups, parcels, records_of, unwrap
 from wildledger.llm.texts import Bytes, Words, binary_array, flat_bytes, hash_slices
+from wildledger.session import shuffle_partitions
 
 # The fields that every kind of match begins with: a stretch of a passage, and where else that text starts.
 MATCH_FIELDS = [("passage", "i4"), ("start", "i4"), ("length", "i4"), ("source_id", "i8"), ("source_start", "i4")]
@@ -41,7 +43,9 @@ _TILE_SYMBOLS = 2**15
 _MATCHED_AT_ONCE_BYTES = 2**19
 _SMALLEST_BLOCK_BYTES = 2**18
 
-_SIGHTING = np.dtype("u8")
+# A sighting is an anchor whose shard number has made way for a hash of the block's set of passages and, lowest,
+# their variety: 0 for a single occurrence, else 1 more than the rounded binary logarithm of the distinct ones.
+_SIGHTING, _VARIETY_BITS = np.dtype("u8"), 5
 _VERDICT = np.dtype([("anchor", "u8"), ("crowded", "?")])
 _OCCURRENCE = np.dtype([("passage", "i4"), ("start", "i4")])
 _PASSAGE = np.dtype(
@@ -87,48 +91,15 @@ class Sharding:
 
 @dataclass(frozen=True)
 class PassageIndex:
-    """An index of the windows of ``window`` symbols, by anchors of a third of that length."""
+    """An index of the windows of ``window`` symbols, by anchors of a third of that length.
+
+    Its methods are the steps that ``search_passages`` runs inside tasks.
+    """
 
     read: type[Words] | type[Bytes]
     window: int
     sharding: Sharding
 
-    def search(
-        self,
-        texts: DataFrame,
-        match: Callable[[Passages], np.ndarray],
-        layout: np.dtype,
-        finish: Callable[[Block], Columns],
-        schema: StructType | str,
-    ) -> DataFrame:
-        """Apply ``match``, which returns records of ``layout``, to all passages, then ``finish`` to every block.
-
-        ``texts`` has a unique ``doc_id`` and a ``text``. Other columns reach ``finish`` untouched.
-        """
-        spark, partitions = texts.sparkSession, shuffle_partitions(texts.sparkSession)
-        n_bytes = texts.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 1
-        to_keep_cores_busy = min(4 * spark.sparkContext.defaultParallelism, n_bytes // _SMALLEST_BLOCK_BYTES)
-        n_blocks = max(math.ceil(n_bytes / self.sharding.block_bytes), to_keep_cores_busy)
-        n_shards, partitions = min(n_blocks, 2**_SHARD_BITS), min(partitions, 2 * n_blocks)
-        # All three passes read the output of this one shuffle.
-        blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks))).repartition(partitions, "block")
-
-        def at_shards(mail: DataFrame, process: Callable, fields: str) -> DataFrame:
-            return map_groups(mail.repartition(partitions, "shard"), "shard", process, f"addressee long, {fields}")
-
-        def at_blocks(mail: DataFrame, process: Callable, result: StructType | str) -> DataFrame:
-            return map_cogroups(blocks, "block", mail.repartition(partitions, "addressee"), "addressee", process, result)
-
-        census = map_groups(blocks, "block", partial(self._census, n_shards), "shard long, sender long, parcel binary")
-        verdicts = at_shards(census, self._judge_anchors, "parcel binary")
-        requests = at_blocks(
-            verdicts,
-            partial(self._send_passages, n_shards),
-            "shard long, sender long, first_number long, parcel binary, spelled binary, occurrences binary",
-        )
-        replies = at_shards(requests, partial(self._answer, match), "parcel binary, occurrences binary")
-        return at_blocks(replies, lambda rows, mail: finish(self._locate(rows, mail, layout)), schema)
-
     def _cut(self, values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The start, end and anchor hash of each passage of a block's texts."""
         anchor_length, n_windows = math.ceil(self.window / 3), len(values) - self.window + 1
@@ -149,31 +120,35 @@ class PassageIndex:
         within_text = ends <= offsets[np.searchsorted(offsets, starts, "right")]
         return starts[within_text], ends[within_text], hashes[within_text]
 
-    def _census(self, n_shards: int, rows: pa.Table) -> Columns:
-        """One number per distinct passage of a block: its anchor, a short hash of its text, and whether it recurs."""
+    def census(self, n_shards: int, rows: pa.Table) -> Columns:
+        """One sighting for each anchor of a block, however many passages have it."""
         symbols = self.read(rows["text"])
         values = symbols.hashes()
         starts, ends, hashes = self._cut(values, symbols.offsets)
-        anchors = _anchors(hashes, n_shards)
-        sightings = anchors & ~_SHARD_MASK | _hash_stretches(values, starts, ends) << np.uint64(1) & _SHARD_MASK
-        order = np.argsort(sightings)
-        firsts, counts = runs(run_heads(sightings[order], anchors[order]))
-        shards, parcel = parcels(anchors[order[firsts]] & _SHARD_MASK, sightings[order[firsts]] | (counts > 1))
+        anchors, wording = _anchors(hashes, n_shards), _hash_stretches(values, starts, ends)
+        order = np.lexsort((wording, anchors))
+        anchors, wording = anchors[order], wording[order]
+        (firsts, n_passages), is_new = runs(run_heads(anchors)), run_heads(anchors, wording)
+        variety = np.rint(np.log2(np.add.reduceat(is_new, firsts, dtype=np.int64))).astype(np.uint64) + (n_passages > 1)
+        summary = np.add.reduceat(wording * is_new, firsts) << _VARIETY_BITS & _SHARD_MASK | variety
+        shards, parcel = parcels(anchors[firsts] & _SHARD_MASK, anchors[firsts] & ~_SHARD_MASK | summary)
         return [shards, pa.repeat(rows["block"][0], len(shards)), parcel]
 
-    def _judge_anchors(self, mail: pa.Table) -> Columns:
+    def judge_anchors(self, mail: pa.Table) -> Columns:
         """Tell each block which of its anchors recur in the corpus, and which of those are crowded."""
         sightings, sizes = unwrap(mail["parcel"], _SIGHTING)
         order = np.argsort(sightings)
         sightings, senders = sightings[order], np.repeat(mail["sender"].to_numpy(), sizes)[order]
         anchors = sightings & ~_SHARD_MASK | np.uint64(mail["shard"][0].as_py())
-        firsts, counts = runs(run_heads(anchors))
-        n_distinct = np.add.reduceat(run_heads(sightings >> np.uint64(1)), firsts, dtype=np.int64)
-        crowded = np.repeat(n_distinct > self.sharding.crowded_above, counts)
-        recurs = np.repeat(counts > 1, counts) | (sightings & np.uint64(1) == 1)
+        variety = (sightings % 2**_VARIETY_BITS).astype(np.int64)
+        firsts, n_blocks = runs(run_heads(anchors))
+        # Blocks with the same passages count once, so copies alone never make a crowd.
+        n_distinct = np.add.reduceat(run_heads(sightings >> _VARIETY_BITS) << np.maximum(variety - 1, 0), firsts)
+        crowded = np.repeat(n_distinct > self.sharding.crowded_above, n_blocks)
+        recurs = np.repeat(n_blocks > 1, n_blocks) | (variety > 0)
         return parcels(senders[recurs], records_of(_VERDICT, anchor=anchors[recurs], crowded=crowded[recurs]))
 
-    def _send_passages(self, n_shards: int, rows: pa.Table, mail: pa.Table) -> Columns:
+    def send_passages(self, n_shards: int, rows: pa.Table, mail: pa.Table) -> Columns:
         """The distinct passages of a block's recurring anchors, numbered in order of shard."""
         if not len(mail):
             return [[]] * 6
@@ -201,12 +176,13 @@ class PassageIndex:
             n_bytes=np.diff(offsets),
         )
         shards, parcel = parcels(anchors[first] & _SHARD_MASK, records)
-        parcel_starts = np.append(np.searchsorted(anchors[first] & _SHARD_MASK, shards), len(records))
+        parcel_starts = np.searchsorted(anchors[first] & _SHARD_MASK, shards)
         # The block's own note of where each passage occurs rides along with one parcel and comes back unopened.
         notes = [None] * len(shards)
         notes[rows["block"][0].as_py() % len(shards)] = records_of(_OCCURRENCE, passage=passage, start=starts).tobytes()
         sender = pa.repeat(rows["block"][0], len(shards))
-        return [shards, sender, parcel_starts[:-1], parcel, binary_array(spelled, offsets[parcel_starts]), notes]
+        texts = map(ZstdCompressor(level=1).compress, np.split(spelled, offsets[parcel_starts[1:]]))
+        return [shards, sender, parcel_starts, parcel, list(texts), notes]
 
     def _recurring(self, symbols: Words | Bytes, verdicts: np.ndarray, n_shards: int) -> list[np.ndarray]:
         """The start, end and anchor of each passage with a verdict; of each window instead where that is crowded."""
@@ -220,10 +196,11 @@ class PassageIndex:
         pairs = [(starts, windows), (ends, windows + self.window), (anchors, own_anchors)]
         return [np.concatenate([of_passages[whole], of_windows]) for of_passages, of_windows in pairs]
 
-    def _answer(self, match: Callable[[Passages], np.ndarray], mail: pa.Table) -> Columns:
+    def answer(self, match: Callable[[Passages], np.ndarray], mail: pa.Table) -> Columns:
         """Match a shard's distinct passages, and return to each sender the matches of those it sent."""
         sent, parcel_sizes = unwrap(mail["parcel"], _PASSAGE)
-        spelled = binary_array(flat_bytes(mail["spelled"])[0], offsets_of(sent["n_bytes"]))
+        texts = b"".join(map(ZstdDecompressor().decompress, mail["spelled"].to_pylist()))
+        spelled = binary_array(texts, offsets_of(sent["n_bytes"]))
         wording = spelled.dictionary_encode().indices.to_numpy()
         order = np.lexsort((sent["start"], sent["doc_id"], wording, sent["anchor"]))
         firsts, counts = runs(run_heads(wording[order]))
@@ -248,7 +225,7 @@ class PassageIndex:
         offsets = offsets_of(n_found[passage])[offsets_of(parcel_sizes)] * replies.itemsize
         return [mail["sender"], binary_array(replies.view(np.uint8), offsets), mail["occurrences"]]
 
-    def _locate(self, rows: pa.Table, mail: pa.Table, layout: np.dtype) -> Block:
+    def locate(self, rows: pa.Table, mail: pa.Table, layout: np.dtype) -> Block:
         """Repeat each passage's matches at every place where the block holds it."""
         rows = rows.sort_by("doc_id")
         symbols = self.read(rows["text"])
@@ -262,6 +239,43 @@ class PassageIndex:
         return Block(rows, symbols, text, matches)
 
 
+def search_passages(
+    index: PassageIndex,
+    texts: DataFrame,
+    match: Callable[[Passages], np.ndarray],
+    layout: np.dtype,
+    finish: Callable[[Block], Columns],
+    schema: StructType | str,
+) -> DataFrame:
+    """Apply ``match``, which returns records of ``layout``, to all passages, then ``finish`` to every block.
+
+    ``texts`` has a unique ``doc_id`` and a ``text``. Other columns reach ``finish`` untouched.
+    """
+    n_bytes = texts.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 1
+    n_tasks = min(shuffle_partitions(texts.sparkSession), math.ceil(n_bytes / _SMALLEST_BLOCK_BYTES))
+    n_blocks = n_tasks * math.ceil(n_bytes / n_tasks / index.sharding.block_bytes)
+    n_shards = min(n_blocks, 2**_SHARD_BITS)
+    # All three passes read the output of this one shuffle.
+    blocks = deal(texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks))), "block", n_blocks)
+
+    def at_shards(mail: DataFrame, process: Callable, fields: str) -> DataFrame:
+        return map_groups(deal(mail, "shard", n_shards), ["task", "shard"], process, f"block long, {fields}")
+
+    def at_blocks(mail: DataFrame, process: Callable, result: StructType | str) -> DataFrame:
+        return map_cogroups(blocks, deal(mail, "block", n_blocks), ["task", "block"], process, result)
+
+    take_census = partial(index.census, n_shards)
+    census = map_groups(blocks, ["task", "block"], take_census, "shard long, sender long, parcel binary")
+    verdicts = at_shards(census, index.judge_anchors, "parcel binary")
+    requests = at_blocks(
+        verdicts,
+        partial(index.send_passages, n_shards),
+        "shard long, sender long, first_number long, parcel binary, spelled binary, occurrences binary",
+    )
+    replies = at_shards(requests, partial(index.answer, match), "parcel binary, occurrences binary")
+    return at_blocks(replies, lambda rows, mail: finish(index.locate(rows, mail, layout)), schema)
+
+
 def gram_hashes(values: np.ndarray, length: int) -> np.ndarray:
     """A hash of each run of ``length`` consecutive values."""
     multipliers = scramble(np.arange(1, length + 1, dtype=np.uint64)) | np.uint64(1)

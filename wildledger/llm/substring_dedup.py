@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from wildledger.llm.arrays import merge_spans, owners_of, ranges, struct_lists
 from wildledger.llm.corpus import one_row_per_id, texts_of
-from wildledger.llm.passages import MATCH_FIELDS, Block, PassageIndex, Passages, Sharding
+from wildledger.llm.passages import MATCH_FIELDS, Block, PassageIndex, Passages, Sharding, search_passages
 from wildledger.llm.suffixes import suffix_arrays
 from wildledger.llm.tasks import Columns, records_of
 from wildledger.llm.texts import Words, without_spans
@@ -53,7 +53,8 @@ def remove_copied_text(documents: DataFrame, min_words: int = 50, sharding: Shar
 
 def _factor_and_cut(texts: DataFrame, min_words: int, sharding: Sharding) -> DataFrame:
     carried = texts.drop("doc_id", "text").schema
-    return PassageIndex(Words, min_words, sharding).search(
+    return search_passages(
+        PassageIndex(Words, min_words, sharding),
         texts,
         partial(_long_factors, min_length=min_words),
         _FACTOR,

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from wildledger.llm.arrays import merge_spans, offsets_of, owners_of, ranges, run_heads, runs, struct_lists
 from wildledger.llm.corpus import texts_of
-from wildledger.llm.passages import MATCH_FIELDS, PLACE_BASE, Block, PassageIndex, Passages, Sharding
+from wildledger.llm.passages import MATCH_FIELDS, PLACE_BASE, Block, PassageIndex, Passages, Sharding, search_passages
 from wildledger.llm.suffixes import SuffixArray, suffix_arrays
 from wildledger.llm.tasks import Columns, records_of
 from wildledger.llm.texts import Bytes, without_spans
@@ -37,8 +37,8 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 100, sharding: Shardin
     ``corpus``; no documents give no rows.
     """
     schema = "doc_id long, n_bytes long, n_removed long, spans array<struct<start: long, end: long>>, kept binary"
-    index = PassageIndex(Bytes, min_bytes, sharding)
-    return index.search(texts_of(documents), partial(_later_members, min_length=min_bytes), _COPY, _cut_spans, schema)
+    index, match = PassageIndex(Bytes, min_bytes, sharding), partial(_later_members, min_length=min_bytes)
+    return search_passages(index, texts_of(documents), match, _COPY, _cut_spans, schema)
 
 
 def repeat_groups(documents: DataFrame, min_bytes: int = 100, sharding: Sharding = Sharding()) -> DataFrame:
@@ -51,8 +51,8 @@ def repeat_groups(documents: DataFrame, min_bytes: int = 100, sharding: Sharding
     ``remove_repeats``.
     """
     schema = "first_doc_id long, first_start long, length long, n_occurrences long, doc_id long, start long"
-    index = PassageIndex(Bytes, min_bytes, sharding)
-    return index.search(texts_of(documents), partial(_all_members, min_length=min_bytes), _MEMBER, _join_up, schema)
+    index, match = PassageIndex(Bytes, min_bytes, sharding), partial(_all_members, min_length=min_bytes)
+    return search_passages(index, texts_of(documents), match, _MEMBER, _join_up, schema)
 
 
 def lcp_intervals(lcp: list[int]) -> Iterator[tuple[int, int, int]]:
@@ -113,7 +113,8 @@ def _later_members(passages: Passages, min_length: int) -> np.ndarray:
     for suffixes in suffix_arrays(passages, min_length):
         members = _maximal_repeats(passages, suffixes)
         held = passages.records[members["passage"]]
-        is_first = (members["source_id"] == held["doc_id"]) & (members["source_start"] == held["start"] + members["start"])
+        own_start = held["start"] + members["start"]
+        is_first = (members["source_id"] == held["doc_id"]) & (members["source_start"] == own_start)
         found.append(_outermost(members[members["later"] | ~is_first]))
     members = _outermost(np.concatenate(found))
     return records_of(_COPY, **{name: members[name] for name in _COPY.names})

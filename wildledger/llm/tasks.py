@@ -68,6 +68,12 @@ def expand_batches(rows: DataFrame, expand: Callable[[pa.RecordBatch], Iterable[
     return rows.mapInArrow(run, schema)
 
 
+def deal(rows: DataFrame, key: str, n_keys: int) -> DataFrame:
+    """Shuffle rows by a ``key`` from 0 to ``n_keys``, in turns, which balances tasks better than its hash would."""
+    partitions = min(n_keys, shuffle_partitions(rows.sparkSession))
+    return rows.withColumn("task", F.pmod(key, F.lit(partitions)).cast("int")).repartitionById(partitions, "task")
+
+
 def map_shards(
     rows: DataFrame,
     process: Callable[[int, Iterator[pa.RecordBatch]], Iterable[Columns]],
@@ -75,7 +81,7 @@ def map_shards(
     n_shards: int,
     order: Sequence[str] = (),
 ) -> DataFrame:
-    """Deal rows out evenly by their ``shard`` number and stream each shard, sorted by ``order``, through ``process``."""
+    """Deal rows out by their ``shard`` number and stream each shard, sorted by ``order``, through ``process``."""
     make = _table_maker(rows.sparkSession, schema)
 
     def pieces(batches):
@@ -89,28 +95,25 @@ def map_shards(
             for columns in process(shard, map(itemgetter(1), group)):
                 yield from make(columns).to_batches()
 
-    partitions = min(n_shards, shuffle_partitions(rows.sparkSession))
-    dealt = rows.repartitionById(partitions, F.pmod("shard", F.lit(partitions)).cast("int"))
-    return dealt.sortWithinPartitions("shard", *order).mapInArrow(run, schema)
+    return deal(rows, "shard", n_shards).sortWithinPartitions("shard", *order).mapInArrow(run, schema)
 
 
-def map_groups(rows: DataFrame, key: str, process: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
+def map_groups(rows: DataFrame, keys: Sequence[str], process: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
     """Turn each group, which must be of a bounded size, into the columns of ``schema``."""
     make = _table_maker(rows.sparkSession, schema)
-    return rows.groupBy(key).applyInArrow(lambda group: make(process(group)), schema)
+    return rows.groupBy(*keys).applyInArrow(lambda group: make(process(group)), schema)
 
 
 def map_cogroups(
     rows: DataFrame,
-    key: str,
     others: DataFrame,
-    other_key: str,
+    keys: Sequence[str],
     process: Callable[[pa.Table, pa.Table], Columns],
     schema: StructType | str,
 ) -> DataFrame:
-    """Like ``map_groups``, with the rows of ``others`` that bear the same key as a second argument."""
+    """Like ``map_groups``, with the rows of ``others`` that bear the same keys as a second argument."""
     make = _table_maker(rows.sparkSession, schema)
-    paired = rows.groupBy(key).cogroup(others.groupBy(other_key))
+    paired = rows.groupBy(*keys).cogroup(others.groupBy(*keys))
     return paired.applyInArrow(lambda group, partners: make(process(group, partners)), schema)
 
 
