@@ -1,14 +1,16 @@
 import re
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 
 from tests.llm import brute_force
 from tests.llm.samples import ODD_TEXTS, by_id, documents, no_documents, odd_documents, patchwork, prose, sample_texts
 from tests.support import assert_rows, data_folder
 from wildledger.llm import queries
-from wildledger.llm.passages import Sharding
+from wildledger.llm.passages import PassageIndex, Sharding
 from wildledger.llm.suffix_dedup import lcp_intervals, remove_repeats, repeat_groups
+from wildledger.llm.texts import Bytes
 
 CASES = [(1, Sharding()), (6, Sharding(block_bytes=3000)), (11, Sharding(3000, crowded_above=2)), (20, Sharding())]
 
@@ -33,26 +35,32 @@ def test_equals_brute_force_on_texts_that_borrow_from_each_other(spark, size, sh
 
 
 @pytest.mark.parametrize("size, sharding", CASES[1:])
-def test_groups_list_every_occurrence_and_explain_the_removal(spark, size, sharding):
+def test_groups_are_maximal_list_every_occurrence_and_explain_the_removal(spark, size, sharding):
     texts = patchwork(size, 80, ["a", "b", "c"], [""])
     groups, later = defaultdict(list), defaultdict(set)
     for row in repeat_groups(documents(spark, texts), size, sharding).collect():
         groups[row.first_doc_id, row.first_start, row.length, row.n_occurrences].append((row.doc_id, row.start))
     for (doc_id, start, length, n_occurrences), places in groups.items():
         repeat = texts[doc_id][start : start + length]
-        everywhere = [(other, at.start()) for other in sorted(texts) for at in re.finditer(f"(?={repeat})", texts[other])]
+        overlapping = re.compile(f"(?={repeat})")
+        everywhere = [(other, at.start()) for other in sorted(texts) for at in overlapping.finditer(texts[other])]
         assert sorted(places) == everywhere and everywhere[0] == (doc_id, start)
         assert length >= size and n_occurrences == len(places) > 1
+        for step in (-1, length):
+            beside = [texts[other][at + step : at + step + 1] for other, at in places]
+            assert len(set(beside)) > 1 or "" in beside
         for other, at in everywhere[1:]:
             later[other].update(range(at, at + length))
     for doc_id, (spans, _) in brute_force.removed_bytes(texts, size).items():
         assert later[doc_id] == {position for span in spans for position in range(*span)}
 
 
-def test_a_long_repeat_is_one_maximal_group(spark):
-    shared = prose(0, 500)
-    groups = repeat_groups(documents(spark, {3: f"x{shared}x", 1: f"yy{shared}y", 2: shared}))
-    assert_rows(groups, [(1, 2, len(shared), 3, *place) for place in [(1, 2), (2, 0), (3, 1)]])
+def test_a_long_repeat_is_one_group_although_its_middle_occurs_elsewhere_too(spark):
+    opening, middle, ending = (prose(seed, 500) for seed in range(3))
+    whole = f"{opening}({middle}){ending}"
+    groups, at = repeat_groups(documents(spark, {3: f"x{whole}x", 1: whole, 2: middle})), len(opening) + 1
+    expected = [(1, 0, len(whole), 2, *place) for place in [(1, 0), (3, 1)]]
+    assert_rows(groups, expected + [(1, at, len(middle), 3, *place) for place in [(1, at), (2, 0), (3, at + 1)]])
 
 
 def test_a_string_that_overlaps_itself_counts(spark):
@@ -60,6 +68,18 @@ def test_a_string_that_overlaps_itself_counts(spark):
     assert (found[1]["kept"], found[2]["kept"]) == (b"a" * 100, b"b")
 
 
+def test_a_line_in_every_document_is_sighted_once_per_block_and_spread_over_the_shards():
+    line, index = prose(9000, 15), PassageIndex(Bytes, 100, Sharding(crowded_above=200))
+    texts = [f"{prose(seed, 20)}{line}{prose(seed + 2000, 20)}" for seed in range(2000)]
+    block = pa.table({"doc_id": range(2000), "text": texts, "block": [0] * 2000})
+    census = pa.table(index.census(64, block), ["shard", "sender", "parcel"])
+    verdicts = [index.judge_anchors(census.slice(row, 1))[1] for row in range(len(census))]
+    requests = index.send_passages(64, block, pa.table({"parcel": pa.concat_arrays(verdicts)}))[3]
+    for parcels in (census["parcel"], requests):
+        sizes = list(map(len, parcels.to_pylist()))
+        assert max(sizes) < 2 * sum(sizes) / 64
+
+
 def test_odd_rows(spark):
     assert_equals_brute_force(remove_repeats(odd_documents(spark)), ODD_TEXTS, 100)
     assert remove_repeats(no_documents(spark)).count() == repeat_groups(no_documents(spark)).count() == 0
@@ -68,7 +88,7 @@ def test_odd_rows(spark):
 def test_query_equals_brute_force(spark):
     texts = sample_texts()
     expected = [
-        (doc_id, len(texts[doc_id].encode()), len(texts[doc_id].encode()) - len(kept), len(spans), brute_force.sha256(kept))
+        (doc_id, size := len(texts[doc_id].encode()), size - len(kept), len(spans), brute_force.sha256(kept))
         for doc_id, (spans, kept) in brute_force.removed_bytes(texts, 100).items()
     ]
     assert_rows(queries.repeated_bytes(spark, data_folder("sf0.001")), expected)

@@ -8,10 +8,11 @@ to the left either and is a maximal repeat. All suffixes under the node are its
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wildledger.llm.arrays import merge_spans, offsets_of, owners_of, ranges, run_heads, runs, struct_lists
 from wildledger.llm.corpus import texts_of
@@ -19,9 +20,11 @@ from wildledger.llm.passages import MATCH_FIELDS, PLACE_BASE, Block, PassageInde
 from wildledger.llm.suffixes import SuffixArray, suffix_arrays
 from wildledger.llm.tasks import Columns, records_of
 from wildledger.llm.texts import Bytes, without_spans
+from wildledger.session import materialise
 
 _COPY = np.dtype(MATCH_FIELDS)
 _MEMBER = np.dtype([*MATCH_FIELDS, ("n_occurrences", "i8"), ("places", "u8"), ("later", "?")])
+_GROUP = ["first_doc_id", "first_start", "length"]
 _INVERSE_PLACE_BASE = np.uint64(pow(int(PLACE_BASE), -1, 2**64))
 
 
@@ -42,17 +45,18 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 100, sharding: Shardin
 
 
 def repeat_groups(documents: DataFrame, min_bytes: int = 100, sharding: Sharding = Sharding()) -> DataFrame:
-    """The repeats behind ``remove_repeats``: one row for each occurrence of each, the first included.
+    """The maximal repeats behind ``remove_repeats``: one row for each occurrence of each, the first included.
 
     ``first_doc_id``, ``first_start`` and ``length`` name the group, which has ``n_occurrences`` rows; ``doc_id``
-    and ``start`` locate this one. Repeats are found passage by passage, and joined up for as long as they
-    have the same occurrences. So a long repeat that runs through a stretch with further occurrences is
-    reported as its parts on either side, and that stretch as a group of its own. Input is as for
-    ``remove_repeats``.
+    and ``start`` locate this one. Repeats that end with their passage are joined up and widened until they
+    are maximal in the documents. Every string of ``min_bytes`` that occurs twice lies in a group with exactly
+    its occurrences. A longer repeat that only arises where such groups overlap, and each of whose parts
+    occurs elsewhere too, may not be listed. Input is as for ``remove_repeats``.
     """
     schema = "first_doc_id long, first_start long, length long, n_occurrences long, doc_id long, start long"
     index, match = PassageIndex(Bytes, min_bytes, sharding), partial(_all_members, min_length=min_bytes)
-    return search_passages(index, texts_of(documents), match, _MEMBER, _join_up, schema)
+    texts = texts_of(documents)
+    return _widen(materialise(search_passages(index, texts, match, _MEMBER, _join_up, schema)), texts)
 
 
 def lcp_intervals(lcp: list[int]) -> Iterator[tuple[int, int, int]]:
@@ -152,3 +156,30 @@ def _join_up(block: Block) -> Columns:
     members = members[opening]
     group = [members["source_id"], members["source_start"], end - members["start"], members["n_occurrences"]]
     return [*group, block.rows["doc_id"].take(text[opening]), members["start"]]
+
+
+def _widen(occurrences: DataFrame, texts: DataFrame) -> DataFrame:
+    """Extend each group by the bytes that all its occurrences have before and after them.
+
+    What many strings begin with is what the least and the greatest of them do, so a group of any size is
+    reduced before the shuffle. Only groups that agree as far as one pass looks go on to a longer look.
+    """
+
+    def shared(side: str) -> str:
+        same = f"at <= length(min({side})) AND substring(min({side}), at, 1) = substring(max({side}), at, 1)"
+        return f"array_position(transform(sequence(1, length(min({side})) + 1), at -> {same}), false) - 1 AS {side}"
+
+    contents, maximal, reach = texts.selectExpr("doc_id", "binary(text) AS data"), [], 64
+    while not maximal or not occurrences.isEmpty():
+        held = occurrences.groupBy("doc_id").agg(F.collect_list(F.struct(*_GROUP, "start")).alias("held"))
+        located = contents.join(held, "doc_id").select("data", F.inline("held"))
+        before = f"substring(data, greatest(start - {reach}, 0) + 1, least(start, {reach}))"
+        after = f"substring(data, start + length + 1, {reach})"
+        contexts = located.selectExpr(*_GROUP, f"unhex(reverse(hex({before}))) AS before", f"{after} AS after")
+        gains = materialise(contexts.groupBy(*_GROUP).agg(F.expr(shared("before")), F.expr(shared("after"))))
+        moved = {name: F.expr(f"{name} - before") for name in ("first_start", "start")}
+        widened = occurrences.join(gains, _GROUP).withColumns(moved | {"length": F.expr("before + length + after")})
+        widened, settled = materialise(widened), F.greatest("before", "after") < reach
+        maximal.append(widened.where(settled).select(*occurrences.columns))
+        occurrences, reach = widened.where(~settled).select(*occurrences.columns), 32 * reach
+    return reduce(DataFrame.union, maximal).distinct()
