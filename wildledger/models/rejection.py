@@ -87,4 +87,5 @@ def fit(judged: DataFrame) -> PipelineModel:
     counts = judged.groupBy("label", *FEATURES).count().unionByName(prior, allowMissingColumns=True)
     hasher = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=HASHED_FEATURES)
     regression = LogisticRegression(weightCol="count", regParam=REGULARISATION, tol=1e-4, family="binomial")
-    return Pipeline(stages=[hasher, regression]).fit(materialise(counts))
+    # A fitted model takes its session along to the executors, and Spark cannot serialise one that has observed a write.
+    return Pipeline(stages=[hasher, regression]).fit(materialise(counts, judged.sparkSession.newSession()))
