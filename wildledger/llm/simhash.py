@@ -14,12 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wildledger.llm.arrays import owners_of, ranges
-from wildledger.llm.corpus import texts_of
+from wildledger.llm.corpus import texts_of, with_first_copy
 from wildledger.llm.tasks import PerWorker, expand_batches, map_batches, map_shards, parcels, records_of, unwrap
 from wildledger.llm.texts import WHITESPACE, Words, hash_slices
 from wildledger.llm.vantage import VantageTree
 from wildledger.operators.graph import with_component
-from wildledger.operators.skew import with_group_summary
 from wildledger.session import materialise, use_idle_cores
 
 HASH_SEED = 42
@@ -50,7 +49,7 @@ def near_duplicate_groups(
     links = materialise(_search(prints, max_distance, max_shard_size, _spanning_forests))
     edges = links.selectExpr("struct(fingerprint) AS node", "struct(neighbour AS fingerprint) AS neighbour")
     members = materialise(with_component(prints.withColumn("node", F.struct("fingerprint")), edges).drop("node"))
-    return with_group_summary(members, ["component"], "doc_id").selectExpr(
+    return with_first_copy(members, "component", "doc_id").selectExpr(
         "doc_id", "fingerprint", "group_first AS component_id", "group_size AS component_size"
     )
 
