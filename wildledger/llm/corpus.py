@@ -37,10 +37,19 @@ def texts_of(documents: DataFrame, *others: str) -> DataFrame:
 def select_documents(documents: DataFrame, ids: DataFrame, how: str = "semi") -> DataFrame:
     """The documents whose ``doc_id`` is among ``ids``, or with ``how="anti"`` is not.
 
-    The ids are stored and measured. While they are few enough to broadcast, no text is shuffled.
+    The ids are stored as bit masks of 64 neighbours each, and measured. While those are few enough to
+    broadcast, no text is shuffled.
     """
-    listed = broadcast_if_small(materialise(ids.select("doc_id")))
-    return documents.join(listed, documents["doc_id"] == listed["doc_id"], how)
+
+    def word_and_bit(doc_id: Column) -> tuple[Column, Column]:
+        number = doc_id.cast("long")
+        return F.shiftright(number, 6), number.bitwiseAND(63).cast("int")
+
+    word, bit = word_and_bit(F.col("doc_id"))
+    mask = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
+    listed = broadcast_if_small(materialise(ids.groupBy(word.alias("word")).agg(mask.alias("mask"))))
+    word, bit = word_and_bit(documents["doc_id"])
+    return documents.join(listed, (word == listed["word"]) & (F.getbit(listed["mask"], bit) == 1), how)
 
 
 def quality_labels(labels: DataFrame) -> DataFrame:
