@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wildledger.llm import kneser_ney
@@ -52,24 +52,14 @@ def language_cutoffs(scores: DataFrame, corpus_quantile: float, trusted_quantile
     It is the higher of two quantiles: of all the language's documents, which limits how much of it can go,
     and of its trusted ones, which protects good text however little junk there is. A language with
     too few of the latter to show their quantile also gets at least that of all languages together.
-    Quantiles are exact but for rounding perplexities up by at most a thousandth.
+    Perplexities are rounded up by at most a thousandth, so each quantile is exact over a histogram of a bounded size.
     """
-    step = F.ceil(F.log("perplexity") * _STEPS_PER_NAT).alias("step")
-    histogram = materialise(scores.where("perplexity IS NOT NULL").groupBy("lang", "trusted", step).count())
-    trusted = histogram.where("trusted")
-    pooled = _quantiles(trusted.withColumn("lang", F.lit("")), trusted_quantile).first()
-    if pooled is None:
-        return histogram.selectExpr("lang", "double(NULL) AS cutoff").distinct()
-    candidates = _quantiles(histogram, corpus_quantile).withColumn("total", F.lit(0))
-    candidates = candidates.union(_quantiles(trusted, trusted_quantile))
-    fallback = F.when(F.max("total") * (1 - trusted_quantile) < 1, pooled["step"])
-    return candidates.groupBy("lang").agg(F.exp(F.greatest(F.max("step"), fallback) / _STEPS_PER_NAT).alias("cutoff"))
 
+    def quantile(share: float, of_rows: str = "true") -> Column:
+        return F.expr(f"percentile_disc({share}) WITHIN GROUP (ORDER BY step) FILTER (WHERE {of_rows})")
 
-def _quantiles(histogram: DataFrame, share: float) -> DataFrame:
-    """For each language, the lowest ``step`` that at least ``share`` of its ``total`` documents do not exceed."""
-    language = Window.partitionBy("lang")
-    steps = histogram.groupBy("lang", "step").agg(F.sum("count").alias("n"))
-    running = steps.withColumns({"so_far": F.sum("n").over(language.orderBy("step")), "total": F.sum("n").over(language)})
-    reached = running.where(F.col("so_far") >= share * F.col("total"))
-    return reached.groupBy("lang", "total").agg(F.min("step").alias("step"))
+    steps = scores.where("perplexity IS NOT NULL").withColumn("step", F.ceil(F.log("perplexity") * _STEPS_PER_NAT))
+    pooled = F.lit(steps.agg(quantile(trusted_quantile, "trusted")).first()[0]).cast("double")
+    fallback = F.when(F.count_if("trusted") * (1 - trusted_quantile) < 1, pooled)
+    highest = F.greatest(quantile(corpus_quantile), quantile(trusted_quantile, "trusted"), fallback)
+    return steps.groupBy("lang").agg(F.when(pooled.isNotNull(), F.exp(highest / _STEPS_PER_NAT)).alias("cutoff"))
