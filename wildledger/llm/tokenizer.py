@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import string
 from importlib.metadata import version
 from itertools import chain
 from pathlib import Path
@@ -20,7 +21,12 @@ from wildledger.llm.texts import SPACE, as_binary, binary_array, flat_bytes
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 _MEMO_BYTES = 32 * 2**20
-_BYTES_PER_CALL = 2**16
+_BYTES_PER_CALL = 2**12
+
+# Kinds of byte. The two-byte characters from U+00C0 on include no white space.
+_PRINTABLE = np.isin(range(256), range(0x21, 0x7F))
+_LETTER = np.isin(range(256), list(string.ascii_letters.encode()))
+_OPENS_VISIBLE_PAIR = np.isin(range(256), range(0xC3, 0xE0))
 
 
 class Tokenizer:
@@ -29,8 +35,8 @@ class Tokenizer:
     A relative ``path`` is looked up in the folder that ``TOKENIZER_DIR`` names. Nothing is added, truncated
     or padded, and special strings inside texts are treated as the library treats them by default.
 
-    ``splits_at_spaces`` declares that a text has the same tokens as its parts when it is cut before each
-    space that ends a word. That holds for the usual byte-level and word-level BPE vocabularies. Each
+    ``splits_at_spaces`` declares that a text has the same tokens as its parts when it is cut at the end
+    of each word. That holds for the usual byte-level and word-level BPE vocabularies. Each
     distinct word is then encoded once and remembered, which is several times faster.
     """
 
@@ -39,7 +45,8 @@ class Tokenizer:
         if file.suffix not in _BACKENDS:
             raise ValueError(f"A vocabulary file ends in {' or '.join(_BACKENDS)}: {file}")
         backend, vocabulary = _BACKENDS[file.suffix], file.read_bytes()
-        self.version = hashlib.sha256(f"{backend.library} {version(backend.library)}\n".encode() + vocabulary).hexdigest()
+        release = f"{backend.library} {version(backend.library)}\n"
+        self.version = hashlib.sha256(release.encode() + vocabulary).hexdigest()
         self._splits_at_spaces = splits_at_spaces
         self._encoder = PerWorker(spark, lambda content: _Encoder(backend(content)), vocabulary)
 
@@ -123,11 +130,17 @@ class _Encoder:
 
 
 def _word_cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """The borders of the texts, and each space after a character that is certainly not white space."""
-    spaces = np.flatnonzero(data[2:] == SPACE) + 2
-    last, before_last = data[spaces - 1], data[spaces - 2]
-    # Printable ASCII, or a two-byte character from U+00C0 on.
-    visible = ((last > SPACE) & (last < 0x7F)) | ((before_last >= 0xC3) & (before_last <= 0xDF))
+    """Where texts may be cut: at their borders, and before the space, line break, comma or full stop that ends a word.
+
+    Only characters that are certainly visible, or certainly letters, count as the end of a word. A line break
+    between two visible characters is a part by itself.
+    """
+    inner = data[2:-1]
+    marks = np.flatnonzero((inner == SPACE) | (inner == ord("\n")) | (inner == ord(",")) | (inner == ord("."))) + 2
+    mark, last = data[marks], data[marks - 1]
+    after_visible = _PRINTABLE[last] | _OPENS_VISIBLE_PAIR[data[marks - 2]]
+    ends_word = np.where(mark <= SPACE, after_visible, _LETTER[last])
+    lone_break = after_visible & (mark == ord("\n")) & (_PRINTABLE | _OPENS_VISIBLE_PAIR)[data[marks + 1]]
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces[visible]] = is_cut[text_offsets] = True
+    is_cut[marks[ends_word]] = is_cut[marks[lone_break] + 1] = is_cut[text_offsets] = True
     return np.flatnonzero(is_cut)
