@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, bag, frame, settings
 from wildledger import schemas
-from wildledger.operators import graph, keys, proximity, release, sightings, skew, spatial, taxa
+from wildledger.operators import graph, keys, proximity, release, sets, sightings, skew, spatial, taxa
 from wildledger.reports import contributors, identity
 
 MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -120,6 +120,18 @@ def test_thousands_of_crowds_are_counted_without_pairing_their_members(spark):
     assert_rows(networks.groupBy("n_companions", "network_id").count(), [(299, -1, 1500 * 299), (1500 * 299, -1, 1)])
 
 
+@pytest.mark.parametrize("n_sets, block_size", [(6, 1), (300, 70), (300, 4096)])
+def test_weight_of_disjoint_sets(spark, draw, n_sets, block_size):
+    drawn = {(draw.randrange(2), tuple(sorted(draw.sample(range(-4, 12), draw.randrange(5))))) for _ in range(n_sets)}
+    rows = [(group, list(held), draw.randrange(1, 2**40)) for group, held in sorted(drawn | {(2, ()), (3, (1,))})]
+    expected = [
+        (group, held, sum(weight for other, theirs, weight in rows if other == group and not {*held} & {*theirs}))
+        for group, held, _ in rows
+    ]
+    table = frame(spark, "crowd long, held array<long>, weight long", rows)
+    assert_rows(sets.disjoint_weight(table, "crowd", "held", block_size), expected)
+
+
 @pytest.mark.parametrize("in_memory", [30, 1000])
 @pytest.mark.parametrize("count", [True, False])
 def test_search_in_a_crowded_spot(spark, draw, count, in_memory):

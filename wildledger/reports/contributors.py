@@ -7,6 +7,7 @@ from wildledger.functions import rules, text
 from wildledger.operators.graph import with_component
 from wildledger.operators.keys import running_total
 from wildledger.operators.people import attach_organisation, observer_links
+from wildledger.operators.sets import disjoint_weight
 from wildledger.operators.skew import multiplying_join, spread_join, with_group_summary
 from wildledger.session import materialise
 
@@ -148,10 +149,5 @@ def _first_meetings(attendance: DataFrame) -> DataFrame:
         "class", "weight", "crowd", "slice(crowds, 1, index) AS larger"
     )
     alike = materialise(steps.groupBy("crowd", "larger").agg(F.sum("weight").alias("weight")))
-    first_met = (
-        multiplying_join(alike.drop("weight"), alike.withColumnRenamed("larger", "theirs"), ["crowd"], "larger")
-        .where("NOT arrays_overlap(larger, theirs)")
-        .groupBy("crowd", "larger")
-        .agg(F.sum("weight").alias("met"))
-    )
+    first_met = disjoint_weight(alike, "crowd", "larger").withColumnRenamed("weight", "met")
     return spread_join(steps, first_met, ["crowd", "larger"], "class").select("class", "met")
