@@ -3,8 +3,8 @@
 A probe visits the grid squares that its circle touches and is compared with the sites in those that
 hold few. A crowded square is judged by the box around its sites: out of reach, it is dropped; wholly
 within reach, its total is counted unopened. Only squares that the circle cuts, or that may hold the
-nearest site, are opened. One that fits in memory is searched there tile against tile, so that neighbouring
-probes share the tiles that they all reach. A larger one is divided and visited again.
+nearest site, are opened. One that fits in memory is searched there by ever smaller tiles of probes, which
+count once the sites that they all reach. A larger one is divided and visited again.
 """
 
 import math
@@ -23,7 +23,7 @@ from wildledger.session import materialise, shuffle_partitions
 CROWDED_ABOVE = 64
 POINTS_IN_MEMORY = 2**15
 DIVISIONS = 4
-TILE_POINTS = 64
+TILE_POINTS = 32
 
 
 def search_within(
@@ -113,27 +113,37 @@ def _search_tiles(visits: DataFrame, sites: DataFrame, square: list[str], reach:
     """What each visit finds in its square. A square with many visits is copied to a task for each slice of them."""
 
     # Nested, so that they are sent to the executors whole and the package need not be installed there.
-    def tiles(x, y):
-        strips = np.array_split(np.argsort(x), math.ceil(math.sqrt(len(x) / TILE_POINTS)))
-        return [t for s in strips for t in np.array_split(s[np.argsort(y[s])], math.ceil(len(s) / TILE_POINTS))]
+    def bounds(low, high, points):
+        below, above = low - points, points - high
+        near, far = np.maximum(below, above).clip(min=0) ** 2, np.minimum(below, above) ** 2
+        return near[0] + near[1], far[0] + far[1]
+
+    def squared_distances(probes, points):
+        return (probes[0, :, None] - points[0]) ** 2 + (probes[1, :, None] - points[1]) ** 2
 
     def search(visitors, hosts):
         hosts = hosts.sort_by("site")
         probe = np.stack([visitors[axis].to_numpy() for axis in ("px", "py")])
         site, weight = np.stack([hosts[axis].to_numpy() for axis in "xy"]), hosts["weight"].to_numpy()
-        site_tiles = tiles(*site)
-        low, high = (np.stack([end(site[:, tile], axis=1) for tile in site_tiles]) for end in (np.min, np.max))
-        tile_weight = np.array([weight[tile].sum() for tile in site_tiles])
         total, least, nearest = (np.zeros(len(visitors), kind) for kind in (np.int64, np.float64, np.int64))
-        for tile in tiles(*probe):
-            own_low, own_high = probe[:, tile].min(axis=1), probe[:, tile].max(axis=1)
-            near = (np.maximum(low - own_high, own_low - high).clip(min=0) ** 2).sum(axis=1)
-            far = (np.maximum(high - own_low, own_high - low) ** 2).sum(axis=1)
-            opened = ((near <= reach) & (far > reach)) | (near <= far.min())
-            inside = np.sort(np.concatenate([site_tiles[number] for number in np.flatnonzero(opened)]))
-            squared = sum((probe[axis, tile, None] - site[axis, inside]) ** 2 for axis in (0, 1))
-            total[tile] = tile_weight[(far <= reach) & ~opened].sum() + (squared <= reach) @ weight[inside]
-            least[tile], nearest[tile] = squared.min(axis=1), inside[squared.argmin(axis=1)]
+        # A tile of probes keeps the sites on its `rim`, which only some reach, and those `close` enough to be nearest.
+        waiting = [(np.arange(len(visitors)), np.arange(len(hosts)), np.arange(len(hosts)))]
+        while waiting:
+            tile, rim, close = waiting.pop()
+            own = probe.take(tile, axis=1)
+            low, high = own.min(axis=1, keepdims=True), own.max(axis=1, keepdims=True)
+            near, far = bounds(low, high, site.take(rim, axis=1))
+            total[tile] += weight[rim[far <= reach]].sum()
+            rim = rim[(near <= reach) & (far > reach)]
+            near, far = bounds(low, high, site.take(close, axis=1))
+            close = close[near <= far.min()]
+            if len(tile) > TILE_POINTS:
+                along_longer_side = tile[own[(high - low).argmax()].argsort()]
+                waiting += [(half, rim, close) for half in np.array_split(along_longer_side, 2)]
+            else:
+                total[tile] += (squared_distances(own, site.take(rim, axis=1)) <= reach) @ weight[rim]
+                squared = squared_distances(own, site.take(close, axis=1))
+                least[tile], nearest[tile] = squared.min(axis=1), close[squared.argmin(axis=1)]
         columns = [visitors["probe"], total * visitors["counting"].to_numpy(), least, hosts["site"].take(nearest)]
         return pa.table(columns, ["probe", "weight", "squared", "site"]).filter(least <= reach)
 
