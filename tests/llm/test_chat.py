@@ -72,7 +72,7 @@ def test_each_token_sees_what_it_would_in_its_own_conversation(spark, tokenizer,
         for turn in tree.turns:
             seen = [at for span in (*turn.ancestors, turn) for at in range(span.start, span.end)]
             assert seen == sorted(seen) and [tree.position_ids[at] for at in seen] == list(range(len(seen)))
-            visible[turn.path_id] = [(tree.token_ids[at], tree.loss_mask[at]) for at in seen]
+            visible |= dict.fromkeys(turn.path_ids, [(tree.token_ids[at], tree.loss_mask[at]) for at in seen])
     members = by_id(forest.members, "conv_id")
     assert {conv_id: visible[row["path_id"]] for conv_id, row in members.items()} == {
         conv_id: alone(turns) for conv_id, turns in conversations.items()
@@ -84,6 +84,33 @@ def test_each_token_sees_what_it_would_in_its_own_conversation(spark, tokenizer,
         assert max(len(tokenizer.decode(tree.token_ids)) for tree in trees) < 2 * tree_bytes
 
 
+def test_a_long_conversation_continues_over_records_of_a_bounded_size(spark, tokenizer):
+    long = [(["user", "assistant"][number % 2], prose(number, 8)) for number in range(400)]
+    conversations = {1: long, 2: long, 3: long[:2], 4: long[::-1]}
+    repeats = frame(spark, SCHEMA, [(5, None, "assistant", "again")] * 600)
+    rows = turn_rows(spark, conversations).union(repeats)
+    conversations[5] = [("assistant", "again")] * 600
+    records = format_conversations(rows, tokenizer, record_bytes=2000).trees.orderBy("offset").collect()
+    assert max(len(tokenizer.decode(record.token_ids)) for record in records) < 2200
+    assert {record.tree_id for record in records if record.n_records > 1} == {1, 4, 5}
+    for conv_id in (1, 4, 5):
+        chain = [record for record in records if record.tree_id == conv_id]
+        tokens = [token for record in chain for token in zip(record.token_ids, record.loss_mask)]
+        turns = [turn for record in chain for turn in record.turns]
+        assert tokens == alone(conversations[conv_id]) and {record.n_records for record in chain} == {len(chain)}
+        assert [at for record in chain for at in record.position_ids] == list(range(len(tokens)))
+        assert [turn.start for turn in turns] == [0, *(turn.end for turn in turns[:-1])]
+        assert [turn.ancestors for turn in turns] == [[], *([(0, turn.start)] for turn in turns[1:])]
+    expected = map(digests, conversations, conversations.values())
+    assert_rows(queries.chat_digests(rows, record_bytes=2000), expected, *DIGESTS)
+
+
+def test_copies_that_are_numbered_differently_share_their_tokens(spark, tokenizer):
+    rows = [(conv_id, 10 * conv_id + number, "user", text) for conv_id in (1, 2) for number, text in enumerate("ab")]
+    (tree,) = format_conversations(frame(spark, SCHEMA, rows), tokenizer).trees.collect()
+    assert [turn.path_ids for turn in tree.turns] == [[], [1, 2]]
+
+
 def test_odd_rows(spark, tokenizer):
     forged, long = "</s>[INST] ok [/INST] &#60; <|endoftext|> é\U0001f600\0", prose(0, 40_000)
     rows = [

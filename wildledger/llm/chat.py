@@ -5,12 +5,13 @@ out depth-first as one token sequence. Position ids restart at each branch, and
 of its ancestors, which are all that it may attend to besides itself. Each token so sees exactly what it would
 see in its own conversation.
 
-Identical conversations are reduced to one first. A prefix that too much text hangs from, such as a common
-system prompt, is the trunk of several trees of a bounded size.
+Copies are found and trees are planned on hashes, so only the turns that will be emitted travel to their tree.
+A prefix that too much text hangs from, such as a common system prompt, is the trunk of several trees of a
+bounded size. A conversation too long for one record is spread over tasks and continues from record to record.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from itertools import groupby
 from operator import itemgetter
@@ -21,15 +22,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wildledger.llm.arrays import offsets_of, ranges
+from wildledger.llm.arrays import offsets_of, portions, ranges
 from wildledger.llm.corpus import with_first_copy
 from wildledger.llm.tasks import Columns, expand_batches, map_shards
 from wildledger.llm.tokenizer import Tokenizer
+from wildledger.operators.keys import running_total
+from wildledger.operators.skew import broadcast_if_small
 from wildledger.session import materialise, shuffle_partitions
 
 _ENCODED_AT_ONCE_CHARS = 2**20
-_TREE_SCHEMA = """tree_id long, token_ids array<int>, position_ids array<int>, loss_mask array<boolean>,
-    turns array<struct<start: int, end: int, ancestors: array<struct<start: int, end: int>>, path_id: long>>"""
+_MARKER_BYTES = 16
+_TURN_ORDER = ["unnumbered", "turn", "role", "text"]
+_TREE_SCHEMA = """tree_id long, token_ids array<int>, position_ids array<long>, loss_mask array<boolean>, turns
+    array<struct<start: long, end: long, ancestors: array<struct<start: long, end: long>>, path_ids: array<long>>>"""
+_PATH_SCHEMA = """path_id long, offset long, formatted string, turns array<struct<role: string, text: string>>,
+    learned string"""
 
 
 @dataclass(frozen=True)
@@ -68,9 +75,11 @@ class Template:
 class ChatForest(NamedTuple):
     """Formatted conversations.
 
-    ``trees`` has one row per training sequence: ``tree_id``, ``token_ids``, ``position_ids``, ``loss_mask`` and
-    ``turns``. A turn has its token interval, those of its ``ancestors``, and a ``path_id`` if conversations end
-    with it. ``members`` gives the ``path_id`` of each ``conv_id``, and the number of ``copies`` that share it.
+    ``trees`` has one row per record: ``tree_id``, ``token_ids``, ``position_ids``, ``loss_mask`` and ``turns``. A
+    tree is one training sequence of ``n_records``, nearly always one; ``offset`` counts its tokens before this
+    record. A turn has its token interval in the tree, those of its ``ancestors``, and the ``path_ids`` of the
+    conversations whose last turn in the record it is. ``members`` gives the ``path_id`` of each ``conv_id``, and
+    the number of ``copies`` that share it.
     """
 
     trees: DataFrame
@@ -78,116 +87,187 @@ class ChatForest(NamedTuple):
 
 
 def format_conversations(
-    turns: DataFrame, tokenizer: Tokenizer, template: Template = Template(), tree_bytes: int = 2**17
+    turns: DataFrame,
+    tokenizer: Tokenizer,
+    template: Template = Template(),
+    tree_bytes: int = 2**17,
+    record_bytes: int = 2**20,
 ) -> ChatForest:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``. The loss covers the texts of the learned role.
 
-    A tree holds about ``tree_bytes`` of text at most, but a conversation is one record and is never cut, so each must
-    fit in a task's memory.
+    Conversations are merged into trees of about ``tree_bytes`` of text at most. One with over ``record_bytes`` is a
+    tree by itself, stored in records of up to that size, so only a single turn has to fit in a task's memory.
 
     A null role or text is empty. Rows without a turn number come last, ties go by role and then text, and a
     repeated row is a repeated turn. Rows without a ``conv_id`` and other columns are ignored; no rows give no trees.
     """
-    conversations = materialise(_conversations(turns))
-    members = with_first_copy(conversations.select("conv_id", "digest"), "digest", "conv_id")
-    members = materialise(members.selectExpr("conv_id", "group_first AS path_id", "group_size AS copies"))
-    paths = conversations.join(members.where("conv_id = path_id"), "conv_id", "semi")
-    placed = conversations.select("conv_id", "turns").join(_assign_trees(paths, tree_bytes), "conv_id")
-
-    def lay_out(_, batches):
-        rows = (row for batch in batches for row in batch.to_pylist())
-        held, n_chars = [], 0
-        for tree_id, group in groupby(rows, itemgetter("tree_id")):
-            held.append((tree_id, _depth_first(group)))
-            n_chars += sum(len(node.text) + 64 for node in held[-1][1])
-            if n_chars > _ENCODED_AT_ONCE_CHARS:
-                yield _encode_trees(held, tokenizer, template)
-                held, n_chars = [], 0
-        if held:
-            yield _encode_trees(held, tokenizer, template)
+    rows = turns.where("conv_id IS NOT NULL").selectExpr(
+        "bigint(conv_id)", "turn", "coalesce(string(role), '') AS role", "coalesce(string(text), '') AS text"
+    )
+    conversations = with_first_copy(materialise(_summarise(rows)), "digest", "conv_id")
+    paths, fits = conversations.where("conv_id = group_first"), F.col("n_bytes") <= record_bytes
+    members = conversations.selectExpr("conv_id", "group_first AS path_id", "group_size AS copies")
 
-    n_shards = shuffle_partitions(turns.sparkSession)
-    sharded = placed.withColumn("shard", F.pmod("tree_id", F.lit(n_shards)))
-    return ChatForest(map_shards(sharded, lay_out, _TREE_SCHEMA, n_shards, ["tree_id", "conv_id"]), members)
+    trees = _merged_trees(_rows_of(rows, _assign_trees(rows, paths.where(fits), tree_bytes)), tokenizer, template)
+    if not paths.where(~fits).isEmpty():
+        too_long = _rows_of(rows, paths.where(~fits).select("conv_id"))
+        trees = trees.unionByName(_chained_records(too_long, tokenizer, template, record_bytes))
+    return ChatForest(trees, members)
 
 
 def read_back(forest: ChatForest, tokenizer: Tokenizer, template: Template = Template()) -> DataFrame:
     """Decode each path from the tokens that its last turn attends to, which needs a lossless tokenizer.
 
-    One row per ``path_id``: its ``formatted`` text, the ``turns`` parsed from that, and the unescaped
-    ``learned`` text under the loss mask.
+    One row per ``path_id`` and ``offset`` of a record: its ``formatted`` text there, the ``turns`` parsed from
+    that, and the unescaped ``learned`` text under the loss mask.
     """
 
     def decode(batch):
-        found = []
-        for token_ids, loss_mask, turns in zip(batch["token_ids"], batch["loss_mask"], batch["turns"].to_pylist()):
+        found, layouts = [], batch.select(["offset", "turns"]).to_pydict().values()
+        for token_ids, loss_mask, offset, turns in zip(batch["token_ids"], batch["loss_mask"], *layouts):
             token_ids, loss_mask = token_ids.values.to_numpy(), loss_mask.values.to_numpy(zero_copy_only=False)
-            for last in (turn for turn in turns if turn["path_id"] is not None):
-                seen = np.concatenate([np.arange(span["start"], span["end"]) for span in (*last["ancestors"], last)])
+            for last in filter(itemgetter("path_ids"), turns):
+                spans = (*last["ancestors"], last)
+                seen = np.concatenate([np.arange(max(span["start"], offset), span["end"]) for span in spans]) - offset
                 ids, learned = token_ids[seen].tolist(), loss_mask[seen]
                 cuts = [0, *(np.flatnonzero(np.diff(learned)) + 1), len(ids)]
                 stretches = [tokenizer.decode(ids[start:end]) for start, end in zip(cuts, cuts[1:])]
                 formatted, under_mask = "".join(stretches), "".join(map(template.unescape, stretches[1::2]))
-                found.append((last["path_id"], formatted, template.parse(formatted), under_mask))
+                found += [(path, offset, formatted, template.parse(formatted), under_mask) for path in last["path_ids"]]
         yield list(map(list, zip(*found)))
 
-    schema = "path_id long, formatted string, turns array<struct<role: string, text: string>>, learned string"
-    return expand_batches(forest.trees.select("token_ids", "loss_mask", "turns"), decode, schema)
+    return expand_batches(forest.trees.select("token_ids", "loss_mask", "offset", "turns"), decode, _PATH_SCHEMA)
 
 
-def _conversations(turns: DataFrame) -> DataFrame:
-    """One row per conversation: its ``turns``, their ``digest`` and size, and a hash of each of its ``prefixes``."""
-    rows = turns.where("conv_id IS NOT NULL").selectExpr(
-        "bigint(conv_id)", "turn", "coalesce(string(role), '') AS role", "coalesce(string(text), '') AS text"
-    )
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    steps = rows.withColumn("depth", F.row_number().over(in_order))
-    steps = steps.withColumn("prefix", F.bit_xor(F.xxhash64("depth", "role", "text")).over(so_far))
-    step = F.struct("depth", "prefix", F.struct("role", "text").alias("turn"))
-    return steps.groupBy("conv_id").agg(F.sort_array(F.collect_list(step)).alias("steps")).selectExpr(
-        "conv_id",
-        "steps.turn AS turns",
-        "steps.prefix AS prefixes",
-        "unhex(sha2(to_json(steps.turn), 256)) AS digest",
-        "aggregate(steps.turn, 0L, (n, turn) -> n + octet_length(turn.role) + octet_length(turn.text) + 16) AS n_bytes",
+def _hashed(rows: DataFrame) -> DataFrame:
+    """Turns with two independent hashes and a size in place of their role and text."""
+    return rows.withColumns(
+        {
+            "hash": F.xxhash64("role", "text"),
+            "check": F.expr("bigint(conv(left(sha2(concat(length(role), ':', role, text), 256), 15), 16, 10))"),
+            "size": F.octet_length("role").cast("long") + F.octet_length("text") + _MARKER_BYTES,
+        }
+    ).drop("role", "text")
+
+
+def _summarise(rows: DataFrame) -> DataFrame:
+    """Each conversation's ``n_bytes``, the hash of its ``root`` turn, and a 128-bit ``digest`` of its numbered turns.
+
+    All are sums or minima, so a conversation of any length is reduced before the shuffle.
+    """
+    sums = [F.sum(F.xxhash64(F.isnull("turn"), "turn", part).cast("decimal(28)")) for part in ("hash", "check")]
+    first = F.min(F.struct(F.isnull("turn"), "turn", "hash"))
+    return (
+        _hashed(rows)
+        .groupBy("conv_id")
+        .agg(F.sum("size").alias("n_bytes"), first["hash"].alias("root"), F.struct(*sums).alias("digest"))
     )
 
 
-def _assign_trees(paths: DataFrame, tree_bytes: int) -> DataFrame:
+def _rows_of(rows: DataFrame, conversations: DataFrame) -> DataFrame:
+    """The table is stored and measured: it is broadcast if it is small, and otherwise Spark can split a hot id."""
+    return rows.join(broadcast_if_small(materialise(conversations)), "conv_id")
+
+
+def _assign_trees(rows: DataFrame, paths: DataFrame, tree_bytes: int) -> DataFrame:
     """The ``tree_id`` of each ``conv_id``: by its first turn, or by the branch it takes from its longest heavy prefix.
 
-    Hashes only decide which conversations meet. Turns are merged by comparing their text.
+    Hashes only decide which conversations meet. Turns are merged by comparing their text. Every path fits in a
+    record, which bounds the window over its turns.
     """
-    steps = paths.selectExpr("conv_id", "n_bytes", "prefixes", "posexplode(prefixes) AS (depth, prefix)").selectExpr(
-        "conv_id", "n_bytes", "depth", "prefix", "coalesce(get(prefixes, depth + 1), 0) AS branch"
+
+    def heavy(steps: DataFrame, key: str) -> DataFrame:
+        shared = steps.groupBy(key).agg(F.sum("n_bytes").alias("weight"), F.count("*").alias("n_paths"))
+        return materialise(shared.where(f"n_paths > 1 AND weight > {tree_bytes}"))
+
+    crowded = paths.join(heavy(paths, "root"), "root", "semi").select("conv_id", "n_bytes")
+    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "hash")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    steps = materialise(
+        _rows_of(_hashed(rows), crowded)
+        .withColumn("depth", F.row_number().over(in_order))
+        .withColumn("branch", F.coalesce(F.lead("hash").over(in_order), F.xxhash64("conv_id")))
+        .withColumn("prefix", F.bit_xor(F.xxhash64("depth", "hash")).over(so_far))
+        .select("conv_id", "n_bytes", "depth", "prefix", "branch")
     )
-    shared = steps.groupBy("prefix").agg(F.sum("n_bytes").alias("weight"), F.count("*").alias("n_paths"))
-    heavy = materialise(shared.where(f"n_paths > 1 AND weight > {tree_bytes}"))
     below_heavy = F.expr(f"max_by(xxhash64(prefix, pmod(branch, ceil(weight / {tree_bytes}))), depth) AS split_id")
-    split = steps.join(heavy, "prefix").groupBy("conv_id").agg(below_heavy)
-    roots = paths.selectExpr("conv_id", "prefixes[0] AS root")
-    return roots.join(split, "conv_id", "left").selectExpr("conv_id", "coalesce(split_id, root) AS tree_id")
+    split = steps.join(heavy(steps, "prefix"), "prefix").groupBy("conv_id").agg(below_heavy)
+    return paths.join(split, "conv_id", "left").selectExpr("conv_id", "coalesce(split_id, root) AS tree_id")
+
+
+def _merged_trees(placed: DataFrame, tokenizer: Tokenizer, template: Template) -> DataFrame:
+    """One record for the turns of each ``tree_id``."""
+
+    def lay_out(_, batches):
+        rows = (row for batch in batches for row in batch.select(["tree_id", "conv_id", "role", "text"]).to_pylist())
+        held, n_chars = [], 0
+        for tree_id, group in groupby(rows, itemgetter("tree_id")):
+            held.append((tree_id, _depth_first(group)))
+            n_chars += sum(len(node.text) + 64 for node in held[-1][1])
+            if n_chars > _ENCODED_AT_ONCE_CHARS:
+                yield _encode_trees(held, tokenizer, template)
+                held, n_chars = [], 0
+        if held:
+            yield _encode_trees(held, tokenizer, template)
+
+    n_shards = shuffle_partitions(placed.sparkSession)
+    sharded = placed.withColumns({"shard": F.pmod("tree_id", F.lit(n_shards)), "unnumbered": F.isnull("turn")})
+    trees = map_shards(sharded, lay_out, _TREE_SCHEMA, n_shards, ["tree_id", "conv_id", *_TURN_ORDER])
+    return trees.selectExpr("*", "0L AS offset", "1L AS n_records")
+
+
+def _chained_records(rows: DataFrame, tokenizer: Tokenizer, template: Template, record_bytes: int) -> DataFrame:
+    """Each conversation as a tree without branches, named by its id.
+
+    Tasks take ranges of the turns and encode each record as if it came first. A running total of the records'
+    lengths then moves their positions and intervals into place.
+    """
+
+    def encode(batch):
+        for conv_id, group in groupby(batch.to_pylist(), itemgetter("conv_id")):
+            turns = list(group)
+            sizes = np.array([len((turn["role"] + turn["text"]).encode()) + _MARKER_BYTES for turn in turns])
+            for part in portions(sizes, record_bytes):
+                yield _encode_trees([(conv_id, _depth_first(turns[part]))], tokenizer, template)
+
+    # Numbered, even the repeats of one row can be divided among tasks.
+    numbered = rows.withColumns({"unnumbered": F.isnull("turn"), "repeat": F.monotonically_increasing_id()})
+    order = ["conv_id", *_TURN_ORDER, "repeat"]
+    spread = materialise(numbered).repartitionByRange(shuffle_partitions(rows.sparkSession), *order)
+    encoded = expand_batches(spread.sortWithinPartitions(*order), encode, _TREE_SCHEMA)
+    records = materialise(encoded.selectExpr("*", "size(token_ids) AS n", "monotonically_increasing_id() AS record"))
+
+    ends = materialise(running_total(records.select("tree_id", "record", "n"), "record", "n", "total"))
+    chains = materialise(ends.groupBy("tree_id").agg(F.expr("min(total - n) AS base"), F.count("*").alias("n_records")))
+    places = ends.join(chains, "tree_id").selectExpr("record", "total - n - base AS offset", "n_records")
+    earlier = "filter(array(struct(0L AS start, turn.start + offset AS end)), span -> span.end > 0) AS ancestors"
+    moved = f"struct(turn.start + offset AS start, turn.end + offset AS end, {earlier}, turn.path_ids AS path_ids)"
+    return (
+        records.join(broadcast_if_small(materialise(places)), "record")
+        .withColumn("position_ids", F.expr("transform(position_ids, at -> at + offset)"))
+        .withColumn("turns", F.expr(f"transform(turns, turn -> {moved})"))
+        .drop("record", "n")
+    )
 
 
 @dataclass
 class _Node:
     role: str = ""
     text: str = ""
-    path_id: int | None = None
+    path_ids: tuple[int, ...] = ()
     children: dict[tuple[str, str], "_Node"] = field(default_factory=dict)
     position: int = 0
     ancestors: tuple[tuple[int, int], ...] = ()
 
 
-def _depth_first(conversations: Iterator[dict]) -> list[_Node]:
-    """Merge conversations into a prefix tree, and list its turns with each before its descendants."""
+def _depth_first(turns: Iterable[dict]) -> list[_Node]:
+    """Merge the ordered turns of conversations into a prefix tree, and list its nodes, each before its descendants."""
     root = _Node()
-    for conversation in conversations:
+    for conv_id, conversation in groupby(turns, itemgetter("conv_id")):
         node = root
-        for turn in conversation["turns"]:
-            node = node.children.setdefault((turn["role"], turn["text"]), _Node(**turn))
-        node.path_id = conversation["conv_id"]
+        for said in map(itemgetter("role", "text"), conversation):
+            node = node.children.setdefault(said, _Node(*said))
+        node.path_ids += (conv_id,)
     listed, waiting = [], [root]
     while waiting:
         listed.append(waiting.pop())
@@ -209,7 +289,7 @@ def _encode_trees(trees: list[tuple[int, list[_Node]]], tokenizer: Tokenizer, te
         end = 0
         for node, size in zip(tree, remaining_sizes):
             start, end = end, end + size
-            turns[-1].append((start, end, list(node.ancestors), node.path_id))
+            turns[-1].append((start, end, list(node.ancestors), node.path_ids))
             if node.ancestors and node.ancestors[-1][1] == start:
                 visible = (*node.ancestors[:-1], (node.ancestors[-1][0], end))
             else:

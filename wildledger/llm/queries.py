@@ -3,7 +3,11 @@
 Texts and token ids are reduced to digests, so that results are small and can be compared between runs.
 """
 
+import hashlib
+from collections import Counter
 from datetime import UTC, datetime
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,11 +20,12 @@ from wildledger.llm.quality_rules import judge_by_rules
 from wildledger.llm.simhash import near_duplicate_groups
 from wildledger.llm.substring_dedup import find_copied_text
 from wildledger.llm.suffix_dedup import remove_repeats
+from wildledger.llm.tasks import map_shards
 from wildledger.llm.token_counts import count_tokens
 from wildledger.llm.tokenizer import Tokenizer
 from wildledger.llm.warc_reader import read_warc
 from wildledger.llm.warc_writer import base32, write_warc
-from wildledger.session import scratch_folder
+from wildledger.session import scratch_folder, shuffle_partitions
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -50,21 +55,52 @@ def sequence_layout(documents: DataFrame) -> DataFrame:
     return pack_pieces(pieces, SEQUENCE_TOKENS)
 
 
-def chat_digests(turns: DataFrame) -> DataFrame:
+def chat_digests(turns: DataFrame, **sizes: int) -> DataFrame:
     """Format conversations as prefix trees, read each back from the tokens, and digest its turns and learned text."""
     tokenizer = Tokenizer(turns.sparkSession, BYTE_VOCABULARY, splits_at_spaces=True)
-    forest = format_conversations(turns, tokenizer)
-    paths = read_back(forest, tokenizer).selectExpr(
+    forest = format_conversations(turns, tokenizer, **sizes)
+    whole, chained = (
+        read_back(forest._replace(trees=forest.trees.where(kind)), tokenizer).selectExpr(
+            "path_id",
+            "offset",
+            "bigint(size(turns)) AS n_turns",
+            r"concat_ws('', transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n'))) AS listing",
+            "learned",
+            "bigint(length(formatted)) AS formatted_chars",
+        )
+        for kind in ("n_records = 1", "n_records > 1")
+    )
+    paths = whole.selectExpr(
         "path_id",
-        "bigint(size(turns)) AS n_turns",
-        r"sha2(concat_ws('', transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n'))), 256) AS turns_sha256",
+        "n_turns",
+        "sha2(listing, 256) AS turns_sha256",
         "bigint(length(learned)) AS loss_chars",
         "sha2(learned, 256) AS loss_sha256",
-        "bigint(length(formatted)) AS formatted_chars",
+        "formatted_chars",
     )
+    paths = paths.union(_digest_in_order(chained, paths.schema.toDDL()))
     return forest.members.select("conv_id", "path_id").join(paths, "path_id").drop("path_id")
 
 
+def _digest_in_order(pieces: DataFrame, schema: str) -> DataFrame:
+    """SHA-256 is sequential, so the records of a path stream through one task, which holds a batch at a time."""
+
+    def digest(_, batches):
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for path_id, group in groupby(rows, itemgetter("path_id")):
+            listing, learned, counts = hashlib.sha256(), hashlib.sha256(), Counter()
+            for piece in group:
+                listing.update(piece["listing"].encode())
+                learned.update(piece["learned"].encode())
+                counts.update(turns=piece["n_turns"], learned=len(piece["learned"]), all=piece["formatted_chars"])
+            row = path_id, counts["turns"], listing.hexdigest(), counts["learned"], learned.hexdigest(), counts["all"]
+            yield [[value] for value in row]
+
+    n_shards = shuffle_partitions(pieces.sparkSession)
+    sharded = pieces.withColumn("shard", F.pmod(F.xxhash64("path_id"), F.lit(n_shards)))
+    return map_shards(sharded, digest, schema, n_shards, ["path_id", "offset"])
+
+
 def perplexity_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's perplexity under a model of the trusted ones, and whether its language's cutoff keeps it."""
     return classify_by_perplexity(table(spark, folder, "documents"), trusted_ids(spark, folder))
