@@ -16,9 +16,8 @@ from wildledger.llm.quality_classifier import classify_by_perplexity, language_c
 class TextbookModel:
     """Interpolated modified Kneser-Ney, with dictionaries."""
 
-    def __init__(self, texts, order, size):
-        frequency = Counter(word for text in texts for word in brute_force.words(text))
-        self.known = set(sorted(frequency, key=lambda word: (-frequency[word], f"{word} "))[: size - 2])
+    def __init__(self, texts, order):
+        self.known = {word for text in texts for word in brute_force.words(text)}
         self.order, self.followers, self.discounts = order, defaultdict(dict), {}
         counts = Counter(gram for text in texts for gram in self.grams(text))
         for length in range(order, 0, -1):
@@ -56,7 +55,7 @@ def zipf_texts(seed: int, n_texts: int) -> dict[int, str]:
 @pytest.mark.parametrize("order, size, words_per_shard", [(3, 2**15, 10**6), (3, 60, 300), (4, 200, 700)])
 def test_sharded_model_equals_the_textbook(spark, order, size, words_per_shard):
     trusted, scored = zipf_texts(0, 150), zipf_texts(1, 60) | zipf_texts(0, 10)
-    textbook = TextbookModel(trusted.values(), order, size)
+    textbook = TextbookModel(trusted.values(), order)
     context = ("w1",) * (order - 1)
     total = sum(textbook.probability((*context, word)) for word in [*textbook.known, " unknown", " edge"])
     assert total == pytest.approx(1)
@@ -66,6 +65,17 @@ def test_sharded_model_equals_the_textbook(spark, order, size, words_per_shard):
     assert found == pytest.approx({doc_id: textbook.perplexity(text) for doc_id, text in scored.items() if text}, 2e-4)
 
 
+@pytest.mark.parametrize("settings", [{}, {"order": 5, "short_codes": 0}])
+def test_every_word_of_a_large_vocabulary_keeps_its_counts(spark, settings):
+    trusted = {doc_id: " ".join(f"w{doc_id}.{at}" for at in range(10)) for doc_id in range(7000)}
+    scored = {0: trusted[0], 1: trusted[999], 2: trusted[999].replace("w", "x")}
+    scores = kneser_ney.train(documents(spark, trusted), **settings).score(documents(spark, scored))
+    found = {doc_id: row["perplexity"] for doc_id, row in by_id(scores).items()}
+    assert found[0] == found[1] < found[2] / 1000
+    textbook = TextbookModel(trusted.values(), settings.get("order", 3))
+    assert found == pytest.approx({doc_id: textbook.perplexity(text) for doc_id, text in scored.items()}, 2e-4)
+
+
 def test_cutoff_is_the_higher_quantile_and_borrows_when_trusted_text_is_scarce(spark):
     rows = [("en", float(value), value <= 10) for value in range(1, 101)]
     rows += [("fr", float(value), True) for value in range(1, 101)] + [(None, 2.0, True), (None, None, False)]

@@ -1,9 +1,10 @@
 """An interpolated modified Kneser-Ney n-gram model (Chen and Goodman, 1998) whose counts stay sharded.
 
-Words outside a closed vocabulary are one unknown word, so an n-gram fits in one integer: its context from
-the nearest word back, then the predicted word. Counts are sharded by the two nearest context words, in
+Every word of the training text keeps its own counts; only a word that it lacks is unknown. Words are told apart
+by a 63-bit hash, for which the frequent ones have a short code. An n-gram is a column of such ids: its context
+from the nearest word back, then the predicted word. Counts are sharded by the two nearest context words, in
 ranges of equal frequency, so the contexts of one very common word spread over many shards. A shard holds
-all that its n-grams need down to the bigrams; only the unigram level, as large as the vocabulary, is broadcast.
+all that its n-grams need, down to the unigrams.
 
 Scoring joins the n-grams of every document to those shards. A batch of documents sends each shard one
 compressed parcel of counted n-grams, and the shard answers with a partial sum for each document. Shards that
@@ -21,10 +22,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wildledger.llm.arrays import offsets_of, owners_of, ranges, run_heads, runs, sum_by_key
+from wildledger.llm.arrays import offsets_of, owners_of, ranges, run_heads, runs, scramble, sum_by_key
 from wildledger.llm.compression import IntegerCodec
-from wildledger.llm.tasks import expand_batches, map_batches, map_groups, map_shards
-from wildledger.llm.texts import Words, binary_array
+from wildledger.llm.tasks import PerWorker, expand_batches, map_batches, map_groups, map_shards
+from wildledger.llm.texts import Words, binary_array, flat_bytes, hash_slices
 from wildledger.session import materialise
 
 UNKNOWN, BOUNDARY = 0, 1
@@ -35,7 +36,9 @@ UNKNOWN_WORDS = 10**7
 # The discounts of counts 0, 1, 2 and 3 or more, where there is too little text to estimate them.
 FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 
-_KEY_BITS = 48
+# Ids below this are short codes, and all others are hashes.
+_FIRST_HASH = 2**31
+_FILTER_MASKS = 2**18
 _TEXT_BITS = 15
 _MERGED_AT_ONCE = 2**20
 # Log probabilities are added up as integers, so totals do not depend on the order of adding.
@@ -44,106 +47,138 @@ _UNITS_PER_NAT = 2**12
 Counts = tuple[np.ndarray, np.ndarray]
 
 
-class Ngrams:
-    """How texts become n-gram keys, and which shard each key belongs to.
+class _Codebook:
+    """Short codes for frequent words, and a Bloom filter of the rarer ones. Both only make parcels smaller."""
 
-    ``frequencies`` are those of the unknown word, the text boundary and then ``words``.
-    """
+    def __init__(self, packed: bytes):
+        hash_steps, frequencies, self._filter, totals = IntegerCodec().unpack(packed)
+        by_frequency = np.argsort(-frequencies, kind="stable")
+        self._hashes, self._codes = np.cumsum(hash_steps), np.empty_like(by_frequency)
+        self._codes[by_frequency] = np.arange(len(by_frequency)) + 2
+        borders = offsets_of(np.append(totals, frequencies[by_frequency]))
+        self._borders = borders / max(1, borders[-1])
+
+    def ids(self, hashes: np.ndarray) -> np.ndarray:
+        """Each word's short code, or else its hash, unless the filter proves that the training text lacks it."""
+        maybe_seen = self._filter[(hashes >> 6) % _FILTER_MASKS] >> (hashes & 63) & 1
+        return _look_up(self._hashes, self._codes, hashes, np.where(maybe_seen, hashes, UNKNOWN))
 
-    def __init__(self, words: list[bytes], frequencies: list[int], order: int, n_shards: int):
-        self.words, self.order, self.n_shards = pa.array(words, pa.binary()), order, n_shards
-        self.size = len(frequencies)
-        self.bits = (self.size - 1).bit_length()
-        self.word_mask = 2**self.bits - 1
-        self._share = np.array(frequencies) / max(1, sum(frequencies))
-        self._before = np.cumsum(self._share) - self._share
+    def spans(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The start and width of each word's share of the text. Hashed words are points in their common share."""
+        hashed = ids >= _FIRST_HASH
+        codes = np.where(hashed, UNKNOWN, ids)
+        start, width = self._borders[codes], self._borders[codes + 1] - self._borders[codes]
+        return np.where(hashed, width * (ids / 2.0**63), start), np.where(hashed, 0.0, width)
+
+
+@dataclass(frozen=True)
+class Ngrams:
+    """How texts become n-grams, and which shard each belongs to."""
+
+    codebook: PerWorker
+    order: int
+    n_shards: int
 
     def of_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """A key for each word and for the end of each text that has words, and the text that each is from."""
-        words = Words(texts)
-        starts = words.offsets[:-1] + (self.order - 1) * np.arange(1, len(texts) + 1)
-        stream = np.full(words.offsets[-1] + (self.order - 1) * len(texts) + 1, BOUNDARY)
-        ranks = pc.index_in(binary_array(*words.joined()), value_set=self.words).fill_null(UNKNOWN - 2)
-        stream[ranges(starts, words.counts)] = ranks.to_numpy() + 2
-        n_predicted = words.counts + (words.counts > 0)
-        predicted, keys = ranges(starts, n_predicted), 0
-        for back in (*range(1, self.order), 0):
-            keys = keys << self.bits | stream[predicted - back]
-        return keys, owners_of(n_predicted)
-
-    def shortened(self, keys: np.ndarray, by: int = 1) -> np.ndarray:
-        """The keys without their ``by`` furthest context words."""
-        return keys >> (by + 1) * self.bits << self.bits | keys & self.word_mask
-
-    def continuations(self, keys: np.ndarray) -> Counts:
-        """From distinct keys, the next lower order: each shorter key, and how many words it was seen after."""
-        return np.unique(self.shortened(keys), return_counts=True)
-
-    def shard_of(self, keys: np.ndarray) -> np.ndarray:
-        nearest_two = keys >> (self.order - 2) * self.bits
-        return self._shard_at(nearest_two >> self.bits, self._before[nearest_two & self.word_mask].clip(0, 1))
-
-    def shards_of_bigrams(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The first and last shard that need each bigram."""
-        return self._shard_at(keys >> self.bits, 0.0), self._shard_at(keys >> self.bits, 1.0)
+        """An n-gram for each word and for the end of each text that has words, and the text that each is from."""
+        counts, hashes, spelling = _read_words(texts)
+        starts = offsets_of(counts)[:-1] + (self.order - 1) * np.arange(1, len(texts) + 1)
+        stream = np.full(len(spelling) + (self.order - 1) * len(texts) + 1, BOUNDARY)
+        stream[ranges(starts, counts)] = self.codebook.get().ids(hashes)[spelling]
+        n_predicted = counts + (counts > 0)
+        predicted = ranges(starts, n_predicted)
+        return np.stack([stream[predicted - back] for back in (*range(1, self.order), 0)]), owners_of(n_predicted)
+
+    def shard_of(self, grams: np.ndarray) -> np.ndarray:
+        return self._shard_at(grams[0], self.codebook.get().spans(grams[1])[0])
+
+    def shards_after(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first of the shards that have each word as nearest context, and their number."""
+        first = self._shard_at(words, 0.0)
+        return first, self._shard_at(words, 1.0) - first + 1
 
     def _shard_at(self, nearest: np.ndarray, within: np.ndarray | float) -> np.ndarray:
-        position = self._before[nearest] + self._share[nearest] * within
-        return (position * self.n_shards).astype(np.int64).clip(0, self.n_shards - 1)
-
-    def pack_by_shard(self, shards: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> list[list]:
-        """The columns ``shard`` and ``parcel`` for sorted keys and their counts."""
-        codec, groups = IntegerCodec(), dict(_group(shards))
-        return [list(groups), [self.pack(codec, keys[rows], counts[rows]) for rows in groups.values()]]
-
-    def pack(self, codec: IntegerCodec, keys: np.ndarray, *others: np.ndarray) -> bytes:
-        return codec.pack(np.diff(keys >> self.bits, prepend=0), keys & self.word_mask, *others)
-
-    def unpack(self, codec: IntegerCodec, parcel: bytes) -> list[np.ndarray]:
-        context_steps, words, *others = codec.unpack(parcel)
-        return [np.cumsum(context_steps) << self.bits | words, *others]
-
-    def add_up(self, batches: Iterable[pa.RecordBatch]) -> Counts:
-        """The total of a stream of parcels of counts."""
-        codec, held, n_new = IntegerCodec(), [], 0
-        for batch in batches:
-            for parcel in batch["parcel"].to_pylist():
-                held.append(self.unpack(codec, parcel))
-                n_new += len(held[-1][0])
-                if n_new > _MERGED_AT_ONCE:
-                    held, n_new = [sum_by_key(*np.hstack(held))], 0
-        return sum_by_key(*np.hstack(held))
-
-    def orders_within(self, order: int, keys: np.ndarray, counts: np.ndarray) -> Iterator[tuple[int, Counts]]:
-        """Stored counts, and those of the lower orders down to 3, which follow from them within the shard."""
-        yield order, (keys, counts)
-        for lower in range(order - 1, 2, -1):
-            keys, counts = self.continuations(keys)
-            yield lower, (keys, counts)
+        start, width = self.codebook.get().spans(nearest)
+        return ((start + width * within) * self.n_shards).astype(np.int64).clip(0, self.n_shards - 1)
+
+
+@dataclass(frozen=True)
+class _Unigrams:
+    """What all shards share of the lowest order: its discounts, the total of its counts, and each word's even share."""
+
+    discounts: tuple[float, ...]
+    total: int
+    even_share: float
+
+    def probabilities(self, words: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        found = (counts - np.array(self.discounts)[np.minimum(counts, 3)]) / max(1, self.total) + self.even_share
+        return np.where((counts == 0) & (words != BOUNDARY), found / UNKNOWN_WORDS, found)
 
 
 class _Level:
-    """One order of the model: each n-gram's discounted share of its context, and each context's share left over."""
+    """One order of the model: each n-gram's discounted share of its context, and each context's share left over.
 
-    def __init__(self, keys: np.ndarray, counts: np.ndarray, discounts: tuple[float, ...], bits: int):
-        firsts, sizes = runs(run_heads(keys >> bits))
-        discount, totals = np.array(discounts)[np.minimum(counts, 3)], np.add.reduceat(counts, firsts)
-        self._bits = bits
-        self._shares = keys, (counts - discount) / np.repeat(totals, sizes)
-        self._left_over = keys[firsts] >> bits, np.add.reduceat(discount, firsts) / totals
+    Words are numbered below ``base``. A context is its number one order lower, and its furthest word.
+    """
 
-    def interpolate(self, keys: np.ndarray, lower: np.ndarray | float) -> np.ndarray:
-        return _look_up(*self._shares, keys, 0.0) + _look_up(*self._left_over, keys >> self._bits, 1.0) * lower
+    def __init__(self, shorter: np.ndarray | int, counted: Counts, discounts: tuple[float, ...], base: int):
+        grams, counts = counted
+        contexts = shorter * base + grams[-2]
+        firsts, sizes = runs(run_heads(contexts))
+        discount, totals = np.array(discounts)[np.minimum(counts, 3)], np.add.reduceat(counts, firsts)
+        self._base, self._contexts = base, contexts[firsts]
+        self._shares = owners_of(sizes) * base + grams[-1], (counts - discount) / np.repeat(totals, sizes)
+        self.left_over = np.append(np.add.reduceat(discount, firsts) / totals, 1.0)
+
+    def context(self, shorter: np.ndarray | int, furthest: np.ndarray) -> np.ndarray:
+        return _places(self._contexts, shorter * self._base + furthest)
+
+    def share(self, context: np.ndarray, words: np.ndarray) -> np.ndarray:
+        return _look_up(*self._shares, context * self._base + words, 0.0)
+
+
+class _Shard:
+    """All orders of one shard, over its own numbering of the words that it holds."""
+
+    def __init__(self, stored: dict[int, list[Counts]], discounts: dict, unigrams: _Unigrams):
+        counts = {1: (np.zeros((1, 0), np.int64), np.zeros(0, np.int64))}
+        for order in list(stored):
+            counts.update(_orders_within(*_merge(stored.pop(order))))
+        words = np.sort(np.concatenate([grams.ravel() for grams, _ in counts.values()]))
+        self._words, self._unigrams, self._levels = words[run_heads(words)], unigrams, []
+        base, (grams, n) = len(self._words) + 1, counts.pop(1)
+        self._n_before = np.zeros(base, np.int64)
+        self._n_before[_places(self._words, grams[0])] = n
+        for order in sorted(counts):
+            grams, n = counts.pop(order)
+            grams, context = _places(self._words, grams), 0
+            for level, furthest in zip(self._levels, grams):
+                context = level.context(context, furthest)
+            self._levels.append(_Level(context, (grams, n), discounts[order], base))
+
+    def costs(self, grams: np.ndarray) -> np.ndarray:
+        """Amounts that add up, over the n-grams of a text, to its negative log probability.
+
+        A word's probability is its unigram probability times a gain from its context. The gain depends on the
+        unigram only if the shard holds the bigram. The unigram itself is charged where the word is the nearest
+        context, and that of the text's end where its start is.
+        """
+        local, context, gain = _places(self._words, grams), 0, 1.0
+        nearest, predicted = (self._unigrams.probabilities(grams[at], self._n_before[local[at]]) for at in (0, -1))
+        for level, furthest in zip(self._levels, local):
+            context = level.context(context, furthest)
+            gain = level.share(context, local[-1]) / predicted + level.left_over[context] * gain
+        return np.rint(-_UNITS_PER_NAT * np.log(gain * nearest))
 
 
 @dataclass(frozen=True)
 class KneserNey:
-    """A trained model. ``counts`` has a ``parcel`` for each ``shard`` and stored ``order``."""
+    """A trained model. ``counts`` has one or more rows with a ``parcel`` for each ``shard`` and stored ``order``."""
 
     ngrams: Ngrams
     counts: DataFrame
     discounts: dict[int, tuple[float, ...]]
-    unigram_probabilities: np.ndarray
+    unigrams: _Unigrams
     shard_words: np.ndarray
 
     def score(self, texts: DataFrame, bytes_per_replica: int = 2**25) -> DataFrame:
@@ -152,7 +187,7 @@ class KneserNey:
         The end of a text is predicted like one more word. A shard gets a replica for every ``bytes_per_replica``
         of text that it is expected to score, so its copies stay a small share of what is shuffled.
         """
-        ngrams, discounts, unigrams = self.ngrams, self.discounts, self.unigram_probabilities
+        ngrams, discounts, unigrams = self.ngrams, self.discounts, self.unigrams
         n_tasks = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / bytes_per_replica
         replicas = np.maximum(1, np.rint(n_tasks * self.shard_words / max(1, self.shard_words.sum()))).astype(np.int64)
         first_replica = offsets_of(replicas)
@@ -170,15 +205,15 @@ class KneserNey:
                 yield [replica_of[list(questions)], [ngrams.order + 1] * len(questions), list(questions.values())]
 
         def answer(_, batches):
-            codec, stored, levels = IntegerCodec(), {}, None
+            codec, stored, shard = IntegerCodec(), {}, None
             for batch in batches:
                 for order, parcel in zip(batch["order"].to_pylist(), batch["parcel"].to_pylist()):
                     if order <= ngrams.order:
-                        stored.setdefault(order, []).append(ngrams.unpack(codec, parcel))
+                        stored.setdefault(order, []).append(_unpack(codec, parcel))
                         continue
-                    levels = levels or _levels(ngrams, stored, discounts)
-                    keys, times, text, id_steps, (first_id,) = ngrams.unpack(codec, parcel)
-                    cost = _costs(ngrams, unigrams, levels, keys)
+                    shard = shard or _Shard(stored, discounts, unigrams)
+                    grams, times, text, id_steps, (first_id,) = _unpack(codec, parcel)
+                    cost = shard.costs(grams)
                     sums = np.bincount(text, times), np.bincount(text, times * cost)
                     yield [[first_id], [codec.pack(id_steps, *sums)]]
 
@@ -200,72 +235,95 @@ class KneserNey:
         )
 
 
-def train(trusted: DataFrame, order: int = 3, vocabulary_size: int = 2**15, words_per_shard: int = 2**20) -> KneserNey:
+def train(trusted: DataFrame, order: int = 3, short_codes: int = 2**20, words_per_shard: int = 2**20) -> KneserNey:
     """Count every n-gram of each ``text`` of ``trusted``. Words lie between ASCII white space, and keep their case.
 
-    The vocabulary is the most frequent words, ties broken by spelling. Without any words the model is uniform.
+    Up to ``short_codes`` frequent words are broadcast, to travel in fewer bytes than their hashes; no score
+    depends on that number. Without any words the model is uniform.
     """
-    if order < 3 or vocabulary_size < 2 or order * (vocabulary_size - 1).bit_length() > _KEY_BITS:
-        raise ValueError(f"The order must be at least 3, and that many word numbers must fit in {_KEY_BITS} bits")
+    if order < 3:
+        raise ValueError("The order must be at least 3")
     texts = trusted.select("text")
-    words, frequencies = _vocabulary(texts, vocabulary_size)
-    ngrams = Ngrams(words, frequencies, order, max(1, math.ceil(sum(frequencies) / words_per_shard)))
+    codebook, n_distinct, n_predicted = _count_words(texts, short_codes)
+    ngrams = Ngrams(codebook, order, max(1, math.ceil(n_predicted / words_per_shard)))
 
     def count(batch):
-        keys, counts = np.unique(ngrams.of_texts(batch["text"])[0], return_counts=True)
-        return ngrams.pack_by_shard(ngrams.shard_of(keys), keys, counts)
+        grams, _ = ngrams.of_texts(batch["text"])
+        grams, counts = _sum_by_gram(grams, np.ones(grams.shape[1], np.int64))
+        return _pack_by_shard(ngrams.shard_of(grams), grams, counts)
 
     def total_longest(shard, batches):
-        keys, counts = ngrams.add_up(batches)
-        yield [[shard], [order], [ngrams.pack(IntegerCodec(), keys, counts)]]
-        bigrams, counts = ngrams.continuations(dict(ngrams.orders_within(order, keys, counts))[3][0])
-        homes, parts = ngrams.pack_by_shard(ngrams.shards_of_bigrams(bigrams)[0], bigrams, counts)
+        grams, counts = _add_up(batches)
+        yield [[shard], [order], [_pack(IntegerCodec(), grams, counts)]]
+        bigrams, counts = _continuations(dict(_orders_within(grams, counts))[3][0])
+        # All bigrams that predict a word meet, which gives its unigram count too.
+        homes, parts = _pack_by_shard(scramble(bigrams[1].astype(np.uint64)) % ngrams.n_shards, bigrams, counts)
         yield [homes, [2] * len(homes), parts]
 
-    def total_bigrams(_, batches):
-        keys, counts = ngrams.add_up(batches)
-        first, last = ngrams.shards_of_bigrams(keys)
-        for shard in range(first[0], last.max() + 1):
-            yield [[shard], [2], [ngrams.pack(IntegerCodec(), keys[last >= shard], counts[last >= shard])]]
+    def total_shortest(_, batches):
+        codec, (bigrams, counts) = IntegerCodec(), _add_up(batches)
+        words, predicted, n_before = np.unique(bigrams[1], return_inverse=True, return_counts=True)
+        bigrams_of, words_of = (_spread(*ngrams.shards_after(nearest)) for nearest in (bigrams[0], words))
+        for shard, rows in bigrams_of.items():
+            yield [[shard], [2], [_pack(codec, bigrams[:, rows], counts[rows])]]
+            words_of[shard] = np.union1d(words_of.get(shard, rows[:0]), predicted[rows])
+        for shard, rows in words_of.items():
+            yield [[shard], [1], [_pack(codec, words[None, rows], n_before[rows])]]
 
     schema = "shard long, order int, parcel binary"
     counted = map_batches(texts, count, "shard long, parcel binary")
     longest = materialise(map_shards(counted, total_longest, schema, ngrams.n_shards))
-    bigrams = materialise(map_shards(longest.where("order = 2"), total_bigrams, schema, ngrams.n_shards))
-    return _estimate(ngrams, longest.where("order > 2").union(bigrams))
-
+    shortest = materialise(map_shards(longest.where("order = 2"), total_shortest, schema, ngrams.n_shards))
+    return _estimate(ngrams, longest.where("order > 2").union(shortest), n_distinct)
 
-def _vocabulary(texts: DataFrame, size: int) -> tuple[list[bytes], list[int]]:
-    # Counted along with the words, which all end in a space.
-    totals = [b"words", b"texts"]
 
-    def count(batch):
-        words = Words(batch["text"])
-        found = pc.value_counts(binary_array(*words.joined()))
-        counts = np.append([words.offsets[-1], np.count_nonzero(words.counts)], found.field("counts"))
-        return [pa.concat_arrays([pa.array(totals), found.field("values")]), counts]
+def _read_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The number of words of each text, the hashes of the distinct words, and which of these each word is."""
+    words = Words(texts)
+    encoded = binary_array(*words.joined()).dictionary_encode()
+    data, offsets = flat_bytes(encoded.dictionary)
+    hashes = hash_slices(data.tobytes(), offsets[:-1], offsets[1:]) % np.uint64(2**63 - _FIRST_HASH)
+    return words.counts, hashes.astype(np.int64) + _FIRST_HASH, encoded.indices.to_numpy()
 
-    counts = map_batches(texts, count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    top = counts.orderBy(F.col("word").isin(totals).desc(), F.desc("n"), "word").limit(size).toArrow()
-    frequency = dict(zip(*top.to_pydict().values()))
-    n_words, n_texts = (frequency.pop(total, 0) for total in totals)
-    return list(frequency), [n_words - sum(frequency.values()), n_texts, *frequency.values()]
 
+def _count_words(texts: DataFrame, short_codes: int) -> tuple[PerWorker, int, int]:
+    """The codebook, the number of distinct words, and that of all words and ends of texts."""
 
-def _estimate(ngrams: Ngrams, counts: DataFrame) -> KneserNey:
-    """Add what depends on all shards: how often each order has the counts 1 to 4, and the unigram level."""
+    def count(batch):
+        counts, hashes, spelling = _read_words(batch["text"])
+        return [np.append(hashes, BOUNDARY), np.append(np.bincount(spelling), np.count_nonzero(counts))]
+
+    counts = materialise(map_batches(texts, count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
+    is_word = F.col("word") != BOUNDARY
+    histogram = counts.groupBy(is_word, "n").count().collect()
+    n_texts = sum(n for of_words, n, _ in histogram if not of_words)
+    n, n_words = np.array(sorted((row[1:] for row in histogram if row[0]), reverse=True), np.int64).reshape(-1, 2).T
+    rare = np.cumsum(n_words) > short_codes
+    is_rare = F.col("n") <= int(n[rare].max(initial=0))
+
+    coded = counts.where(is_word & ~is_rare).toArrow().sort_by("word")
+    slots = counts.where(is_word & is_rare).groupBy((F.shiftright("word", 6) % _FILTER_MASKS).alias("slot"))
+    masks = slots.agg(F.expr("bit_or(shiftleft(1L, int(word & 63))) AS mask")).toArrow()
+    rare_filter = np.zeros(_FILTER_MASKS, np.int64)
+    rare_filter[masks["slot"].to_numpy()] = masks["mask"].to_numpy()
+    hash_steps, totals = np.diff(coded["word"].to_numpy(), prepend=0), [n[rare] @ n_words[rare], n_texts]
+    packed = IntegerCodec().pack(hash_steps, coded["n"].to_numpy(), rare_filter, totals)
+    return PerWorker(texts.sparkSession, _Codebook, packed), int(n_words.sum()), int(n @ n_words) + n_texts
+
+
+def _estimate(ngrams: Ngrams, counts: DataFrame, n_distinct: int) -> KneserNey:
+    """Add what depends on all shards: how often each order has each of the low counts."""
 
     def tally(batch):
-        for shard, stored, parcel in zip(*batch.to_pydict().values()):
-            for order, (keys, n) in ngrams.orders_within(stored, *ngrams.unpack(IntegerCodec(), parcel)):
+        codec = IntegerCodec()
+        for shard, parcel in zip(batch["shard"].to_pylist(), batch["parcel"].to_pylist()):
+            for order, (grams, n) in _orders_within(*_unpack(codec, parcel)):
                 if order == ngrams.order:
                     yield [["shard words"], [shard], [n.sum()]]
-                if order == 2:
-                    # A bigram that several shards hold counts in the first of them.
-                    at_home = ngrams.shards_of_bigrams(keys)[0] == shard
-                    (words, n_before), n = ngrams.continuations(keys[at_home]), n[at_home]
-                    yield [["unigrams"] * len(words), words, n_before]
-                yield [[f"order {order}"] * 5, np.arange(5), _count_of_counts(n)]
+                if order <= 2:
+                    # What several shards hold counts in one of them.
+                    n = n[ngrams.shards_after(grams[0])[0] == shard]
+                yield [[f"order {order}"] * 6, np.arange(6), np.bincount(np.minimum(n, 5), minlength=6)]
 
     tallies = expand_batches(counts, tally, "name string, position long, n long")
     totals = tallies.groupBy("name", "position").agg(F.sum("n").alias("n")).toArrow()
@@ -275,16 +333,12 @@ def _estimate(ngrams: Ngrams, counts: DataFrame) -> KneserNey:
         values[rows["position"].to_numpy()] = rows["n"].to_numpy()
         return values
 
-    unigrams = total("unigrams", ngrams.size)
-    seen = np.flatnonzero(unigrams)
-    lowest = _Level(seen, unigrams[seen], _discounts(_count_of_counts(unigrams)), ngrams.bits)
-    discounts = {order: _discounts(total(f"order {order}", 5)) for order in range(2, ngrams.order + 1)}
-    probabilities = lowest.interpolate(np.arange(ngrams.size), 1 / ngrams.size)
-    return KneserNey(ngrams, counts, discounts, probabilities, total("shard words", ngrams.n_shards))
-
-
-def _count_of_counts(counts: np.ndarray) -> np.ndarray:
-    return np.bincount(counts[counts <= 4], minlength=5)
+    discounts = {order: _discounts(total(f"order {order}", 6)[:5]) for order in range(1, ngrams.order + 1)}
+    # Each distinct bigram adds one to the count of a unigram.
+    n_bigrams = int(total("order 2", 6).sum())
+    freed = total("order 1", 6) @ np.array(discounts[1])[np.minimum(np.arange(6), 3)]
+    unigrams = _Unigrams(discounts.pop(1), n_bigrams, (freed / n_bigrams if n_bigrams else 1.0) / (n_distinct + 2))
+    return KneserNey(ngrams, counts, discounts, unigrams, total("shard words", ngrams.n_shards))
 
 
 def _discounts(n: np.ndarray) -> tuple[float, ...]:
@@ -296,35 +350,113 @@ def _discounts(n: np.ndarray) -> tuple[float, ...]:
 
 
 def _questions(ngrams: Ngrams, batch: pa.RecordBatch) -> Iterator[tuple[int, bytes]]:
-    """For each shard, a parcel of the batch's n-grams: their keys, how often which document has them, and its id."""
+    """For each shard, a parcel of the batch's n-grams: their words, how often which document has them, and its id."""
     codec, doc_ids = IntegerCodec(), batch["doc_id"].to_numpy()
-    keys, text = ngrams.of_texts(batch["text"])
-    keys, times = np.unique(keys << _TEXT_BITS | text, return_counts=True)
-    keys, text = keys >> _TEXT_BITS, keys & (2**_TEXT_BITS - 1)
-    for shard, rows in _group(ngrams.shard_of(keys)):
+    grams, text = ngrams.of_texts(batch["text"])
+    # All n-grams cost the same after an unknown word, and any shard can tell how much.
+    grams[:, grams[0] == UNKNOWN] = UNKNOWN
+    keys = _sort_keys(grams)
+    order = np.argsort(keys, kind="stable")
+    firsts, times = runs(run_heads(keys[order], text[order]))
+    grams, text = grams[:, order[firsts]], text[order[firsts]]
+    for shard, rows in _group(np.where(grams[0] == UNKNOWN, text % ngrams.n_shards, ngrams.shard_of(grams))):
         named = np.bincount(text[rows], minlength=len(doc_ids)) > 0
         place, id_steps = (np.cumsum(named) - 1)[text[rows]], np.diff(doc_ids[named], prepend=0)
-        yield shard, ngrams.pack(codec, keys[rows], times[rows], place, id_steps, doc_ids[:1])
+        yield shard, _pack(codec, grams[:, rows], times[rows], place, id_steps, doc_ids[:1])
+
+
+def _narrow(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+    """The n-grams with their hashes numbered in order after the short codes, those hashes, and the first's number."""
+    hashed = grams >= _FIRST_HASH
+    hashes, numbers = np.unique(grams[hashed], return_inverse=True)
+    narrow = np.where(hashed, 0, grams)
+    first = int(narrow.max(initial=0)) + 1
+    narrow[hashed] = first + numbers
+    return narrow, hashes, first
+
+
+def _sort_keys(grams: np.ndarray) -> np.ndarray:
+    """One integer for each n-gram; they compare as the n-grams do."""
+    keys = np.zeros(grams.shape[1], np.int64)
+    for words in _narrow(grams)[0]:
+        base = int(words.max(initial=0)) + 1
+        if (int(keys.max(initial=0)) + 1) * base >= 2**63:
+            keys = np.unique(keys, return_inverse=True)[1]
+        keys = keys * base + words
+    return keys
+
+
+def _sum_by_gram(grams: np.ndarray, counts: np.ndarray) -> Counts:
+    """The distinct n-grams in order, and the total of each."""
+    keys = _sort_keys(grams)
+    order = np.argsort(keys)
+    firsts = np.flatnonzero(run_heads(keys[order]))
+    return grams[:, order[firsts]], np.add.reduceat(counts[order], firsts)
+
+
+def _merge(parts: list[Counts]) -> Counts:
+    return parts[0] if len(parts) == 1 else _sum_by_gram(*map(np.hstack, zip(*parts)))
+
+
+def _add_up(batches: Iterable[pa.RecordBatch]) -> Counts:
+    """The total of a stream of parcels of counts."""
+    codec, held, n_new = IntegerCodec(), [], 0
+    for batch in batches:
+        for parcel in batch["parcel"].to_pylist():
+            held.append(_unpack(codec, parcel))
+            n_new += len(held[-1][1])
+            if n_new > _MERGED_AT_ONCE:
+                held, n_new = [_merge(held)], 0
+    return _merge(held)
 
 
-def _levels(ngrams: Ngrams, stored: dict[int, list[Counts]], discounts: dict) -> dict[int, _Level]:
-    return {
-        order: _Level(*counts, discounts[order], ngrams.bits)
-        for stored_order, parts in stored.items()
-        for order, counts in ngrams.orders_within(stored_order, *sum_by_key(*np.hstack(parts)))
-    }
+def _continuations(grams: np.ndarray) -> Counts:
+    """From distinct n-grams, the next lower order: each shorter n-gram, and how many words it was seen after."""
+    return _sum_by_gram(np.delete(grams, -2, axis=0), np.ones(grams.shape[1], np.int64))
 
 
-def _costs(ngrams: Ngrams, unigrams: np.ndarray, levels: dict[int, _Level], keys: np.ndarray) -> np.ndarray:
-    """The negative log probability of each n-gram's last word."""
-    words = keys & ngrams.word_mask
-    probability = unigrams[words]
-    for order in sorted(levels):
-        probability = levels[order].interpolate(ngrams.shortened(keys, ngrams.order - order), probability)
-    return np.rint(-_UNITS_PER_NAT * np.log(np.where(words == UNKNOWN, probability / UNKNOWN_WORDS, probability)))
+def _orders_within(grams: np.ndarray, counts: np.ndarray) -> Iterator[tuple[int, Counts]]:
+    """Stored counts, and those of the lower orders down to 3, which follow from them within the shard."""
+    yield len(grams), (grams, counts)
+    while len(grams) > 3:
+        grams, counts = _continuations(grams)
+        yield len(grams), (grams, counts)
 
 
-def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float) -> np.ndarray:
+def _pack_by_shard(shards: np.ndarray, grams: np.ndarray, counts: np.ndarray) -> list[list]:
+    """The columns ``shard`` and ``parcel`` for sorted n-grams and their counts."""
+    codec, groups = IntegerCodec(), dict(_group(shards))
+    return [list(groups), [_pack(codec, grams[:, rows], counts[rows]) for rows in groups.values()]]
+
+
+def _pack(codec: IntegerCodec, grams: np.ndarray, *others: np.ndarray) -> bytes:
+    """Compress sorted n-grams. A word is stored as a step from the n-gram before if they agree up to it."""
+    steps, hashes, first = _narrow(grams)
+    agree = True
+    for words in steps:
+        words[1:] -= words[:-1] * agree
+        agree = agree & (words[1:] == 0)
+    return codec.pack([len(grams), first], np.diff(hashes, prepend=0), *steps, *others)
+
+
+def _unpack(codec: IntegerCodec, parcel: bytes) -> list[np.ndarray]:
+    (order, first), hash_steps, *arrays = codec.unpack(parcel)
+    grams, restarts = np.cumsum(arrays[:order], axis=1), False
+    for words, steps in zip(grams, arrays):
+        words -= np.maximum.accumulate((words - steps) * restarts)
+        restarts = restarts | (steps != 0)
+    hashed = grams >= first
+    grams[hashed] = np.cumsum(hash_steps)[grams[hashed] - first]
+    return [grams, *arrays[order:]]
+
+
+def _places(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where each wanted value is among the sorted keys, or their number if it is missing."""
+    at = np.searchsorted(keys, wanted)
+    return np.where(keys.take(at, mode="clip") == wanted, at, len(keys)) if len(keys) else at
+
+
+def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: np.ndarray | float) -> np.ndarray:
     if not len(keys):
         return np.full(len(wanted), default)
     at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
@@ -335,3 +467,9 @@ def _group(shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     order = np.argsort(shards, kind="stable")
     for start, count in zip(*runs(run_heads(shards[order]))):
         yield int(shards[order[start]]), order[start : start + count]
+
+
+def _spread(first: np.ndarray, n_shards: np.ndarray) -> dict[int, np.ndarray]:
+    """The rows of each shard, where a row goes to ``n_shards`` consecutive ones from its ``first``."""
+    rows = owners_of(n_shards)
+    return {shard: rows[copies] for shard, copies in _group(ranges(first, n_shards))}

@@ -1,5 +1,6 @@
 """Rejecting documents that a model of trusted text finds too surprising for their language."""
 
+from contextvars import copy_context
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -7,9 +8,10 @@ from pyspark.sql import functions as F
 
 from wildledger.llm import kneser_ney
 from wildledger.llm.corpus import select_documents, texts_of, with_group_row
-from wildledger.session import materialise, use_idle_cores
+from wildledger.session import materialise, scratch_scope, use_idle_cores
 
 _STEPS_PER_NAT = 1000
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def classify_by_perplexity(
@@ -34,11 +36,10 @@ def classify_by_perplexity(
     texts = texts_of(documents, "lang")
     folded = use_idle_cores(texts.drop("lang")).withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(n_folds)))
     trusted = select_documents(folded, trusted_ids)
-    models = [kneser_ney.train(trusted.where(F.col("fold") != fold), **model_settings) for fold in range(n_folds)]
-    scored = [model.score(folded.where(F.col("fold") == fold)) for fold, model in enumerate(models)]
+    folds = [F.col("fold") == fold for fold in range(n_folds)]
+    scored, informed = zip(*(_score_fold(trusted.where(~fold), folded.where(fold), model_settings) for fold in folds))
 
-    informed = all(model.shard_words.any() for model in models)
-    marks = trusted_ids.select("doc_id").distinct().withColumn("trusted", F.lit(informed))
+    marks = trusted_ids.select("doc_id").distinct().withColumn("trusted", F.lit(all(informed)))
     scores = texts.drop("text").join(reduce(DataFrame.union, scored), "doc_id", "left").join(marks, "doc_id", "left")
     scores = materialise(scores.fillna({"n_words": 0, "trusted": False}))
     judged = with_group_row(scores, language_cutoffs(scores, corpus_quantile, trusted_quantile), "lang")
@@ -46,6 +47,22 @@ def classify_by_perplexity(
     return judged.selectExpr("doc_id", "lang", "n_words", "perplexity", "cutoff", kept)
 
 
+def _score_fold(trusted: DataFrame, texts: DataFrame, model_settings: dict[str, int]) -> tuple[DataFrame, bool]:
+    """The stored scores of ``texts``, and whether their model saw any words.
+
+    The model and its shuffles are freed on the way, so the disk holds those of one fold at a time.
+    """
+    spark, outside = texts.sparkSession, copy_context()
+    earlier = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        with scratch_scope(spark):
+            model = kneser_ney.train(trusted, **model_settings)
+            return outside.run(materialise, model.score(texts)), bool(model.shard_words.any())
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, earlier)
+
+
 def language_cutoffs(scores: DataFrame, corpus_quantile: float, trusted_quantile: float) -> DataFrame:
     """The ``cutoff`` of each ``lang``, from all rows of ``lang``, ``perplexity`` and ``trusted``.
 
