@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tests.llm import brute_force
-from tests.llm.samples import ODD_TEXTS, by_id, documents, no_documents, odd_documents, sample_rows
+from tests.llm.samples import ODD_TEXTS, by_id, documents, no_documents, odd_documents, prose, sample_rows
 from tests.support import data_folder, frame
 from wildledger.llm import kneser_ney, queries
 from wildledger.llm.compression import IntegerCodec
@@ -79,10 +79,21 @@ def test_every_word_of_a_large_vocabulary_keeps_its_counts(spark, settings):
 def test_cutoff_is_the_higher_quantile_and_borrows_when_trusted_text_is_scarce(spark):
     rows = [("en", float(value), value <= 10) for value in range(1, 101)]
     rows += [("fr", float(value), True) for value in range(1, 101)] + [(None, 2.0, True), (None, None, False)]
-    scores = frame(spark, "lang string, perplexity double, trusted boolean", rows)
+    rows = [(*row, text_hash) for text_hash, row in enumerate(rows)]
+    scores = frame(spark, "lang string, perplexity double, trusted boolean, text_hash long", rows)
     assert dict(language_cutoffs(scores, 0.5, 0.75).collect()) == pytest.approx({"en": 50, "fr": 75, None: 73}, 1e-3)
 
 
+def test_copies_of_junk_in_a_third_of_the_rows_do_not_raise_the_cutoff(spark):
+    good = {doc_id: prose(doc_id, 40, vocabulary=20) for doc_id in range(95)}
+    # The gibberish is made up for the test.
+    junk = {doc_id: f"{prose(doc_id, 5, vocabulary=20)} zq{doc_id} xv{doc_id}" for doc_id in range(95, 100)}
+    junk |= dict.fromkeys(range(100, 150), "qqz xxv zzk")
+    trusted = frame(spark, "doc_id long", [(doc_id,) for doc_id in good])
+    verdicts = by_id(classify_by_perplexity(documents(spark, good | junk), trusted))
+    assert {doc_id for doc_id, row in verdicts.items() if row["kept"]} == set(good)
+
+
 def test_keeps_good_documents_and_rejects_junk_whose_labels_it_never_saw(spark):
     folder = data_folder("sf0.1")
     trusted = queries.trusted_ids(spark, folder).where("doc_id % 2 = 0")

@@ -40,7 +40,8 @@ def classify_by_perplexity(
     scored, informed = zip(*(_score_fold(trusted.where(~fold), folded.where(fold), model_settings) for fold in folds))
 
     marks = trusted_ids.select("doc_id").distinct().withColumn("trusted", F.lit(all(informed)))
-    scores = texts.drop("text").join(reduce(DataFrame.union, scored), "doc_id", "left").join(marks, "doc_id", "left")
+    hashed = texts.select("doc_id", "lang", F.xxhash64("text").alias("text_hash"))
+    scores = hashed.join(reduce(DataFrame.union, scored), "doc_id", "left").join(marks, "doc_id", "left")
     scores = materialise(scores.fillna({"n_words": 0, "trusted": False}))
     judged = with_group_row(scores, language_cutoffs(scores, corpus_quantile, trusted_quantile), "lang")
     kept = "n_words > 0 AND coalesce(perplexity <= cutoff, true) AS kept"
@@ -64,19 +65,22 @@ def _score_fold(trusted: DataFrame, texts: DataFrame, model_settings: dict[str,
 
 
 def language_cutoffs(scores: DataFrame, corpus_quantile: float, trusted_quantile: float) -> DataFrame:
-    """The ``cutoff`` of each ``lang``, from all rows of ``lang``, ``perplexity`` and ``trusted``.
+    """The ``cutoff`` of each ``lang``, from all rows of ``lang``, ``text_hash``, ``perplexity`` and ``trusted``.
 
-    It is the higher of two quantiles: of all the language's documents, which limits how much of it can go,
-    and of its trusted ones, which protects good text however little junk there is. A language with
-    too few of the latter to show their quantile also gets at least that of all languages together.
+    It is the higher of two quantiles: of the language's distinct texts, which limits how many of them can go,
+    and of its trusted documents, which protects good text however little junk there is. Copies count once in the
+    first, so junk cannot raise the cutoff by being repeated. A language with too few trusted documents to show
+    their quantile also gets at least that of all languages together.
     Perplexities are rounded up by at most a thousandth, so each quantile is exact over a histogram of a bounded size.
     """
 
-    def quantile(share: float, of_rows: str = "true") -> Column:
+    def quantile(share: float, of_rows: str) -> Column:
         return F.expr(f"percentile_disc({share}) WITHIN GROUP (ORDER BY step) FILTER (WHERE {of_rows})")
 
     steps = scores.where("perplexity IS NOT NULL").withColumn("step", F.ceil(F.log("perplexity") * _STEPS_PER_NAT))
     pooled = F.lit(steps.agg(quantile(trusted_quantile, "trusted")).first()[0]).cast("double")
     fallback = F.when(F.count_if("trusted") * (1 - trusted_quantile) < 1, pooled)
-    highest = F.greatest(quantile(corpus_quantile), quantile(trusted_quantile, "trusted"), fallback)
-    return steps.groupBy("lang").agg(F.when(pooled.isNotNull(), F.exp(highest / _STEPS_PER_NAT)).alias("cutoff"))
+    distinct = steps.select("lang", "text_hash", "step").distinct().selectExpr("lang", "step", "false AS trusted")
+    both = distinct.union(steps.where("trusted").select(*distinct.columns))
+    highest = F.greatest(quantile(corpus_quantile, "NOT trusted"), quantile(trusted_quantile, "trusted"), fallback)
+    return both.groupBy("lang").agg(F.when(pooled.isNotNull(), F.exp(highest / _STEPS_PER_NAT)).alias("cutoff"))
