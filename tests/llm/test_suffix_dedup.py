@@ -7,7 +7,7 @@ import pytest
 from tests.llm import brute_force
 from tests.llm.samples import ODD_TEXTS, by_id, documents, no_documents, odd_documents, patchwork, prose, sample_texts
 from tests.support import assert_rows, data_folder
-from wildledger.llm import queries
+from wildledger.llm import queries, suffix_dedup
 from wildledger.llm.passages import PassageIndex, Sharding
 from wildledger.llm.suffix_dedup import lcp_intervals, remove_repeats, repeat_groups
 from wildledger.llm.texts import Bytes
@@ -23,6 +23,21 @@ def assert_equals_brute_force(result, texts, size):
     assert_rows(result, expected)
 
 
+def maximal_repeat_rows(texts, size):
+    rows, places = [], [(doc_id, at) for doc_id in sorted(texts) for at in range(len(texts[doc_id]))]
+    while places:
+        found = defaultdict(list)
+        for doc_id, at in places:
+            found[texts[doc_id][at : at + size]].append((doc_id, at))
+        repeats = [group for string, group in found.items() if len(string) == size and len(group) > 1]
+        for group in repeats:
+            sides = [{texts[doc_id][at + step : at + step + 1] for doc_id, at in group} for step in (-1, size)]
+            if all(len(beside) > 1 or "" in beside for beside in sides):
+                rows += [(*group[0], size, len(group), *place) for place in group]
+        places, size = [place for group in repeats for place in group], size + 1
+    return rows
+
+
 def test_interval_tree_of_banana():
     # a, ana, anana, banana, na, nana
     assert list(lcp_intervals([0, 1, 3, 0, 0, 2])) == [(3, 1, 3), (1, 0, 3), (2, 4, 6)]
@@ -63,6 +78,22 @@ def test_a_long_repeat_is_one_group_although_its_middle_occurs_elsewhere_too(spa
     assert_rows(groups, expected + [(1, at, len(middle), 3, *place) for place in [(1, at), (2, 0), (3, at + 1)]])
 
 
+def test_a_long_repeat_is_listed_although_all_its_parts_occur_elsewhere_too(spark):
+    a, b, c = (f"{seed}{prose(seed, 100)}{seed}" for seed in range(3))
+    texts = {1: a + b + c, 2: a + b + c, 3: a + b, 4: b + c, 5: "z" * 400}
+    expected = maximal_repeat_rows(texts, 100)
+    assert (1, 0, len(texts[1]), 2, 2, 0) in expected
+    assert_rows(repeat_groups(documents(spark, texts)), expected)
+
+
+@pytest.mark.parametrize("size, sharding", CASES[1:3])
+def test_groups_are_all_the_maximal_repeats(spark, monkeypatch, size, sharding):
+    # Small enough that the larger groups take several passes.
+    monkeypatch.setattr(suffix_dedup, "_BRANCH_BYTES", 200)
+    texts = patchwork(size, 80, ["a", "b", "\0"], [""])
+    assert_rows(repeat_groups(documents(spark, texts), size, sharding), maximal_repeat_rows(texts, size))
+
+
 def test_a_string_that_overlaps_itself_counts(spark):
     found = by_id(remove_repeats(documents(spark, {1: "a" * 100, 2: "b" * 101})))
     assert (found[1]["kept"], found[2]["kept"]) == (b"a" * 100, b"b")

@@ -9,8 +9,11 @@ to the left either and is a maximal repeat. All suffixes under the node are its
 
 from collections.abc import Iterator
 from functools import partial, reduce
+from itertools import pairwise
+from os.path import commonprefix
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +21,7 @@ from wildledger.llm.arrays import merge_spans, offsets_of, owners_of, ranges, ru
 from wildledger.llm.corpus import texts_of
 from wildledger.llm.passages import MATCH_FIELDS, PLACE_BASE, Block, PassageIndex, Passages, Sharding, search_passages
 from wildledger.llm.suffixes import SuffixArray, suffix_arrays
-from wildledger.llm.tasks import Columns, records_of
+from wildledger.llm.tasks import Columns, expand_batches, records_of
 from wildledger.llm.texts import Bytes, without_spans
 from wildledger.session import materialise
 
@@ -26,6 +29,8 @@ _COPY = np.dtype(MATCH_FIELDS)
 _MEMBER = np.dtype([*MATCH_FIELDS, ("n_occurrences", "i8"), ("places", "u8"), ("later", "?")])
 _GROUP = ["first_doc_id", "first_start", "length"]
 _INVERSE_PLACE_BASE = np.uint64(pow(int(PLACE_BASE), -1, 2**64))
+_BRANCH_BYTES = 2**21
+_NODES_AT_ONCE = 2**16
 
 
 def remove_repeats(documents: DataFrame, min_bytes: int = 100, sharding: Sharding = Sharding()) -> DataFrame:
@@ -49,14 +54,15 @@ def repeat_groups(documents: DataFrame, min_bytes: int = 100, sharding: Sharding
 
     ``first_doc_id``, ``first_start`` and ``length`` name the group, which has ``n_occurrences`` rows; ``doc_id``
     and ``start`` locate this one. Repeats that end with their passage are joined up and widened until they
-    are maximal in the documents. Every string of ``min_bytes`` that occurs twice lies in a group with exactly
-    its occurrences. A longer repeat that only arises where such groups overlap, and each of whose parts
-    occurs elsewhere too, may not be listed. Input is as for ``remove_repeats``.
+    are maximal in the documents, then split wherever their occurrences diverge. So every maximal repeat of at
+    least ``min_bytes`` is listed, however long. A run of n equal bytes has about n of them, with n²/2 rows in
+    all. Input is as for ``remove_repeats``.
     """
     schema = "first_doc_id long, first_start long, length long, n_occurrences long, doc_id long, start long"
     index, match = PassageIndex(Bytes, min_bytes, sharding), partial(_all_members, min_length=min_bytes)
     texts = texts_of(documents)
-    return _widen(materialise(search_passages(index, texts, match, _MEMBER, _join_up, schema)), texts)
+    found = materialise(search_passages(index, texts, match, _MEMBER, _join_up, schema))
+    return _branch_out(_widen(found, texts), texts)
 
 
 def lcp_intervals(lcp: list[int]) -> Iterator[tuple[int, int, int]]:
@@ -183,3 +189,63 @@ def _widen(occurrences: DataFrame, texts: DataFrame) -> DataFrame:
         maximal.append(widened.where(settled).select(*occurrences.columns))
         occurrences, reach = widened.where(~settled).select(*occurrences.columns), 32 * reach
     return reduce(DataFrame.union, maximal).distinct()
+
+
+def _branch_out(occurrences: DataFrame, texts: DataFrame) -> DataFrame:
+    """All maximal repeats that begin with one of the groups: the interval tree below it, to any depth.
+
+    A maximal repeat begins with the group of its first window, and the bytes before its occurrences differ at
+    every node between the two, so no other part is followed. Occurrences that go on alike are reduced to one
+    branch before the shuffle. A pass looks less far into a large group, which bounds the size of its branches.
+    """
+    node = "first_doc_id: long, first_start: long, length: long, n_occurrences: long, settled: boolean"
+    schema = f"first_doc_id long, first_start long, length long, after binary, nodes array<struct<{node}>>"
+    columns, group = occurrences.columns, [*_GROUP, "n_occurrences"]
+    shortest = occurrences.groupBy("doc_id", "start").agg(F.min_by(F.struct(*group), "length").alias("root"))
+    occurrences = shortest.select("root.*", "doc_id", "start")
+
+    contents, maximal, reach = texts.selectExpr("doc_id", "binary(text) AS data"), [], 256
+    while not maximal or not occurrences.isEmpty():
+        held = occurrences.groupBy("doc_id").agg(F.collect_list(F.struct(*group, "start")).alias("held"))
+        located = contents.join(held, "doc_id").select("doc_id", "data", F.inline("held"))
+        located = located.withColumn("reach", F.expr(f"least({reach}, 1 + {_BRANCH_BYTES} div n_occurrences)"))
+        before = "if(start = 0, -1, int(conv(hex(substring(data, start, 1)), 16, 10))) AS before"
+        after = "substring(data, start + length + 1, reach) AS after"
+        contexts = materialise(located.selectExpr(*_GROUP, "doc_id", "start", "reach", before, after))
+        branches = contexts.groupBy(*_GROUP, "reach", "after").agg(
+            F.expr("if(min(before) = max(before), min(before), -1) AS before"),
+            F.expr("min(array(doc_id, start)) AS first"),
+            F.expr("count(*) AS n"),
+        )
+        trees = branches.groupBy(*_GROUP, "reach").agg(F.collect_list(F.struct("after", "before", "first", "n")))
+        paths = contexts.join(expand_batches(trees, _paths, schema), [*_GROUP, "after"])
+        members = materialise(paths.select(F.inline("nodes"), "doc_id", "start"))
+        maximal.append(members.where("settled").select(*columns))
+        occurrences, reach = members.where("NOT settled").select(*columns), min(32 * reach, _BRANCH_BYTES)
+    return reduce(DataFrame.union, maximal)
+
+
+def _paths(trees: pa.RecordBatch) -> Iterator[Columns]:
+    """For each branch of each group, the left-diverse nodes that it lies under."""
+    rows, n_nodes = [], 0
+    for *group, reach, branches in zip(*trees.to_pydict().values()):
+        after, before, places, counts = zip(*sorted(tuple(branch.values()) for branch in branches))
+        # Counted from the group's last byte, so that the group itself is a node below the root.
+        lcp = [0, *(len(commonprefix(pair)) + 1 for pair in pairwise(after))]
+        nodes = [(depth - 1, first, end) for depth, first, end in lcp_intervals(lcp)]
+        for at, with_next in enumerate([*lcp[1:], 0]):
+            if counts[at] > 1 and with_next <= len(after[at]):
+                nodes.append((len(after[at]), at, at + 1))
+        paths = [[] for _ in after]
+        for depth, first, end in nodes:
+            if before[first] < 0 or len(set(before[first:end])) > 1:
+                node = (*min(places[first:end]), group[-1] + depth, sum(counts[first:end]), depth < reach)
+                n_nodes += end - first
+                for path in paths[first:end]:
+                    path.append(node)
+        rows += [(*group, branch, path) for branch, path in zip(after, paths) if path]
+        if n_nodes > _NODES_AT_ONCE:
+            yield list(zip(*rows))
+            rows, n_nodes = [], 0
+    if rows:
+        yield list(zip(*rows))
