@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from wildledger import schemas
 from wildledger.config import ImportConfig, SensitiveList
 from wildledger.functions import rules
+from wildledger.operators.bucketing import bucket_count, one_per_key
 from wildledger.operators.datasets import attach_dataset
 from wildledger.operators.keys import surrogate_keys
 from wildledger.operators.ledger import assign_public_ids
@@ -92,13 +93,14 @@ def conform_observations(
     """Every loadable sighting as a complete observation, with keys from ``after_key + 1`` in source id order.
 
     Keys are worked out on the ``loadable`` ids alone, which are found here unless they are stored already. The
-    wide rows are shuffled once, by ``id_obs``, and that one partitioning serves to drop redeliveries, to join
-    the keys and to join the ledger.
+    wide rows are partitioned once, by ``id_obs``: into compressed buckets if they are many, else by a shuffle.
+    That one partitioning serves to drop redeliveries, to join the keys and to join the ledger.
     """
     loadable = materialise(loadable_ids(deliveries)) if loadable is None else loadable
     keys = surrogate_keys(loadable, "id_obs", "cle_obs", after_key)
-    keyed = verified_sightings(deliveries.drop(*UNUSED_COLUMNS)).join(keys.hint("merge"), "id_obs")
-    identified = assign_public_ids(keyed, ledger, config.dataset_id, config.run_time)
+    needed, buckets = deliveries.drop(*UNUSED_COLUMNS).where("id_obs IS NOT NULL"), bucket_count(loadable)
+    keyed = one_per_key(needed, "id_obs", verified_sightings, buckets).join(keys.hint("merge"), "id_obs")
+    identified = assign_public_ids(keyed, ledger, config.dataset_id, config.run_time, buckets)
     return harmonise(identified, lookups, config).selectExpr(*schemas.OBSERVATIONS.names)
 
 

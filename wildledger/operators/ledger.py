@@ -6,24 +6,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wildledger.functions import rules
+from wildledger.operators.bucketing import one_per_key
 
 ENTRY_KEY = ["jdd_id", "identifiant_origine"]
 PUBLIC_ID, MODIFIED, TRANSFORMED = "identifiant_permanent", "dee_date_derniere_modification", "dee_date_transformation"
 REMEMBERED = [PUBLIC_ID, MODIFIED, TRANSFORMED]
 
 
-def lookup_ledger(sightings: DataFrame, ledger: DataFrame, dataset_id: str) -> DataFrame:
+def lookup_ledger(sightings: DataFrame, ledger: DataFrame, dataset_id: str, buckets: int | None = None) -> DataFrame:
     """Add ``entry``, what the ledger remembers of each distinct sighting, or null.
 
     The ledger's text ids are turned into numbers rather than the reverse, so sightings that are already
-    partitioned by ``id_obs`` stay where they are. Of conflicting entries, one with a public id wins.
+    partitioned by ``id_obs`` stay where they are. If they lie in ``buckets``, the entries are put in as many.
+    Of conflicting entries, one with a public id wins.
     """
     entries = (
         ledger.where(F.col("jdd_id") == dataset_id)
-        .groupBy(rules.source_id(F.col("identifiant_origine")).alias("id_obs"))
-        .agg(F.max(F.struct(*REMEMBERED)).alias("entry"))
+        .select(rules.source_id(F.col("identifiant_origine")).alias("id_obs"), F.struct(*REMEMBERED).alias("entry"))
+        .where("id_obs IS NOT NULL")
     )
-    return sightings.join(entries.hint("merge"), "id_obs", "left")
+    return sightings.join(one_per_key(entries, "id_obs", _best_entries, buckets).hint("merge"), "id_obs", "left")
+
+
+def _best_entries(entries: DataFrame) -> DataFrame:
+    return entries.groupBy("id_obs").agg(F.max("entry").alias("entry"))
 
 
 def audit_timestamps(run_time: datetime) -> rules.Columns:
@@ -35,14 +41,16 @@ def audit_timestamps(run_time: datetime) -> rules.Columns:
     }
 
 
-def assign_public_ids(sightings: DataFrame, ledger: DataFrame, dataset_id: str, run_time: datetime) -> DataFrame:
+def assign_public_ids(
+    sightings: DataFrame, ledger: DataFrame, dataset_id: str, run_time: datetime, buckets: int | None = None
+) -> DataFrame:
     """Add the public id and audit times, remembered or fresh, and ``reused_id``, the remembered id or null.
 
     Fresh ids are random. Store the result once and derive everything else from the stored rows.
     """
     reused = F.col("entry")[PUBLIC_ID]
     identity = {PUBLIC_ID: F.coalesce(reused, F.uuid()), "reused_id": reused, **audit_timestamps(run_time)}
-    return lookup_ledger(sightings, ledger, dataset_id).withColumns(identity).drop("entry")
+    return lookup_ledger(sightings, ledger, dataset_id, buckets).withColumns(identity).drop("entry")
 
 
 def ledger_entries(observations: DataFrame, total_order: bool = True) -> DataFrame:

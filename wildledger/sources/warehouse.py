@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from wildledger import schemas
-from wildledger.session import concurrently
+from wildledger.session import concurrently, parquet_codec
 from wildledger.sources.files import Folder, NumberedFiles, RetractableFolders
 from wildledger.sources.tables import as_declared, check_schema, conform_schema
 from wildledger.sources.versions import DatasetIds, Part, Table, Version, in_datasets, parts_without
@@ -318,7 +318,8 @@ class Run(Version):
         prefix = f"{table}/{self.number}-"
         is_public = table in schemas.PUBLIC_TABLES
         path = _public_folders.make(self.warehouse.folder, prefix) if is_public else prefix + uuid.uuid4().hex
-        rows.write.parquet(f"{self.root}/{path}", partitionBy=list(partition_by) or None)
+        codec = parquet_codec(self.spark)
+        rows.write.parquet(f"{self.root}/{path}", partitionBy=list(partition_by) or None, compression=codec)
         return path
 
     def _save_progress(self) -> None:
